@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.functions.sql import quote
-
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
@@ -60,14 +58,6 @@ def partition_count(df: DataFrame) -> int:
     return df.rdd.getNumPartitions()
 
 
-def spread(df: DataFrame, unique_column: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; large scans pass unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if partition_count(df) * 2 > cores:
-        return df
-    return df.repartition(cores, quote(unique_column))
-
-
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a summary that has to be small; more than ``limit`` is an error."""
     rows = df.limit(limit + 1).collect()

@@ -44,5 +44,8 @@ def fingerprint(expressions: Sequence[str]) -> tuple[str, str]:
     Shuffling these 16 bytes instead of whole rows is what makes finding copies affordable. Among a
     trillion different rows, the chance that any two agree in both is about 1e-15.
     """
-    parts = ", ".join(f"{expression} IS NULL, {expression}" for expression in expressions)
+    # Hashing skips nulls, so their positions go in as bit masks.
+    nulls = [f"IF({expression} IS NULL, {2 ** (index % 63)}L, 0L)" for index, expression in enumerate(expressions)]
+    masks = [" | ".join(nulls[start : start + 63]) for start in range(0, len(nulls), 63)]
+    parts = ", ".join([*masks, *expressions])
     return f"xxhash64(1, {parts})", f"xxhash64(2, {parts})"

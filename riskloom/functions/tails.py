@@ -11,6 +11,8 @@ from riskloom.functions.sql import all_of, literal, with_columns
 
 DEFAULT_ALPHA = 0.05
 SMALLEST_P_VALUE = 1e-300
+# From here on, the chi-square limit of the F distribution is more accurate than its beta function.
+_HUGE_DOF = 10**10
 
 
 def _special(function: str, *arguments: str) -> str:
@@ -32,7 +34,8 @@ def chi_square_upper(statistic: str, dof: str) -> str:
 def f_upper(statistic: str, numerator_dof: str, denominator_dof: str) -> str:
     top, bottom = f"({numerator_dof})", f"({denominator_dof})"
     position = f"try_divide({bottom}, {bottom} + {top} * ({statistic}))"
-    return _special("Beta.regularizedBeta", position, f"{bottom} / 2D", f"{top} / 2D")
+    exact = _special("Beta.regularizedBeta", position, f"{bottom} / 2D", f"{top} / 2D")
+    return f"IF({bottom} < {_HUGE_DOF}, {exact}, {chi_square_upper(f'{top} * ({statistic})', top)})"
 
 
 def t_two_sided(t: str, dof: str) -> str:
@@ -41,7 +44,8 @@ def t_two_sided(t: str, dof: str) -> str:
 
 def correlation_two_sided(r: str, n: str) -> str:
     """The t-test of a correlation ``r`` over ``n`` rows; 0 for a perfect one."""
-    return _special("Beta.regularizedBeta", f"(1D - {r}) * (1D + {r})", f"({n} - 2) / 2D", "0.5D")
+    squared_t = f"try_divide(pow({r}, 2) * ({n} - 2), (1D - {r}) * (1D + {r}))"
+    return f"IF(abs({r}) = 1, 0D, {f_upper(squared_t, '1', f'{n} - 2')})"
 
 
 def with_p_value(df: DataFrame, tail: str, alpha: float = DEFAULT_ALPHA) -> DataFrame:

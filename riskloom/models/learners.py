@@ -10,8 +10,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, LinearSVC, MultilayerPerceptronClassifier
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LinearSVC, MultilayerPerceptronClassifier
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressionModel, RandomForestRegressor
 
 from riskloom.functions.draws import DEFAULT_SEED
 
@@ -54,6 +54,28 @@ class _Perceptron(SparkLearner):
         return super().estimator(feature_count).setLayers([feature_count, *self.settings["layers"], 2])
 
 
+# PySpark builds a Python object for every tree of each ensemble it returns, at over a second per
+# hundred trees and one thread at a time. These models do so only when asked for their trees.
+class _ForestModel(RandomForestRegressionModel):
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+
+class _BoostedModel(GBTClassificationModel):
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+
+class _Forest(RandomForestRegressor):
+    _create_model = _ForestModel
+
+
+class _Boosting(GBTClassifier):
+    _create_model = _BoostedModel
+
+
 def decision_tree(depth: int = 6, seed: int = DEFAULT_SEED) -> SparkLearner:
     """A Gini tree whose leaves hold their default rate.
 
@@ -67,7 +89,7 @@ def decision_tree(depth: int = 6, seed: int = DEFAULT_SEED) -> SparkLearner:
 def random_forest(trees: int = 100, depth: int = 6, seed: int = DEFAULT_SEED) -> SparkLearner:
     """The mean of bootstrapped ``decision_tree``s that try ``sqrt(features)`` features per split."""
     settings = {"numTrees": trees, "maxDepth": depth, "featureSubsetStrategy": "sqrt", "seed": seed}
-    return SparkLearner(RandomForestRegressor, settings)
+    return SparkLearner(_Forest, settings)
 
 
 def randomised_trees(trees: int = 100, depth: int = 6, seed: int = DEFAULT_SEED) -> SparkLearner:
@@ -76,7 +98,7 @@ def randomised_trees(trees: int = 100, depth: int = 6, seed: int = DEFAULT_SEED)
 
 
 def boosted_trees(trees: int = 50, depth: int = 3, step: float = 0.2, seed: int = DEFAULT_SEED) -> SparkLearner:
-    return SparkLearner(GBTClassifier, {"maxIter": trees, "maxDepth": depth, "stepSize": step, "seed": seed})
+    return SparkLearner(_Boosting, {"maxIter": trees, "maxDepth": depth, "stepSize": step, "seed": seed})
 
 
 def neural_net(

@@ -6,15 +6,17 @@ from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property
-from math import ceil
+from math import ceil, isfinite
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskloom.execution import cached, collect_bounded, map_concurrently, shared_dir
-from riskloom.functions.scalars import finite
-from riskloom.functions.sql import all_of, array, literal, named, quote, quoted, with_columns
+from riskloom.execution import cached, collect_bounded, cut_lineage, map_concurrently
+from riskloom.functions.sql import array, literal, named, quote, quoted, with_columns
 from riskloom.models import newton
 from riskloom.models.classifiers import WORKING_COLUMNS, Classifier, LogitModel, SparkModel, feature_vector
 from riskloom.models.learners import Learner, Logit
@@ -48,6 +50,15 @@ class Outcome(NamedTuple):
     score: float | None
 
 
+class _FoldSummary(NamedTuple):
+    fold: int
+    rows: int
+    defaults: int
+    lows: dict[str, float]
+    highs: dict[str, float]
+    sums: dict[str, float]
+
+
 class TrainingSet:
     """The rows that a study fits its models on. Use it in a ``with`` block, which frees its caches.
 
@@ -75,17 +86,20 @@ class TrainingSet:
     def __exit__(self, *exception: object) -> None:
         self._caches.close()
 
-    def _summarise_folds(self) -> list:
-        values = [f"double({quote(name)})" for name in self.features]
-        usable = all_of([f"{LABEL} IN (0, 1)", *(f"{finite(value)} IS NOT NULL" for value in values)])
-        figures = {name: array(f"{name}({value})" for value in values) for name in ("min", "max", "sum")}
-        counts = {"rows": "count(1)", "defaults": f"count_if({LABEL} = 1)", "usable": f"count_if({usable})"}
-        per_fold = self._source.groupBy(FOLD).agg(*named(**counts, **figures))
-        summaries = sorted(collect_bounded(per_fold, MAX_FOLDS, "folds"))
+    def _summarise_folds(self) -> list[_FoldSummary]:
+        # What cannot be trained on becomes NaN, which then shows in its column's sum.
+        columns = [*quoted(self.features), f"IF({LABEL} IN (0, 1), {LABEL}, NULL)"]
+        vector = array_to_vector(F.expr(array(f"coalesce(double({column}), double('NaN'))" for column in columns)))
+        counts = named(rows="count(1)", defaults=f"count_if({LABEL} = 1)")
+        per_fold = self._source.groupBy(FOLD).agg(*counts, Summarizer.metrics("min", "max", "sum").summary(vector))
+        summaries = []
+        for fold, rows, defaults, vectors in sorted(collect_bounded(per_fold, MAX_FOLDS, "folds")):
+            lows, highs, sums = (dict(zip([*self.features, LABEL], each.toArray().tolist())) for each in vectors)
+            if unusable := [name for name, total in sums.items() if not isfinite(total)]:
+                raise ValueError(f"Training needs finite features and a 0/1 label; check {', '.join(unusable)}")
+            summaries.append(_FoldSummary(fold, rows, defaults, lows, highs, sums))
         if not summaries:
             raise ValueError("There are no rows to train on")
-        if unusable := sum(summary.rows - summary.usable for summary in summaries):
-            raise ValueError(f"{unusable:,} training rows lack a 0/1 label or a finite value of a feature")
         return summaries
 
     @property
@@ -101,8 +115,8 @@ class TrainingSet:
 
     @cached_property
     def rows(self) -> DataFrame:
-        """The cached id, label, fold and features."""
-        return self._caches.enter_context(cached(self._spread_rows.sortWithinPartitions(ROW_ID)))
+        """The id, label, fold and features: checkpointed, so that no fit plans or reads the source again."""
+        return self._caches.enter_context(cached(cut_lineage(self._spread_rows.sortWithinPartitions(ROW_ID))))
 
     @cached_property
     def _blocks(self) -> DataFrame:
@@ -141,9 +155,10 @@ class TrainingSet:
 
     def _bounds(self, held_out: int | None) -> dict[str, tuple[float, float]]:
         summaries = [summary for summary in self._summaries if summary.fold != held_out]
-        lows = np.min([summary["min"] for summary in summaries], axis=0)
-        highs = np.max([summary["max"] for summary in summaries], axis=0)
-        return dict(zip(self.features, zip(lows.tolist(), highs.tolist())))
+        return {
+            name: (min(summary.lows[name] for summary in summaries), max(summary.highs[name] for summary in summaries))
+            for name in self.features
+        }
 
     def _scaling(self, trial: Trial) -> Scaling:
         """Min-max bounds from the rows that the trial is fitted on, and from no others."""
@@ -154,7 +169,6 @@ class TrainingSet:
         }
 
     def _fit_spark_model(self, trial: Trial, rows: DataFrame) -> SparkModel:
-        shared_dir(self.spark)  # Boosting cuts its own lineage there.
         estimator = trial.learner.estimator(len(trial.features))
         for parameter, column in WORKING_COLUMNS.items():
             if estimator.hasParam(parameter):
@@ -192,8 +206,12 @@ class TrainingSet:
             return np.zeros(len(trial.features) + 1)
         offsets, units = _offsets_and_units(start.features, start.scaling)
         slopes = dict(zip(start.features, start.coefficients / units))
-        totals = dict(zip(self.features, np.sum([summary["sum"] for summary in self._summaries], axis=0)))
-        dropped = sum(slope * totals[name] for name, slope in slopes.items() if name not in trial.features)
+        dropped = sum(
+            slopes[name] * summary.sums[name]
+            for name in start.features
+            for summary in self._summaries
+            if name not in trial.features
+        )
         intercept = start.intercept - start.coefficients / units @ offsets + dropped / self.row_count
         return np.array([intercept, *(slopes.get(name, 0.0) for name in trial.features)])
 

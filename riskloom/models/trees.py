@@ -1,4 +1,4 @@
-"""Tree ensembles as plain data: loaded from a table or taken from Spark ML, scored in SQL."""
+"""Tree ensembles as plain data: loaded from a table or taken from a Spark ML model."""
 
 from __future__ import annotations
 
@@ -6,14 +6,17 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.classification import ClassificationModel, GBTClassificationModel
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.execution import collect_bounded
 from riskloom.functions.scalars import sigmoid
-from riskloom.functions.sql import array, literal, quote, with_columns
+from riskloom.functions.sql import literal_array, named, quote, with_columns
 from riskloom.models.classifiers import Classifier, SparkModel
 from riskloom.sources.tables import read_table
 from riskloom.sources.workspace import Workspace
@@ -21,6 +24,9 @@ from riskloom.stage import Stage
 
 MAX_NODES = 1_000_000
 
+# What a split asks: an attribute, and a threshold or a code.
+Question = tuple[str, float | None, str | None]
+
 
 class Node(NamedTuple):
     """A split, which has an attribute and either a threshold or a code, or else a leaf.
@@ -41,6 +47,43 @@ class Node(NamedTuple):
     def is_leaf(self) -> bool:
         return self.attribute_name is None
 
+    @property
+    def question(self) -> Question:
+        return self.attribute_name, self.threshold, self.code
+
+
+class SplitInputs:
+    """Answers the questions of many splits for a whole Arrow batch.
+
+    Spark replaces codes by small numbers first, so no text is sent to Python.
+    """
+
+    def __init__(self, splits: Iterable[Node]) -> None:
+        self._questions = list(dict.fromkeys(node.question for node in splits))
+        self._codes: dict[tuple[str, bool], list[str]] = {}
+        for name, _, code in self._questions:
+            self._codes.setdefault((name, code is not None), []).append(code)
+
+    def columns(self) -> list[Column]:
+        """The columns that ``answers`` expects. A final constant gives even a model without splits one."""
+        expressions = [
+            f"coalesce(int(array_position({literal_array(codes)}, {quote(name)})), 0)" if is_coded else f"double({quote(name)})"
+            for (name, is_coded), codes in self._codes.items()
+        ]
+        return named(**{f"_input{number}": value for number, value in enumerate([*expressions, "0"])})
+
+    def answers(self, columns: Sequence[pa.Array]) -> dict[Question, np.ndarray]:
+        """For each question, which rows go to the yes side."""
+        values = {key: column.to_numpy(zero_copy_only=False) for key, column in zip(self._codes, columns)}
+        return {
+            (name, threshold, code): (
+                values[name, False] <= threshold
+                if code is None
+                else values[name, True] == self._codes[name, True].index(code) + 1
+            )
+            for name, threshold, code in self._questions
+        }
+
 
 @dataclass(eq=False)
 class TreeEnsemble(Stage, Model):
@@ -96,19 +139,30 @@ class TreeEnsemble(Stage, Model):
             nodes.append((row.treeID, row.id, *node))
         return cls(_assemble(nodes), logistic)
 
-    def attributes(self) -> list[str]:
-        """The attributes that any tree splits on."""
-        return sorted({node.attribute_name for tree in self.trees for node in tree if not node.is_leaf})
-
-    def check_columns(self, df: DataFrame) -> None:
-        if missing := [name for name in self.attributes() if name not in df.columns]:
+    def split_inputs(self, df: DataFrame) -> SplitInputs:
+        """What the splits need to know of a table's rows; fails if the table lacks an attribute."""
+        splits = [node for tree in self.trees for node in tree if not node.is_leaf]
+        if missing := sorted({node.attribute_name for node in splits}.difference(df.columns)):
             raise ValueError(f"The table lacks attributes that the model uses: {', '.join(missing)}")
+        return SplitInputs(splits)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        self.check_columns(df)
-        # Folding an array keeps the expression shallow and the generated code small, however many trees.
-        leaves = array(_leaf_reached(tree, tree[0]) for tree in self.trees)
-        scored = with_columns(df, margin=f"aggregate({leaves}, 0D, (_total, _leaf) -> _total + _leaf)")
+        # As one SQL expression, a few hundred splits outgrow what the JVM compiles to machine code.
+        inputs, trees = self.split_inputs(df), self.trees
+
+        @F.arrow_udf("double")
+        def margin(*columns: pa.Array) -> pa.Array:
+            answers = inputs.answers(columns)
+
+            def value_below(tree: Sequence[Node], node: Node) -> np.ndarray | float:
+                if node.is_leaf:
+                    return node.leaf_value
+                yes, no = (value_below(tree, tree[child]) for child in (node.yes_node, node.no_node))
+                return np.where(answers[node.question], yes, no)
+
+            return pa.array(sum((value_below(tree, tree[0]) for tree in trees), np.zeros(len(columns[0]))))
+
+        scored = df.withColumn("margin", margin(*inputs.columns()))
         scored = with_columns(scored, score=sigmoid("margin") if self.logistic else "margin")
         return with_columns(scored, prediction="int(score >= 0.5D)")
 
@@ -124,11 +178,3 @@ def _assemble(numbered_nodes: Iterable[Sequence]) -> list[list[Node]]:
     for tree_id, _, *fields in sorted(numbered_nodes, key=lambda row: row[:2]):
         trees.setdefault(tree_id, []).append(Node(*fields))
     return list(trees.values())
-
-
-def _leaf_reached(tree: Sequence[Node], node: Node) -> str:
-    if node.is_leaf:
-        return literal(float(node.leaf_value))
-    test = f"<= {literal(node.threshold)}" if node.code is None else f"= {literal(node.code)}"
-    yes, no = (_leaf_reached(tree, tree[child]) for child in (node.yes_node, node.no_node))
-    return f"IF({quote(node.attribute_name)} {test}, {yes}, {no})"

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from riskloom.execution import collect_bounded
 from riskloom.functions.scalars import exact_product
-from riskloom.functions.sql import all_present, array, literal, literal_array, named, over, quote, quoted, with_columns
+from riskloom.functions.sql import all_present, array, literal, literal_array, named, over, quote, with_columns
 from riskloom.functions.tails import DEFAULT_ALPHA, chi_square_upper, with_p_value
-from riskloom.operators.reshape import Pair, as_levels, columns_of, explode_pairs, name_pairs
+from riskloom.operators.reshape import Pair, expand_pairs, name_pairs
 
 MAX_TABLE_COLUMNS = 1000
 
@@ -41,10 +41,10 @@ def chi_square_tests(df: DataFrame, pairs: Sequence[Pair], alpha: float = DEFAUL
 
     Tables with one degree of freedom get Yates's correction; those with none have a p-value of 1.
     """
-    levels = with_columns(df, **as_levels(df, columns_of(pairs)))
+    # Levels only have to be told apart, and 64-bit hashes are counted several times faster than text.
     cells = (
-        explode_pairs(levels, [tuple(quoted(pair)) for pair in pairs])
-        .where("a IS NOT NULL AND b IS NOT NULL")
+        expand_pairs(df, [(f"xxhash64({quote(a)})", f"xxhash64({quote(b)})") for a, b in pairs])
+        .where("a != xxhash64(NULL) AND b != xxhash64(NULL)")
         .groupBy("pair", "a", "b")
         .agg(*named(observed="count(1)"))
     )

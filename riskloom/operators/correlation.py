@@ -18,7 +18,7 @@ from riskloom.functions.tails import DEFAULT_ALPHA, correlation_two_sided, with_
 from riskloom.operators.lookup import join_lookup
 from riskloom.operators.ordering import running_totals
 from riskloom.operators.ranks import rank_rows
-from riskloom.operators.reshape import Pair, aggregate_values, as_numbers, columns_of, explode_pairs, name_pairs
+from riskloom.operators.reshape import Pair, aggregate_values, as_numbers, columns_of, expand_pairs, name_pairs
 
 # A coefficient this close to 1 in size differs from it by floating-point error only.
 _PERFECT = "1D - 4e-16D"
@@ -31,16 +31,15 @@ def _coefficient(products: str, squares_a: str, squares_b: str) -> str:
 
 def _complete_pairs(df: DataFrame, values: Sequence[tuple[str, str]], by: Sequence[str]) -> DataFrame:
     """Pairs of values with both blanked where one is missing, so that no group drops out."""
-    return with_columns(explode_pairs(df, values, by), a="IF(b IS NULL, NULL, a)", b="IF(a IS NULL, NULL, b)")
+    return with_columns(expand_pairs(df, values, by), a="IF(b IS NULL, NULL, a)", b="IF(a IS NULL, NULL, b)")
 
 
 def pearson(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) -> DataFrame:
     """The linear correlation ``r`` of each pair, over its ``n`` rows, per group."""
     values = as_numbers(df, columns_of(pairs))
-    df = with_columns(df, **values)
     r = _coefficient("covar_pop(a, b)", "var_pop(a)", "var_pop(b)")
     result = (
-        _complete_pairs(df, [tuple(quoted(pair)) for pair in pairs], by)
+        _complete_pairs(df, [(values[a], values[b]) for a, b in pairs], by)
         .groupBy(*quoted(by), "pair")
         .agg(*named(n="count(a)", r=f"IF(min(a) < max(a) AND min(b) < max(b), {r}, NULL)"))
     )

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from riskloom.execution import cut_lineage
-from riskloom.functions.sql import array, literal, literal_array, named, over, quote, quoted, with_columns
+from riskloom.functions.sql import literal, literal_array, named, over, quote, quoted, with_columns
 from riskloom.operators.lookup import join_lookup
 from riskloom.operators.quantiles import HIGH_FENCE, LOW_FENCE, rank_values, summarize, value_counts
 from riskloom.operators.reshape import (
@@ -18,14 +18,18 @@ from riskloom.operators.reshape import (
     as_levels,
     as_numbers,
     existing_columns,
-    explode_pairs,
+    expand,
+    expand_pairs,
     name_pairs,
+    occurring_levels,
     text_columns,
 )
 from riskloom.schema import LABEL
 
 SMALLEST_DENSITY = 1e-30
 
+# Holds any difference of two 64-bit integers.
+_WIDE_INTEGER = "DECIMAL(20, 0)"
 _VALUE_RANGE = "(double(max_value) - min_value)"
 # ceil(log2(n)) + 1, counted in binary digits so that powers of two come out exactly.
 _STURGES_BINS = "length(bin(n - 1)) + 1"
@@ -81,7 +85,7 @@ def _with_auto_bins(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = _with_group_figures(
         counts, keys, low="min_value", high="max_value", span=_VALUE_RANGE, bins=_AUTO_BINS
     )
-    exact_type = "DECIMAL(20, 0)" if are_integers(counts, ["value"]) else None
+    exact_type = _WIDE_INTEGER if are_integers(counts, ["value"]) else None
     return with_columns(values, bin=_bin_of("value", "low", "high", "bins", exact_type))
 
 
@@ -93,13 +97,14 @@ def histograms(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
     """
     keys = [*by, "attribute"]
     binned = _with_auto_bins(value_counts(df, columns, by), keys)
-    return binned.groupBy(*quoted(keys), "bin", "bins").agg(
-        *named(
-            lower_edge="min(low + bin * span / bins)",
-            upper_edge="min(low + (bin + 1) * span / bins)",
-            row_count="sum(n)",
-        )
-    )
+    counts = binned.groupBy(*quoted(keys), "bin", "bins", "low", "high").agg(*named(row_count="sum(n)"))
+    kind = _WIDE_INTEGER if are_integers(df, columns) else "DOUBLE"
+
+    def edge(number: str) -> str:
+        return f"double(CAST(low AS {kind}) * (bins - {number}) + CAST(high AS {kind}) * {number}) / bins"
+
+    edges = named(lower_edge=edge("bin"), upper_edge=edge("(bin + 1)"))
+    return counts.select(*quoted(keys), "bin", "bins", *edges, "row_count")
 
 
 def score_histograms(
@@ -197,18 +202,24 @@ def box_plots(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
 def box_plot_grid(df: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> BoxPlots:
     """``box_plots`` of every numeric column within every level of every categorical one.
 
-    Columns that the table lacks are skipped.
+    Columns that the table lacks are skipped. Each distinct value is counted for all levels side by
+    side, which costs one hash lookup per numeric column instead of one per pair of columns.
     """
-    levels = as_levels(df, existing_columns(df, categorical))
-    numeric = existing_columns(df, numeric)
-    by_level = df.selectExpr(*quoted(numeric), f"posexplode({array(levels.values())}) AS (_coded, level)")
-    counts = value_counts(by_level.where("level IS NOT NULL"), numeric, ["_coded", "level"]).select(
-        *named(coded_attribute=f"{literal_array(levels)}[_coded]", numeric_attribute="attribute"),
-        "level",
+    levels = occurring_levels(df, existing_columns(df, categorical))
+    boxes = [(name, level) for name, found in levels.items() for level in found or [None]]
+    flags = {f"_in{box}": f"int(string({quote(name)}) <=> {literal(level)})" for box, (name, level) in enumerate(boxes)}
+    wide = aggregate_values(
+        with_columns(df, **flags),
+        as_numbers(df, existing_columns(df, numeric)),
+        **{flag: f"sum({flag})" for flag in flags},
+    )
+    names, labels = map(literal_array, zip(*boxes))
+    counts = expand(wide, "_box", n=flags).select(
+        *named(coded_attribute=f"{names}[_box]", level=f"string({labels}[_box])", numeric_attribute="attribute"),
         "value",
         "n",
     )
-    return _box_plots(counts, ["coded_attribute", "level", "numeric_attribute"])
+    return _box_plots(counts.where("n > 0 AND level IS NOT NULL"), ["coded_attribute", "level", "numeric_attribute"])
 
 
 def pair_densities(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), bins: int = 20) -> DataFrame:
@@ -222,14 +233,14 @@ def pair_densities(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     for name, (low, high) in df.agg(*named(**extremes)).first().asDict().items():
         exact_type = None
         if isinstance(low, int):
-            exact_type = "BIGINT" if (high - low) * bins < 2**63 else "DECIMAL(20, 0)"
+            exact_type = "BIGINT" if (high - low) * bins < 2**63 else _WIDE_INTEGER
         position = _bin_of(values[name], literal(low), literal(high), literal(bins), exact_type)
         bin_columns[name] = f"int({position})"
 
     pairs = list(combinations_with_replacement(values, 2))
     binned = df.select(*quoted(by), *named(**bin_columns))
     cells = (
-        explode_pairs(binned, [(quote(a), quote(b)) for a, b in pairs], by)
+        expand_pairs(binned, [(quote(a), quote(b)) for a, b in pairs], by)
         .where("a IS NOT NULL AND b IS NOT NULL")
         .groupBy(*quoted(by), "pair", *named(bin_a="a", bin_b="b"))
         .agg(*named(n="count(1)"))

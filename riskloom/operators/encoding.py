@@ -10,15 +10,14 @@ from typing import Literal
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.sql import DataFrame
 
-from riskloom.execution import collect_bounded, cut_lineage
+from riskloom.execution import cut_lineage
 from riskloom.functions.scalars import mapped
-from riskloom.functions.sql import any_of, array, is_in, literal, named, quote, with_columns
+from riskloom.functions.sql import any_of, is_in, literal, named, quote, with_columns
 from riskloom.operators.lookup import join_lookup, measure_bytes, row_bytes
-from riskloom.operators.reshape import numeric_columns, text_columns
+from riskloom.operators.reshape import occurring_levels, text_columns
 from riskloom.schema import LABEL
 from riskloom.stage import Stage
 
-MAX_INDICATORS = 2000
 NULL_LEVEL_NAME = "nan"
 
 
@@ -124,15 +123,10 @@ class OneHotEncoder(Stage, Estimator):
 
     def _fit(self, df: DataFrame) -> OneHotModel:
         columns = text_columns(df) if self.columns is None else list(self.columns)
-        texts = array(f"string({quote(name)})" for name in columns)
-        occurring = df.selectExpr(f"posexplode({texts}) AS (position, level)").distinct()
-        levels = {name: [] for name in columns}
-        for position, level in collect_bounded(occurring, MAX_INDICATORS, "levels to expand"):
-            if level is not None or self.null_is_level:
-                levels[columns[position]].append(level)
-        for name, found in levels.items():
-            order = float if name in numeric_columns(df) else str
-            found.sort(key=lambda level: (1, 0) if level is None else (0, order(level)))
+        levels = {
+            name: [level for level in found if level is not None or self.null_is_level]
+            for name, found in occurring_levels(df, columns).items()
+        }
         return OneHotModel(levels, self.suffix, self.null_is_level, self.unseen)
 
 

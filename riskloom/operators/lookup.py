@@ -14,6 +14,8 @@ from riskloom.functions.sql import all_of, named, quote, quoted, with_columns
 BROADCAST_BYTES = 64 * 2**20
 # Keys outside the most frequent HOT_KEYS hold less than 1/HOT_KEYS of the rows each.
 HOT_KEYS = 10_000
+# Hot keys are looked for in this share of the rows. That steers the join and cannot change its result.
+HOT_KEY_SAMPLE = 0.01
 
 
 def row_bytes(df: DataFrame) -> str:
@@ -31,6 +33,10 @@ def measure_bytes(df: DataFrame) -> int:
     return df.selectExpr(f"coalesce(sum({row_bytes(df)}), 0)").first()[0]
 
 
+def fits_broadcast(lookup_bytes: int) -> bool:
+    return lookup_bytes <= BROADCAST_BYTES
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_bytes: int | None = None
 ) -> DataFrame:
@@ -46,7 +52,7 @@ def join_lookup(
     key_names = {f"_key{position}": quote(key) for position, key in enumerate(keys)}
     same_key = F.expr(all_of(f"{key} <=> {alias}" for alias, key in key_names.items()))
 
-    if lookup_bytes <= BROADCAST_BYTES:
+    if fits_broadcast(lookup_bytes):
         entries = lookup.select(*named(**key_names), *quoted(values))
         return rows.join(F.broadcast(entries), same_key, "left").drop(*key_names)
 
@@ -54,8 +60,8 @@ def join_lookup(
     entries = lookup.select(
         *named(**key_names, _entry_route=key_hash, _entry=f"struct({', '.join(quoted(values))})")
     )
-    frequent = rows.groupBy(*quoted(keys)).agg(*named(_rows="count(1)")).orderBy(F.desc("_rows"))
-    hot_keys = cut_lineage(frequent.limit(HOT_KEYS).select(*quoted(keys)))
+    frequencies = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(*quoted(keys)).agg(*named(_rows="count(1)"))
+    hot_keys = cut_lineage(frequencies.where("_rows > 1").orderBy(F.desc("_rows")).limit(HOT_KEYS).drop("_rows"))
     hot_entries = entries.join(F.broadcast(hot_keys), same_key, "left_semi")
     hot = cut_lineage(
         hot_keys.join(hot_entries, same_key, "left").select(*named(**key_names, _hot="struct(_entry)"))

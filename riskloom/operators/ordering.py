@@ -37,10 +37,12 @@ def running_totals(
 
     piece = ["_range", *keys]
     so_far = over(piece, f"{quote(order)} {'DESC' if descending else 'ASC'}")
+    # With the same ordering, Spark computes both frames in one pass over a piece.
+    whole_piece = so_far.replace("UNBOUNDED PRECEDING", "BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
     within_piece = {}
     for weight in weights:
         within_piece[f"{weight}_before"] = f"sum({weight}) {so_far} - {weight}"
-        within_piece[f"{weight}_total"] = f"sum({weight}) {over(piece)}"
+        within_piece[f"{weight}_total"] = f"sum({weight}) {whole_piece}"
     if ranges <= 1:
         return with_columns(ranged.coalesce(1), **within_piece).drop("_range")
 

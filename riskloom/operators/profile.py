@@ -52,15 +52,18 @@ def profile_table(df: DataFrame, id_column: str = ROW_ID) -> DataFrame:
     ``repeated_rows`` (equal to another in everything but ``id_column``) are the same in every row.
     """
     fields = [field for field in df.schema if field.name != id_column]
-    entries = []
-    for field in fields:
-        value = _stored_value(df, field.name)
+    # Extremes of hashes tell constant columns apart at a fraction of the cost of extremes of text.
+    hashes, entries = {}, []
+    for position, field in enumerate(fields):
+        value, name = _stored_value(df, field.name), f"hash{position}"
+        hashes[name] = f"IF({value} IS NULL, NULL, xxhash64({value}))"
         entries.append(
             f"struct({literal(field.name)} AS column_name, '{_kind(field.dataType)}' AS kind, "
-            f"count(1) - count({value}) AS null_count, min({value}) <=> max({value}) AS is_constant)"
+            f"count(1) - count({name}) AS null_count, min({name}) <=> max({name}) AS is_constant)"
         )
     columns = (
-        df.agg(*named(total_rows="count(1)", entries=array(entries)))
+        df.select(*named(**hashes))
+        .agg(*named(total_rows="count(1)", entries=array(entries)))
         .selectExpr("total_rows", "posexplode(entries) AS (position, entry)")
         .select("total_rows", "position", "entry.*")
     )

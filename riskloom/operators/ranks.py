@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from riskloom.execution import cut_lineage
-from riskloom.functions.sql import array, literal, named, quoted, with_columns
-from riskloom.operators.lookup import join_lookup, row_bytes
+from riskloom.functions.sql import array, is_in, literal, named, quoted, with_columns
+from riskloom.operators.lookup import fits_broadcast, join_lookup, row_bytes
 from riskloom.operators.ordering import running_totals
 from riskloom.operators.reshape import aggregate_values, as_numbers
 
@@ -53,13 +53,16 @@ def rank_rows(
     keys = [*by, "attribute"]
     totals = running_totals(aggregate_values(df, values, by, **counts), keys, "value", list(counts))
     ranks = cut_lineage(totals.select(*quoted(keys), "value", *named(ranks=array(map(centred_rank, counts)))))
-    sizes = dict(ranks.groupBy("attribute").agg(*named(size=f"sum({row_bytes(ranks)})")).collect())
+    measured = ranks.groupBy("attribute").agg(*named(size=f"sum({row_bytes(ranks)})"))
+    sizes = dict.fromkeys(columns, 0) | dict(measured.collect())
+    small = [name for name in columns if fits_broadcast(sizes[name])]
+    # Set apart once, so that each small lookup does not read past all the large ones.
+    small_ranks = ranks if len(small) == len(columns) else cut_lineage(ranks.where(is_in("attribute", small)))
 
     # Largest first: if a lookup needs a shuffle, it moves the rows while they are still narrow.
-    for name in sorted(columns, key=lambda name: -sizes.get(name, 0)):
-        lookup = ranks.where(f"attribute = {literal(name)}").select(
-            *quoted(by), *named(_ranked="value", **{f"_ranks{columns.index(name)}": "ranks"})
-        )
+    for name in sorted(columns, key=sizes.get, reverse=True):
+        entries = (small_ranks if name in small else ranks).where(f"attribute = {literal(name)}")
+        lookup = entries.select(*quoted(by), *named(_ranked="value", **{f"_ranks{columns.index(name)}": "ranks"}))
         keyed = with_columns(df, _ranked=values[name])
-        df = join_lookup(keyed, lookup, [*by, "_ranked"], sizes.get(name, 0)).drop("_ranked")
+        df = join_lookup(keyed, lookup, [*by, "_ranked"], sizes[name]).drop("_ranked")
     return RankedRows(df, list(columns), list(subsets))

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from itertools import combinations
+from itertools import chain, combinations, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType, NumericType, StringType
 
-from riskloom.execution import small_frame
+from riskloom.execution import collect_bounded, small_frame
 from riskloom.functions.scalars import finite
-from riskloom.functions.sql import array, literal, literal_array, named, quote, quoted, with_columns
+from riskloom.functions.sql import literal, literal_array, named, quote, quoted
 from riskloom.schema import ROW_ID
 
 Pair = tuple[str, str]
 PAIR_KEYS = ("attribute_a", "attribute_b")
+# The most levels that may each become a column.
+MAX_LEVELS = 2000
 
 
 def text_columns(df: DataFrame) -> list[str]:
@@ -64,6 +66,23 @@ def columns_of(pairs: Iterable[Pair]) -> list[str]:
     return list(dict.fromkeys(name for pair in pairs for name in pair))
 
 
+def expand(df: DataFrame, number: str, /, **columns: Iterable[str]) -> DataFrame:
+    """Repeat each row once per listed expression, numbering the repeats from 0 in ``number``.
+
+    Each keyword becomes a column that takes its expressions, all of one type, in turn. Unlike
+    exploding an array, ``UNPIVOT`` evaluates every expression once per row and allocates nothing.
+    """
+    choices = {name: list(expressions) for name, expressions in columns.items()}
+    repeats = list(zip(map(str, count()), *choices.values()))
+    if not repeats:
+        raise ValueError("At least one column is needed")
+    aliases = {value: f"_choice{index}" for index, value in enumerate(dict.fromkeys(chain(*repeats)))}
+    wide = df.selectExpr("*", *(f"{value} AS {alias}" for value, alias in aliases.items()))
+    groups = ", ".join(f"({', '.join(map(aliases.get, repeat))})" for repeat in repeats)
+    unpivot = f"UNPIVOT INCLUDE NULLS (({', '.join([number, *choices])}) FOR _choices IN ({groups}))"
+    return df.sparkSession.sql(f"SELECT * EXCEPT (_choices) FROM {{wide}} {unpivot}", wide=wide)
+
+
 def aggregate_values(
     df: DataFrame, values: Mapping[str, str], by: Sequence[str] = (), /, **aggregates: str
 ) -> DataFrame:
@@ -72,7 +91,7 @@ def aggregate_values(
     ``values`` maps each attribute to its expression. The aggregates may use any column of ``df``,
     and ``_position`` for the attribute's place in ``values``.
     """
-    long = df.selectExpr("*", f"posexplode({array(values.values())}) AS (_position, _value)")
+    long = expand(df, "_position", _value=values.values())
     grouped = long.where("_value IS NOT NULL").groupBy(*quoted(by), "_position", "_value")
     return grouped.agg(*named(**aggregates)).select(
         *quoted(by),
@@ -81,16 +100,24 @@ def aggregate_values(
     )
 
 
-def explode_pairs(df: DataFrame, values: Sequence[tuple[str, str]], keep: Sequence[str] = ()) -> DataFrame:
+def occurring_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str | None]]:
+    """The distinct values of categorical columns as text, sorted by value, with null last."""
+    levels = {name: [] for name in columns}
+    if columns:
+        long = expand(df, "_position", _level=[f"string({quote(name)})" for name in columns])
+        for position, level in collect_bounded(long.select("_position", "_level").distinct(), MAX_LEVELS, "levels"):
+            levels[columns[position]].append(level)
+    numeric = numeric_columns(df)
+    for name, found in levels.items():
+        present = sorted((level for level in found if level is not None), key=float if name in numeric else str)
+        levels[name] = [*present, None] if None in found else present
+    return levels
+
+
+def expand_pairs(df: DataFrame, values: Sequence[tuple[str, str]], keep: Sequence[str] = ()) -> DataFrame:
     """One row (``pair``, ``a``, ``b``) per input row and pair of expressions, numbered from 0."""
-    if not values:
-        raise ValueError("At least one pair of columns is needed")
-    firsts, seconds = (array(side) for side in zip(*values))
-    return (
-        df.selectExpr(*quoted(keep), f"{firsts} AS _firsts", f"{seconds} AS _seconds")
-        .selectExpr(*quoted(keep), "_seconds", "posexplode(_firsts) AS (pair, a)")
-        .selectExpr(*quoted(keep), "pair", "a", "_seconds[pair] AS b")
-    )
+    pairs = expand(df, "_pair", _a=(a for a, _ in values), _b=(b for _, b in values))
+    return pairs.select(*quoted(keep), *named(pair="_pair", a="_a", b="_b"))
 
 
 def name_pairs(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = (), **absent: int) -> DataFrame:

@@ -57,8 +57,11 @@ class DeliveryTable:
         newer = offered.where("stored_at IS NULL OR delivered_at > stored_at").drop("stored_at")
 
         def write(batch: Workspace) -> None:
-            parsed = parse_lines(without_repeats(lines_of(lines, batch.write("deliveries", newer))))
-            batch.write_all(rows=accepted_lines(parsed), quarantine=rejected_lines(parsed))
+            fresh = lines_of(lines, batch.write("deliveries", newer))
+            batch.write_all(
+                rows=accepted_lines(parse_lines(without_repeats(fresh))),
+                quarantine=rejected_lines(parse_lines(fresh)).distinct(),
+            )
 
         self.log.commit(max(self.log.batches(), default=-1) + 1, write)
 
