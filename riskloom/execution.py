@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = 12
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

@@ -1,7 +1,7 @@
 """Comparing encodings, models, feature selections and samplings on the same test rows.
 
 Each comparison returns the scored rows of all its variants in one frame, tagged by variant. Write
-that frame once, and judge all variants together with ``holdout_metrics`` or ``operators.metrics``.
+that frame once, and measure all variants together with ``holdout_metrics`` or ``operators.metrics``.
 """
 
 from __future__ import annotations

@@ -98,7 +98,9 @@ def randomised_trees(trees: int = 100, depth: int = 6, seed: int = DEFAULT_SEED)
 
 
 def boosted_trees(trees: int = 50, depth: int = 3, step: float = 0.2, seed: int = DEFAULT_SEED) -> SparkLearner:
-    return SparkLearner(_Boosting, {"maxIter": trees, "maxDepth": depth, "stepSize": step, "seed": seed})
+    """Gradient boosting on the log loss. Every task carries the trees since the last checkpoint."""
+    settings = {"maxIter": trees, "maxDepth": depth, "stepSize": step, "checkpointInterval": 4, "seed": seed}
+    return SparkLearner(_Boosting, settings)
 
 
 def neural_net(

@@ -67,7 +67,9 @@ class SplitInputs:
     def columns(self) -> list[Column]:
         """The columns that ``answers`` expects. A final constant gives even a model without splits one."""
         expressions = [
-            f"coalesce(int(array_position({literal_array(codes)}, {quote(name)})), 0)" if is_coded else f"double({quote(name)})"
+            f"coalesce(int(array_position({literal_array(codes)}, {quote(name)})), 0)"
+            if is_coded
+            else f"double({quote(name)})"
             for (name, is_coded), codes in self._codes.items()
         ]
         return named(**{f"_input{number}": value for number, value in enumerate([*expressions, "0"])})

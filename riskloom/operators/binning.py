@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.execution import cut_lineage, small_frame
 from riskloom.functions.scalars import exact_product, finite
-from riskloom.functions.sql import literal, named, over, quote, with_columns
+from riskloom.functions.sql import is_in, literal, named, over, quote, with_columns
 from riskloom.operators.ordering import number_rows
 from riskloom.operators.reshape import aggregate_values, as_numbers, tagged, union_all
 from riskloom.schema import LABEL
@@ -84,17 +84,20 @@ class ChiMerge(Stage, Estimator):
         if self.max_intervals < 1:
             raise ValueError("At least one interval is needed")
         label = quote(self.label)
-        counts = aggregate_values(
-            df.where(f"{label} IN (0, 1)"), as_numbers(df, self.columns), n="count(1)", defaults=f"count_if({label} = 1)"
-        )
+        labelled = df.where(f"{label} IN (0, 1)")
+        counts = aggregate_values(labelled, as_numbers(df, self.columns), n="count(1)", defaults=f"sum(int({label}))")
         counts = cut_lineage(counts.select("attribute", *named(min_value="value", max_value="value"), "n", "defaults"))
+
         sizes = dict(counts.groupBy("attribute").count().collect())
-        shrunk = union_all(
-            tagged(self._shrink(counts.where(f"attribute = {literal(name)}").drop("attribute"), sizes.get(name, 0)), attribute=name)
-            for name in self.columns
-        )
-        max_intervals = self.max_intervals
-        merged = shrunk.groupBy("attribute").applyInArrow(lambda table: _merge_down(table, max_intervals), counts.schema)
+        too_large = [name for name, size in sizes.items() if size > self.task_intervals]
+        fitting = [counts.where(f"NOT {is_in('attribute', too_large)}")]
+        for name in too_large:
+            column = counts.where(f"attribute = {literal(name)}").drop("attribute")
+            fitting.append(tagged(self._shrink(column, sizes[name]), attribute=name))
+
+        limit = self.max_intervals
+        per_column = union_all(fitting).groupBy("attribute")
+        merged = per_column.applyInArrow(lambda column: _merge_down(column, limit), counts.schema)
         intervals = {name: [] for name in self.columns}
         for name, *interval in sorted(merged.collect()):
             intervals[name].append(Interval(*interval))
@@ -130,7 +133,8 @@ def _merge_equal_rates(numbered: DataFrame, count: int, width: int, max_interval
     Only the last few can be spared by reaching ``max_intervals``; each window leaves that many.
     """
     windows = with_columns(numbered, window=f"position DIV {width}")
-    previous = {f"previous_{name}": f"lag({name}) OVER (PARTITION BY window ORDER BY position)" for name in ("n", "defaults")}
+    in_order = "OVER (PARTITION BY window ORDER BY position)"
+    previous = {"previous_n": f"lag(n) {in_order}", "previous_defaults": f"lag(defaults) {in_order}"}
     equal = f"coalesce({exact_product('defaults', 'previous_n')} = {exact_product('previous_defaults', 'n')}, FALSE)"
     marked = with_columns(with_columns(windows, **previous), equal=equal)
     marked = with_columns(marked, from_right=f"count_if(equal) {over(['window'], 'position DESC')}")

@@ -1,15 +1,14 @@
-"""Outlier rules that are learned from one table and can then judge any table or stream."""
+"""Outlier rules that are learned from one table and can then check any table or stream."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import any_of, array, literal, named, quote, quoted, with_columns
+from riskloom.functions.sql import all_of, any_of, array, literal, named, quote, quoted, with_columns
 from riskloom.operators.quantiles import HIGH_FENCE, LOW_FENCE, rank_values, summarize, value_counts
 from riskloom.operators.reshape import as_numbers, stack_tables
 from riskloom.schema import LABEL, ROW_ID
@@ -80,21 +79,29 @@ def quartile_fences(df: DataFrame, columns: Sequence[str]) -> Fences:
     return Fences({name: found.get(name, _NO_FENCES) for name in columns})
 
 
+def _count_members(df: DataFrame, memberships: Mapping[str, str], labels: Mapping[str, str]) -> DataFrame:
+    sets = [(name, condition, labels[name]) for name, condition in memberships.items()]
+    sets.append(("common", all_of(memberships.values()), sets[0][2]))
+    counts = array(
+        f"struct({literal(name)} AS row_set, count_if({member}) AS n, count_if({member} AND {label} = 1) AS defaults)"
+        for name, member, label in sets
+    )
+    return df.agg(*named(counts=counts)).selectExpr("inline(counts)")
+
+
 def table_overlap(tables: Mapping[str, DataFrame], label: str = LABEL, id_column: str = ROW_ID) -> DataFrame:
     """Rows and defaults of each table, and of the ids ``'common'`` to all, labelled by the first."""
-    members = {name: df.select(*quoted([id_column, label])) for name, df in tables.items()}
-    common = reduce(lambda left, right: left.join(right, id_column, "left_semi"), members.values())
-    counts = named(n="count(1)", defaults=f"count_if({quote(label)} = 1)")
-    return stack_tables({name: df.agg(*counts) for name, df in {**members, "common": common}.items()}, "row_set")
+    memberships = {name: f"in{number}" for number, name in enumerate(tables)}
+    labels = {name: f"label{number}" for number, name in enumerate(tables)}
+    rows = stack_tables({name: df.select(*quoted([id_column, label])) for name, df in tables.items()}, "_table")
+    per_id = rows.groupBy(quote(id_column)).agg(
+        *named(**{memberships[name]: f"bool_or(_table = {literal(name)})" for name in tables}),
+        *named(**{labels[name]: f"max(IF(_table = {literal(name)}, {quote(label)}, NULL))" for name in tables}),
+    )
+    return _count_members(per_id, memberships, labels)
 
 
 def rule_overlap(df: DataFrame, rules: Mapping[str, Fences], label: str = LABEL) -> DataFrame:
-    """``table_overlap`` of the outliers that several rules find in one table, in a single scan."""
+    """``table_overlap`` of the outliers that several rules find in one table, without a shuffle."""
     conditions = {name: rule.condition for name, rule in rules.items()}
-    conditions["common"] = " AND ".join(conditions.values())
-    counts = array(
-        f"struct({literal(name)} AS row_set, count_if({condition}) AS n, "
-        f"count_if({condition} AND {quote(label)} = 1) AS defaults)"
-        for name, condition in conditions.items()
-    )
-    return df.agg(*named(counts=counts)).selectExpr("inline(counts)")
+    return _count_members(df, conditions, dict.fromkeys(rules, quote(label)))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import contingency, correlation, group_tests, redundancy
-from riskloom.operators.reshape import PAIR_KEYS, sorted_pairs
+from riskloom.operators.reshape import PAIR_KEYS, sorted_pairs, stack_tables
 from riskloom.schema import CODED, LABEL, MEASURES, NUMERICS
-from riskloom.sources.tables import labelled, read_applications, read_decoded_applications
+from riskloom.sources.tables import labelled, read_applications, read_decoded_applications, read_train_and_test
 from riskloom.sources.workspace import Workspace
 
 # The coded attributes that tell what an applicant owns.
@@ -75,6 +75,12 @@ def correlation_matrix_by_label(spark: SparkSession, data_dir: str) -> DataFrame
     return ranks.join(values.drop("n"), [LABEL, *PAIR_KEYS])
 
 
+def correlation_matrix_by_table(spark: SparkSession, data_dir: str, method: str = "spearman") -> DataFrame:
+    """Whether the numerics still go together as they did: their correlations in the training and the later loans."""
+    loans = stack_tables(read_train_and_test(spark, data_dir))
+    return correlation.correlation_matrix(loans, NUMERICS, ["dataset"], method)
+
+
 def contingency_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed and expected loans for every broker and purpose, empty cells included."""
     return contingency.cross_table(read_decoded_applications(spark, data_dir), "broker_id", "purpose")

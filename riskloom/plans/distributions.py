@@ -47,7 +47,8 @@ def kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_stats_by_broker(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Box plot figures of the amount lent per broker and outcome; writes the ``points`` beyond the fences."""
     keys = ["broker_id", LABEL]
-    plots = distributions.box_plots(read_applications(spark, data_dir).where(all_present(keys)), ["credit_amount"], keys)
+    loans = read_applications(spark, data_dir).where(all_present(keys))
+    plots = distributions.box_plots(loans, ["credit_amount"], keys)
     Workspace.for_job(spark, "box_stats_by_broker", output_dir).write("points", plots.points)
     return plots.boxes.drop("attribute")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.sql import literal, named, quote, with_columns
+from riskloom.functions.sql import literal, named, quote
 from riskloom.operators.encoding import BinaryEncoder, CountEncoder, OneHotEncoder, TargetEncoder
 from riskloom.operators.reshape import stack_tables
 from riskloom.schema import ATTRIBUTES, GRADED, LABEL, NUMERICS, ROW_ID
@@ -23,7 +23,9 @@ def count_encode(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return _encode_broker_and_purpose(CountEncoder, data_dir, Workspace.for_job(spark, "count_encode", output_dir))
 
 
-def _encode_broker_and_purpose(encoder: type[TargetEncoder | CountEncoder], data_dir: str, workspace: Workspace) -> DataFrame:
+def _encode_broker_and_purpose(
+    encoder: type[TargetEncoder | CountEncoder], data_dir: str, workspace: Workspace
+) -> DataFrame:
     outputs = {"broker_id": "broker_encoded", "purpose": "purpose_encoded"}
     tables, book = read_train_and_test(workspace.spark, data_dir), read_code_book(workspace.spark, data_dir)
     train = book.transform(tables["train"])
@@ -41,8 +43,8 @@ def manual_and_binary_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     An unlisted code stays missing in the training loans and becomes -1 in the later ones.
     """
     tables, book = read_train_and_test(spark, data_dir), read_code_book(spark, data_dir)
-    fallbacks = {"train": None, "test": -1}
-    graded = stack_tables({name: book.ordinal_encoder(GRADED, fallbacks[name]).transform(df) for name, df in tables.items()})
+    encoders = {"train": book.ordinal_encoder(GRADED), "test": book.ordinal_encoder(GRADED, fallback=-1)}
+    graded = stack_tables({name: encoders[name].transform(df) for name, df in tables.items()})
     narrow = graded.selectExpr(
         "dataset",
         ROW_ID,

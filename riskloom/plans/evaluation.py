@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.models.trees import read_saved_trees
 from riskloom.operators import metrics
 from riskloom.operators.distributions import score_histograms
+from riskloom.operators.reshape import stack_tables
 from riskloom.sources.score_log import read_labelled_scores
+from riskloom.sources.tables import labelled, read_train_and_test
 from riskloom.sources.workspace import Workspace
 
 _BY_MODEL = ("model_name",)
@@ -21,14 +24,22 @@ def evaluate_at_threshold(
     return metrics.binary_metrics(predictions, [*_BY_MODEL, "threshold"]).drop("n", "defaults")
 
 
+def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts and headline metrics of the saved tree model, on the booked and on the later loans."""
+    loans = labelled(stack_tables(read_train_and_test(spark, data_dir)))
+    return metrics.binary_metrics(read_saved_trees(spark, data_dir).transform(loans), ["dataset"])
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Each model's loans by true and predicted class, as the four cells of a heat map."""
-    return metrics.confusion_matrix(metrics.Threshold(threshold).transform(read_labelled_scores(spark, data_dir)), _BY_MODEL)
+    predicted = metrics.Threshold(threshold).transform(read_labelled_scores(spark, data_dir))
+    return metrics.confusion_matrix(predicted, _BY_MODEL)
 
 
 def classification_report(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Precision, recall and F1 of each model for good and for defaulted loans, and their means."""
-    return metrics.class_report(metrics.Threshold(threshold).transform(read_labelled_scores(spark, data_dir)), _BY_MODEL)
+    predicted = metrics.Threshold(threshold).transform(read_labelled_scores(spark, data_dir))
+    return metrics.class_report(predicted, _BY_MODEL)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,9 @@ def load_application_files(
     return table
 
 
-def merge_resent_files(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def merge_resent_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Load deliveries period by period, so that a file's latest delivery replaces its earlier ones.
 
     Resumes: on the same ``output_dir``, only deliveries that the table does not have yet are loaded.

@@ -5,20 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql import named
-from riskloom.operators.distributions import compare_level_shares
-from riskloom.operators.outliers import quartile_fences, rule_overlap, zscore_fences
-from riskloom.schema import CODED, CONTINUOUS, NUMERICS, ROW_ID
+from riskloom.operators.distributions import box_plots, compare_level_shares
+from riskloom.operators.outliers import Fences, quartile_fences, rule_overlap, table_overlap, zscore_fences
+from riskloom.operators.profile import find_repeated_rows
+from riskloom.operators.reshape import stack_tables
+from riskloom.schema import CODED, CONTINUOUS, NUMERICS, ROW_ID, SOURCE_COLUMNS
 from riskloom.sources.tables import read_applications, read_decoded_applications
 from riskloom.sources.workspace import Workspace
 
 
+def _cleanup_rules(loans: DataFrame) -> dict[str, Fences]:
+    return {"zscore": zscore_fences(loans, CONTINUOUS), "iqr": quartile_fences(loans, CONTINUOUS)}
+
+
 def outlier_cleanup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flag loans of unusual term, amount or age, by z-score and by quartile fences.
 
     Writes each rule's ``<rule>_outliers`` and ``<rule>_cleaned`` table, and a ``report`` of counts.
     """
     loans = read_applications(spark, data_dir)
-    rules = {"zscore": zscore_fences(loans, CONTINUOUS), "iqr": quartile_fences(loans, CONTINUOUS)}
+    rules = _cleanup_rules(loans)
     Workspace.for_job(spark, "outlier_cleanup", output_dir).write_all(
         **{f"{name}_cleaned": rule.cleaned(loans) for name, rule in rules.items()},
         **{f"{name}_outliers": rule.outliers(loans) for name, rule in rules.items()},
@@ -39,6 +45,20 @@ def outlier_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_overlap(loans, rules)
 
 
+def outlier_duplicate_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether outliers are merely loans entered twice: outliers, repeated loans, and those that are both."""
+    loans = read_applications(spark, data_dir)
+    repeats = loans.join(find_repeated_rows(loans, SOURCE_COLUMNS), ROW_ID, "left_semi")
+    return table_overlap({"outliers": quartile_fences(loans, CONTINUOUS).outliers(loans), "repeats": repeats})
+
+
+def box_stats_after_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each outlier rule does to term, amount and age: box plot figures before and after removal."""
+    loans = read_applications(spark, data_dir)
+    cleaned = {name: rule.cleaned(loans) for name, rule in _cleanup_rules(loans).items()}
+    return box_plots(stack_tables({"none": loans, **cleaned}, "rule"), CONTINUOUS, ["rule"]).boxes
+
+
 def outlier_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who outlier removal would drop: level shares among the outliers and among the other loans."""
     loans = read_decoded_applications(spark, data_dir)

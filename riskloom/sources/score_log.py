@@ -8,16 +8,15 @@ from riskloom.schema import LABEL, ROW_ID
 from riskloom.sources.tables import labelled, read_holdout, read_table
 
 
-def label_scores(score_log: DataFrame, loans: DataFrame) -> DataFrame:
-    """Each logged score once, with the columns of its loan. Works on a streamed log too.
-
-    Failed calls, which left something other than a probability, and loans that are unknown or have
-    no outcome yet are left out.
-    """
-    return score_log.where("score BETWEEN 0 AND 1").distinct().join(labelled(loans), ROW_ID)
+def successful_calls(score_log: DataFrame) -> DataFrame:
+    """The log without the failed calls, which left something other than a probability."""
+    return score_log.where("score BETWEEN 0 AND 1")
 
 
 def read_labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``model_name``, ``row_id``, ``score``, ``broker_id`` and ``label`` for the holdout loans."""
-    score_log = read_table(spark, data_dir, "model_scores").select("model_name", ROW_ID, "score")
-    return label_scores(score_log, read_holdout(spark, data_dir).select(ROW_ID, "broker_id", LABEL))
+    """Each logged ``score`` once, with the ``broker_id`` and ``label`` of its holdout loan.
+
+    Scores of loans that are unknown or have no outcome yet are left out.
+    """
+    scores = successful_calls(read_table(spark, data_dir, "model_scores")).select("model_name", ROW_ID, "score")
+    return scores.distinct().join(labelled(read_holdout(spark, data_dir)).select(ROW_ID, "broker_id", LABEL), ROW_ID)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from riskloom.operators.outliers import Fences
 from riskloom.sources.batch_tables import BatchLog, UpsertTable
 from riskloom.sources.workspace import Workspace
-from riskloom.streaming.job import StreamJob
+from riskloom.streaming.job import StreamJob, drop_repeats
 
 
 def application_scorer(messages: DataFrame, model: Transformer, workspace: Workspace) -> StreamJob:
@@ -27,7 +27,7 @@ def outlier_alerter(messages: DataFrame, fences: Fences, workspace: Workspace) -
 
     Repeats are dropped after the check, so only the messages that raised an alert are remembered.
     """
-    alerts = fences.breaches(messages, ["message_id", "application_id"]).dropDuplicates(["message_id", "attribute"])
+    alerts = drop_repeats(fences.breaches(messages, ["message_id", "application_id"]), ["message_id", "attribute"])
     path = workspace.path("alerts")
     writer = alerts.writeStream.format("parquet").option("path", path)
     return StreamJob(workspace, writer, lambda: workspace.spark.read.schema(alerts.schema).parquet(path))

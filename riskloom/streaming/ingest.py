@@ -9,7 +9,7 @@ from riskloom.functions.sql import named
 from riskloom.sources.batch_tables import BatchLog
 from riskloom.sources.lines import accepted_lines, parse_lines, rejected_lines
 from riskloom.sources.workspace import Workspace
-from riskloom.streaming.job import StreamJob, consume
+from riskloom.streaming.job import StreamJob, consume, drop_repeats
 
 _TALLIES = {
     "skipped": "count_if(status = 'skipped')",
@@ -30,7 +30,7 @@ def line_loader(lines: DataFrame, workspace: Workspace, separator: str = " ") ->
     the tally never has to read the loaded rows.
     """
     log = BatchLog(workspace.folder("loaded"))
-    parsed = parse_lines(lines.dropDuplicates(["file_id", "delivered_at", "line_no"]), separator)
+    parsed = parse_lines(drop_repeats(lines, ["file_id", "delivered_at", "line_no"]), separator)
 
     def store(rows: DataFrame, batch_number: int) -> None:
         def write(batch: Workspace) -> None:

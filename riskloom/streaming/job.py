@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -40,6 +42,21 @@ class StreamJob:
         return self.result()
 
 
+def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each combination of ``keys`` once, however late it comes again.
+
+    Spark sends all repeats of a key in a stream to one task, so each task first thins out its own.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(batch.num_rows)))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
+
+
 def keep_aggregate_current(aggregate: DataFrame, keys: Sequence[str], workspace: Workspace, name: str) -> StreamJob:
     """Upsert the groups of a streaming aggregation that changed in each batch into table ``name``."""
 

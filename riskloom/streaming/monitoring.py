@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from riskloom.functions.sql import all_present, named, quote, with_columns
 from riskloom.operators.metrics import Threshold, confusion_counts, with_rates
 from riskloom.schema import LABEL, ROW_ID
-from riskloom.sources.score_log import label_scores
+from riskloom.sources.score_log import successful_calls
+from riskloom.sources.tables import labelled
 from riskloom.sources.workspace import Workspace
-from riskloom.streaming.job import StreamJob, keep_aggregate_current
+from riskloom.streaming.job import StreamJob, drop_repeats, keep_aggregate_current
 
 
 def default_rate_tracker(loans: DataFrame, column: str, workspace: Workspace) -> StreamJob:
@@ -27,7 +28,8 @@ def daily_metrics_tracker(
     score_log: DataFrame, loans: DataFrame, workspace: Workspace, threshold: float = 0.5
 ) -> StreamJob:
     """Keep each model's confusion counts and rates per day; a late score counts on its own day."""
-    predicted = Threshold(threshold).transform(label_scores(score_log, loans.select(ROW_ID, LABEL)))
+    scores = drop_repeats(successful_calls(score_log), ["model_name", ROW_ID])
+    predicted = Threshold(threshold).transform(scores.join(labelled(loans).select(ROW_ID, LABEL), ROW_ID))
     keys = ["model_name", "score_date"]
     counts = confusion_counts(with_columns(predicted, score_date="date(scored_at)"), keys)
     return keep_aggregate_current(with_rates(counts), keys, workspace, "daily_metrics")

@@ -63,7 +63,7 @@ def correlation_test(x: pd.Series, y: pd.Series, ranks: bool = False) -> tuple:
 def kendall(x: pd.Series, y: pd.Series) -> tuple:
     """n, concordant and discordant pairs, and tau-b."""
     both = x.notna() & y.notna()
-    dx, dy = (np.sign(np.subtract.outer(side[both].to_numpy(), side[both].to_numpy())).astype(np.int8) for side in (x, y))
+    dx, dy = (np.sign(np.subtract.outer(side, side)) for side in (x[both].to_numpy(), y[both].to_numpy()))
     concordant, discordant = int((dx * dy > 0).sum()) // 2, int((dx * dy < 0).sum()) // 2
     scale = math.sqrt(np.count_nonzero(dx) * np.count_nonzero(dy)) / 2
     return len(dx), concordant, discordant, (concordant - discordant) / scale if scale else None

@@ -137,7 +137,8 @@ def degenerate(spark):
 @pytest.mark.parametrize("method", ["pearson", "spearman"])
 def test_perfect_and_undefined_correlations(degenerate, method):
     tests = correlation.correlation_tests(degenerate, [("x.1", "y"), ("x.1", "flat"), ("void", "y")], method)
-    expected = [("x.1", "y", 3, -1.0, 0.0, True), ("x.1", "flat", 3, None, None, False), ("void", "y", 0, None, None, False)]
+    undefined = (None, None, False)
+    expected = [("x.1", "y", 3, -1.0, 0.0, True), ("x.1", "flat", 3, *undefined), ("void", "y", 0, *undefined)]
     assert_rows(tests, expected, tolerance=0)
 
 
@@ -156,7 +157,8 @@ def test_untestable_groups(degenerate):
     ranks = group_tests.rank_tests(degenerate, ["single", "g é"], ["flat", "void"])
     assert_rows(ranks, [("g é", "flat", 3, 2, "mann_whitney", None, None, False)])
     means = group_tests.mean_tests(degenerate, ["single", "g é"], ["x.1"])
-    assert_rows(means, [(name, "x.1", levels, 1, "none", None, None, False) for name, levels in [("single", 1), ("g é", 2)]])
+    untested = (1, "none", None, None, False)
+    assert_rows(means, [("single", "x.1", 1, *untested), ("g é", "x.1", 2, *untested)])
     assert_rows(group_tests.mann_whitney(degenerate, ["y"], "single"), [("y", "only", 3, 0, None, None, False)])
     tables = contingency.chi_square_tests(degenerate, [("single", "g é"), ("void", "g é")])
     assert_rows(tables, [("single", "g é", 3, 0, 0.0, 1.0, False), ("void", "g é", 0, 0, 0.0, 1.0, False)])

@@ -38,10 +38,26 @@ def test_summaries_cover_every_row(spark, hostile_tables):
     values = wide(shap.explain_rows(table, ensemble, ATTRIBUTES).toPandas())
 
     ranking = sorted(values.abs().mean().items(), key=lambda item: (-item[1], item[0]))
-    assert_rows(explanation.shap_importance(spark, hostile_tables), [(*row, place) for place, row in enumerate(ranking, 1)])
+    placed = [(*row, place) for place, row in enumerate(ranking, 1)]
+    assert_rows(explanation.shap_importance(spark, hostile_tables), placed)
+
     terms = pandas_loans(hostile_tables).set_index("row_id").duration_months
     by_term = values.duration_months.groupby(terms).agg(["size", "mean", "min", "max"])
-    assert_rows(explanation.shap_dependence(spark, hostile_tables), [(int(term), *rest) for term, *rest in by_term.itertuples()])
+    expected = [(int(term), *figures) for term, *figures in by_term.itertuples()]
+    assert_rows(explanation.shap_dependence(spark, hostile_tables), expected)
+
+    codes = pandas_loans(hostile_tables, meaning=None).set_index("row_id")
+    by_code = [
+        (name, *figures)
+        for name in CODED
+        for figures in values[name].groupby(codes[name]).agg(["size", "mean", "min", "max"]).itertuples()
+    ]
+    assert_rows(explanation.shap_by_code(spark, hostile_tables), by_code)
+
+
+def test_a_trained_forest_leans_on_the_checking_account(spark, small_tables):
+    places = dict(explanation.forest_shap_importance(spark, small_tables).select("attribute", "place").collect())
+    assert places["checking_status"] <= 2 and places["foreign_worker"] > 10
 
 
 @pytest.mark.parametrize(

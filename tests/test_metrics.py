@@ -52,7 +52,8 @@ def test_approximate_auc_holds_for_tied_and_concentrated_scores(spark):
     for row in summaries:
         scores = models[row.model]
         cuts = np.append(scores, row.threshold)
-        good, bad = (np.searchsorted(np.sort(scores[labels == label]), cuts) / (labels == label).sum() for label in (0, 1))
+        classes = [np.sort(scores[labels == label]) for label in (0, 1)]
+        good, bad = (np.searchsorted(ordered, cuts) / len(ordered) for ordered in classes)
         assert (row.n, row.defaults) == (len(labels), labels.sum())
         assert row.auc == pytest.approx(brute_force.auc(labels, scores), abs=0.002)
         assert (good - bad)[-1] >= (good - bad).max() - 0.003

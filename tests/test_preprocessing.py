@@ -24,7 +24,8 @@ def train(spark):
 
 @pytest.fixture(scope="module")
 def later(spark):
-    return small_frame(spark, [(0, "a/b", 20.0, 9, 1.0, 1), (1, "new", -10.0, 7, 1.0, 1), (2, None, None, 7, 1.0, 1)], SCHEMA)
+    rows = [(0, "a/b", 20.0, 9, 1.0, 1), (1, "new", -10.0, 7, 1.0, 1), (2, None, None, 7, 1.0, 1)]
+    return small_frame(spark, rows, SCHEMA)
 
 
 def test_lookups_fall_back_for_unseen_and_missing_values(train, later):
@@ -33,7 +34,8 @@ def test_lookups_fall_back_for_unseen_and_missing_values(train, later):
 
 
 def test_hand_made_encodings(later):
-    steps = PipelineModel([ManualEncoder({"g.é": {"a/b": 5}, "flat": {7: 0.5}}, suffix="_n"), BinaryEncoder("g.é", "other", "a/b")])
+    manual = ManualEncoder({"g.é": {"a/b": 5}, "flat": {7: 0.5}}, suffix="_n")
+    steps = PipelineModel([manual, BinaryEncoder("g.é", "other", "a/b")])
     assert_rows(steps.transform(later).select("`g.é_n`", "flat_n", "other"), [(5, -1.0, 0), (-1, 0.5, 1), (-1, 0.5, 1)])
 
 
@@ -59,10 +61,11 @@ def test_one_hot_refuses_to_overwrite_a_column(train):
 @pytest.mark.parametrize(("scaler", "offset", "unit"), [(MinMaxScaler, 0, 10), (StandardScaler, 4, 14**0.5)])
 def test_scalers_use_training_figures_and_never_clip(train, later, scaler, offset, unit):
     scaled = scaler(["x", "flat", "void"]).fit(train).transform(later).select("row_id", "x", "flat", "void")
-    assert_rows(scaled, [(0, (20 - offset) / unit, 2.0, None), (1, (-10 - offset) / unit, 0.0, None), (2, None, 0.0, None)])
+    high, low = (20 - offset) / unit, (-10 - offset) / unit
+    assert_rows(scaled, [(0, high, 2.0, None), (1, low, 0.0, None), (2, None, 0.0, None)])
 
 
-@pytest.mark.parametrize(("scale", "for_trees", "expected"), [(True, False, 2.0), (True, True, 20.0), (False, False, 20.0)])
+@pytest.mark.parametrize(("scale", "for_trees", "expected"), [(True, False, 2), (True, True, 20), (False, False, 20)])
 def test_model_inputs_are_scaled_only_where_it_matters(train, later, scale, for_trees, expected):
     inputs = ModelInputs(["x"], ["void"], scale, for_trees).fit(train).transform(later)
     assert inputs.first().asDict() == {"row_id": 0, "label": 1, "x": expected, "void": 1}

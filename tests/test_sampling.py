@@ -63,7 +63,9 @@ def test_tiny_tables_are_split_too(spark):
 
 
 @pytest.mark.parametrize(
-    "sampler", [with_split, resampling.upsample, lambda rows: resampling.smote(rows, ["x"])], ids=["split", "up", "smote"]
+    "sampler",
+    [with_split, resampling.upsample, lambda rows: resampling.smote(rows, ["x"])],
+    ids=["split", "upsample", "smote"],
 )
 def test_draws_do_not_depend_on_the_layout(spark, sampler):
     rows = classes(spark, 200, 60)
@@ -75,7 +77,9 @@ def test_another_seed_gives_another_split(spark):
     assert set(with_split(rows).collect()) != set(with_split(rows, seed=1).collect())
 
 
-@pytest.mark.parametrize(("job", "keeps_all"), [(sampling.upsample_balanced, False), (sampling.oversample_to_ratio, True)])
+@pytest.mark.parametrize(
+    ("job", "keeps_all"), [(sampling.upsample_balanced, False), (sampling.oversample_to_ratio, True)]
+)
 def test_copying_reaches_the_exact_size(spark, small_tables, tmp_path, job, keeps_all):
     loans = pandas_loans(small_tables).dropna(subset=["label"]).set_index("row_id")
     copies = by_id(job(spark, small_tables, tmp_path))

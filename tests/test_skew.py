@@ -29,7 +29,8 @@ def test_running_totals_split_a_hot_group(skewed, as_if_large, descending):
     totals = running_totals(skewed, ["key"], "id", ["w"], descending)
     rows = skewed.toPandas().sort_values("id", ascending=not descending)
     groups = rows.groupby("key", dropna=False).w
-    assert_rows(totals.select("id", "w_before", "w_total"), zip(rows.id, groups.cumsum() - rows.w, groups.transform("sum")))
+    expected = zip(rows.id, groups.cumsum() - rows.w, groups.transform("sum"))
+    assert_rows(totals.select("id", "w_before", "w_total"), expected)
     assert largest_partition_share(totals) < 0.2
 
 
@@ -58,7 +59,7 @@ def test_lookup_size_counts_text(spark):
 
 def test_keys_at_ranks_cope_with_clusters_and_extremes(spark):
     chance = random.Random(1)
-    keys = {-(2**63), 2**63 - 1, *range(10**10, 10**10 + 5000), *(chance.randrange(-(2**40), 2**40) for _ in range(500))}
+    keys = {-(2**63), 2**63 - 1, *range(10**10, 10**10 + 5000), *chance.sample(range(-(2**40), 2**40), 500)}
     rows = pd.DataFrame({"stratum": [chance.choice(["a", None]) for _ in keys], "key": sorted(keys)}, dtype=object)
     keyed = small_frame(spark, rows.itertuples(index=False), "stratum string, key bigint")
     wanted = [(span, rank) for span in key_spans(keyed) for rank in (0, 17, span.rows // 2, span.rows - 1)]

@@ -13,8 +13,8 @@ from riskloom.models.learners import Logit, SparkLearner
 from riskloom.models.training import TrainingSet, Trial
 from riskloom.models.tuning import Choice, Range, bayesian_search
 from riskloom.plans import training
-from riskloom.schema import CODED, NUMERICS
 from riskloom.plans.datasets import ORDERED_ATTRIBUTES
+from riskloom.schema import CODED, NUMERICS
 from riskloom.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_rows, complete_loans
@@ -75,9 +75,10 @@ def test_logit_inference(spark, small_tables):
     loans = complete_loans(small_tables)
     loans, _, indicators = brute_force.with_indicators(loans, loans, ["checking_status", "credit_history", "savings"])
     exact = brute_force.Logit(loans, [*NUMERICS, *indicators], c=math.inf, scaled=NUMERICS)
+    errors = np.sqrt(np.diag(exact.covariance))
     expected = [
-        (term, value, error, value / error, brute_force.normal_tail(value / error), value - 1.959964 * error, value + 1.959964 * error)
-        for term, value, error in zip(["intercept", *exact.features], exact.coefficients, np.diag(exact.covariance) ** 0.5)
+        (term, z * error, error, z, brute_force.normal_tail(z), (z - 1.959964) * error, (z + 1.959964) * error)
+        for term, z, error in zip(["intercept", *exact.features], exact.coefficients / errors, errors)
     ]
     assert_rows(training.logit_inference(spark, small_tables), expected, 1e-6)
 
@@ -117,7 +118,8 @@ def test_adaptive_search(spark, small_tables):
 def test_adaptive_search_repeats_itself_and_tunes_any_learner(training_set):
     space = {"maxDepth": Range(1, 4, whole=True), "minInstancesPerNode": Choice([1, 50])}
     first, second = (
-        bayesian_search(training_set, learners.decision_tree(), space, "accuracy", trials=3, opening_trials=2) for _ in range(2)
+        bayesian_search(training_set, learners.decision_tree(), space, "accuracy", trials=3, opening_trials=2)
+        for _ in range(2)
     )
     assert len(first.validations) == 3 and first.validations == second.validations
 
@@ -129,7 +131,7 @@ def test_scaling_is_learned_inside_each_fold(training_set):
 
 def test_any_metric_scores_any_learner(rows, training_set):
     trials = [Trial(Logit(), FEATURES, 1), Trial(learners.decision_tree(2), FEATURES, 1)]
-    exact = {"auc": brute_force.auc, "f1": brute_force.f1, (lambda scored: scored.count()): lambda labels, _: len(labels)}
+    exact = {"auc": brute_force.auc, "f1": brute_force.f1, lambda df: df.count(): lambda labels, _: len(labels)}
     for metric, formula in exact.items():
         for model, score in training_set.run(trials, metric):
             held_out = model.transform(rows.where("fold = 1")).toPandas()
