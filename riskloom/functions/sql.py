@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from numbers import Integral, Real
 
 from pyspark.sql import Column, DataFrame
@@ -58,6 +58,12 @@ def all_of(conditions: Iterable[str]) -> str:
     return f"({' AND '.join(conditions) or 'TRUE'})"
 
 
+def total_of(terms: Sequence[str]) -> str:
+    """A sum written as a balanced tree; a chain of hundreds of terms would overflow Spark's stack."""
+    middle = len(terms) // 2
+    return f"({total_of(terms[:middle])} + {total_of(terms[middle:])})" if middle else "".join(terms) or "0"
+
+
 def all_present(columns: Iterable[str]) -> str:
     return all_of(f"{quote(name)} IS NOT NULL" for name in columns)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.execution import small_frame
 from riskloom.functions.scalars import sigmoid
-from riskloom.functions.sql import all_of, array, literal, with_columns
+from riskloom.functions.sql import array, literal, total_of, with_columns
 from riskloom.operators.scaling import Scaling, scaled_value
 from riskloom.stage import Stage
 
@@ -53,7 +53,7 @@ class LogitModel(Stage, Model):
             f"{literal(coefficient)} * {scaled_value(name, self.scaling)}"
             for name, coefficient in zip(self.features, self.coefficients)
         ]
-        scored = with_columns(df, score=sigmoid(" + ".join([literal(self.intercept), *terms])))
+        scored = with_columns(df, score=f"nanvl({sigmoid(total_of([literal(self.intercept), *terms]))}, NULL)")
         return with_columns(scored, prediction="int(score > 0.5D)")
 
 
@@ -81,7 +81,7 @@ class SparkModel(Stage, Model):
             score = F.expr("least(greatest(_prediction, 0D), 1D)")
         else:
             score, prediction = F.expr("double(NULL)"), "int(_prediction)"
-        complete = all_of(f"{scaled_value(name, {})} IS NOT NULL" for name in self.features)
+        complete = f"nanvl({total_of([scaled_value(name, {}) for name in self.features])}, NULL) IS NOT NULL"
         return with_columns(
             scored.withColumn("score", score),
             score=f"IF({complete}, score, NULL)",

@@ -21,7 +21,7 @@ from riskloom.models.training import FOLD, TrainingSet, Trial
 from riskloom.models.tuning import Search, grid_search
 from riskloom.operators.metrics import COUNTS, METRICS, binary_metrics
 from riskloom.operators.reshape import stack_tables, tagged, union_all
-from riskloom.operators.splitting import DEFAULT_FOLDS, with_folds
+from riskloom.operators.splitting import DEFAULT_FOLDS
 from riskloom.schema import LABEL, ROW_ID
 
 
@@ -48,7 +48,7 @@ class Dataset:
 
     def training_set(self, folds: int | None = None, shuffle: bool = False) -> TrainingSet:
         """The training side ready for fitting, cut into stratified ``folds`` if those are wanted."""
-        return TrainingSet(with_folds(self.train, folds, shuffle) if folds else self.train, self.features)
+        return TrainingSet(self.train, self.features, folds, shuffle)
 
     def fit(self, learner: Learner) -> Classifier:
         """Fit a single model on the training side."""
@@ -100,8 +100,7 @@ def compare_samplers(
     rows = cut_lineage(data.train.select(ROW_ID, LABEL, *quoted(data.features)))
 
     def scores_after(method: str) -> DataFrame:
-        resampled = samplers[method](rows)
-        with TrainingSet(rows if resampled is rows else cut_lineage(resampled), data.features) as training:
+        with TrainingSet(samplers[method](rows), data.features) as training:
             scores = score_rows(training.fit(learner), data.test)
         return tagged(scores, method=method, train_rows=training.row_count, train_defaults=training.default_count)
 

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.execution import cached, collect_bounded, cut_lineage, map_concurrently
-from riskloom.functions.sql import array, literal, named, quoted, with_columns
+from riskloom.functions.sql import array, literal, named, quoted
 from riskloom.models import newton
 from riskloom.models.classifiers import WORKING_COLUMNS, Classifier, LogitModel, SparkModel, feature_vector
 from riskloom.models.learners import Learner, Logit
 from riskloom.models.scoring import TALLY_METRICS, Metric, check_metric, measure
 from riskloom.operators.scaling import Scaling
+from riskloom.operators.splitting import with_folds
 from riskloom.schema import LABEL, ROW_ID
 
 FOLD = "fold"
@@ -62,19 +63,20 @@ class _FoldSummary(NamedTuple):
 class TrainingSet:
     """The rows that a study fits its models on. Use it in a ``with`` block, which frees its caches.
 
-    Cross-validation uses the ``fold`` column of ``df``; see ``operators.splitting.with_folds``.
+    For cross-validation, ask for stratified ``folds`` or pass a table that has a ``fold`` column.
     The rows are laid out by their id and number alone, so the same seed gives the same forest on any
     cluster, and a partition that is lost is rebuilt with the same rows in the same order.
     """
 
-    def __init__(self, df: DataFrame, features: Sequence[str]) -> None:
+    def __init__(self, df: DataFrame, features: Sequence[str], folds: int | None = None, shuffle: bool = False) -> None:
         if not features:
             raise ValueError("At least one feature is needed")
         self.spark = df.sparkSession
         self.features = tuple(features)
-        self._source = (df if FOLD in df.columns else with_columns(df, fold="0")).select(
-            ROW_ID, LABEL, FOLD, *quoted(features)
-        )
+        # The source is read and encoded once; every later pass sees only these few numbers per row.
+        fold = FOLD if FOLD in df.columns else f"0 AS {FOLD}"
+        source = cut_lineage(df.selectExpr(ROW_ID, LABEL, fold, *quoted(features)))
+        self._source = with_folds(source, folds, shuffle) if folds else source
         self._caches = ExitStack()
         self._summaries = self._summarise_folds()
         self.row_count = sum(summary.rows for summary in self._summaries)
@@ -105,7 +107,7 @@ class TrainingSet:
     @property
     def folds(self) -> list[int]:
         if len(self._summaries) < 2:
-            raise ValueError("Cross-validation needs a fold column with at least two folds")
+            raise ValueError("Cross-validation needs at least two folds")
         return [summary.fold for summary in self._summaries]
 
     @cached_property
@@ -115,8 +117,8 @@ class TrainingSet:
 
     @cached_property
     def rows(self) -> DataFrame:
-        """The id, label, fold and features: checkpointed, so that no fit plans or reads the source again."""
-        return self._caches.enter_context(cached(cut_lineage(self._spread_rows.sortWithinPartitions(ROW_ID))))
+        """The cached id, label, fold and features."""
+        return self._caches.enter_context(cached(self._spread_rows.sortWithinPartitions(ROW_ID)))
 
     @cached_property
     def _blocks(self) -> DataFrame:

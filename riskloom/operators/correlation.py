@@ -29,9 +29,9 @@ def _coefficient(products: str, squares_a: str, squares_b: str) -> str:
     return f"IF(abs({r}) > {_PERFECT}, sign({r}), {r})"
 
 
-def _complete_pairs(df: DataFrame, values: Sequence[tuple[str, str]], by: Sequence[str]) -> DataFrame:
-    """Pairs of values with both blanked where one is missing, so that no group drops out."""
-    return with_columns(expand_pairs(df, values, by), a="IF(b IS NULL, NULL, a)", b="IF(a IS NULL, NULL, b)")
+def _both_or_neither(pairs: DataFrame) -> DataFrame:
+    """Blank both values where one is missing. Unlike a filter, that lets no group drop out."""
+    return with_columns(pairs, a="IF(b IS NULL, NULL, a)", b="IF(a IS NULL, NULL, b)")
 
 
 def pearson(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) -> DataFrame:
@@ -39,7 +39,7 @@ def pearson(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) -> Dat
     values = as_numbers(df, columns_of(pairs))
     r = _coefficient("covar_pop(a, b)", "var_pop(a)", "var_pop(b)")
     result = (
-        _complete_pairs(df, [(values[a], values[b]) for a, b in pairs], by)
+        _both_or_neither(expand_pairs(df, [(values[a], values[b]) for a, b in pairs], by))
         .groupBy(*quoted(by), "pair")
         .agg(*named(n="count(a)", r=f"IF(min(a) < max(a) AND min(b) < max(b), {r}, NULL)"))
     )
@@ -49,10 +49,13 @@ def pearson(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) -> Dat
 def spearman(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) -> DataFrame:
     """The correlation ``r`` of each pair's ranks among its ``n`` rows, ties sharing their mean."""
     columns = columns_of(pairs)
-    present = {name: f"{value} IS NOT NULL" for name, value in as_numbers(df, columns).items()}
+    present = [f"{value} IS NOT NULL" for value in as_numbers(df, columns).values()]
     ranked = rank_rows(df.select(*quoted([*by, *columns])), columns, present, by)
+    all_ranks = expand_pairs(ranked.rows, [(ranked.ranks[a], ranked.ranks[b]) for a, b in pairs], by)
+    # Each side of a pair takes its rank among the rows where the other side is present.
+    first, second = (f"{literal_array(map(columns.index, side))}[pair]" for side in zip(*pairs))
     result = (
-        _complete_pairs(ranked.rows, [(ranked.rank(a, b), ranked.rank(b, a)) for a, b in pairs], by)
+        _both_or_neither(with_columns(all_ranks, a=f"a[{second}]", b=f"b[{first}]"))
         .groupBy(*quoted(by), "pair")
         .agg(*named(n="count(a)", r=_coefficient("sum(a * b)", "sum(a * a)", "sum(b * b)")))
     )
@@ -80,7 +83,7 @@ def kendall(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) -> Dat
     bits = literal_array((sizes[name] - 1).bit_length() for name in coarser)
 
     cells = (
-        _complete_pairs(df, [(values[a], values[b]) for a, b in oriented], by)
+        _both_or_neither(expand_pairs(df, [(values[a], values[b]) for a, b in oriented], by))
         .groupBy(*quoted(by), "pair", "a", "b")
         .agg(*named(n="count(a)"))
     )

@@ -79,11 +79,11 @@ def _per_level(
 
 def _rank_sums(df: DataFrame, categorical: Sequence[str], numeric: Sequence[str], id_column: str) -> DataFrame:
     """Per pair of columns, the tie-corrected Kruskal-Wallis ``h`` and the sums behind ``_U``."""
-    has_level = {name: f"{quote(name)} IS NOT NULL" for name in categorical}
-    ranked = rank_rows(df.select(*quoted({id_column, *categorical, *numeric})), numeric, has_level)
+    has_level = [f"{quote(name)} IS NOT NULL" for name in categorical]
+    ranked = rank_rows(df.select(*quoted(sorted({id_column, *categorical, *numeric}))), numeric, has_level)
 
     def figures(name: str) -> str:
-        rank = f"{ranked.ranks(name)}[_position]"
+        rank = f"{ranked.ranks[name]}[_position]"
         return f"count({rank}) AS n, sum({rank}) AS ranks, sum({rank} * {rank}) AS squares"
 
     levels = _per_level(ranked.rows, categorical, numeric, id_column, figures).where("n > 0")

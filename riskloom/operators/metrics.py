@@ -98,28 +98,28 @@ def class_report(predicted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _ranked_scores(scored: DataFrame, by: Sequence[str], **counts: str) -> DataFrame:
-    """One row per group and distinct score, with running totals of both classes from the top."""
-    classes = named(
-        defaults="count_if(label = 1 AND score IS NOT NULL)", goods="count_if(label = 0 AND score IS NOT NULL)"
-    )
-    scores = scored.groupBy(*quoted(by), "score").agg(*classes, *named(points="min(1)", **counts))
-    return running_totals(scores, by, "score", ["defaults", "goods", "points"], descending=True)
-
+    """One row per group and distinct score, with running totals of both classes from the top.
 
-def _usable(scored: DataFrame) -> DataFrame:
-    return scored.where("label IN (0, 1) AND score IS NOT NULL AND NOT isnan(score)")
+    Rows without a label or a score count for nothing but the further ``counts``.
+    """
+    has_score = "nanvl(score, NULL) IS NOT NULL"
+    counts |= {"defaults": f"count_if(label = 1 AND {has_score})", "goods": f"count_if(label = 0 AND {has_score})"}
+    scores = scored.groupBy(*quoted(by), "score").agg(*named(points="min(1)", **counts))
+    # Filtering only now keeps Spark from computing a lazy model's scores once more for the filter.
+    scores = scores.where(f"{' + '.join(counts)} > 0")
+    return running_totals(scores, by, "score", ["defaults", "goods", "points"], descending=True)
 
 
 def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n``, ``defaults`` and the exact ``auc`` per group; ties count half and one class gives null."""
-    ranked = _ranked_scores(_usable(scored), by)
+    ranked = _ranked_scores(scored, by)
     return ranked.groupBy(*quoted(by)).agg(*named(n="sum(defaults + goods)", defaults="sum(defaults)", auc=_AUC))
 
 
 def binary_metrics(predicted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n``, ``defaults``, the ``COUNTS`` and the ``METRICS`` per group. Without scores, ``auc`` is null."""
     totals = (
-        _ranked_scores(with_columns(predicted, score="nanvl(score, NULL)"), by, **COUNTS)
+        _ranked_scores(predicted, by, **COUNTS)
         .groupBy(*quoted(by))
         .agg(*named(**{name: f"sum({name})" for name in COUNTS}, auc=_AUC))
     )
@@ -134,7 +134,7 @@ def roc_points(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     # Each point also joins the block before it as a look-ahead; the first one becomes the origin.
     size = _CURVE_BLOCK_POINTS
     points = with_columns(
-        _ranked_scores(_usable(scored), by),
+        _ranked_scores(scored, by),
         block=f"explode(array_distinct(array(points_before DIV {size}, (points_before + 1) DIV {size})))",
     )
     keys = ", ".join(quoted([*by, "block"]))
@@ -169,7 +169,7 @@ def youden_thresholds(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Where no score does better than predicting no default at all, ``threshold`` is null.
     """
-    best = _best_cuts(_ranked_scores(_usable(scored), by), by).where("auc IS NOT NULL")
+    best = _best_cuts(_ranked_scores(scored, by), by).where("auc IS NOT NULL")
     figures = named(
         threshold="IF(gap > 0, threshold, NULL)",
         tpr="IF(gap > 0, tpr, 0D)",
@@ -181,7 +181,7 @@ def youden_thresholds(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def fit_threshold(scored: DataFrame) -> Threshold:
     """The decision rule at the score that maximises ``tpr - fpr``, as a stage to save with a model."""
-    best = _best_cuts(_ranked_scores(_usable(scored), ()), ()).first().threshold
+    best = _best_cuts(_ranked_scores(scored, ()), ()).first().threshold
     return Threshold() if best is None else Threshold(best)
 
 
@@ -194,7 +194,7 @@ def approximate_roc_summary(scored: DataFrame, by: Sequence[str] = (), resolutio
     """
     levels = literal_array((step + 0.5) / resolution for step in range(resolution))
     sketches = (
-        _usable(scored)
+        scored.where("label IN (0, 1) AND nanvl(score, NULL) IS NOT NULL")
         .groupBy(*quoted(by), "label")
         .agg(*named(size="count(1)", quantiles=f"approx_percentile(score, {levels}, {10 * resolution})"))
     )

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -23,33 +23,23 @@ def centred_rank(weight: str) -> str:
     return f"({weight}_before + ({weight} - {weight}_total) / 2D)"
 
 
-@dataclass(frozen=True)
-class RankedRows:
-    """Rows that carry the centred rank of each column within each of several subsets."""
+class RankedRows(NamedTuple):
+    """Rows with their ranks, and for each ranked column the name of the column that holds them."""
 
     rows: DataFrame
-    columns: Sequence[str]
-    subsets: Sequence[str]
+    ranks: dict[str, str]
 
-    def ranks(self, column: str) -> str:
-        """The array of a column's ranks, in the order of the subsets; null for a missing value."""
-        return f"_ranks{self.columns.index(column)}"
 
-    def rank(self, column: str, subset: str) -> str:
-        """A column's rank within one subset. It has no meaning for the rows outside."""
-        return f"{self.ranks(column)}[{self.subsets.index(subset)}]"
+def rank_rows(df: DataFrame, columns: Sequence[str], subsets: Sequence[str], by: Sequence[str] = ()) -> RankedRows:
+    """Give each finite value an array of centred ranks within its group, one per subset of the rows.
 
-
-def rank_rows(
-    df: DataFrame, columns: Sequence[str], subsets: Mapping[str, str], by: Sequence[str] = ()
-) -> RankedRows:
-    """Rank numeric ``columns`` within each group, separately among the rows of each subset.
-
-    ``subsets`` maps names to SQL conditions. Tests on pairs of columns rank only the rows where
-    both are present; counting all subsets side by side lets every pair share one sort.
+    ``subsets`` are SQL conditions, and a rank means nothing for a row outside its subset. Tests on
+    pairs of columns rank only the rows where both are present; counting all those subsets side by
+    side lets every pair share one sort.
     """
+    outputs = {name: f"_ranks{position}" for position, name in enumerate(columns)}
     values = as_numbers(df, columns)
-    counts = {f"n{number}": f"count_if({condition})" for number, condition in enumerate(subsets.values())}
+    counts = {f"n{number}": f"count_if({condition})" for number, condition in enumerate(subsets)}
     keys = [*by, "attribute"]
     totals = running_totals(aggregate_values(df, values, by, **counts), keys, "value", list(counts))
     ranks = cut_lineage(totals.select(*quoted(keys), "value", *named(ranks=array(map(centred_rank, counts)))))
@@ -62,7 +52,7 @@ def rank_rows(
     # Largest first: if a lookup needs a shuffle, it moves the rows while they are still narrow.
     for name in sorted(columns, key=sizes.get, reverse=True):
         entries = (small_ranks if name in small else ranks).where(f"attribute = {literal(name)}")
-        lookup = entries.select(*quoted(by), *named(_ranked="value", **{f"_ranks{columns.index(name)}": "ranks"}))
+        lookup = entries.select(*quoted(by), *named(_ranked="value", **{outputs[name]: "ranks"}))
         keyed = with_columns(df, _ranked=values[name])
         df = join_lookup(keyed, lookup, [*by, "_ranked"], sizes[name]).drop("_ranked")
-    return RankedRows(df, list(columns), list(subsets))
+    return RankedRows(df, outputs)

@@ -18,8 +18,8 @@ Scaling = Mapping[str, tuple[float | None, float]]
 
 
 def scaled_value(name: str, scaling: Scaling) -> str:
-    """A column as a double, scaled if ``scaling`` covers it. NaN counts as missing."""
-    value = f"nanvl(double({quote(name)}), NULL)"
+    """A column as a double, scaled if ``scaling`` covers it."""
+    value = f"double({quote(name)})"
     if name not in scaling:
         return value
     offset, unit = scaling[name]

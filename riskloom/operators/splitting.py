@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.execution import cached
 from riskloom.functions.draws import DEFAULT_SEED, random_key
-from riskloom.functions.sql import literal, named, quote, with_columns
+from riskloom.functions.sql import literal, named, quote, total_of, with_columns
 from riskloom.operators.ordering import key_spans, keys_at_ranks
 from riskloom.schema import LABEL, ROW_ID
 
@@ -48,7 +48,7 @@ def _section_number(
         cuts = [(span, rank) for span, wanted in zip(spans, ranks) for rank in wanted if rank < span.rows]
         keys = keys_at_ranks(keyed, cuts)
     passed = [f"int({stratum} <=> {literal(span.stratum)} AND {key} >= {keys[span, rank]})" for span, rank in cuts]
-    return f"({' + '.join(passed) or '0'})"
+    return total_of(passed)
 
 
 def with_split(

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import codecs
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.scalars import strict_integer
-from riskloom.functions.sql import is_in, literal, named, with_columns
+from riskloom.functions.sql import is_in, literal, literal_array, named, with_columns
 from riskloom.schema import SOURCE_COLUMNS, SOURCE_TYPES
 
 # The ways in which senders spell a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
+_IS_BLANK = "coalesce(trim(raw_line), '') = ''"
+
 
 def read_lines(
     spark: SparkSession, path: str, encoding: str = "utf-8", line_end: str | None = None
@@ -53,32 +56,36 @@ def parse_lines(lines: DataFrame, separator: str = " ") -> DataFrame:
     lines are ``skipped``. A line with too many fields, or with a number that is not a 64-bit
     integer, is ``rejected`` with a reason. All others are ``accepted``. Works on streams too.
     """
+    width = len(SOURCE_COLUMNS)
+    pieces = f"split(raw_line, {literal(_as_pattern(separator))}, {width + 1})"
+    fields = f"transform({pieces}, field -> IF({is_in('field', MISSING_TOKENS)}, NULL, field))"
+
+    numbers = [position for position, data_type in enumerate(SOURCE_TYPES.values()) if data_type != "string"]
+    is_bad = f"get(_fields, position) IS NOT NULL AND {strict_integer('_fields[position]')} IS NULL"
+    first_bad = f"{literal_array(SOURCE_COLUMNS)}[get(filter({literal_array(numbers)}, position -> {is_bad}), 0)]"
+    reason = (
+        f"CASE WHEN {_IS_BLANK} THEN NULL WHEN size(_fields) > {width} THEN 'more than {width} fields' "
+        f"ELSE {first_bad} || ' is not an integer' END"
+    )
+
+    typed = {
+        name: f"try_cast(get(_fields, {position}) AS {data_type})"
+        for position, (name, data_type) in enumerate(SOURCE_TYPES.items())
+    }
+    status = f"CASE WHEN {_IS_BLANK} THEN 'skipped' WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END"
+    checked = _compute_once(_compute_once(lines, "_fields", fields), "reason", reason)
+    return with_columns(checked, **typed, status=status).drop("_fields")
+
+
+def _as_pattern(separator: str) -> str:
     if not separator:
         raise ValueError("The separator must not be empty")
-    pattern = "".join(f"\\x{{{ord(character):x}}}" for character in separator)
-    if separator == " ":
-        pattern = separator  # A plain character is split on without the regex engine.
-    width = len(SOURCE_COLUMNS)
+    return re.sub(r"[.$|()\[\]{}^?*+\\]", r"\\\g<0>", separator)
+
 
-    typed, faults = {}, [f"WHEN size(_fields) > {width} THEN 'more than {width} fields'"]
-    for position, (name, data_type) in enumerate(SOURCE_TYPES.items()):
-        field = f"get(_fields, {position})"
-        present = f"NOT {is_in(field, MISSING_TOKENS)}"
-        if data_type == "string":
-            typed[name] = f"IF({present}, {field}, NULL)"
-        else:
-            typed[name] = strict_integer(field)
-            faults.append(f"WHEN {typed[name]} IS NULL AND {present} THEN '{name} is not an integer'")
-
-    # Passing the fields through a generator stops later filters from repeating the split per field.
-    split = with_columns(lines, _fields=f"explode(array(split(raw_line, {literal(pattern)}, {width + 1})))")
-    parsed = with_columns(split, **typed, reason=f"CASE {' '.join(faults)} END")
-    blank = "coalesce(trim(raw_line), '') = ''"
-    return with_columns(
-        parsed,
-        status=f"CASE WHEN {blank} THEN 'skipped' WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END",
-        reason=f"IF({blank}, NULL, reason)",
-    ).drop("_fields")
+def _compute_once(df: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add a column through a generator, so that later filters do not each get a copy of its expression."""
+    return with_columns(df, **{name: f"explode(array({expression}))"})
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
