@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import suppress
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,8 +13,7 @@ from riskloom.execution import small_frame
 from riskloom.functions.sql import literal, with_columns
 from riskloom.functions.tails import normal_two_sided, with_p_value
 from riskloom.models.learners import Logit
-from riskloom.models.training import TrainingSet, Trial
-from riskloom.operators.scaling import MinMaxScaler
+from riskloom.models.training import NoTrainingRows, TrainingSet, Trial
 
 # The normal quantile of a two-sided 95% interval.
 Z_95 = 1.959964
@@ -25,13 +25,12 @@ def coefficient_table(df: DataFrame, features: Sequence[str], scaled: Sequence[s
     ``scaled`` features are min-max scaled first. All figures are null when the likelihood has no
     unique finite maximum, as with a constant feature or one that separates the classes.
     """
-    with TrainingSet(MinMaxScaler(scaled).fit(df).transform(df), features) as training:
-        (solution,) = training.solve_logits([Trial(Logit(c=math.inf), features)])
     terms = ["intercept", *features]
-    if solution.covariance is None:
-        rows = [(term, None, None) for term in terms]
-    else:
-        rows = zip(terms, solution.coefficients.tolist(), np.sqrt(np.diag(solution.covariance)).tolist())
+    rows = [(term, None, None) for term in terms]
+    with suppress(NoTrainingRows), TrainingSet(df, features) as training:
+        (solution,) = training.solve_logits([Trial(Logit(c=math.inf, scaled=scaled), features)])
+        if solution.covariance is not None:
+            rows = zip(terms, solution.coefficients.tolist(), np.sqrt(np.diag(solution.covariance)).tolist())
     table = small_frame(df.sparkSession, rows, "term string, coefficient double, std_error double")
     tested = with_p_value(with_columns(table, z="coefficient / std_error"), normal_two_sided("z"))
     return with_columns(

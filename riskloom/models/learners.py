@@ -34,11 +34,15 @@ class Logit:
 
 @dataclass(frozen=True)
 class SparkLearner:
-    """Any Spark ML classifier with its parameters, or a regressor of the 0/1 label."""
+    """Any Spark ML classifier with its parameters, or a regressor of the 0/1 label.
+
+    ``min_task_rows`` is the fewest rows that are worth a task of their own in each of its passes.
+    """
 
     estimator_class: type[Estimator]
     settings: Mapping[str, object] = field(default_factory=dict)
     scaled: Sequence[str] = ()
+    min_task_rows: int = 1
 
     def with_settings(self, **settings: object) -> SparkLearner:
         return replace(self, settings={**self.settings, **settings})
@@ -98,9 +102,13 @@ def randomised_trees(trees: int = 100, depth: int = 6, seed: int = DEFAULT_SEED)
 
 
 def boosted_trees(trees: int = 50, depth: int = 3, step: float = 0.2, seed: int = DEFAULT_SEED) -> SparkLearner:
-    """Gradient boosting on the log loss. Every task carries the trees since the last checkpoint."""
+    """Gradient boosting on the log loss.
+
+    It makes hundreds of light passes, and each task carries the trees since the last checkpoint. So
+    tasks are kept large and checkpoints frequent.
+    """
     settings = {"maxIter": trees, "maxDepth": depth, "stepSize": step, "checkpointInterval": 4, "seed": seed}
-    return SparkLearner(_Boosting, settings)
+    return SparkLearner(_Boosting, settings, min_task_rows=100_000)
 
 
 def neural_net(

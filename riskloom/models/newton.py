@@ -28,6 +28,8 @@ MAX_CONDITION = 1e12
 # The most sums that one pass brings back.
 MAX_FETCHED_SUMS = 2**22
 
+# A step this small, relative to its coefficient, is floating-point error.
+_FLOAT_NOISE = 1e-11
 # A block's first row holds the labels, its second ones for the intercept, the others the features.
 _INTERCEPT_ROW = 1
 # A fit's sums start with its training loss, then the log loss, tn, fp, fn and tp of its scored rows.
@@ -61,6 +63,13 @@ class Solution(NamedTuple):
     fn: int
     tp: int
 
+    def rescaled(self, offsets: np.ndarray, units: np.ndarray) -> Solution:
+        """The same fit, expressed for features that are shifted by ``offsets`` and divided by ``units``."""
+        change = np.diag(np.append(1.0, units))
+        change[0, 1:] = offsets
+        covariance = None if self.covariance is None else change @ self.covariance @ change.T
+        return self._replace(coefficients=change @ self.coefficients, covariance=covariance)
+
 
 def pack_blocks(df: DataFrame, features: Sequence[str], fold: str) -> DataFrame:
     """The rows as dense matrices of one fold each, which later passes read without conversion."""
@@ -114,7 +123,8 @@ class _Descent:
         gradient = sums[_HEAD : _HEAD + size] + penalty * self.point
         inverse, determined = _invert(sums[_HEAD + size :].reshape(size, size) + np.diag(penalty))
         step = inverse @ gradient
-        converged = np.abs(step) @ self.problem.largest_values <= TOLERANCE
+        real_step = np.maximum(np.abs(step) - _FLOAT_NOISE * np.abs(self.point), 0)
+        converged = real_step @ self.problem.largest_values <= TOLERANCE
         covariance = inverse if converged and determined else None
         self.solution = Solution(self.point, covariance, float(sums[1]), *map(int, sums[2:_HEAD]))
         self.objective, self.point = objective, self.point - step

@@ -33,6 +33,10 @@ MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 1_000_000
 
 
+class NoTrainingRows(ValueError):
+    """The table to train on is empty."""
+
+
 @dataclass(frozen=True)
 class Trial:
     """One fit: on all folds but ``held_out``, where it is scored, or else on and for all rows.
@@ -101,7 +105,7 @@ class TrainingSet:
                 raise ValueError(f"Training needs finite features and a 0/1 label; check {', '.join(unusable)}")
             summaries.append(_FoldSummary(fold, rows, defaults, lows, highs, sums))
         if not summaries:
-            raise ValueError("There are no rows to train on")
+            raise NoTrainingRows("There are no rows to train on")
         return summaries
 
     @property
@@ -110,21 +114,22 @@ class TrainingSet:
             raise ValueError("Cross-validation needs at least two folds")
         return [summary.fold for summary in self._summaries]
 
-    @cached_property
-    def _spread_rows(self) -> DataFrame:
+    @property
+    def _partitions(self) -> int:
         small_table = min(ceil(self.row_count / MIN_PARTITION_ROWS), SMALL_TABLE_PARTITIONS)
-        return self._source.repartition(max(small_table, ceil(self.row_count / MAX_PARTITION_ROWS)), ROW_ID)
+        return max(small_table, ceil(self.row_count / MAX_PARTITION_ROWS))
 
     @cached_property
     def rows(self) -> DataFrame:
         """The cached id, label, fold and features."""
-        return self._caches.enter_context(cached(self._spread_rows.sortWithinPartitions(ROW_ID)))
+        laid_out = self._source.repartition(self._partitions, ROW_ID).sortWithinPartitions(ROW_ID)
+        return self._caches.enter_context(cached(laid_out))
 
     @cached_property
     def _blocks(self) -> DataFrame:
-        # Sums do not depend on the layout, so a table that already fills many tasks is not shuffled.
-        is_large = self.row_count > SMALL_TABLE_PARTITIONS * MAX_PARTITION_ROWS
-        rows = self._source if is_large else self._spread_rows
+        # Sums do not depend on the layout, so a table large enough to fill many tasks is not shuffled.
+        is_large = self._partitions > SMALL_TABLE_PARTITIONS
+        rows = self._source if is_large else self._source.repartition(self._partitions, ROW_ID)
         return self._caches.enter_context(cached(newton.pack_blocks(rows, self.features, FOLD)))
 
     def fit(self, learner: Learner, features: Sequence[str] | None = None) -> Classifier:
@@ -141,6 +146,7 @@ class TrainingSet:
         logistic = [index for index, trial in enumerate(trials) if isinstance(trial.learner, Logit)]
         solutions = dict(zip(logistic, self.solve_logits([trials[index] for index in logistic])))
         is_tallied = metric is None or metric in TALLY_METRICS
+        # Cached before the threads start, and only if some trial needs more than the logistic sums.
         rows = None if is_tallied and len(logistic) == len(trials) else self.rows
 
         def finish(index: int) -> Outcome:
@@ -178,14 +184,20 @@ class TrainingSet:
         scaling = self._scaling(trial)
         if trial.held_out is not None:
             rows = rows.where(f"{FOLD} != {literal(trial.held_out)}")
-        fitted = estimator.fit(rows.select(LABEL, feature_vector(trial.features, scaling)))
+        tasks = min(ceil(self.row_count / trial.learner.min_task_rows), self._partitions)
+        fitted = estimator.fit(rows.coalesce(tasks).select(LABEL, feature_vector(trial.features, scaling)))
         return SparkModel(list(trial.features), scaling, fitted)
 
     def solve_logits(self, trials: Sequence[Trial]) -> list[newton.Solution]:
-        """The optimum of each logistic trial, with coefficients for the unscaled features."""
+        """The optimum of each logistic trial: the intercept, then a coefficient per scaled feature."""
         if not trials:
             return []
-        return newton.solve(self._blocks, len(self.features), [self._logit_problem(trial) for trial in trials])
+        problems = [self._logit_problem(trial) for trial in trials]
+        solutions = newton.solve(self._blocks, len(self.features), problems)
+        return [
+            solution.rescaled(*_offsets_and_units(trial.features, self._scaling(trial)))
+            for trial, solution in zip(trials, solutions)
+        ]
 
     def _logit_problem(self, trial: Trial) -> newton.Problem:
         # Dividing a feature by a unit multiplies its coefficient by that unit. So scaling changes
@@ -218,10 +230,8 @@ class TrainingSet:
         return np.array([intercept, *(slopes.get(name, 0.0) for name in trial.features)])
 
     def _logit_model(self, trial: Trial, solution: newton.Solution) -> LogitModel:
-        scaling = self._scaling(trial)
-        offsets, units = _offsets_and_units(trial.features, scaling)
-        intercept, slopes = solution.coefficients[0], solution.coefficients[1:]
-        return LogitModel(list(trial.features), scaling, float(intercept + slopes @ offsets), (slopes * units).tolist())
+        intercept, *coefficients = solution.coefficients.tolist()
+        return LogitModel(list(trial.features), self._scaling(trial), intercept, coefficients)
 
 
 def _offsets_and_units(features: Sequence[str], scaling: Scaling) -> np.ndarray:

@@ -2,32 +2,31 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql import all_present, with_columns
 from riskloom.schema import CODED, LABEL, LABEL_FROM_TARGET, NUMERICS, STREAM_SCHEMAS
 from riskloom.sources.code_book import CodeBook
+from riskloom.sources.workspace import escape_glob
 
 _CODE_BOOK_SCHEMA = "attribute_name string, code string, level_name string, ordinal int"
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+def _table_pattern(data_dir: str, name: str) -> str:
+    return escape_glob(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table exactly as it is stored."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.parquet(_table_pattern(data_dir, name))
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """A table as a stream with its declared schema; files added later arrive as new batches."""
-    # A file stream takes a folder or a pattern, so the path becomes a pattern that matches itself.
-    path = re.sub(r"([*?\[\]{}\\])", r"\\\1", table_path(data_dir, name))
+    # A file stream takes a folder or a true pattern, but not the plain path of a single file.
+    path = _table_pattern(data_dir, name)
     reader = spark.readStream.schema(STREAM_SCHEMAS[name])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{path[:-1]}[{path[-1]}]")
 
@@ -52,7 +51,7 @@ def read_train_and_test(spark: SparkSession, data_dir: str) -> dict[str, DataFra
 
 
 def read_code_book(spark: SparkSession, data_dir: str) -> CodeBook:
-    entries = spark.read.schema(_CODE_BOOK_SCHEMA).parquet(table_path(data_dir, "code_book"))
+    entries = spark.read.schema(_CODE_BOOK_SCHEMA).parquet(_table_pattern(data_dir, "code_book"))
     return CodeBook.from_frame(entries)
 
 

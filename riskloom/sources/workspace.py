@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -17,6 +18,11 @@ log = logging.getLogger(__name__)
 _COMPLETE_MARKER = "_COMPLETE"
 
 
+def escape_glob(path: str) -> str:
+    """A Hadoop glob pattern that matches just this path."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 @dataclass(frozen=True)
 class Workspace:
     """Named tables and models below ``root``. Nothing in it is ever overwritten or deleted."""
@@ -40,7 +46,7 @@ class Workspace:
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write a Parquet table and return the stored copy, which ends the lineage of ``df``."""
         df.write.parquet(self.path(name))
-        return self.spark.read.schema(df.schema).parquet(self.path(name))
+        return self.spark.read.schema(df.schema).parquet(escape_glob(self.path(name)))
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Write several independent tables at the same time."""
@@ -48,7 +54,7 @@ class Workspace:
         return dict(zip(tables, stored))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(escape_glob(self.path(name)))
 
     def save_model(self, name: str, *stages: Transformer) -> PipelineModel:
         """Save fitted stages as one Spark ML pipeline that applies them in order, and return it."""
@@ -77,7 +83,7 @@ class Workspace:
 
     def completed(self, pattern: str) -> dict[str, Workspace]:
         """The completed steps whose names match a glob pattern, in order of name."""
-        file_system, markers = self._locate(self.path(f"{pattern}/attempt-*/{_COMPLETE_MARKER}"))
+        file_system, markers = self._locate(f"{escape_glob(self.root)}/{pattern}/attempt-*/{_COMPLETE_MARKER}")
         found = file_system.globStatus(markers) or []
         attempts = sorted(status.getPath().getParent().toString() for status in found)
         return {attempt.split("/")[-2]: Workspace(self.spark, attempt) for attempt in attempts}

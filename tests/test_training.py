@@ -89,6 +89,13 @@ def test_no_inference_without_a_unique_finite_maximum(rows, flaw):
     assert_rows(table, [(term, *[None] * 6) for term in ("intercept", "signal", "flawed")])
 
 
+def test_one_absurd_value_does_not_prevent_inference(rows):
+    extreme = rows.selectExpr("row_id", "label", "IF(row_id = 0, -1e13, signal) AS signal")
+    exact = brute_force.Logit(rows.where("row_id > 0").toPandas(), ["signal"], c=math.inf)
+    z = coefficient_table(extreme, ["signal"], scaled=["signal"]).where("term = 'signal'").first().z
+    assert z == pytest.approx(exact.coefficients[1] / math.sqrt(exact.covariance[1, 1]))
+
+
 def test_grid_search(spark, small_tables, tmp_path):
     loans = complete_loans(small_tables, meaning="ordinal")
     trials = training.grid_search_logit(spark, small_tables, tmp_path).collect()
