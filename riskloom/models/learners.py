@@ -37,16 +37,25 @@ class SparkLearner:
     """Any Spark ML classifier with its parameters, or a regressor of the 0/1 label.
 
     ``min_task_rows`` is the fewest rows that are worth a task of their own in each of its passes.
+    With ``pool_values``, a tree regressor learns from rows pooled to that many values per feature;
+    see ``models.pooling``.
     """
 
     estimator_class: type[Estimator]
     settings: Mapping[str, object] = field(default_factory=dict)
     scaled: Sequence[str] = ()
     min_task_rows: int = 1
+    pool_values: int | None = None
 
     def with_settings(self, **settings: object) -> SparkLearner:
         return replace(self, settings={**self.settings, **settings})
 
+    def pooled(self, values: int = 16) -> SparkLearner:
+        """The same tree or forest on pooled rows, which pays off for many fits on few features."""
+        if not issubclass(self.estimator_class, (DecisionTreeRegressor, RandomForestRegressor)):
+            raise TypeError("Only decision trees and random forests can learn from pooled rows")
+        return replace(self, pool_values=values)
+
     def estimator(self, feature_count: int) -> Estimator:
         return self.estimator_class(**self.settings)
 
@@ -102,12 +111,8 @@ def randomised_trees(trees: int = 100, depth: int = 6, seed: int = DEFAULT_SEED)
 
 
 def boosted_trees(trees: int = 50, depth: int = 3, step: float = 0.2, seed: int = DEFAULT_SEED) -> SparkLearner:
-    """Gradient boosting on the log loss.
-
-    It makes hundreds of light passes, and each task carries the trees since the last checkpoint. So
-    tasks are kept large and checkpoints frequent.
-    """
-    settings = {"maxIter": trees, "maxDepth": depth, "stepSize": step, "checkpointInterval": 4, "seed": seed}
+    """Gradient boosting on the log loss. It makes hundreds of light passes, so its tasks are kept large."""
+    settings = {"maxIter": trees, "maxDepth": depth, "stepSize": step, "seed": seed}
     return SparkLearner(_Boosting, settings, min_task_rows=100_000)
 
 

@@ -1,0 +1,56 @@
+"""Pre-aggregating training rows for forests on few features.
+
+Spark's trees only ever split between a few typical values of each feature. Rows that are nearest to
+the same typical values are alike to every tree, so one weighted row can stand for them all. With a
+handful of features, a table of any size shrinks to some thousand rows in one pass, and every later
+fit and validation reads only those.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import pairwise
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from riskloom.functions.draws import random_fraction
+from riskloom.functions.sql import literal, literal_array, named, quote, quoted, total_of, with_columns
+from riskloom.schema import LABEL, ROW_ID
+
+WEIGHT = "_weight"
+# Typical values are read off about this many rows, as Spark ML does with its own split points.
+SAMPLE_ROWS = 10_000
+# A bootstrap draws among at least this many parts of the table.
+BOOTSTRAP_PARTS = 2_000
+
+
+def pool_rows(rows: DataFrame, row_count: int, features: Sequence[str], keep: Sequence[str], values: int) -> DataFrame:
+    """Move each feature to the nearest of ``values`` typical values, and count equal rows in ``WEIGHT``.
+
+    Trees split halfway between the values they see, so they send a stored row the way of its pool.
+    """
+    is_sampled = f"{random_fraction(ROW_ID, 'typical values')} < {literal(SAMPLE_ROWS / row_count)}"
+    sample = rows.where(is_sampled).select(*quoted(features)).toArrow()
+    moved = {name: _nearest_typical(name, sample[name].to_numpy().astype(float), values) for name in features}
+    return rows.groupBy(*quoted(keep), *named(**moved)).agg(*named(**{WEIGHT: "count(1)"}))
+
+
+def _nearest_typical(feature: str, sample: np.ndarray, values: int) -> str:
+    typical = np.unique(sample)
+    if len(typical) > values:
+        typical = np.unique(np.quantile(sample, (np.arange(values) + 0.5) / values, method="lower"))
+    passed = [f"int({quote(feature)} > {literal((low + high) / 2)})" for low, high in pairwise(typical)]
+    return f"{literal_array(typical)}[{total_of(passed)}]"
+
+
+def weighted_rates(pool: DataFrame, row_count: int, features: Sequence[str]) -> DataFrame:
+    """The default rate, as ``label``, and the ``WEIGHT`` of each combination of some pooled features.
+
+    A frequent combination comes in several equal parts, so that no bootstrap drops it whole.
+    """
+    combinations = pool.groupBy(*quoted(features)).agg(
+        *named(**{LABEL: f"sum({LABEL} * {WEIGHT}) / sum({WEIGHT})"}, _rows=f"sum({WEIGHT})")
+    )
+    parted = with_columns(combinations, _parts=f"int(least(_rows, ceil(_rows / {row_count} * {BOOTSTRAP_PARTS})))")
+    return parted.select(*quoted(features), LABEL, *named(**{WEIGHT: "explode(array_repeat(_rows / _parts, _parts))"}))

@@ -9,12 +9,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import named
-from riskloom.operators.metrics import COUNTS, roc_auc
+from riskloom.operators.metrics import CELLS, roc_auc
 
 # A name from ``TALLY_METRICS``, ``"auc"``, or a function of rows with label, score and prediction.
 Metric = str | Callable[[DataFrame], float]
 
-_LOG_LOSS = "sum(-ln(greatest(IF(label = 1, score, 1 - score), 1e-15D)))"
+_LOG_LOSS = "-ln(greatest(IF(label = 1, score, 1 - score), 1e-15D))"
 
 
 class Tally(Protocol):
@@ -45,6 +45,12 @@ def check_metric(metric: Metric) -> None:
         raise ValueError(f"Unknown metric {metric!r}; use auc, {', '.join(TALLY_METRICS)} or a function")
 
 
+def take_tally(scored: DataFrame, weight: str = "1") -> Tally:
+    """The tally of scored rows, each counted ``weight`` times."""
+    counts = {name: f"sum(IF({condition}, {weight}, 0))" for name, condition in CELLS.items()}
+    return scored.agg(*named(**counts, log_loss=f"sum({_LOG_LOSS} * {weight})")).first()
+
+
 def measure(scored: DataFrame, metric: Metric) -> float:
     """The metric over scored rows; NaN where it is undefined."""
     if callable(metric):
@@ -52,7 +58,7 @@ def measure(scored: DataFrame, metric: Metric) -> float:
     if metric == "auc":
         auc = roc_auc(scored).first().auc
         return math.nan if auc is None else auc
-    return TALLY_METRICS[metric](scored.agg(*named(**COUNTS, log_loss=_LOG_LOSS)).first())
+    return TALLY_METRICS[metric](take_tally(scored))
 
 
 def first_best(scores: list[float]) -> int:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from math import ceil, isfinite
+from threading import Lock
 from typing import NamedTuple
 
 import numpy as np
@@ -15,12 +14,12 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.execution import cached, collect_bounded, cut_lineage, map_concurrently
+from riskloom.execution import collect_bounded, cut_lineage, map_concurrently, partition_count
 from riskloom.functions.sql import array, literal, named, quoted
-from riskloom.models import newton
+from riskloom.models import newton, pooling
 from riskloom.models.classifiers import WORKING_COLUMNS, Classifier, LogitModel, SparkModel, feature_vector
-from riskloom.models.learners import Learner, Logit
-from riskloom.models.scoring import TALLY_METRICS, Metric, check_metric, measure
+from riskloom.models.learners import Learner, Logit, SparkLearner
+from riskloom.models.scoring import TALLY_METRICS, Metric, check_metric, measure, take_tally
 from riskloom.operators.scaling import Scaling
 from riskloom.operators.splitting import with_folds
 from riskloom.schema import LABEL, ROW_ID
@@ -31,6 +30,7 @@ MAX_FOLDS = 100
 SMALL_TABLE_PARTITIONS = 8
 MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 1_000_000
+MAX_POOL_PARTITION_ROWS = 100_000
 
 
 class NoTrainingRows(ValueError):
@@ -81,7 +81,8 @@ class TrainingSet:
         fold = FOLD if FOLD in df.columns else f"0 AS {FOLD}"
         source = cut_lineage(df.selectExpr(ROW_ID, LABEL, fold, *quoted(features)))
         self._source = with_folds(source, folds, shuffle) if folds else source
-        self._caches = ExitStack()
+        self._caches: dict[str, DataFrame] = {}
+        self._lock = Lock()
         self._summaries = self._summarise_folds()
         self.row_count = sum(summary.rows for summary in self._summaries)
         self.default_count = sum(summary.defaults for summary in self._summaries)
@@ -90,7 +91,8 @@ class TrainingSet:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self._caches.close()
+        while self._caches:
+            self._caches.popitem()[1].unpersist()
 
     def _summarise_folds(self) -> list[_FoldSummary]:
         # What cannot be trained on becomes NaN, which then shows in its column's sum.
@@ -119,18 +121,34 @@ class TrainingSet:
         small_table = min(ceil(self.row_count / MIN_PARTITION_ROWS), SMALL_TABLE_PARTITIONS)
         return max(small_table, ceil(self.row_count / MAX_PARTITION_ROWS))
 
-    @cached_property
+    def _cache(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A form of the rows that is built when the first fit, on any thread, asks for it."""
+        with self._lock:
+            if name not in self._caches:
+                self._caches[name] = build().persist()
+            return self._caches[name]
+
+    @property
     def rows(self) -> DataFrame:
         """The cached id, label, fold and features."""
-        laid_out = self._source.repartition(self._partitions, ROW_ID).sortWithinPartitions(ROW_ID)
-        return self._caches.enter_context(cached(laid_out))
+        return self._cache("rows", lambda: _lay_out(self._source, self._partitions, [ROW_ID]))
 
-    @cached_property
+    @property
     def _blocks(self) -> DataFrame:
-        # Sums do not depend on the layout, so a table large enough to fill many tasks is not shuffled.
-        is_large = self._partitions > SMALL_TABLE_PARTITIONS
-        rows = self._source if is_large else self._source.repartition(self._partitions, ROW_ID)
-        return self._caches.enter_context(cached(newton.pack_blocks(rows, self.features, FOLD)))
+        def pack() -> DataFrame:
+            # Sums do not depend on the layout, so a table large enough to fill many tasks is not shuffled.
+            is_large = self._partitions > SMALL_TABLE_PARTITIONS
+            rows = self._source if is_large else self._source.repartition(self._partitions, ROW_ID)
+            return newton.pack_blocks(rows, self.features, FOLD)
+
+        return self._cache("blocks", pack)
+
+    def _pool(self, values: int) -> DataFrame:
+        def pool() -> DataFrame:
+            pooled = cut_lineage(pooling.pool_rows(self._source, self.row_count, self.features, [FOLD, LABEL], values))
+            return pooled.repartition(ceil(pooled.count() / MAX_POOL_PARTITION_ROWS), *quoted(self.features))
+
+        return self._cache(f"pool of {values}", pool)
 
     def fit(self, learner: Learner, features: Sequence[str] | None = None) -> Classifier:
         """Fit one model on all rows, by default with all features."""
@@ -145,22 +163,25 @@ class TrainingSet:
             check_metric(metric)
         logistic = [index for index, trial in enumerate(trials) if isinstance(trial.learner, Logit)]
         solutions = dict(zip(logistic, self.solve_logits([trials[index] for index in logistic])))
-        is_tallied = metric is None or metric in TALLY_METRICS
-        # Cached before the threads start, and only if some trial needs more than the logistic sums.
-        rows = None if is_tallied and len(logistic) == len(trials) else self.rows
 
         def finish(index: int) -> Outcome:
             trial, solution = trials[index], solutions.get(index)
-            model = self._logit_model(trial, solution) if solution else self._fit_spark_model(trial, rows)
+            model = self._logit_model(trial, solution) if solution else self._fit_spark_model(trial)
             if metric is None:
                 return Outcome(model, None)
-            if solution and is_tallied:
+            if solution and metric in TALLY_METRICS:
                 return Outcome(model, TALLY_METRICS[metric](solution))
-            scored_rows = rows if trial.held_out is None else rows.where(f"{FOLD} = {trial.held_out}")
-            return Outcome(model, measure(model.transform(scored_rows), metric))
+            return Outcome(model, self._score(trial, model, metric))
 
         return map_concurrently(self.spark, finish, range(len(trials)))
 
+    def _score(self, trial: Trial, model: Classifier, metric: Metric) -> float:
+        is_scored = "TRUE" if trial.held_out is None else f"{FOLD} = {trial.held_out}"
+        if isinstance(trial.learner, SparkLearner) and trial.learner.pool_values and metric in TALLY_METRICS:
+            pool = self._pool(trial.learner.pool_values).where(is_scored)
+            return TALLY_METRICS[metric](take_tally(model.transform(pool), pooling.WEIGHT))
+        return measure(model.transform(self.rows.where(is_scored)), metric)
+
     def _bounds(self, held_out: int | None) -> dict[str, tuple[float, float]]:
         summaries = [summary for summary in self._summaries if summary.fold != held_out]
         return {
@@ -176,16 +197,23 @@ class TrainingSet:
             if name in trial.learner.scaled and name in trial.features
         }
 
-    def _fit_spark_model(self, trial: Trial, rows: DataFrame) -> SparkModel:
-        estimator = trial.learner.estimator(len(trial.features))
+    def _fit_spark_model(self, trial: Trial) -> SparkModel:
+        learner, scaling = trial.learner, self._scaling(trial)
+        estimator = learner.estimator(len(trial.features))
         for parameter, column in WORKING_COLUMNS.items():
             if estimator.hasParam(parameter):
                 estimator.set(estimator.getParam(parameter), column)
-        scaling = self._scaling(trial)
-        if trial.held_out is not None:
-            rows = rows.where(f"{FOLD} != {literal(trial.held_out)}")
-        tasks = min(ceil(self.row_count / trial.learner.min_task_rows), self._partitions)
-        fitted = estimator.fit(rows.coalesce(tasks).select(LABEL, feature_vector(trial.features, scaling)))
+
+        is_trained_on = f"NOT {FOLD} <=> {literal(trial.held_out)}"
+        if learner.pool_values:
+            pool = self._pool(learner.pool_values)
+            rates = pooling.weighted_rates(pool.where(is_trained_on), self.row_count, trial.features)
+            rows = _lay_out(rates, partition_count(pool), trial.features)
+            estimator.setWeightCol(pooling.WEIGHT)
+        else:
+            rows = self.rows.where(is_trained_on)
+            rows = rows.coalesce(min(ceil(self.row_count / learner.min_task_rows), self._partitions))
+        fitted = estimator.fit(rows.select("*", feature_vector(trial.features, scaling)))
         return SparkModel(list(trial.features), scaling, fitted)
 
     def solve_logits(self, trials: Sequence[Trial]) -> list[newton.Solution]:
@@ -234,5 +262,10 @@ class TrainingSet:
         return LogitModel(list(trial.features), self._scaling(trial), intercept, coefficients)
 
 
+def _lay_out(rows: DataFrame, partitions: int, key: Sequence[str]) -> DataFrame:
+    """Partitions and an order that follow from the key alone, since bootstrap draws go by position."""
+    return rows.repartition(partitions, *quoted(key)).sortWithinPartitions(*quoted(key))
+
+
 def _offsets_and_units(features: Sequence[str], scaling: Scaling) -> np.ndarray:
     return np.array([scaling.get(name, (0.0, 1.0)) for name in features]).T

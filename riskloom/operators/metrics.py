@@ -18,12 +18,13 @@ from riskloom.functions.sql import array, literal, literal_array, named, over, q
 from riskloom.operators.ordering import running_totals
 from riskloom.stage import Stage
 
-COUNTS = {
-    "tp": "count_if(label = 1 AND prediction = 1)",
-    "fp": "count_if(label = 0 AND prediction = 1)",
-    "fn": "count_if(label = 1 AND prediction = 0)",
-    "tn": "count_if(label = 0 AND prediction = 0)",
+CELLS = {
+    "tp": "label = 1 AND prediction = 1",
+    "fp": "label = 0 AND prediction = 1",
+    "fn": "label = 1 AND prediction = 0",
+    "tn": "label = 0 AND prediction = 0",
 }
+COUNTS = {name: f"count_if({condition})" for name, condition in CELLS.items()}
 METRICS = ("accuracy", "precision", "recall", "f1", "auc")
 
 _ACCURACY = ratio_or_zero("tp + tn", "tp + fp + fn + tn")

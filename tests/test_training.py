@@ -158,6 +158,24 @@ def test_a_forest_does_not_depend_on_the_layout(rows, training_set):
         assert reordered.fit(forest).importances() == training_set.fit(forest).importances()
 
 
+def test_pooling_changes_no_tree_on_features_of_few_values(rows):
+    coarse = rows.selectExpr("row_id", "label", "signal DIV 50 AS signal", "int(`x.noise` * 3) AS `x.noise`")
+    with TrainingSet(coarse, FEATURES) as opened:
+        plain, pooled = opened.fit(learners.decision_tree(3)), opened.fit(learners.decision_tree(3).pooled())
+    assert_rows(pooled.transform(coarse), plain.transform(coarse).collect())
+    assert pooled.importances() == pytest.approx(plain.importances())
+
+
+def test_a_pooled_forest_is_validated_as_if_on_the_stored_rows(rows, training_set):
+    forest = learners.random_forest(trees=20, depth=3)
+    plain, pooled = training_set.run([Trial(forest, FEATURES, 1), Trial(forest.pooled(8), FEATURES, 1)], "f1")
+    held_out = pooled.model.transform(rows.where("fold = 1")).toPandas()
+    assert pooled.score == pytest.approx(brute_force.f1(held_out.label, held_out.score))
+    assert pooled.score == pytest.approx(plain.score, abs=0.05)
+    with pytest.raises(TypeError, match="Only decision trees and random forests"):
+        learners.boosted_trees().pooled()
+
+
 def test_models_without_probabilities_or_importances(rows, training_set):
     decided = training_set.fit(learners.linear_svm(FEATURES).with_settings(maxIter=10)).transform(rows).toPandas()
     assert decided.score.isna().all() and (decided.prediction == decided.label).mean() > 0.65
