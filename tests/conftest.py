@@ -7,9 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from riskloom.operators import lookup
 from riskloom.session import build_session
 from tests.hostile_tables import write_hostile_tables
+from tests.support import large_table_paths
 
 
 @pytest.fixture(scope="session")
@@ -45,14 +45,6 @@ def hostile_tables(small_tables, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Send small tables down the paths of large ones: many ranges, and no lookup fits a broadcast."""
-    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(lookup, "HOT_KEYS", 3)
-    monkeypatch.setattr(lookup, "HOT_KEY_SAMPLE", 0.5)
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def as_if_large(spark):
+    with large_table_paths(spark):
+        yield

@@ -3,19 +3,36 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.operators import lookup
 from riskloom.schema import ATTRIBUTES, CODED
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
+@contextmanager
+def large_table_paths(spark: SparkSession) -> Iterator[None]:
+    """Send small tables down the paths of large ones: many ranges, and no lookup fits a broadcast."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        with patch.multiple(lookup, BROADCAST_BYTES=0, HOT_KEYS=3, HOT_KEY_SAMPLE=0.5):
+            yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for every table of a folder."""
     connection = duckdb.connect()
