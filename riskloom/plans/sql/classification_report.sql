@@ -15,10 +15,12 @@ WITH classes AS (
 )
 FROM classes
 UNION ALL
-SELECT model_name, 'macro', avg("precision"), avg(recall), avg(f1), sum(support)::BIGINT, accuracy FROM classes GROUP BY ALL
+SELECT model_name, 'macro', avg("precision"), avg(recall), avg(f1), sum(support)::BIGINT, accuracy
+FROM classes GROUP BY ALL
 UNION ALL
 SELECT
-    model_name, 'weighted', weighted_avg("precision", support), weighted_avg(recall, support), weighted_avg(f1, support),
+    model_name, 'weighted', weighted_avg("precision", support), weighted_avg(recall, support),
+    weighted_avg(f1, support),
     sum(support)::BIGINT, accuracy
 FROM classes
 GROUP BY ALL

@@ -17,7 +17,9 @@ grid AS (
     SELECT *, low + point * span / 199 AS x FROM (SELECT *, unnest(range(200))::INT AS point FROM curves WHERE span > 0)
 ),
 densities AS (
-    SELECT label, attribute, point, x, n * span / bins AS area, avg(exp(-pow((x - value) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS mean
+    SELECT
+        label, attribute, point, x, n * span / bins AS area,
+        avg(exp(-pow((x - value) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS mean
     FROM grid JOIN numbers USING (label, attribute)
     GROUP BY ALL
 )

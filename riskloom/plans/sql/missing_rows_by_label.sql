@@ -1,5 +1,6 @@
 WITH known AS (
-    SELECT row_id, count(*) AS attributes FROM (SELECT row_id FROM levels UNION ALL SELECT row_id FROM numbers) GROUP BY ALL
+    SELECT row_id, count(*) AS attributes
+    FROM (SELECT row_id FROM levels UNION ALL SELECT row_id FROM numbers) GROUP BY ALL
 ),
 judged AS (
     SELECT

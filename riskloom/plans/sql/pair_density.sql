@@ -1,7 +1,8 @@
 WITH binned AS (
     SELECT
         row_id, label, attribute,
-        least(19, (value::HUGEINT - min(value) OVER same) * 20 // greatest(max(value::HUGEINT) OVER same - min(value) OVER same, 1))::INT AS bin
+        min(value::HUGEINT) OVER same AS low,
+        least(19, (value - low) * 20 // greatest(max(value) OVER same - low, 1))::INT AS bin
     FROM numbers
     WHERE label IS NOT NULL AND attribute IN ('duration_months', 'credit_amount', 'age')
     WINDOW same AS (PARTITION BY attribute)

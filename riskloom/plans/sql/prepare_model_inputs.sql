@@ -1,8 +1,10 @@
 WITH bounds AS (
-    SELECT attribute, min(value)::DOUBLE AS low, coalesce(nullif(max(value) - low, 0), 1) AS span FROM numbers GROUP BY attribute
+    SELECT attribute, min(value)::DOUBLE AS low, coalesce(nullif(max(value) - low, 0), 1) AS span
+    FROM numbers GROUP BY attribute
 ),
 inputs AS (
-    SELECT dataset, row_id, label, attribute, (value - low) / span AS input FROM all_numbers JOIN bounds USING (attribute)
+    SELECT dataset, row_id, label, attribute, (value - low) / span AS input
+    FROM all_numbers JOIN bounds USING (attribute)
     UNION ALL
     SELECT dataset, row_id, label, attribute, ordinal FROM all_levels
 )

@@ -6,11 +6,13 @@ kinds AS (
     SELECT
         column_name,
         row_number() OVER () AS position,
-        CASE WHEN column_type = 'VARCHAR' THEN 'text' WHEN column_type LIKE 'TIME%' THEN 'time' ELSE 'numeric' END AS kind
+        CASE WHEN column_type = 'VARCHAR' THEN 'text' WHEN column_type LIKE 'TIME%' THEN 'time' ELSE 'numeric' END
+            AS kind
     FROM (DESCRIBE SELECT * EXCLUDE (row_id) FROM applications)
 ),
 figures AS (
-    SELECT column_name, count(*) AS total_rows, count(*) - count(value) AS null_count, count(DISTINCT value) AS different
+    SELECT
+        column_name, count(*) AS total_rows, count(*) - count(value) AS null_count, count(DISTINCT value) AS different
     FROM (SELECT COLUMNS(*)::VARCHAR FROM stored) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     GROUP BY ALL
 )

@@ -7,7 +7,8 @@ inputs AS MATERIALIZED (
 walk AS (
     SELECT row_id, unnest((SELECT list(tree_id) FROM model_trees)) AS tree_id, 0 AS node_no FROM applications
     UNION ALL
-    SELECT row_id, tree_id, CASE WHEN try_cast(value AS DOUBLE) <= threshold OR value = code THEN yes_node ELSE no_node END
+    SELECT
+        row_id, tree_id, CASE WHEN try_cast(value AS DOUBLE) <= threshold OR value = code THEN yes_node ELSE no_node END
     FROM walk JOIN tree_nodes USING (tree_id, node_no) JOIN inputs USING (row_id, attribute_name)
 ),
 margins AS (SELECT row_id, sum(leaf_value) AS margin FROM walk JOIN tree_nodes USING (tree_id, node_no) GROUP BY ALL)

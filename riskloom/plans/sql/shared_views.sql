@@ -81,7 +81,8 @@ model_aucs AS (
 split_lines AS (
     SELECT *, list_transform(
         string_split(raw_line, ' '),
-        lambda field: CASE WHEN field NOT IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None') THEN field END
+        lambda field:
+            CASE WHEN field NOT IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None') THEN field END
     ) AS f
     FROM application_lines
 ),

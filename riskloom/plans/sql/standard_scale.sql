@@ -1,7 +1,10 @@
 WITH moments AS (
-    SELECT attribute, avg(value) AS mean, coalesce(nullif(stddev_pop(value), 0), 1) AS deviation FROM numbers GROUP BY ALL
+    SELECT attribute, avg(value) AS mean, coalesce(nullif(stddev_pop(value), 0), 1) AS deviation
+    FROM numbers GROUP BY ALL
 ),
-scaled AS (SELECT dataset, row_id, attribute, (value - mean) / deviation AS z FROM all_numbers JOIN moments USING (attribute))
+scaled AS (
+    SELECT dataset, row_id, attribute, (value - mean) / deviation AS z FROM all_numbers JOIN moments USING (attribute)
+)
 SELECT
     dataset,
     row_id,

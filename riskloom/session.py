@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets a table of a few megabytes be read by more than one task.
+    "spark.sql.files.openCostInBytes": str(2**20),
     # Recording the Python call site of every column expression slows down wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Checkpoints hold intermediate results only; Spark may drop them once no frame uses them.

@@ -128,6 +128,7 @@ def test_smote_needs_more_minority_rows_than_neighbours(spark):
 
 def test_exact_neighbours_across_many_cells(spark, loans, as_if_large, monkeypatch):
     monkeypatch.setattr(neighbours, "MIN_CELL_POINTS", 1)
+    monkeypatch.setattr(neighbours, "_CHUNK_QUERIES", 50)
     rows = loans[list(NUMERICS)].reset_index()
     found = neighbours.nearest_neighbours(spark.createDataFrame(rows), NUMERICS)
 
