@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from riskloom.execution import cut_lineage
 from riskloom.functions.sql import literal, literal_array, named, over, quote, quoted, with_columns
 from riskloom.operators.lookup import join_lookup
+from riskloom.operators.ordering import running_totals
 from riskloom.operators.quantiles import HIGH_FENCE, LOW_FENCE, rank_values, summarize, value_counts
 from riskloom.operators.reshape import (
     aggregate_values,
@@ -39,11 +40,14 @@ _AUTO_BINS = f"IF(min_value = max_value, 1L, greatest({_STURGES_BINS}, {_FREEDMA
 
 
 def level_shares(df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
-    """Count and share of each non-null level within its group; by default of all text columns."""
+    """Count and share of each non-null level within its group, for any number of levels.
+
+    Covers all text columns by default.
+    """
     columns = columns or [name for name in text_columns(df) if name not in by]
     counts = aggregate_values(df, as_levels(df, columns), by, n="count(1)")
-    shares = with_columns(counts, share=f"n / sum(n) {over([*by, 'attribute'])}")
-    return shares.withColumnRenamed("value", "level")
+    totals = running_totals(counts, [*by, "attribute"], "value", ["n"])
+    return totals.select(*quoted(by), "attribute", *named(level="value"), "n", *named(share="n / n_total"))
 
 
 def compare_level_shares(df: DataFrame, columns: Sequence[str], sides: Mapping[str, str]) -> DataFrame:
@@ -51,6 +55,7 @@ def compare_level_shares(df: DataFrame, columns: Sequence[str], sides: Mapping[s
 
     ``sides`` maps a name to the SQL condition of its rows, and gives the columns ``<name>_n`` and
     ``<name>_share``. Sides may overlap, and a level that one of them lacks counts 0 there.
+    One task totals the levels of a column, so use ``level_shares`` for ids and free text.
     """
     counts = {f"{side}_n": f"count_if({condition})" for side, condition in sides.items()}
     shares = {

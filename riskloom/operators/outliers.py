@@ -30,7 +30,8 @@ class Fences(Stage, Model):
         """The same rule on fewer columns."""
         return Fences({name: self.limits[name] for name in columns})
 
-    def _checks(self) -> list[tuple[str, str, str, str]]:
+    def _operands(self) -> list[tuple[str, str, str, str]]:
+        """Per column, its name and the SQL for its value and its two fences."""
         return [
             (name, f"nanvl({quote(name)}, NULL)", f"double({literal(low)})", f"double({literal(high)})")
             for name, (low, high) in self.limits.items()
@@ -39,7 +40,7 @@ class Fences(Stage, Model):
     @property
     def condition(self) -> str:
         """The SQL condition that a row is an outlier; it is never null."""
-        beyond = any_of(f"{value} < {low} OR {value} > {high}" for _, value, low, high in self._checks())
+        beyond = any_of(f"{value} < {low} OR {value} > {high}" for _, value, low, high in self._operands())
         return f"coalesce({beyond}, FALSE)"
 
     def _transform(self, df: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ class Fences(Stage, Model):
             f"struct({literal(name)} AS attribute, {quote(name)} AS observed, "
             f"CASE WHEN {value} < {low} THEN 'low' WHEN {value} > {high} THEN 'high' END AS side, "
             f"IF({value} < {low}, {low}, {high}) AS fence)"
-            for name, value, low, high in self._checks()
+            for name, value, low, high in self._operands()
         )
         return self.outliers(df).selectExpr(*quoted(keep), f"inline({checks})").where("side IS NOT NULL")
 

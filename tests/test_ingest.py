@@ -43,6 +43,12 @@ def test_other_encodings_and_separators(spark, tmp_path, encoding, separator, re
     assert (row.duration_months, row.credit_history, row.purpose, row.status) == (-6, None, remark, "accepted")
 
 
+def test_bytes_that_are_not_utf8_spoil_only_their_own_field(spark, tmp_path):
+    (tmp_path / "file").write_bytes(b"A11 6 A3\xe9 A43\nA11 \xff6")
+    parsed = parse_lines(read_lines(spark, str(tmp_path / "file")))
+    assert_rows(parsed.select("status", "purpose"), [("accepted", "A43"), ("rejected", None)])
+
+
 def test_clear_failures(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No application files"):
         read_lines(spark, str(tmp_path / "absent"))

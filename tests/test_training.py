@@ -158,6 +158,16 @@ def test_a_forest_does_not_depend_on_the_layout(rows, training_set):
         assert reordered.fit(forest).importances() == training_set.fit(forest).importances()
 
 
+def test_lost_caches_are_rebuilt_without_changing_the_models(spark, rows):
+    trials = [Trial(learners.random_forest(trees=5, depth=3), FEATURES), Trial(Logit(), FEATURES)]
+    with TrainingSet(rows, FEATURES) as opened:
+        before = opened.run(trials)
+        spark.catalog.clearCache()
+        after = opened.run(trials)
+    for first, second in zip(before, after):
+        assert second.model.importances() == pytest.approx(first.model.importances(), rel=1e-9)
+
+
 def test_pooling_changes_no_tree_on_features_of_few_values(rows):
     coarse = rows.selectExpr("row_id", "label", "signal DIV 50 AS signal", "int(`x.noise` * 3) AS `x.noise`")
     with TrainingSet(coarse, FEATURES) as opened:
