@@ -38,13 +38,17 @@ def fits_broadcast(lookup_bytes: int) -> bool:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_bytes: int | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    lookup_bytes: int | None = None,
+    shuffle_join: str = "merge",
 ) -> DataFrame:
     """Add the other columns of ``lookup`` to ``rows``; a null key matches a null key.
 
     ``lookup`` is read more than once, so it should be stored or checkpointed. It is broadcast if
     its measured size allows. Otherwise only its entries for the most frequent keys are, and the
-    rows that they serve are scattered over the shuffle join that serves the rest.
+    rows that they serve are scattered over the join that serves the rest, whose hint is ``shuffle_join``.
     """
     if lookup_bytes is None:
         lookup_bytes = measure_bytes(lookup)
@@ -70,6 +74,6 @@ def join_lookup(
         rows.join(F.broadcast(hot), same_key, "left").drop(*key_names),
         _route=f"IF(_hot IS NULL, {key_hash}, spark_partition_id())",
     )
-    joined = routed.join(entries.hint("merge"), same_key & F.expr("_route = _entry_route"), "left")
+    joined = routed.join(entries.hint(shuffle_join), same_key & F.expr("_route = _entry_route"), "left")
     found = {name: f"coalesce(_hot._entry, _entry).{quote(name)}" for name in values}
     return joined.select(*quoted(rows.columns), *named(**found))
