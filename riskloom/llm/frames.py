@@ -1,14 +1,20 @@
-"""How the corpus operators read their input and keep their intermediate tables."""
+"""How the corpus operators read their input, split crowded groups and keep intermediate tables."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
+from riskloom.execution import cut_lineage
 from riskloom.functions.sql import quote
+from riskloom.llm.batches import slices
+from riskloom.operators.lookup import join_lookup
 from riskloom.sources.workspace import Workspace, escape_glob
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -24,6 +30,24 @@ def texts_of(docs: DataFrame, id_col: str, text_col: str, *others: Column) -> Da
     return docs.select(F.col(quote(id_col)).cast("long").alias("doc_id"), text_of(text_col).alias("text"), *others)
 
 
+def map_texts(function: Callable[[pa.Array], Sequence], text_col: str, result_type: str) -> Column:
+    """A column of what ``function`` returns for each text; it gets them in slices of bounded size."""
+    spark_type = DataType.fromDDL(result_type)
+    arrow_type = to_arrow_type(spark_type)
+
+    def apply(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array(function(texts[rows]), arrow_type) for rows in slices(texts)])
+
+    return F.arrow_udf(apply, spark_type)(text_of(text_col))
+
+
+def with_fields(df: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a struct as columns, in place of any that have their names."""
+    name = unused_name(df, "fields")
+    df = df.withColumn(name, struct)
+    return df.withColumns({field: F.col(name)[field] for field in df.schema[name].dataType.names}).drop(name)
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     taken = {column.lower() for column in df.columns}
     while name in taken:
@@ -45,6 +69,16 @@ def one_row_per_id(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.withColumn(rank, F.row_number().over(order)).where(F.col(rank) == 1).drop(rank)
 
 
+def split_groups(rows: DataFrame, key: str, load: Column, capacity: int, identity: Sequence[str]) -> DataFrame:
+    """Deal each group of the stored ``rows`` into ``parts`` parts that carry about ``capacity`` at most.
+
+    Adds that number and each row's ``part``, which is a hash of its ``identity`` columns.
+    """
+    loads = rows.groupBy(key).agg(F.ceil(F.sum(load) / capacity).alias("parts"))
+    counted = join_lookup(rows, cut_lineage(loads.where("parts > 1")), [key]).fillna({"parts": 1})
+    return counted.withColumn("part", F.pmod(F.xxhash64(*identity), F.col("parts")))
+
+
 class Scratch:
     """Intermediate tables in a new folder inside the shared one, which goes when the block ends.
 
