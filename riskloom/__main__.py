@@ -24,12 +24,13 @@ def _json_or_text(text: str) -> object:
 
 
 def _options_of(job: Callable) -> list[inspect.Parameter]:
-    """The parameters that follow the session and the folder of the tables."""
-    return list(inspect.signature(job).parameters.values())[2:]
+    """The parameters that follow the session and the folder of the tables; keyword-only ones take objects."""
+    parameters = list(inspect.signature(job).parameters.values())[2:]
+    return [parameter for parameter in parameters if parameter.kind is not parameter.KEYWORD_ONLY]
 
 
 def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="riskloom", description="Credit-risk analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="riskloom", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     commands.add_parser("list", help="show all jobs")
     for name, job in jobs.items():
@@ -48,8 +49,8 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> None:
+    jobs = jobs or all_jobs()
     chosen = _parser(jobs).parse_args(arguments)
     if chosen.job == "list":
         for name, job in jobs.items():

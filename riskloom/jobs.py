@@ -6,18 +6,26 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from riskloom import plans
 
 
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a module defines, by name."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs by name, grouped by module. Each takes a session and the folder of the tables."""
     jobs = {}
     for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         if not info.ispkg:
-            for name, member in vars(import_module(info.name)).items():
-                if inspect.isfunction(member) and member.__module__ == info.name and not name.startswith("_"):
-                    jobs[name] = member
+            jobs |= jobs_of(import_module(info.name))
     return jobs
