@@ -11,12 +11,15 @@ from riskloom.llm.frames import map_texts, text_of, with_fields
 from riskloom.llm.page_features import PageBatch
 from riskloom.llm.tree_model import ARTICLE, BOILERPLATE, WRAPPER, TreeModel
 
+# Doubt about whether a page has an article at all lowers the bar for its blocks, but by no more than this factor.
+_LEAST_BAR = 0.4
+
 
 def train_extractor(
     labelled: DataFrame,
     max_pages: int = 1_000,
     penalty: float = 0.3,
-    steps: int = 60,
+    steps: int = 100,
     html_col: str = "html",
     text_col: str = "text",
 ) -> TreeModel:
@@ -38,8 +41,9 @@ def train_extractor(
 def extract_main_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5, html_col: str = "html") -> DataFrame:
     """Add the main ``text``, its ``n_chars`` and ``confidence``, the mean probability of the decisions on its blocks.
 
-    The text is the blocks whose probability of being content exceeds ``threshold``, in page order, one per line.
-    Character references are decoded and white space within a block becomes one space; ``<br>`` ends a block.
+    The text is the blocks whose probability of being content exceeds ``threshold`` times that of the page's
+    likeliest block, in page order, one per line. Character references are decoded and white space within a block
+    becomes one space; ``<br>`` ends a block.
 
     Each row is judged by its whole HTML alone, however long or broken, so repeated rows get the same result and
     nulls elsewhere do not matter. A null or empty page has an empty text and no confidence. The new columns replace
@@ -52,7 +56,7 @@ def extract_main_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5
         blocks = np.flatnonzero(batch.is_text)
         results = []
         for own in np.split(blocks, np.searchsorted(blocks, batch.bounds[1:-1])):
-            is_kept = chances[own] > threshold
+            is_kept = chances[own] > threshold * chances[own].max(initial=_LEAST_BAR)
             text = "\n".join(batch.texts[block] for block in own[is_kept])
             confidence = round(np.where(is_kept, chances[own], 1 - chances[own]).mean(), 4) if len(own) else None
             results.append((text, len(text), confidence))
