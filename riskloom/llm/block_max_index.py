@@ -37,10 +37,16 @@ class BlockMaxIndex:
 
     def search(self, terms: Iterable[int], threshold: float) -> Iterator[tuple[int, float]]:
         """Every entry, with its score, whose weights for these distinct terms add up to ``threshold`` or more."""
-        entries, weights, lists, term_max, list_blocks, block_max, block_last = map(
-            memoryview,
-            (self._entries, self._weights, self._lists, self.term_max, self._list_blocks, self._block_max, self._block_last),
-        )
+        # Views hand out plain Python numbers, several times faster than arrays do.
+        entries, weights, lists, term_max = map(memoryview, (self._entries, self._weights, self._lists, self.term_max))
+        list_blocks, block_max, block_last = map(memoryview, (self._list_blocks, self._block_max, self._block_last))
+
+        def blocks_at(entry: int, cursors: list[tuple]) -> Iterator[int]:
+            for _, _, term in cursors:
+                block = bisect_left(block_last, entry, list_blocks[term], list_blocks[term + 1])
+                if block < list_blocks[term + 1]:
+                    yield block
+
         cursors = [(entries[lists[term]], lists[term], term) for term in terms]
         while True:
             # No entry before the pivot is in enough lists to reach the threshold.
@@ -52,11 +58,7 @@ class BlockMaxIndex:
             split = bisect_left(cursors, (pivot + 1,))
             leading, cursors = cursors[:split], cursors[split:]
 
-            blocks = [
-                block
-                for _, _, term in leading
-                if (block := bisect_left(block_last, pivot, list_blocks[term], list_blocks[term + 1])) < list_blocks[term + 1]
-            ]
+            blocks = list(blocks_at(pivot, leading))
             if sum(block_max[block] for block in blocks) < threshold:
                 target = min([cursors[0][0] if cursors else math.inf, *(block_last[block] + 1 for block in blocks)])
             elif leading[0][0] < pivot:

@@ -56,7 +56,8 @@ def mark_listed(rows: DataFrame, keys: DataFrame, key: str, bits_per_key: float
 
 
 def _with_hashes(rows: DataFrame, key: str, blocks: int) -> DataFrame:
-    return with_columns(rows, bloom_block=f"pmod(xxhash64({quote(key)}), {blocks})", bloom_bits=f"xxhash64(1, {quote(key)})")
+    value = quote(key)
+    return with_columns(rows, bloom_block=f"pmod(xxhash64({value}), {blocks})", bloom_bits=f"xxhash64(1, {value})")
 
 
 def _bit(word: int) -> str:

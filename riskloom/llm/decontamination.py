@@ -70,8 +70,8 @@ def mark_contamination(
     on the result.
     """
     answer = text_of(answer_col) if answer_col else F.lit("")
-    items = items.select(F.col(quote(item_id_col)).cast("long"), text_of(question_col), answer).toDF("item_id", "question", "answer")
-    items = cut_lineage(items.distinct())
+    items = items.select(F.col(quote(item_id_col)).cast("long"), text_of(question_col), answer)
+    items = cut_lineage(items.toDF("item_id", "question", "answer").distinct())
     size = items.selectExpr("sum(32L + octet_length(question) + octet_length(answer))").first()[0] or 1
     indexes = math.ceil(size / index_bytes)
     items = items.withColumn("index", F.pmod(F.xxhash64(*items.columns), F.lit(indexes)))
@@ -114,7 +114,8 @@ class _Sections:
         terms = window_hashes(self.words.hashes, TERM_WORDS)[ranges(bounds[:-1], counts)].view(np.int64)
         order = np.lexsort((terms, section))
         firsts = np.flatnonzero(run_starts(section, terms[order]))
-        self.section, self.term, self.occurrences = section[firsts], terms[order][firsts], np.diff(firsts, append=len(terms))
+        self.section, self.term = section[firsts], terms[order][firsts]
+        self.occurrences = np.diff(firsts, append=len(terms))
 
 
 def _term_statistics(items: DataFrame, evidence: Evidence) -> DataFrame:
@@ -123,16 +124,17 @@ def _term_statistics(items: DataFrame, evidence: Evidence) -> DataFrame:
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cut = _Sections(batch, evidence)
-            index = batch["index"].take(cut.item[cut.section])
-            yield pa.record_batch({"term": cut.term, "occurrences": cut.occurrences, "opens": run_starts(cut.section), "index": index})
+            columns = [cut.term, cut.occurrences, run_starts(cut.section), batch["index"].take(cut.item[cut.section])]
+            yield pa.record_batch(columns, names=["term", "occurrences", "opens", "index"])
 
     listed = items.mapInArrow(postings, "term long, occurrences long, opens boolean, index long")
-    return listed.groupBy("term").agg(
-        *named(sections="count(1)", openings="count_if(opens)", occurrences="sum(occurrences)", indexes="collect_set(index)")
-    )
+    counts = named(sections="count(1)", openings="count_if(opens)", occurrences="sum(occurrences)")
+    return listed.groupBy("term").agg(*counts, F.collect_set("index").alias("indexes"))
 
 
 class _ItemIndex:
+    """The index of some items. The weights of each section add up to 1, so one threshold suits all."""
+
     def __init__(self, items: pa.Table, terms: pa.Table, sections: int, mean_length: float, evidence: Evidence):
         cut = _Sections(items, evidence)
         self._evidence, self._item_ids, self._item_of = evidence, items["item_id"].to_pylist(), cut.item
@@ -150,7 +152,8 @@ class _ItemIndex:
         retrieved = defaultdict(list)
         for start, terms in self._passages(words):
             for section, score in self._index.search(terms, self._evidence.min_score):
-                retrieved[np.searchsorted(words.bounds, start, "right") - 1, self._item_of[section]].append((start, score))
+                text = np.searchsorted(words.bounds, start, "right") - 1
+                retrieved[text, self._item_of[section]].append((start, score))
 
         found = [[] for _ in range(len(texts))]
         for (text, item), hits in retrieved.items():
@@ -162,7 +165,10 @@ class _ItemIndex:
         return found
 
     def _passages(self, words: Words) -> Iterator[tuple[int, list[int]]]:
-        """Each passage's first word and indexed terms. The search's first test, for a pivot, is made for all at once."""
+        """Each passage's first word and indexed terms.
+
+        The search's first step, to look for a pivot, is taken for all passages at once; most have none.
+        """
         hashes, counts = words.ngrams(TERM_WORDS)
         term = self._terms.get_indexer(hashes.view(np.int64))
         indexed = np.flatnonzero(term >= 0)

@@ -35,7 +35,8 @@ class Folder:
 
     def __init__(self) -> None:
         self._table = np.array([_fold_character(chr(point)) for point in range(_TABLE_SIZE)], np.uint32)
-        self._letter_for = np.array([ord(STAND_INS.get(chr(point), chr(point))) for point in range(ord("a"))], np.uint32)
+        below_letters = "".join(map(chr, range(ord("a"))))
+        self._letter_for = np.array([ord(STAND_INS.get(sign, sign)) for sign in below_letters], np.uint32)
 
     def fold(self, texts: Sequence[str]) -> list[str]:
         """Each text as `` word word ``, with a space at both ends; one space if it has no words."""
@@ -54,7 +55,7 @@ class Folder:
 
         places = np.flatnonzero((folded > _SPACE) & (folded < ord("a")))
         opens_run = run_starts(places - np.arange(len(places)))
-        touches_letter = (folded[places[opens_run] - 1] != _SPACE) | (folded[places[np.roll(opens_run, -1)] + 1] != _SPACE)
-        in_word = touches_letter[np.cumsum(opens_run) - 1]
+        before, after = folded[places[opens_run] - 1], folded[places[np.roll(opens_run, -1)] + 1]
+        in_word = ((before != _SPACE) | (after != _SPACE))[np.cumsum(opens_run) - 1]
         folded[places[in_word]] = self._letter_for[folded[places[in_word]]]
         folded[signs[folded[signs] < ord("a")]] = _SPACE

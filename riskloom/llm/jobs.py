@@ -2,46 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.decontamination import mark_contamination
+from riskloom.llm.html_extraction import extract_main_text, train_extractor
+from riskloom.llm.inputs import LANGUAGE_TEST_FOLD, TOXICITY_TEST_FOLD, in_fold, read_benchmark, train_lexicon
 from riskloom.llm.jaccard_join import jaccard_join
 from riskloom.llm.language_model import score_texts
-from riskloom.llm.lexicon import Lexicon
 from riskloom.llm.license_scan import scan_licenses
 from riskloom.llm.packing import bucket_by_length, decompose
 from riskloom.llm.repeated_passages import remove_repeated_passages
-from riskloom.llm.toxicity import learn_lexicon, score_toxicity
+from riskloom.llm.toxicity import score_toxicity
+from riskloom.llm.url_filter import Rule, judge_urls
 from riskloom.llm.vector_search import OneBitIndex
 from riskloom.sources.tables import read_table
 
-# Everything up to the last sentence, and that sentence.
-_LAST_SENTENCE = r"(?s)\A(.*[.?!])\s+(\S.*)"
-
-
-def _in_fold(fold: int, folds: int) -> Column:
-    """Whether a document belongs to a fold; one without an id belongs to none."""
-    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
-
-
-def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test items, each stored as one text: its last sentence is the answer, if it has several."""
-    question, answer = (F.regexp_extract("text", _LAST_SENTENCE, group) for group in (1, 2))
-    return read_table(spark, data_dir, "benchmark").select(
-        "item_id", F.when(answer != "", question).otherwise(F.col("text")).alias("question"), answer.alias("answer")
-    )
-
-
-def train_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
-    """A toxicity lexicon learned from two thirds of the labels; the others are left to test it."""
-    labels = read_table(spark, data_dir, "labels").where(~_in_fold(1, 3))
-    return learn_lexicon(read_table(spark, data_dir, "documents"), labels)
-
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a trigram model learned from six sevenths of them."""
-    return score_texts(read_table(spark, data_dir, "documents"), held_out=_in_fold(2, 7))
+    return score_texts(read_table(spark, data_dir, "documents"), held_out=in_fold(*LANGUAGE_TEST_FOLD))
 
 
 def packing_manifest(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
@@ -51,6 +33,13 @@ def packing_manifest(spark: SparkSession, data_dir: str, tokenizer_file: str | N
     return bucket_by_length(digests).select(*digests.columns, "sequence_id", "offset", "bucket")
 
 
+def main_text(spark: SparkSession, data_dir: str, labelled_pages: str) -> DataFrame:
+    """Extract the article of every page, learning from the Parquet table ``labelled_pages`` (``html``, ``text``)."""
+    model = train_extractor(spark.read.parquet(labelled_pages))
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"), model)
+    return extracted.select("page_id", "url", "text", "n_chars", "confidence")
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that links of at least 75% shared five-word shingles connect."""
     return jaccard_join(read_table(spark, data_dir, "documents"))
@@ -59,7 +48,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a lexicon learned from the labels, and say which ones it could not learn from."""
     scored = score_toxicity(read_table(spark, data_dir, "documents"), train_lexicon(spark, data_dir))
-    return scored.select("doc_id", _in_fold(1, 3).alias("held_out"), "score", "predicted", "n_hits", "terms")
+    held_out = in_fold(*TOXICITY_TEST_FOLD).alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted", "n_hits", "terms")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +58,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "contaminated", F.size("matches").alias("n_items"), "matches")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, blocklist: str, rules: Sequence[Sequence[str]] = ()) -> DataFrame:
+    """Allow or block every page by ``rules`` (verdict, host, path) and the Parquet table ``blocklist`` (``url``)."""
+    pages = read_table(spark, data_dir, "pages")
+    return judge_urls(pages, spark.read.parquet(blocklist), [Rule(*rule) for rule in rules])
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, among all embeddings, the five nearest to each one whose id is divisible by 50."""
     embeddings = read_table(spark, data_dir, "embeddings")

@@ -28,7 +28,9 @@ from riskloom.llm.words import GOLDEN, Words, mix
 DEFAULT_DISCOUNT = 0.75
 
 _BEGIN, _END = mix(GOLDEN * np.array([1, 2], np.uint64))
-_SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCHEMA = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 
 def score_texts(

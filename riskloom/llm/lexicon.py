@@ -68,7 +68,8 @@ class Matcher:
         return float(sigmoid(self._lexicon.bias + evidence * length_factor(words)))
 
     def _terms_in(self, folded: str) -> Counter:
-        found = [(end - length, end, term) for end, (length, term) in self._automaton.iter(folded)] if len(self._automaton) else []
+        matches = self._automaton.iter(folded) if len(self._automaton) else ()
+        found = [(end - length, end, term) for end, (length, term) in matches]
         excepted = sorted((start, end) for start, end, term in found if term is None)
         starts = [start for start, _ in excepted]
         covered_to = list(accumulate((end for _, end in excepted), max, initial=-1))

@@ -43,7 +43,7 @@ def scan_licenses(
     docs: DataFrame,
     templates: DataFrame | None = None,
     min_containment: float = 0.8,
-    miss_probability: float = 1e-4,
+    miss_probability: float = 1e-6,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -68,7 +68,8 @@ def scan_licenses(
     index = cut_lineage(_band_keys(templates, "template", 1, bands).distinct())
     shared = F.broadcast if fits_broadcast(measure_bytes(index)) else lambda df: df
 
-    collisions = _band_keys(texts.selectExpr("doc_id", _WORDS), "doc_id", WINDOW_STRIDE, bands).join(shared(index), "key")
+    keys = _band_keys(texts.selectExpr("doc_id", _WORDS), "doc_id", WINDOW_STRIDE, bands)
+    collisions = keys.join(shared(index), "key")
     retrieved = cut_lineage(collisions.groupBy("doc_id").agg(F.collect_set("template").alias("templates")))
     candidates = (
         join_lookup(texts, retrieved, ["doc_id"])

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.draws import DEFAULT_SEED
 from riskloom.llm.batches import binary_column, bounds_of, owners_of, text_slices
 from riskloom.llm.frames import texts_of
 from riskloom.llm.token_ids import TokenEncoder
@@ -61,7 +62,7 @@ def decompose(
     return texts_of(docs, id_col, text_col).mapInArrow(cut, _SCHEMA)
 
 
-def bucket_by_length(pieces: DataFrame, shards: int = SHARDS_PER_BUCKET, seed: int = 42) -> DataFrame:
+def bucket_by_length(pieces: DataFrame, shards: int = SHARDS_PER_BUCKET, seed: int = DEFAULT_SEED) -> DataFrame:
     """Make each piece a sequence, and bring sequences of equal length together in shuffled order.
 
     Sets ``bucket`` (the binary logarithm of the length), ``shard``, a unique ``sequence_id`` and the

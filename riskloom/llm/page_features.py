@@ -66,8 +66,9 @@ class PageBatch:
         tag_groups = _memberships(tags, lambda tag: [tag], TAG_GROUPS)
         name_groups = _memberships(self._all("names"), _NAME_WORD.findall, list(NAME_GROUPS.values()))
         only_article = name_groups[:, 0] & ~name_groups[:, 1:].any(axis=1)
-        declared = self.forest.subtree_sums(tag_groups[:, TAG_GROUPS.index("article")] | tag_groups[:, TAG_GROUPS.index("main")])
-        return [np.ones(len(tags), bool), self.is_text, tag_groups, name_groups, only_article, declared > 0, self._is_elsewhere(declared)]
+        declared = self.forest.subtree_sums(np.array([tag in ("article", "main") for tag in tags]))
+        own = [np.ones(len(tags), bool), self.is_text, tag_groups, name_groups, only_article]
+        return [*own, declared > 0, self._is_elsewhere(declared)]
 
     def _amounts_and_places(self, is_headline: np.ndarray) -> list[np.ndarray]:
         sums, node = self.forest.subtree_sums, np.arange(len(self.page))

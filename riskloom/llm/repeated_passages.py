@@ -1,38 +1,29 @@
 """Remove passages that occur earlier in the corpus, by a sparse suffix array.
 
-Of every run of ``min_words`` words, only the suffix at its minimiser is retained: the place where the
-seed, a run of half as many words, has the smallest hash. Content alone decides that, so all occurrences
-of a passage retain the same suffixes, about one in thirteen. Suffixes that share their seed fetch the
-words on both sides and are sorted; comparing neighbours then extends each match left and right.
-See Grabowski and Raniszewski, "Sampling the Suffix Array with Minimizers" (2015).
+About one suffix in thirteen is retained. Those that share their first words fetch the words on both sides
+and are sorted; comparing neighbours then extends each match left and right.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from riskloom.functions.sql import quote
-from riskloom.llm.batches import binary_column, column_bytes, owners_of, ranges, run_starts, text_slices, whole_groups
+from riskloom.functions.sql import named, quote
 from riskloom.llm.frames import Scratch, one_row_per_id, split_groups, text_of, texts_of, unused_name
-from riskloom.llm.words import GOLDEN, Words, mix, window_hashes
+from riskloom.llm.sparse_suffixes import MATCH_SCHEMA, RETAINED_SCHEMA, SUFFIX_SCHEMA, SparseSuffixes
 
 # The suffixes of a more common seed are sorted in parts, whose first occurrences are compared afterwards.
 PART_SUFFIXES = 1024
 
 _WORD = re.compile(r"[^ \t-\r]+")
-_SUFFIX_SCHEMA = "seed long, part long, is_split boolean, doc_id long, position long, before binary, after binary"
-_MATCH_SCHEMA = "doc_id long, start long, end long, is_later boolean, unsettled long"
-_CUT_SCHEMA = "text string, repeated_words long, removed_words long, removed_spans array<struct<start: long, end: long>>"
+_CUT_SCHEMA = "text string, repeated_words long, removed_words long, removed_spans array<struct<start long, end long>>"
 
 
 def remove_repeated_passages(
@@ -53,7 +44,7 @@ def remove_repeated_passages(
     if min_words < 2:
         raise ValueError("min_words must be at least 2")
     docs = one_row_per_id(docs, id_col, text_col)
-    matches = _SuffixArray(min_words).matches(texts_of(docs, id_col, text_col))
+    matches = _repeated_ranges(texts_of(docs, id_col, text_col), SparseSuffixes(min_words))
 
     result_type = StructType.fromDDL(_CUT_SCHEMA)
     arrow_type = to_arrow_type(result_type)
@@ -72,138 +63,28 @@ def remove_repeated_passages(
     return joined.withColumns(outputs).drop(matched_id, spans, cut)
 
 
-@dataclass(frozen=True)
-class _SuffixArray:
-    min_words: int
-
-    @property
-    def seed_words(self) -> int:
-        return self.min_words // 2
-
-    @property
-    def side_words(self) -> int:
-        """How far a run can extend beyond its seed."""
-        return self.min_words - self.seed_words
-
-    def matches(self, texts: DataFrame) -> DataFrame:
-        """Per document with any, its repeated word ranges, and whether each occurs earlier."""
-        with Scratch(texts.sparkSession, "repeated-passages") as scratch:
-            retained = scratch.store("retained", texts.mapInArrow(self.retain, "seed long, doc_id long, position long"))
-            retained = split_groups(retained, "seed", F.lit(1), PART_SUFFIXES, ["doc_id", "position"])
-            rivals = F.count("*").over(Window.partitionBy("seed", "part"))
-            tied = retained.withColumn("rivals", rivals).where("rivals > 1 OR parts > 1")
-            wanted = tied.groupBy("doc_id").agg(F.collect_list(F.struct("seed", "part", "parts", "position")).alias("wanted"))
-
-            suffixes = texts.join(scratch.store("wanted", wanted), "doc_id").mapInArrow(self.fetch_sides, _SUFFIX_SCHEMA)
-            in_order = suffixes.repartition("seed", "part").sortWithinPartitions("seed", "part", "after")
-            found = scratch.store("found", in_order.mapInArrow(self.compare, _MATCH_SCHEMA))
-
-            same_run = Window.partitionBy("unsettled").orderBy("doc_id", "start")
-            across_parts = (
-                found.where("unsettled IS NOT NULL")
-                .withColumns({"is_later": F.row_number().over(same_run) > 1, "next": F.lead("doc_id").over(same_run)})
-                .where("is_later OR next IS NOT NULL")
-            )
-            spans = found.where("unsettled IS NULL").unionByName(across_parts.drop("next"))
-            return scratch.keep("spans", spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "is_later")).alias("spans")))
-
-    def retain(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The minimiser of every run of ``min_words`` words; the leftmost on ties."""
-        for batch in text_slices(batches):
-            words = Words.of(batch["text"])
-            seeds = window_hashes(words.hashes, self.seed_words)
-            least = seeds >> np.uint64(32) << np.uint64(32) | np.arange(len(seeds), dtype=np.uint64)
-            covered = 1
-            while covered <= self.side_words:
-                step = min(covered, self.side_words + 1 - covered)
-                least, covered = np.minimum(least[:-step], least[step:]), covered + step
-
-            runs = ranges(words.bounds[:-1], np.maximum(words.counts - self.min_words + 1, 0))
-            places = (least[runs] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-            places = places[run_starts(places)]
-            text = np.searchsorted(words.bounds, places, "right") - 1
-            yield pa.record_batch(
-                {"seed": seeds[places].view(np.int64), "doc_id": batch["doc_id"].take(text), "position": places - words.bounds[text]}
-            )
-
-    def fetch_sides(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The words before and after each wanted seed, nearest first, as 32-bit hashes; 0 outside the text."""
-        steps = np.arange(self.side_words)
-        for batch in text_slices(batches, 2**18):
-            words = Words.of(batch["text"])
-            firsts = words.bounds[:-1] + self.side_words * np.arange(1, len(batch) + 1)
-            spaced = np.zeros(len(words.hashes) + self.side_words * (len(batch) + 1), np.uint32)
-            spaced[ranges(firsts, words.counts)] = np.maximum(words.hashes >> np.uint64(32), 1)
-
-            seed, part, parts, position = batch["wanted"].flatten().flatten()
-            text = owners_of(pc.list_value_length(batch["wanted"]).to_numpy())
-            places, rows = (firsts[text] + position.to_numpy())[:, None], np.arange(len(text) + 1)
-            yield pa.record_batch(
-                {
-                    "seed": seed,
-                    "part": part,
-                    "is_split": pc.greater(parts, 1),
-                    "doc_id": batch["doc_id"].take(text),
-                    "position": position,
-                    "before": binary_column(spaced[places - 1 - steps], rows),
-                    "after": binary_column(spaced[places + self.seed_words + steps], rows),
-                }
-            )
-
-    def compare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for suffixes, opens_group in whole_groups(batches, ["seed", "part"]):
-            yield from self._extend(suffixes, opens_group)
-
-    def _extend(self, suffixes: pa.Table, opens_group: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Turn sorted suffixes into matches. Column ``c`` below is the run that starts ``c`` words before the seed.
-
-        Two suffixes hold the same run if no neighbours between them part sooner than it ends: to the right in the
-        order of the suffixes, and to the left in the order of the words before them.
-        """
-        doc_id, position, is_split = (suffixes[name].to_numpy() for name in ("doc_id", "position", "is_split"))
-        before, after = (column_bytes(suffixes[side])[0].view(np.uint32).reshape(len(suffixes), -1) for side in ("before", "after"))
-        leftwards = np.lexsort((before.view(f"S{4 * self.side_words}").ravel(), np.cumsum(opens_group)))
-        common_before, common_after = _common_words(before[leftwards], opens_group), _common_words(after, opens_group)
-        by_age = np.lexsort((position, doc_id))
-        left_rank = np.argsort(leftwards)[by_age]
-
-        is_repeated, is_later = np.zeros((2, len(suffixes), self.side_words + 1), bool)
-        for left in range(self.side_words + 1):
-            same_left, same_right = np.cumsum(common_before < left), np.cumsum(common_after < self.side_words - left)
-            run = same_left[left_rank] << 32 | same_right[by_age]
-            order = np.argsort(run, kind="stable")
-            follows = ~run_starts(run[order])
-            is_later[by_age[order], left] = follows
-            is_repeated[by_age[order], left] = follows | np.roll(follows, -1)
-
-        for runs, later in [(is_later, True), (is_repeated & ~is_later, False)]:
-            row = np.flatnonzero(runs.any(axis=1))
-            start = position[row] - self.side_words + runs[row, ::-1].argmax(axis=1)
-            yield _matches(doc_id[row], start, position[row] - runs[row].argmax(axis=1) + self.min_words, later)
-
-        row, left = np.nonzero(~is_later & is_split[:, None])
-        sides = np.hstack([before[:, ::-1], after])[row[:, None], (self.side_words - left)[:, None] + np.arange(self.side_words)]
-        hashes = suffixes["seed"].to_numpy().view(np.uint64)[row] + left.astype(np.uint64)
-        for word in sides.T:
-            hashes = mix(hashes) * GOLDEN + word
-        start = position[row] - left
-        yield _matches(doc_id[row], start, start + self.min_words, False, hashes.view(np.int64)).filter(sides.all(axis=1))
-
-
-def _common_words(sides: np.ndarray, opens_group: np.ndarray) -> np.ndarray:
-    """How many leading words each row shares with the row before; -1 where a group opens."""
-    equal = (sides == np.roll(sides, 1, axis=0)) & (sides != 0)
-    return np.where(opens_group, -1, np.logical_and.accumulate(equal, axis=1).sum(axis=1))
-
-
-def _matches(
-    doc_id: np.ndarray, start: np.ndarray, end: np.ndarray, is_later: bool, unsettled: np.ndarray | None = None
-) -> pa.RecordBatch:
-    """Word ranges. ``unsettled`` is the hash of a run that is the first in its part, but maybe not of all."""
-    unsettled = pa.nulls(len(doc_id), pa.int64()) if unsettled is None else unsettled
-    return pa.record_batch(
-        {"doc_id": doc_id, "start": start, "end": end, "is_later": np.full(len(doc_id), is_later), "unsettled": unsettled}
-    )
+def _repeated_ranges(texts: DataFrame, steps: SparseSuffixes) -> DataFrame:
+    """Per document with any, its repeated word ranges, and whether each occurs earlier."""
+    group = ["seed", "part"]
+    with Scratch(texts.sparkSession, "repeated-passages") as scratch:
+        retained = scratch.store("retained", texts.mapInArrow(steps.retain, RETAINED_SCHEMA))
+        retained = split_groups(retained, "seed", F.lit(1), PART_SUFFIXES, ["doc_id", "position"])
+        tied = retained.withColumn("ties", F.count("*").over(Window.partitionBy(group))).where("ties > 1 OR parts > 1")
+        wanted = tied.groupBy("doc_id").agg(*named(wanted="collect_list(struct(seed, part, parts, position))"))
+
+        suffixes = texts.join(scratch.store("wanted", wanted), "doc_id").mapInArrow(steps.fetch_sides, SUFFIX_SCHEMA)
+        suffix_array = suffixes.repartition(*group).sortWithinPartitions(*group, "after")
+        found = scratch.store("found", suffix_array.mapInArrow(steps.compare, MATCH_SCHEMA))
+
+        same_run = Window.partitionBy("unsettled").orderBy("doc_id", "start")
+        across_parts = (
+            found.where("unsettled IS NOT NULL")
+            .withColumns({"is_later": F.row_number().over(same_run) > 1, "next": F.lead("doc_id").over(same_run)})
+            .where("is_later OR next IS NOT NULL")
+        )
+        settled = found.where("unsettled IS NULL").unionByName(across_parts.drop("next"))
+        spans = settled.groupBy("doc_id").agg(*named(spans="collect_list(struct(start, end, is_later))"))
+        return scratch.keep("spans", spans)
 
 
 def _cut(text: str, spans: pa.StructArray) -> dict:
@@ -211,10 +92,8 @@ def _cut(text: str, spans: pa.StructArray) -> dict:
     start, end, is_later = (field.to_numpy(zero_copy_only=False) for field in spans.flatten())
     removed = _merge(start[is_later], end[is_later])
     words = list(_WORD.finditer(text)) if removed else []
-    cuts = [
-        (words[first].start(), words[last].start()) if last < len(words) else (words[first - 1].end() if first else 0, len(text))
-        for first, last in removed
-    ]
+    cuts = [(words[first].start(), words[last].start()) for first, last in removed if last < len(words)]
+    cuts += [(words[first - 1].end() if first else 0, len(text)) for first, last in removed if last == len(words)]
     kept = zip([0, *(last for _, last in cuts)], [*(first for first, _ in cuts), len(text)])
     return {
         "text": "".join(text[first:last] for first, last in kept),

@@ -29,6 +29,8 @@ MIN_STEM_BRANCHES = 3
 NEW_TERM_WEIGHT = 5.0
 PRIOR_STRENGTH = 0.05
 
+_SCORE_FIELDS = "score double, predicted int, n_hits long, terms array<string>"
+
 
 def score_toxicity(
     docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON, threshold: float = 0.7, text_col: str = "text"
@@ -46,7 +48,7 @@ def score_toxicity(
         scored = ((matcher.score(hits, words), hits) for hits, words in matcher.hits(texts.to_pylist()))
         return [(score, int(score >= threshold), hits.total(), sorted(hits)) for score, hits in scored]
 
-    return with_fields(docs, map_texts(judge, text_col, "score double, predicted int, n_hits long, terms array<string>"))
+    return with_fields(docs, map_texts(judge, text_col, _SCORE_FIELDS))
 
 
 def learn_lexicon(
@@ -67,7 +69,8 @@ def learn_lexicon(
     both kinds, ``start`` is returned.
     """
     labels = labels.select(F.col(quote(id_col)).alias("doc_id"), F.col(quote(label_col)).cast("int").alias("toxic"))
-    sample = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
+    usable = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+    sample = usable.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
     examples = texts_of(docs, id_col, text_col).join(F.broadcast(sample), "doc_id")
     examples = examples.withColumn("likeness", map_texts(_least_shingles, "text", "long"))
     copy_number = F.row_number().over(Window.partitionBy("likeness", "toxic").orderBy("doc_id", "text"))
@@ -136,7 +139,8 @@ def _telling_terms(uses: DataFrame, vocabulary: int, usual_share: float) -> Data
 
 def _merge_terms(start: Lexicon, learned: Sequence[str], folder: Folder) -> dict[str, float]:
     """The known terms, and the learned ones that neither a known term nor a stem already matches."""
-    known = {folded.strip() + "*" * term.endswith("*") for term, folded in zip(start.weights, folder.fold(list(start.weights)))}
+    spellings = zip(start.weights, folder.fold(list(start.weights)))
+    known = {folded.strip() + "*" * term.endswith("*") for term, folded in spellings}
     every = known.union(learned)
     new = (
         term

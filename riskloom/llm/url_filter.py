@@ -44,7 +44,10 @@ def host_of(url: Column) -> Column:
 
 
 def canonical_url(url: Column) -> Column:
-    """One spelling for all URLs of a page: no scheme, fragment or tracking, and sorted parameters. Null without a host."""
+    """One spelling for all URLs of a page: no scheme, fragment or tracking, and sorted parameters.
+
+    It is null for a URL without a host.
+    """
     host = F.nullif(F.regexp_replace(host_of(url), _HOST_EXTRAS, ""), F.lit(""))
     parameters = F.sort_array(F.filter(F.split(_part(url, 3), "&"), lambda parameter: ~parameter.rlike(_TRACKING)))
     query = F.nullif(F.array_join(parameters, "&"), F.lit(""))

@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from riskloom.execution import cut_lineage
+from riskloom.functions.draws import DEFAULT_SEED
 from riskloom.functions.sql import quote
 from riskloom.llm.batches import binary_column, column_bytes, list_values
 from riskloom.llm.frames import one_row_per_id
@@ -28,6 +29,7 @@ BLOCK_COMPONENTS = 2**19
 _QUERIES_PER_PRODUCT = 256
 # The scalars are single precision; this covers their rounding.
 _ROUNDING = 1e-5
+_FOUND_SCHEMA = "query_id long, vec_id long, score double"
 _CODE_COLUMNS = "code binary, offset float, scale float, error float"
 
 
@@ -45,7 +47,12 @@ class OneBitIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", centre_sample: int = 4096, seed: int = 42
+        cls,
+        vectors: DataFrame,
+        id_col: str = "vec_id",
+        vector_col: str = "embedding",
+        centre_sample: int = 4096,
+        seed: int = DEFAULT_SEED,
     ) -> OneBitIndex:
         """Encode every usable vector. The centre is the mean direction of ``centre_sample`` of them."""
         usable = _usable(vectors, id_col, vector_col)
@@ -77,13 +84,13 @@ class OneBitIndex:
             raise ValueError("k must be positive")
         quantizer, dimensions = self.quantizer, len(self.quantizer.centre)
         queries = _usable(queries, id_col, vector_col).where(F.size("vector") == dimensions)
-        query_blocks, data_blocks = (max(math.ceil(rows * dimensions / block_components), 1) for rows in (queries.count(), self.size))
+        block_rows = max(block_components // dimensions, 1)
+        query_blocks, data_blocks = (rows // block_rows + 1 for rows in (queries.count(), self.size))
 
-        asking = queries.withColumns({"query_block": _one_block(query_blocks), "data_block": _every_block(data_blocks)})
-        answering = self.rows.withColumns({"query_block": _every_block(query_blocks), "data_block": _one_block(data_blocks)})
-        meetings = asking.groupBy("query_block", "data_block").cogroup(answering.groupBy("query_block", "data_block"))
-        found = meetings.applyInArrow(
-            lambda asked, indexed: quantizer.nearest(asked, indexed, k, confidence), "query_id long, vec_id long, score double"
+        asking = _grouped(queries, _one_block(query_blocks), _every_block(data_blocks))
+        answering = _grouped(self.rows, _every_block(query_blocks), _one_block(data_blocks))
+        found = asking.cogroup(answering).applyInArrow(
+            lambda asked, indexed: quantizer.nearest(asked, indexed, k, confidence), _FOUND_SCHEMA
         )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -95,6 +102,10 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return one_row_per_id(finite, "vec_id", "vector")
 
 
+def _grouped(rows: DataFrame, query_block: Column, data_block: Column) -> GroupedData:
+    return rows.withColumns({"query_block": query_block, "data_block": data_block}).groupBy("query_block", "data_block")
+
+
 def _one_block(blocks: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
 
@@ -126,7 +137,8 @@ class _Quantizer:
     @classmethod
     def around(cls, sample: np.ndarray, seed: int) -> _Quantizer:
         dimensions = sample.shape[1]
-        rotation, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((64 * math.ceil(dimensions / 64), dimensions)))
+        bits = 64 * math.ceil(dimensions / 64)
+        rotation, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, dimensions)))
         return cls(sample.sum(axis=0) / max(len(sample), 1), rotation.T)
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,10 +166,12 @@ class _Quantizer:
         for first in range(0, len(directions), _QUERIES_PER_PRODUCT):
             queries = directions[first : first + _QUERIES_PER_PRODUCT]
             rotated = ((queries - self.centre) @ self.rotation).astype(np.float32)
-            for products, base, length in zip(rotated @ signs.T, queries @ self.centre, np.linalg.norm(rotated, axis=1)):
+            lengths = np.linalg.norm(rotated, axis=1)
+            for products, base, length in zip(rotated @ signs.T, queries @ self.centre, lengths):
                 yield products * scale + offset + np.float32(base), error * length
 
     def nearest(self, asked: pa.Table, indexed: pa.Table, k: int, confidence: float) -> pa.Table:
+        """Per query, rerank the best estimates, and then all whose upper bound reaches the k-th best of those."""
         indexed = indexed.sort_by("vec_id")
         queries, vectors = _Vectors(asked, len(self.centre)), _Vectors(indexed, len(self.centre))
         neighbours, scores = np.zeros((len(asked), k), np.int64), np.full((len(asked), k), np.nan)
@@ -165,12 +179,13 @@ class _Quantizer:
             is_other = vectors.ids != queries.ids[query]
             likeliest = np.argpartition(-estimate, min(4 * k, len(estimate) - 1))[: 4 * k + 1]
             first_scores = np.sort(vectors.cosines(likeliest[is_other[likeliest]], queries, query))
-            may_win = estimate + confidence * error + _ROUNDING >= (first_scores[-k] if len(first_scores) >= k else -np.inf)
+            to_beat = first_scores[-k] if len(first_scores) >= k else -np.inf
+            may_win = estimate + confidence * error + _ROUNDING >= to_beat
             may_win[likeliest] = True
 
             rivals = np.flatnonzero(may_win & is_other)
             exact = vectors.cosines(rivals, queries, query)
             best = np.argsort(-exact, kind="stable")[:k]
             neighbours[query, : len(best)], scores[query, : len(best)] = vectors.ids[rivals[best]], exact[best]
-        found = ~np.isnan(scores)
-        return pa.table({"query_id": queries.ids[np.nonzero(found)[0]], "vec_id": neighbours[found], "score": scores[found]})
+        found = np.nonzero(~np.isnan(scores))
+        return pa.table({"query_id": queries.ids[found[0]], "vec_id": neighbours[found], "score": scores[found]})

@@ -12,7 +12,17 @@ from pyspark.sql import functions as F
 
 from riskloom.execution import small_frame
 
-ODD_TEXTS = [None, "", " \t\n ", "one", "ONE", "É é\N{NO-BREAK SPACE}x\x1fy \x00", "a\vb\fc\r\nd", "x" * 5_000, "漢字 🙂 " * 30]
+ODD_TEXTS = [
+    None,
+    "",
+    " \t\n ",
+    "one",
+    "ONE",
+    "É é\N{NO-BREAK SPACE}x\x1fy \x00",
+    "a\vb\fc\r\nd",
+    "x" * 5_000,
+    "漢字 🙂 " * 30,
+]
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -30,7 +40,8 @@ class Prose:
 
     def __init__(self, seed: int, vocabulary: int = 2_000):
         self.draw = random.Random(seed)
-        self.vocabulary = ["".join(self.draw.choices("bdfghkmnpruvwz", k=self.draw.randint(3, 12))) for _ in range(vocabulary)]
+        lengths = (self.draw.randint(3, 12) for _ in range(vocabulary))
+        self.vocabulary = ["".join(self.draw.choices("bdfghkmnpruvwz", k=length)) for length in lengths]
 
     def text(self, words: int) -> str:
         return " ".join(self.draw.choices(self.vocabulary, k=words))

@@ -39,7 +39,8 @@ def test_planted_items_are_found_and_clean_texts_left_alone(spark):
     }
     clean = [*ODD_TEXTS, quote(31), " ".join(sorted(quote(5).split())), *(prose.text(500) for _ in range(30))]
     texts = [*planted, *clean]
-    docs, benchmark = with_clashes(documents(spark, enumerate(texts)), "matches index"), small_frame(spark, items, ITEMS)
+    docs = with_clashes(documents(spark, enumerate(texts)), "matches index")
+    benchmark = small_frame(spark, items, ITEMS)
 
     marked = mark_contamination(docs, benchmark)
     found = by_id(marked)

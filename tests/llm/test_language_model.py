@@ -61,8 +61,10 @@ def test_scores_equal_the_recursive_definition(spark, rows, order, block_bytes):
         text = dict(rows)[row.doc_id]
         tokens = [*words_of(text), END]
         assert row.held_out == (row.doc_id is not None and row.doc_id % 3 == 0)
-        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), sum(t in seen for t in tokens), seen.total())
-        assert row.base_score == pytest.approx(sum(math.log10((seen[t] + 1) / (seen.total() + len(seen) + 1)) for t in tokens))
+        assert (row.n_tokens, row.n_known) == (len(tokens), sum(token in seen for token in tokens))
+        assert row.train_tokens == seen.total()
+        chances = [(seen[token] + 1) / (row.train_tokens + len(seen) + 1) for token in tokens]
+        assert row.base_score == pytest.approx(sum(map(math.log10, chances)))
         assert row.score == pytest.approx(sum(math.log10(model.probability(gram)) for gram in model.grams(text)))
 
 

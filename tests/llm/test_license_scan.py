@@ -7,6 +7,8 @@ from riskloom.llm.license_notices import NOTICES
 from riskloom.llm.license_scan import WINDOW_SHINGLES, bands_for, scan_licenses
 from tests.llm.corpus import ODD_TEXTS, Prose, by_id, documents, physical_plan, runs_of, with_clashes
 
+TEMPLATES = "license string, category string, text string"
+
 
 def shingles(text: str | None) -> set:
     return set(runs_of(re.findall(r"[^\W_]+", (text or "").lower()), 3))
@@ -14,7 +16,10 @@ def shingles(text: str | None) -> set:
 
 def expected_matches(text: str | None) -> list[tuple]:
     held = shingles(text)
-    best = [(name, kind, max(len(held & wanted) / len(wanted) for wanted in map(shingles, texts))) for name, kind, texts in NOTICES]
+    best = [
+        (name, kind, max(len(held & wanted) / len(wanted) for wanted in map(shingles, texts)))
+        for name, kind, texts in NOTICES
+    ]
     return sorted((match for match in best if match[2] >= 0.8), key=lambda match: (-match[2], match[0]))
 
 
@@ -43,7 +48,7 @@ def test_notices_are_found_at_every_offset(spark):
 def test_the_hardest_template_collides_as_often_as_promised(spark, as_if_large):
     prose, phrases = Prose(10), Prose(11)
     notices = [phrases.text(3) for _ in range(300)]
-    templates = small_frame(spark, [(text, "test", text) for text in notices], "license string, category string, text string")
+    templates = small_frame(spark, [(text, "test", text) for text in notices], TEMPLATES)
     docs = documents(spark, enumerate(f"{prose.text(7)} {notice} {prose.text(9)}" for notice in notices * 3))
     assert 0.75 < scan_licenses(docs, templates, miss_probability=0.2).where("license IS NOT NULL").count() / 900 < 0.95
     assert (1 - 1 / WINDOW_SHINGLES) ** bands_for(1e-4) <= 1e-4
@@ -52,6 +57,6 @@ def test_the_hardest_template_collides_as_often_as_promised(spark, as_if_large):
 def test_empty_tables_short_templates_and_repeated_rows(spark):
     docs = documents(spark, [(1, "all rights reserved"), (1, "all rights reserved"), (None, "all rights reserved")])
     assert [(row.doc_id, row.license) for row in scan_licenses(docs).collect()] == [(1, "All-rights-reserved")]
-    short = small_frame(spark, [("a", "b", "all rights"), ("a", "b", None)], "license string, category string, text string")
+    short = small_frame(spark, [("a", "b", "all rights"), ("a", "b", None)], TEMPLATES)
     assert [row.matches for row in scan_licenses(docs, short).collect()] == [[]]
     assert scan_licenses(docs.limit(0)).collect() == []

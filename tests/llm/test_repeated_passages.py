@@ -33,7 +33,11 @@ def test_later_occurrences_go_and_the_first_stays(spark):
     long_text = prose.text(20_000)
     made = [
         *ODD_TEXTS,
-        *(f"{prose.text(lead)}\n{passage}\t{prose.text(tail)}" for passage in passages.values() for lead, tail in [(9, 0), (0, 70), (40, 40)]),
+        *(
+            f"{prose.text(lead)}\n{passage}\t{prose.text(tail)}"
+            for passage in passages.values()
+            for lead, tail in [(9, 0), (0, 70), (40, 40)]
+        ),
         passages[130].upper(),
         "é " * 400,
         long_text,

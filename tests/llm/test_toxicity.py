@@ -1,4 +1,4 @@
-"""Folding, matching and learning of the toxicity lexicon. All insults and disguised spellings are made up for the tests."""
+"""Folding, matching and learning a lexicon. All insults and disguised spellings are made up for the tests."""
 
 import math
 
@@ -57,10 +57,11 @@ def test_learned_words_and_stems_classify_held_out_texts(spark):
         return prose.draw.choice(["qoxa", "qexo" + prose.draw.choice("bdfghkmn") + prose.draw.choice("aeou")])
 
     toxic = {doc_id: int(doc_id % 7 == 0) for doc_id in range(900)}
-    texts = {doc_id: " ".join([prose.text(80), *(insult() for _ in range(3 * label))]) for doc_id, label in toxic.items()}
+    texts = {doc_id: prose.text(80) + "".join(f" {insult()}" for _ in range(3 * toxic[doc_id])) for doc_id in toxic}
     for copy in range(1000, 1030):
         toxic[copy], texts[copy] = 1, f"{texts[0]} bystander"
-    labels = [(doc_id, label) for doc_id, label in toxic.items() if doc_id % 3] + [(None, 1), (3, None), (6, 9), (5000, 1)]
+    labels = [(doc_id, label) for doc_id, label in toxic.items() if doc_id % 3]
+    labels += [(None, 1), (3, None), (6, 9), (5000, 1)]
 
     docs = with_clashes(documents(spark, [*texts.items(), (1, None), (None, "x")]), "toxic likeness")
     lexicon = learn_lexicon(docs, small_frame(spark, labels, "doc_id long, toxic int"))

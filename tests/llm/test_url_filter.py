@@ -10,12 +10,19 @@ from riskloom.llm.bloom_filter import BITS_PER_KEY, BlockedBloomFilter, mark_lis
 from riskloom.llm.url_filter import Rule, judge_urls
 from tests.llm.corpus import by_id, physical_plan, with_clashes
 
-RULES = [Rule("allow", "test"), Rule("block", "shop.test", "/cart"), Rule("allow", "b.test", "/"), Rule("block", "test", "/ab")]
+RULES = [
+    Rule("allow", "test"),
+    Rule("block", "shop.test", "/cart"),
+    Rule("allow", "b.test", "/"),
+    Rule("block", "test", "/ab"),
+]
 BLOCKLIST = ["HTTP://Bad.Example/a/b?y=2&x=1", "http://bad.example/a/b?x=1&y=2", "http://shop.test/sale", "junk", None]
 
 # URL: host, path, rule, verdict.
 CASES = {
-    "https://user@www.bad.example.:443//a/./b/index.html?utm_id=3&x=1&y=2#top": ("user@www.bad.example.:443", "//a/./b/index.html", None, "block"),
+    "https://user@www.bad.example.:443//a/./b/index.html?utm_id=3&x=1&y=2#top": (
+        "user@www.bad.example.:443", "//a/./b/index.html", None, "block"
+    ),
     "https://bad.example/a/b/?y=2&x=1&": ("bad.example", "/a/b/", None, "block"),
     "https://bad.example/a/B?x=1&y=2": ("bad.example", "/a/B", None, "allow"),
     "https://bad.example/a/b": ("bad.example", "/a/b", None, "allow"),

@@ -46,8 +46,9 @@ def index(table):
 @pytest.mark.parametrize(("confidence", "block_components", "recall"), [(2.5, 2**19, 0.97), (9, 2_000, 1)])
 def test_recall_scores_and_ties(index, table, vectors, confidence, block_components, recall):
     expected = brute_force(vectors, range(0, 3_000, 20))
-    rows = index.search(table.where("vec_id % 20 = 0"), confidence=confidence, block_components=block_components).collect()
-    right = [row for row in rows if (row.score, row["rank"]) == pytest.approx(expected.get((row.query_id, row.vec_id), (9, 0)), abs=1e-12)]
+    found = index.search(table.where("vec_id % 20 = 0"), confidence=confidence, block_components=block_components)
+    rows = {(row.query_id, row.vec_id): (row.score, row["rank"]) for row in found.collect()}
+    right = [pair for pair in rows.keys() & expected if rows[pair] == pytest.approx(expected[pair], abs=1e-12)]
     assert len(rows) == len(expected)
     assert len(right) >= recall * len(expected)
 
