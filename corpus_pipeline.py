@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.decontamination import mark_contamination
+from riskloom.llm.inputs import read_benchmark, train_lexicon
 from riskloom.llm.jaccard_join import drop_near_duplicates
-from riskloom.llm.jobs import read_benchmark, train_lexicon
 from riskloom.llm.packing import bucket_by_length, decompose
 from riskloom.llm.repeated_passages import remove_repeated_passages
 from riskloom.llm.toxicity import score_toxicity
