@@ -61,6 +61,7 @@ class TokenEncoder:
         spaces = np.flatnonzero(data[:-1] <= ord(" "))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[spaces] = np.isin(data[spaces], list(WHITE_SPACE)) & self._opens_word[data[spaces + 1]]
+        is_cut[text_bounds - 1] = False  # White space at the end of a text precedes no word.
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
 
