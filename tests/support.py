@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -20,17 +20,38 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 @contextmanager
-def large_table_paths(spark: SparkSession) -> Iterator[None]:
-    """Send small tables down the paths of large ones: many ranges, and no lookup fits a broadcast."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
-        with patch.multiple(lookup, BROADCAST_BYTES=0, HOT_KEYS=3, HOT_KEY_SAMPLE=0.5):
-            yield
+        yield
     finally:
-        for name in settings:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def large_table_paths(spark: SparkSession) -> Iterator[None]:
+    """Send small tables down the paths of large ones: many ranges, and no lookup fits a broadcast."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with spark_settings(spark, settings), patch.multiple(lookup, BROADCAST_BYTES=0, HOT_KEYS=3, HOT_KEY_SAMPLE=0.5):
+        yield
+
+
+@contextmanager
+def cluster_layout(spark: SparkSession, cores: int, partitions: int) -> Iterator[None]:
+    """Plan as a cluster with this many cores and shuffle partitions would."""
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.leafNodeDefaultParallelism": str(cores),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with spark_settings(spark, settings), patch.object(type(spark.sparkContext), "defaultParallelism", cores):
+        yield
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
