@@ -39,13 +39,20 @@ _FREEDMAN_DIACONIS_BINS = f"ceil(try_divide({_VALUE_RANGE} * cbrt(n), 2 * (q3 -
 _AUTO_BINS = f"IF(min_value = max_value, 1L, greatest({_STURGES_BINS}, {_FREEDMAN_DIACONIS_BINS}))"
 
 
-def level_shares(df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
+def level_shares(
+    df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = (), overall: str | None = None
+) -> DataFrame:
     """Count and share of each non-null level within its group, for any number of levels.
 
-    Covers all text columns by default.
+    Covers all text columns by default. With ``overall``, all rows together form one more group, which
+    has that name in every column of ``by``.
     """
     columns = columns or [name for name in text_columns(df) if name not in by]
     counts = aggregate_values(df, as_levels(df, columns), by, n="count(1)")
+    if by and overall is not None:
+        twice = with_columns(counts, _is_overall="explode(array(false, true))")
+        groups = named(**{name: f"IF(_is_overall, {literal(overall)}, string({quote(name)}))" for name in by})
+        counts = twice.groupBy(*groups, "attribute", "value").agg(*named(n="sum(n)"))
     totals = running_totals(counts, [*by, "attribute"], "value", ["n"])
     return totals.select(*quoted(by), "attribute", *named(level="value"), "n", *named(share="n / n_total"))
 
@@ -113,9 +120,9 @@ def histograms(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
 
 
 def score_histograms(
-    scored: DataFrame, by: Sequence[str] = (), score: str = "score", label: str = LABEL
+    scored: DataFrame, by: Sequence[str] = (), score: str = "score", label: str = LABEL, empty_bins: bool = False
 ) -> DataFrame:
-    """Histograms of a score for the two classes over shared bins, each scaled to an area of 1."""
+    """Histograms of a score for the classes that occur, over shared bins, each scaled to an area of 1."""
     counts = aggregate_values(
         scored.where(f"{quote(label)} IN (0, 1)"),
         as_numbers(scored, [score]),
@@ -125,13 +132,29 @@ def score_histograms(
     )
     bins = (
         _with_auto_bins(counts, [*by, "attribute"])
-        .groupBy(*quoted(by), "bin", "bins", *named(width="IF(span = 0, 1D, span / bins)"))
+        .groupBy(*quoted(by), "bin", "bins", "low", *named(width="IF(span = 0, 1D, span / bins)"))
         .agg(*named(by_label="array(sum(n - positives), sum(positives))"))
         .selectExpr("*", f"posexplode(by_label) AS ({quote(label)}, row_count)")
         .where("row_count > 0")
-        .select(*quoted([*by, label]), "bin", "bins", "width", "row_count")
     )
-    return with_columns(bins, density=f"row_count / (width * sum(row_count) {over([*by, label])})")
+    keys = [*by, label]
+    bins = with_columns(bins, label_rows=f"sum(row_count) {over(keys)}")
+    if empty_bins:
+        # Each bin brings the empty ones after it, and the first also those before it.
+        in_order = f"OVER (PARTITION BY {', '.join(quoted(keys))} ORDER BY bin)"
+        first, beyond = f"nvl2(lag(bin) {in_order}, bin, 0)", f"coalesce(lead(bin) {in_order}, bins)"
+        bins = with_columns(bins, _filled="bin", _numbers=f"sequence({first}, {beyond} - 1)")
+        bins = with_columns(with_columns(bins, bin="explode(_numbers)"), row_count="IF(bin = _filled, row_count, 0)")
+    return bins.selectExpr(
+        *quoted(keys),
+        "bin",
+        "bins",
+        "low + bin * width AS lower_edge",
+        "width",
+        "row_count",
+        "label_rows",
+        "row_count / (width * label_rows) AS density",
+    )
 
 
 def density_curves(

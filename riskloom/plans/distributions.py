@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.sql import all_present
+from riskloom.functions.scalars import mapped
+from riskloom.functions.sql import all_present, with_columns
 from riskloom.operators import distributions
 from riskloom.operators.reshape import PAIR_KEYS, stack_tables
-from riskloom.schema import CODED, CONTINUOUS, LABEL, NUMERICS, OUTCOMES
+from riskloom.schema import CODED, CONTINUOUS, LABEL, NUMERICS
 from riskloom.sources.tables import (
     labelled,
     read_applications,
@@ -20,11 +21,9 @@ from riskloom.sources.workspace import Workspace
 
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of every level, among good loans, among defaults and among all loans."""
-    outcomes = {name: OUTCOMES[name] for name in ("good", "default", "all")}
-    side_by_side = distributions.compare_level_shares(read_decoded_applications(spark, data_dir), CODED, outcomes)
-    sides = ", ".join(f"'{name}', {name}_n, {name}_share" for name in outcomes)
-    shares = side_by_side.selectExpr("*", f"stack({len(outcomes)}, {sides}) AS (outcome, n, share)")
-    return shares.where("n > 0").select("outcome", "attribute", "level", "n", "share")
+    outcome = mapped(LABEL, {0: "good", 1: "default"})
+    loans = with_columns(read_decoded_applications(spark, data_dir), outcome=outcome)
+    return distributions.level_shares(loans, CODED, ["outcome"], overall="all").where("outcome IS NOT NULL")
 
 
 def compare_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,9 @@ def evaluate_at_threshold(
     """Confusion counts and headline metrics of each model at 0.5 and at ``threshold``; writes the ``predictions``."""
     predicted = metrics.apply_thresholds(read_labelled_scores(spark, data_dir), sorted({threshold, 0.5}))
     predictions = Workspace.for_job(spark, "evaluate_at_threshold", output_dir).write("predictions", predicted)
-    return metrics.binary_metrics(predictions, [*_BY_MODEL, "threshold"]).drop("n", "defaults")
+    rates = metrics.with_rates(metrics.confusion_counts(predictions, [*_BY_MODEL, "threshold"]))
+    aucs = metrics.roc_auc(predictions.where("threshold = 0.5"), _BY_MODEL)
+    return rates.join(aucs.select(*_BY_MODEL, "auc"), list(_BY_MODEL))
 
 
 def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +67,4 @@ def approx_auc_and_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each model separates the classes: density histograms of its scores by outcome."""
-    return score_histograms(read_labelled_scores(spark, data_dir), _BY_MODEL)
+    return score_histograms(read_labelled_scores(spark, data_dir), _BY_MODEL).drop("lower_edge", "label_rows")

@@ -6,8 +6,9 @@ import pytest
 
 from riskloom.execution import small_frame
 from riskloom.operators import metrics
+from riskloom.plans.evaluation import approx_auc_and_threshold
 from tests import brute_force
-from tests.support import assert_rows
+from tests.support import assert_rows, pandas_loans
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +40,24 @@ def test_roc_corners_are_found_across_blocks(scored, monkeypatch):
     assert_rows(metrics.roc_points(scored).select("point", "tp", "fp", "corner"), expected)
 
 
+def check_approximation(row, labels: np.ndarray, scores: np.ndarray) -> None:
+    cuts = np.append(scores, row.threshold)
+    classes = [np.sort(scores[labels == label]) for label in (0, 1)]
+    good, bad = (np.searchsorted(ordered, cuts) / len(ordered) for ordered in classes)
+    assert (row.n, row.defaults) == (len(labels), labels.sum())
+    assert row.auc == pytest.approx(brute_force.auc(labels, scores), abs=0.002)
+    assert (good - bad)[-1] >= (good - bad).max() - 0.003
+
+
+def test_approximate_auc_of_the_score_log(spark, medium_tables):
+    log = pd.read_parquet(f"{medium_tables}/model_scores.parquet").drop_duplicates().query("0 <= score <= 1")
+    loans = pandas_loans(medium_tables, "holdout_applications").dropna(subset=["label"])
+    summaries = {row.model_name: row for row in approx_auc_and_threshold(spark, medium_tables).collect()}
+    assert summaries.keys() == set(log.model_name)
+    for name, scored in log.merge(loans, on="row_id").groupby("model_name"):
+        check_approximation(summaries[name], scored.label.to_numpy(), scored.score.to_numpy())
+
+
 def test_approximate_auc_holds_for_tied_and_concentrated_scores(spark):
     chance = np.random.default_rng(3)
     labels = (chance.random(12_000) < 0.1).astype(int)
@@ -50,10 +69,4 @@ def test_approximate_auc_holds_for_tied_and_concentrated_scores(spark):
 
     assert len(summaries) == len(models)
     for row in summaries:
-        scores = models[row.model]
-        cuts = np.append(scores, row.threshold)
-        classes = [np.sort(scores[labels == label]) for label in (0, 1)]
-        good, bad = (np.searchsorted(ordered, cuts) / len(ordered) for ordered in classes)
-        assert (row.n, row.defaults) == (len(labels), labels.sum())
-        assert row.auc == pytest.approx(brute_force.auc(labels, scores), abs=0.002)
-        assert (good - bad)[-1] >= (good - bad).max() - 0.003
+        check_approximation(row, labels, models[row.model])
