@@ -100,7 +100,7 @@ def compare_samplers(
     rows = cut_lineage(data.train.select(ROW_ID, LABEL, *quoted(data.features)))
 
     def scores_after(method: str) -> DataFrame:
-        with TrainingSet(samplers[method](rows), data.features) as training:
+        with TrainingSet(cut_lineage(samplers[method](rows)), data.features) as training:
             scores = score_rows(training.fit(learner), data.test)
         return tagged(scores, method=method, train_rows=training.row_count, train_defaults=training.default_count)
 

@@ -10,11 +10,26 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LinearSVC, MultilayerPerceptronClassifier
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    LinearSVC,
+    MultilayerPerceptronClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressionModel, RandomForestRegressor
 
 from riskloom.functions.draws import DEFAULT_SEED
 
+# Plain names for the parameters of Spark ML's tree models.
+SETTING_NAMES = {
+    "trees": "numTrees",
+    "max_depth": "maxDepth",
+    "min_leaf_rows": "minInstancesPerNode",
+    "criterion": "impurity",
+}
+
 
 @dataclass(frozen=True)
 class Logit:
@@ -36,35 +51,37 @@ class Logit:
 class SparkLearner:
     """Any Spark ML classifier with its parameters, or a regressor of the 0/1 label.
 
-    ``min_task_rows`` is the fewest rows that are worth a task of their own in each of its passes.
-    With ``pool_values``, a tree regressor learns from rows pooled to that many values per feature;
-    see ``models.pooling``.
+    A defaulted loan counts ``default_weight`` times, for which the estimator needs a weight column.
     """
 
     estimator_class: type[Estimator]
     settings: Mapping[str, object] = field(default_factory=dict)
     scaled: Sequence[str] = ()
-    min_task_rows: int = 1
-    pool_values: int | None = None
+    default_weight: float = 1.0
 
     def with_settings(self, **settings: object) -> SparkLearner:
-        return replace(self, settings={**self.settings, **settings})
-
-    def pooled(self, values: int = 16) -> SparkLearner:
-        """The same tree or forest on pooled rows, which pays off for many fits on few features."""
-        if not issubclass(self.estimator_class, (DecisionTreeRegressor, RandomForestRegressor)):
-            raise TypeError("Only decision trees and random forests can learn from pooled rows")
-        return replace(self, pool_values=values)
+        """Change ``default_weight`` or parameters, by their names in Spark ML or in ``SETTING_NAMES``."""
+        weight = settings.pop("default_weight", self.default_weight)
+        parameters = {SETTING_NAMES.get(name, name): value for name, value in settings.items()}
+        return replace(self, settings={**self.settings, **parameters}, default_weight=weight)
 
-    def estimator(self, feature_count: int) -> Estimator:
+    def estimator(self, feature_count: int, total_weight: float) -> Estimator:
         return self.estimator_class(**self.settings)
 
 
 class _Perceptron(SparkLearner):
     """Its ``layers`` setting lists the hidden layers only, so that it fits any number of features."""
 
-    def estimator(self, feature_count: int) -> Estimator:
-        return super().estimator(feature_count).setLayers([feature_count, *self.settings["layers"], 2])
+    def estimator(self, feature_count: int, total_weight: float) -> Estimator:
+        return self.estimator_class(**self.settings).setLayers([feature_count, *self.settings["layers"], 2])
+
+
+class _SupportVectorMachine(SparkLearner):
+    """Its setting ``c`` multiplies the summed loss, whereas Spark ML penalises the mean loss."""
+
+    def estimator(self, feature_count: int, total_weight: float) -> Estimator:
+        settings = dict(self.settings)
+        return self.estimator_class(regParam=1 / (settings.pop("c") * total_weight), **settings)
 
 
 # PySpark builds a Python object for every tree of each ensemble it returns, at over a second per
@@ -75,6 +92,12 @@ class _ForestModel(RandomForestRegressionModel):
         return super().trees
 
 
+class _ClassifyingForestModel(RandomForestClassificationModel):
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+
 class _BoostedModel(GBTClassificationModel):
     @property
     def trees(self) -> list:
@@ -85,6 +108,10 @@ class _Forest(RandomForestRegressor):
     _create_model = _ForestModel
 
 
+class _ClassifyingForest(RandomForestClassifier):
+    _create_model = _ClassifyingForestModel
+
+
 class _Boosting(GBTClassifier):
     _create_model = _BoostedModel
 
@@ -105,15 +132,20 @@ def random_forest(trees: int = 100, depth: int = 6, seed: int = DEFAULT_SEED) ->
     return SparkLearner(_Forest, settings)
 
 
+def classifying_forest(trees: int = 100, depth: int = 6, seed: int = DEFAULT_SEED) -> SparkLearner:
+    """A random forest of Spark's classification trees, whose ``criterion`` may be ``gini`` or ``entropy``."""
+    return SparkLearner(_ClassifyingForest, random_forest(trees, depth, seed).settings)
+
+
 def randomised_trees(trees: int = 100, depth: int = 6, seed: int = DEFAULT_SEED) -> SparkLearner:
     """A forest whose trees all see every row, and differ only by the features drawn at each split."""
     return random_forest(trees, depth, seed).with_settings(bootstrap=False)
 
 
 def boosted_trees(trees: int = 50, depth: int = 3, step: float = 0.2, seed: int = DEFAULT_SEED) -> SparkLearner:
-    """Gradient boosting on the log loss. It makes hundreds of light passes, so its tasks are kept large."""
+    """Gradient boosting on the log loss."""
     settings = {"maxIter": trees, "maxDepth": depth, "stepSize": step, "seed": seed}
-    return SparkLearner(_Boosting, settings, min_task_rows=100_000)
+    return SparkLearner(_Boosting, settings)
 
 
 def neural_net(
@@ -123,9 +155,12 @@ def neural_net(
     return _Perceptron(MultilayerPerceptronClassifier, settings, scaled)
 
 
-def linear_svm(scaled: Sequence[str] = ()) -> SparkLearner:
-    """A support vector machine. It decides without a probability, so its ``score`` is null."""
-    return SparkLearner(LinearSVC, {}, scaled)
+def linear_svm(scaled: Sequence[str] = (), c: float = 1.0) -> SparkLearner:
+    """Minimises ``c`` times the hinge loss plus half the squared coefficients.
+
+    It decides without a probability, so its ``score`` is null.
+    """
+    return _SupportVectorMachine(LinearSVC, {"c": c, "standardization": False}, scaled)
 
 
 Learner = Logit | SparkLearner

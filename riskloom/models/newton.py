@@ -57,6 +57,7 @@ class Solution(NamedTuple):
 
     coefficients: np.ndarray
     covariance: np.ndarray | None  # None unless the optimum is finite and unique.
+    converged: bool
     log_loss: float
     tn: int
     fp: int
@@ -126,7 +127,7 @@ class _Descent:
         real_step = np.maximum(np.abs(step) - _FLOAT_NOISE * np.abs(self.point), 0)
         converged = real_step @ self.problem.largest_values <= TOLERANCE
         covariance = inverse if converged and determined else None
-        self.solution = Solution(self.point, covariance, float(sums[1]), *map(int, sums[2:_HEAD]))
+        self.solution = Solution(self.point, covariance, converged, float(sums[1]), *map(int, sums[2:_HEAD]))
         self.objective, self.point = objective, self.point - step
         self.finished |= converged
 

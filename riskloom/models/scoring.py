@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from riskloom.execution import cut_lineage, map_concurrently
 from riskloom.functions.sql import named
-from riskloom.operators.metrics import CELLS, roc_auc
+from riskloom.operators.metrics import COUNTS, roc_auc
+from riskloom.operators.reshape import stack_tables
 
 # A name from ``TALLY_METRICS``, ``"auc"``, or a function of rows with label, score and prediction.
 Metric = str | Callable[[DataFrame], float]
@@ -45,20 +47,17 @@ def check_metric(metric: Metric) -> None:
         raise ValueError(f"Unknown metric {metric!r}; use auc, {', '.join(TALLY_METRICS)} or a function")
 
 
-def take_tally(scored: DataFrame, weight: str = "1") -> Tally:
-    """The tally of scored rows, each counted ``weight`` times."""
-    counts = {name: f"sum(IF({condition}, {weight}, 0))" for name, condition in CELLS.items()}
-    return scored.agg(*named(**counts, log_loss=f"sum({_LOG_LOSS} * {weight})")).first()
+def take_tally(scored: DataFrame) -> Tally:
+    return scored.agg(*named(**COUNTS, log_loss=f"sum({_LOG_LOSS})")).first()
 
 
-def measure(scored: DataFrame, metric: Metric) -> float:
-    """The metric over scored rows; NaN where it is undefined."""
-    if callable(metric):
-        return metric(scored)
-    if metric == "auc":
-        auc = roc_auc(scored).first().auc
-        return math.nan if auc is None else auc
-    return TALLY_METRICS[metric](take_tally(scored))
+def aucs(scored: Sequence[DataFrame]) -> list[float]:
+    """The AUC of each frame of scored rows, from one grouped job; NaN where it is undefined."""
+    # Scores are computed apart, or every task of the union would have to load every model.
+    scores = map_concurrently(scored[0].sparkSession, lambda df: cut_lineage(df.select("label", "score")), scored)
+    found = roc_auc(stack_tables(dict(enumerate(scores)), "frame"), ["frame"]).where("auc IS NOT NULL")
+    by_frame = {row.frame: row.auc for row in found.collect()}
+    return [by_frame.get(number, math.nan) for number in range(len(scored))]
 
 
 def first_best(scores: list[float]) -> int:

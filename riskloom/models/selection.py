@@ -13,7 +13,6 @@ import numpy as np
 from pyspark.ml.stat import Correlation
 
 from riskloom.functions.draws import DEFAULT_SEED, random_fraction
-from riskloom.functions.sql import with_columns
 from riskloom.models.classifiers import WORKING_COLUMNS, feature_vector
 from riskloom.models.learners import Learner, Logit, random_forest, randomised_trees
 from riskloom.models.scoring import Metric, first_best
@@ -31,6 +30,12 @@ class Addition(NamedTuple):
     score: float
 
 
+def intercept_bic(training: TrainingSet) -> float:
+    """The information criterion of the model without features, which gives every row the default rate."""
+    classes = training.default_count, training.row_count - training.default_count
+    return -2 * sum(rows * math.log(rows / training.row_count) for rows in classes if rows)
+
+
 def forward_selection(
     training: TrainingSet, learner: Learner = Logit(), criterion: Metric = "accuracy", stop_early: bool = False
 ) -> list[Addition]:
@@ -38,16 +43,17 @@ def forward_selection(
 
     ``criterion`` is a metric, or ``"bic"`` for the lowest ``k * ln(n) - 2 * log-likelihood`` of a
     model with ``k`` features. The earlier feature wins a tie. All features are put in order, unless
-    ``stop_early`` ends the search when no addition improves the criterion.
+    ``stop_early`` ends the search when no addition improves the criterion; a first feature then has
+    to beat the ``intercept_bic``.
     """
     by_bic = criterion == "bic"
     chosen, additions = [], []
-    current, current_merit = None, -math.inf
+    current, current_merit = None, -intercept_bic(training) if by_bic else -math.inf
     while remaining := [name for name in training.features if name not in chosen]:
         trials = [Trial(learner, [*chosen, name], start=current) for name in remaining]
         outcomes = training.run(trials, "log_likelihood" if by_bic else criterion)
         winner = first_best([outcome.score for outcome in outcomes])
-        current, merit = outcomes[winner]
+        current, merit, _ = outcomes[winner]
         if by_bic:
             merit = 2 * merit - (len(chosen) + 1) * math.log(training.row_count)
         if stop_early and merit <= current_merit:
@@ -86,7 +92,7 @@ def _eliminate(
         if size == 1:
             return
         trials = []
-        for fold, (model, _) in zip(folds, outcomes):
+        for fold, (model, *_) in zip(folds, outcomes):
             importances = model.importances()
             weakest = sorted(importances, key=importances.get)[: min(step, size - 1)]
             trials.append(Trial(learner, [name for name in importances if name not in weakest], fold, model))
@@ -144,8 +150,7 @@ def select_beating_noise(
     """Keep the features that are strictly more important than an added column of random ``noise``."""
     if NOISE in training.features:
         raise ValueError(f"The feature name {NOISE!r} is reserved for the random column")
-    noisy = with_columns(training.rows, **{NOISE: random_fraction(ROW_ID, NOISE, seed)})
-    with TrainingSet(noisy, [*training.features, NOISE]) as extended:
+    with training.extended(**{NOISE: random_fraction(ROW_ID, NOISE, seed)}) as extended:
         importances = extended.fit(learner).importances()
     selected = [name for name, importance in importances.items() if importance > importances[NOISE]]
     return ThresholdSelection(selected, importances, importances[NOISE])

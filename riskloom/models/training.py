@@ -1,8 +1,8 @@
-"""A cached training table on which many models are fitted and scored."""
+"""A stored training table on which many models are fitted and scored."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil, isfinite
 from threading import Lock
@@ -14,23 +14,26 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.execution import collect_bounded, cut_lineage, map_concurrently, partition_count
-from riskloom.functions.sql import array, literal, named, quoted
-from riskloom.models import newton, pooling
+from riskloom.execution import collect_bounded, cut_lineage, map_concurrently
+from riskloom.functions.sql import array, literal, named, quoted, with_columns
+from riskloom.models import newton
 from riskloom.models.classifiers import WORKING_COLUMNS, Classifier, LogitModel, SparkModel, feature_vector
-from riskloom.models.learners import Learner, Logit, SparkLearner
-from riskloom.models.scoring import TALLY_METRICS, Metric, check_metric, measure, take_tally
+from riskloom.models.learners import Learner, Logit
+from riskloom.models.scoring import TALLY_METRICS, Metric, Tally, aucs, check_metric, take_tally
 from riskloom.operators.scaling import Scaling
 from riskloom.operators.splitting import with_folds
 from riskloom.schema import LABEL, ROW_ID
 
 FOLD = "fold"
 MAX_FOLDS = 100
-# A small table is spread over up to SMALL_TABLE_PARTITIONS; a large one gets as many as it fills.
-SMALL_TABLE_PARTITIONS = 8
-MIN_PARTITION_ROWS = 10_000
-MAX_PARTITION_ROWS = 1_000_000
-MAX_POOL_PARTITION_ROWS = 100_000
+# Spark ML gets a task per this many rows, about a second's work in one pass of a forest. Every task
+# also returns its own histograms, so beyond MAX_TASKS, at 500 million rows, the tasks grow instead.
+ROWS_PER_TASK = 25_000
+MAX_TASKS = 20_000
+
+
+class NotConverged(RuntimeError):
+    """A logistic fit did not reach its optimum."""
 
 
 class NoTrainingRows(ValueError):
@@ -51,8 +54,11 @@ class Trial:
 
 
 class Outcome(NamedTuple):
+    """A fitted model, its score if a metric was given, and the tally if the metric follows from one."""
+
     model: Classifier
-    score: float | None
+    score: float | None = None
+    tally: Tally | None = None
 
 
 class _FoldSummary(NamedTuple):
@@ -68,8 +74,8 @@ class TrainingSet:
     """The rows that a study fits its models on. Use it in a ``with`` block, which frees its caches.
 
     For cross-validation, ask for stratified ``folds`` or pass a table that has a ``fold`` column.
-    The rows are laid out by their id and number alone, so the same seed gives the same forest on any
-    cluster, and a partition that is lost is rebuilt with the same rows in the same order.
+    One pass summarises ``df``, and another stores it in the form that a learner needs when one first
+    does. So checkpoint a table that is dear to compute before passing it.
     """
 
     def __init__(self, df: DataFrame, features: Sequence[str], folds: int | None = None, shuffle: bool = False) -> None:
@@ -77,11 +83,10 @@ class TrainingSet:
             raise ValueError("At least one feature is needed")
         self.spark = df.sparkSession
         self.features = tuple(features)
-        # The source is read and encoded once; every later pass sees only these few numbers per row.
-        fold = FOLD if FOLD in df.columns else f"0 AS {FOLD}"
-        source = cut_lineage(df.selectExpr(ROW_ID, LABEL, fold, *quoted(features)))
+        source = df.selectExpr(ROW_ID, LABEL, FOLD if FOLD in df.columns else f"0 AS {FOLD}", *quoted(features))
         self._source = with_folds(source, folds, shuffle) if folds else source
-        self._caches: dict[str, DataFrame] = {}
+        self._laid_out: DataFrame | None = None
+        self._packed: DataFrame | None = None
         self._lock = Lock()
         self._summaries = self._summarise_folds()
         self.row_count = sum(summary.rows for summary in self._summaries)
@@ -91,8 +96,14 @@ class TrainingSet:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        while self._caches:
-            self._caches.popitem()[1].unpersist()
+        if self._packed is not None:
+            self._packed.unpersist()
+
+    def extended(self, **features: str) -> TrainingSet:
+        """A training set with further features, given as SQL expressions, that shares this one's stored rows."""
+        wider = TrainingSet(with_columns(self.rows, **features), [*self.features, *features])
+        wider._laid_out = wider._source
+        return wider
 
     def _summarise_folds(self) -> list[_FoldSummary]:
         # What cannot be trained on becomes NaN, which then shows in its column's sum.
@@ -117,38 +128,25 @@ class TrainingSet:
         return [summary.fold for summary in self._summaries]
 
     @property
-    def _partitions(self) -> int:
-        small_table = min(ceil(self.row_count / MIN_PARTITION_ROWS), SMALL_TABLE_PARTITIONS)
-        return max(small_table, ceil(self.row_count / MAX_PARTITION_ROWS))
+    def rows(self) -> DataFrame:
+        """The id, label, fold and features, checkpointed as Spark ML reads them.
 
-    def _cache(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """A form of the rows that is built when the first fit, on any thread, asks for it."""
+        Bootstrap draws go by position, so partitions and order follow from the ids and their number alone.
+        The same seed then gives the same forest on any cluster, whichever executors are lost on the way.
+        """
         with self._lock:
-            if name not in self._caches:
-                self._caches[name] = build().persist()
-            return self._caches[name]
-
-    @property
-    def rows(self) -> DataFrame:
-        """The cached id, label, fold and features."""
-        return self._cache("rows", lambda: _lay_out(self._source, self._partitions, [ROW_ID]))
+            if self._laid_out is None:
+                tasks = min(ceil(self.row_count / ROWS_PER_TASK), MAX_TASKS)
+                self._laid_out = cut_lineage(self._source.repartition(tasks, ROW_ID).sortWithinPartitions(ROW_ID))
+            return self._laid_out
 
     @property
     def _blocks(self) -> DataFrame:
-        def pack() -> DataFrame:
-            # Sums do not depend on the layout, so a table large enough to fill many tasks is not shuffled.
-            is_large = self._partitions > SMALL_TABLE_PARTITIONS
-            rows = self._source if is_large else self._source.repartition(self._partitions, ROW_ID)
-            return newton.pack_blocks(rows, self.features, FOLD)
-
-        return self._cache("blocks", pack)
-
-    def _pool(self, values: int) -> DataFrame:
-        def pool() -> DataFrame:
-            pooled = cut_lineage(pooling.pool_rows(self._source, self.row_count, self.features, [FOLD, LABEL], values))
-            return pooled.repartition(ceil(pooled.count() / MAX_POOL_PARTITION_ROWS), *quoted(self.features))
-
-        return self._cache(f"pool of {values}", pool)
+        """The cached matrices that logistic fits read. Sums do not depend on the layout, so nothing is shuffled."""
+        with self._lock:
+            if self._packed is None:
+                self._packed = newton.pack_blocks(self._source, self.features, FOLD).persist()
+            return self._packed
 
     def fit(self, learner: Learner, features: Sequence[str] | None = None) -> Classifier:
         """Fit one model on all rows, by default with all features."""
@@ -164,23 +162,25 @@ class TrainingSet:
         logistic = [index for index, trial in enumerate(trials) if isinstance(trial.learner, Logit)]
         solutions = dict(zip(logistic, self.solve_logits([trials[index] for index in logistic])))
 
+        def fit(index: int) -> Classifier:
+            trial = trials[index]
+            return self._logit_model(trial, solutions[index]) if index in solutions else self._fit_spark_model(trial)
+
         def finish(index: int) -> Outcome:
-            trial, solution = trials[index], solutions.get(index)
-            model = self._logit_model(trial, solution) if solution else self._fit_spark_model(trial)
-            if metric is None:
-                return Outcome(model, None)
-            if solution and metric in TALLY_METRICS:
-                return Outcome(model, TALLY_METRICS[metric](solution))
-            return Outcome(model, self._score(trial, model, metric))
-
-        return map_concurrently(self.spark, finish, range(len(trials)))
-
-    def _score(self, trial: Trial, model: Classifier, metric: Metric) -> float:
-        is_scored = "TRUE" if trial.held_out is None else f"{FOLD} = {trial.held_out}"
-        if isinstance(trial.learner, SparkLearner) and trial.learner.pool_values and metric in TALLY_METRICS:
-            pool = self._pool(trial.learner.pool_values).where(is_scored)
-            return TALLY_METRICS[metric](take_tally(model.transform(pool), pooling.WEIGHT))
-        return measure(model.transform(self.rows.where(is_scored)), metric)
+            model = fit(index)
+            if metric in TALLY_METRICS:
+                tally = solutions.get(index) or take_tally(self._scored(trials[index], model))
+                return Outcome(model, TALLY_METRICS[metric](tally), tally)
+            return Outcome(model, metric(self._scored(trials[index], model)) if callable(metric) else None)
+
+        outcomes = map_concurrently(self.spark, finish, range(len(trials)))
+        if metric == "auc":
+            models = [outcome.model for outcome in outcomes]
+            return list(map(Outcome, models, aucs(list(map(self._scored, trials, models)))))
+        return outcomes
+
+    def _scored(self, trial: Trial, model: Classifier) -> DataFrame:
+        return model.transform(self.rows.where("TRUE" if trial.held_out is None else f"{FOLD} = {trial.held_out}"))
 
     def _bounds(self, held_out: int | None) -> dict[str, tuple[float, float]]:
         summaries = [summary for summary in self._summaries if summary.fold != held_out]
@@ -199,20 +199,17 @@ class TrainingSet:
 
     def _fit_spark_model(self, trial: Trial) -> SparkModel:
         learner, scaling = trial.learner, self._scaling(trial)
-        estimator = learner.estimator(len(trial.features))
+        trained_on = [summary for summary in self._summaries if summary.fold != trial.held_out]
+        total_weight = sum(summary.rows + (learner.default_weight - 1) * summary.defaults for summary in trained_on)
+        estimator = learner.estimator(len(trial.features), total_weight)
         for parameter, column in WORKING_COLUMNS.items():
             if estimator.hasParam(parameter):
                 estimator.set(estimator.getParam(parameter), column)
 
-        is_trained_on = f"NOT {FOLD} <=> {literal(trial.held_out)}"
-        if learner.pool_values:
-            pool = self._pool(learner.pool_values)
-            rates = pooling.weighted_rates(pool.where(is_trained_on), self.row_count, trial.features)
-            rows = _lay_out(rates, partition_count(pool), trial.features)
-            estimator.setWeightCol(pooling.WEIGHT)
-        else:
-            rows = self.rows.where(is_trained_on)
-            rows = rows.coalesce(min(ceil(self.row_count / learner.min_task_rows), self._partitions))
+        rows = self.rows.where(f"NOT {FOLD} <=> {literal(trial.held_out)}")
+        if learner.default_weight != 1:
+            rows = with_columns(rows, _weight=f"IF({LABEL} = 1, {literal(float(learner.default_weight))}, 1D)")
+            estimator.setWeightCol("_weight")
         fitted = estimator.fit(rows.select("*", feature_vector(trial.features, scaling)))
         return SparkModel(list(trial.features), scaling, fitted)
 
@@ -258,14 +255,14 @@ class TrainingSet:
         return np.array([intercept, *(slopes.get(name, 0.0) for name in trial.features)])
 
     def _logit_model(self, trial: Trial, solution: newton.Solution) -> LogitModel:
+        if not solution.converged:
+            raise NotConverged(
+                f"A logistic fit on {', '.join(trial.features)} has not converged after {newton.MAX_PASSES} passes; "
+                "check that both classes occur and, without a penalty, that no feature separates them"
+            )
         intercept, *coefficients = solution.coefficients.tolist()
         return LogitModel(list(trial.features), self._scaling(trial), intercept, coefficients)
 
 
-def _lay_out(rows: DataFrame, partitions: int, key: Sequence[str]) -> DataFrame:
-    """Partitions and an order that follow from the key alone, since bootstrap draws go by position."""
-    return rows.repartition(partitions, *quoted(key)).sortWithinPartitions(*quoted(key))
-
-
 def _offsets_and_units(features: Sequence[str], scaling: Scaling) -> np.ndarray:
     return np.array([scaling.get(name, (0.0, 1.0)) for name in features]).T

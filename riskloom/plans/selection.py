@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.execution import small_frame
 from riskloom.functions.scalars import finite
 from riskloom.models import selection
 from riskloom.models.experiments import Dataset
+from riskloom.models.training import NoTrainingRows
 from riskloom.operators.scaling import StandardScaler
 from riskloom.plans.datasets import ORDERED_ATTRIBUTES, Loans
 from riskloom.schema import ATTRIBUTES
@@ -38,6 +41,21 @@ def forward_select_bic(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, rows, "step int, feature string, n bigint, bic double, lowest boolean")
 
 
+def forward_select_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attributes that a logistic model takes on for as long as each lowers its Bayesian information criterion.
+
+    Step 0 is the model without features. There are no steps unless both outcomes occur.
+    """
+    data = Loans.for_training(spark, data_dir).ordinal().then(StandardScaler(ATTRIBUTES))
+    rows = []
+    with suppress(NoTrainingRows), data.training_set() as training:
+        if 0 < training.default_count < training.row_count:
+            additions = selection.forward_selection(training, criterion="bic", stop_early=True)
+            steps = [(None, selection.intercept_bic(training)), *additions]
+            rows = [(step, feature, training.row_count, bic) for step, (feature, bic) in enumerate(steps)]
+    return small_frame(spark, rows, "step int, feature string, n bigint, bic double")
+
+
 def recursive_elimination_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per number of features, a logistic model's cross-validated F1 and the ``feature`` dropped next."""
     with _standardised_candidates(spark, data_dir).training_set(folds=5) as training:

@@ -10,7 +10,7 @@ from riskloom.models.learners import random_forest
 from riskloom.models.training import TrainingSet
 from riskloom.plans import selection as jobs
 from riskloom.plans.datasets import ORDERED_ATTRIBUTES
-from riskloom.schema import CODED, MEASURES
+from riskloom.schema import ATTRIBUTES, CODED, MEASURES
 from tests import brute_force
 from tests.support import assert_rows, complete_loans
 
@@ -65,6 +65,25 @@ def test_forward_selection_by_bic(spark, small_tables, standardised):
     assert_rows(jobs.forward_select_bic(spark, small_tables), expected)
 
 
+def test_forward_selection_ends_when_no_attribute_lowers_the_bic(spark, small_tables):
+    loans = complete_loans(small_tables, meaning="ordinal")
+    columns = loans[list(ATTRIBUTES)]
+    rows = ((columns - columns.mean()) / columns.std(ddof=0)).assign(label=loans.label)
+
+    def bic(features: list[str]) -> float:
+        scores = brute_force.Logit(rows, features).scores(rows) if features else rows.label.mean()
+        return len(features) * math.log(len(rows)) - 2 * np.log(np.abs(1 - rows.label - scores)).sum()
+
+    chosen = []
+    while remaining := [name for name in ATTRIBUTES if name not in chosen]:
+        best = min(remaining, key=lambda name: bic([*chosen, name]))
+        if bic([*chosen, best]) >= bic(chosen):
+            break
+        chosen.append(best)
+    expected = [(step, name, len(rows), bic(chosen[:step])) for step, name in enumerate([None, *chosen])]
+    assert_rows(jobs.forward_select_early_stop(spark, small_tables), expected)
+
+
 def test_recursive_elimination(spark, small_tables, standardised):
     def eliminate(rows):
         features = list(ORDERED_ATTRIBUTES)
@@ -84,6 +103,8 @@ def test_recursive_elimination(spark, small_tables, standardised):
 def test_forward_selection_can_stop_early(planted):
     additions = selection.forward_selection(planted, criterion="bic", stop_early=True)
     assert [addition.feature for addition in additions] == ["signal"]
+    with TrainingSet(planted.rows, ["coin", "flat"]) as useless:
+        assert selection.forward_selection(useless, criterion="bic", stop_early=True) == []
 
 
 def test_elimination_with_a_forest_in_larger_steps(planted):

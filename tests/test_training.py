@@ -3,14 +3,16 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 
+from riskloom.execution import partition_count
 from riskloom.models import learners, newton
 from riskloom.models.inference import coefficient_table
 from riskloom.models.learners import Logit, SparkLearner
-from riskloom.models.training import TrainingSet, Trial
+from riskloom.models.training import NotConverged, TrainingSet, Trial
 from riskloom.models.tuning import Choice, Range, bayesian_search
 from riskloom.plans import training
 from riskloom.plans.datasets import ORDERED_ATTRIBUTES
@@ -50,6 +52,49 @@ def test_saved_logit_scores_stored_rows_like_the_exact_fit(spark, small_tables,
     np.testing.assert_allclose(scores.score[test.row_id], exact, rtol=1e-7)
 
 
+def test_score_distribution_of_a_trained_model(spark, small_tables):
+    tables = complete_loans(small_tables), complete_loans(small_tables, "holdout_applications")
+    train, test, indicators = brute_force.with_indicators(*tables, CODED)
+    exact, expected = brute_force.Logit(train, [*NUMERICS, *indicators], scaled=NUMERICS), []
+    for dataset, loans in (("train", train), ("test", test)):
+        scores = exact.scores(loans)
+        edges = max((np.histogram_bin_edges(scores, rule) for rule in ("sturges", "fd")), key=len)
+        width = edges[1] - edges[0]
+        for label in (0, 1):
+            counts, _ = np.histogram(scores[loans.label == label], edges)
+            expected += [
+                (dataset, label, number, len(counts), edges[number], width, n, counts.sum(), n / width / counts.sum())
+                for number, n in enumerate(counts)
+            ]
+    assert any(row[6] == 0 for row in expected)
+    assert_rows(training.trained_score_distribution(spark, small_tables), expected, 1e-6)
+
+
+@pytest.mark.parametrize("tables", ["small_tables", "hostile_tables"])
+def test_decisions_on_new_applications(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    train = complete_loans(data_dir, meaning="ordinal").query("duration_months != 0")
+    messages = pd.read_parquet(f"{data_dir}/incoming_applications.parquet").sort_values(["sent_at", "message_id"])
+    current = messages.drop_duplicates("application_id", keep="last").copy()
+    for name, entries in pd.read_parquet(f"{data_dir}/code_book.parquet").groupby("attribute_name"):
+        current[name] = current[name].map(entries.set_index("code").ordinal).fillna(-1)
+
+    def prepared(loans: pd.DataFrame) -> pd.DataFrame:
+        return loans.assign(
+            monthly=loans.credit_amount / loans.duration_months.replace(0, np.nan),
+            broker=loans.broker_id.map(train.broker_id.value_counts()).fillna(0),
+            purpose=loans.purpose.map(train.groupby("purpose").label.mean()).fillna(train.label.mean()),
+        )
+
+    scaled = [*NUMERICS, "monthly", "broker"]
+    scores = brute_force.Logit(prepared(train), [*scaled, *CODED], scaled=scaled).scores(prepared(current))
+    expected = [
+        (application, message, *((None, None) if np.isnan(score) else (score, int(score >= 0.5))))
+        for application, message, score in zip(current.application_id, current.message_id, scores)
+    ]
+    assert_rows(training.decide_new_applications(spark, data_dir), expected, 1e-5)
+
+
 def test_logit_agrees_with_spark_ml(training_set):
     settings = {"regParam": 1 / (0.5 * 600), "standardization": False, "tol": 1e-12}
     theirs = training_set.fit(SparkLearner(LogisticRegression, settings, scaled=FEATURES)).importances()
@@ -133,14 +178,14 @@ def test_adaptive_search_repeats_itself_and_tunes_any_learner(training_set):
 
 def test_scaling_is_learned_inside_each_fold(training_set):
     trials = [Trial(Logit(scaled=["signal"]), FEATURES, held_out) for held_out in (0, 2)]
-    assert [model.scaling for model, _ in training_set.run(trials)] == [{"signal": (1, 598)}, {"signal": (0, 598)}]
+    assert [model.scaling for model, *_ in training_set.run(trials)] == [{"signal": (1, 598)}, {"signal": (0, 598)}]
 
 
 def test_any_metric_scores_any_learner(rows, training_set):
     trials = [Trial(Logit(), FEATURES, 1), Trial(learners.decision_tree(2), FEATURES, 1)]
     exact = {"auc": brute_force.auc, "f1": brute_force.f1, lambda df: df.count(): lambda labels, _: len(labels)}
     for metric, formula in exact.items():
-        for model, score in training_set.run(trials, metric):
+        for model, score, _ in training_set.run(trials, metric):
             held_out = model.transform(rows.where("fold = 1")).toPandas()
             assert score == pytest.approx(formula(held_out.label, held_out.score))
     with pytest.raises(ValueError, match="Unknown metric"):
@@ -168,22 +213,31 @@ def test_lost_caches_are_rebuilt_without_changing_the_models(spark, rows):
         assert second.model.importances() == pytest.approx(first.model.importances(), rel=1e-9)
 
 
-def test_pooling_changes_no_tree_on_features_of_few_values(rows):
-    coarse = rows.selectExpr("row_id", "label", "signal DIV 50 AS signal", "int(`x.noise` * 3) AS `x.noise`")
-    with TrainingSet(coarse, FEATURES) as opened:
-        plain, pooled = opened.fit(learners.decision_tree(3)), opened.fit(learners.decision_tree(3).pooled())
-    assert_rows(pooled.transform(coarse), plain.transform(coarse).collect())
-    assert pooled.importances() == pytest.approx(plain.importances())
+def test_the_tasks_of_a_forest_grow_with_its_rows(rows, monkeypatch):
+    monkeypatch.setattr("riskloom.models.training.ROWS_PER_TASK", 25)
+    with TrainingSet(rows, FEATURES) as opened, opened.extended(double="2 * signal") as wider:
+        assert partition_count(opened.rows) == partition_count(wider.rows) == 24
+        assert "Exchange" not in wider.rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_logit_that_has_not_converged_is_an_error(training_set, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_PASSES", 2)
+    with pytest.raises(NotConverged, match="after 2 passes"):
+        training_set.fit(Logit())
+
+
+def test_the_svm_minimises_its_weighted_objective(rows, training_set):
+    fitted = training_set.fit(learners.linear_svm(FEATURES).with_settings(c=0.1, default_weight=2)).model
+    table = rows.toPandas()
+    x, sign = (table[FEATURES] / table[FEATURES].max()).to_numpy(), 2 * table.label - 1
 
+    def objective(point: np.ndarray) -> float:
+        losses = np.maximum(1 - sign * (point[0] + x @ point[1:]), 0)
+        return 0.1 * (1 + table.label) @ losses + point[1:] @ point[1:] / 2
 
-def test_a_pooled_forest_is_validated_as_if_on_the_stored_rows(rows, training_set):
-    forest = learners.random_forest(trees=20, depth=3)
-    plain, pooled = training_set.run([Trial(forest, FEATURES, 1), Trial(forest.pooled(8), FEATURES, 1)], "f1")
-    held_out = pooled.model.transform(rows.where("fold = 1")).toPandas()
-    assert pooled.score == pytest.approx(brute_force.f1(held_out.label, held_out.score))
-    assert pooled.score == pytest.approx(plain.score, abs=0.05)
-    with pytest.raises(TypeError, match="Only decision trees and random forests"):
-        learners.boosted_trees().pooled()
+    found = np.array([fitted.intercept, *fitted.coefficients])
+    nearby = found + np.random.default_rng(0).normal(0, 0.1, (300, 3))
+    assert objective(found) <= 1.001 * min(map(objective, nearby))
 
 
 def test_models_without_probabilities_or_importances(rows, training_set):
