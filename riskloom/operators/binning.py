@@ -9,6 +9,7 @@ by exactly the merges that the one-at-a-time rule would make.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
@@ -35,6 +36,8 @@ class Interval(NamedTuple):
     defaults: int
 
 
+# Chi-squares are compared as integers with this many binary places, enough to tell any two fractions apart.
+_EXACT_BITS = 512
 _MERGED = {"min_value": "min(min_value)", "max_value": "max(max_value)", "n": "sum(n)", "defaults": "sum(defaults)"}
 
 
@@ -72,13 +75,16 @@ class BinningModel(Stage, Model):
 class ChiMerge(Stage, Estimator):
     """Learns at most ``max_intervals`` intervals per column from the labelled rows.
 
-    ``task_intervals`` is how many intervals one task is given; it has no effect on the result.
+    ``task_intervals`` is how many intervals one task is given; it has no effect on the result. Labels that
+    repeat in a strict pattern along the values need wider windows, and beyond ``max_task_intervals`` that
+    is an error.
     """
 
     columns: Sequence[str]
     max_intervals: int = 4
     label: str = LABEL
     task_intervals: int = 200_000
+    max_task_intervals: int = 1_600_000
 
     def _fit(self, df: DataFrame) -> BinningModel:
         if self.max_intervals < 1:
@@ -114,8 +120,13 @@ class ChiMerge(Stage, Estimator):
                     intervals = cut_lineage(advance(numbered, count, width, self.max_intervals))
                     count = intervals.count()
             # Strictly periodic labels make one merge set off the next across windows; wider ones see it.
-            if count > 0.9 * before:
-                width *= 2
+            if count > max(0.9 * before, width):
+                if width >= self.max_task_intervals:
+                    raise ValueError(
+                        f"The merges of {count:,} intervals depend on each other over more than {width:,} of them; "
+                        "raise max_task_intervals if one task can hold more"
+                    )
+                width = min(2 * width, self.max_task_intervals)
         return intervals
 
 
@@ -201,12 +212,11 @@ def _merges(intervals: pa.Table) -> Iterator[tuple[int, float]]:
     count = len(rows)
     before, after = list(range(-1, count)), list(range(1, count + 1))
 
-    def chi_square(right: int) -> float:
-        # Whole numbers up to a single division, so equal statistics are equal floats.
+    def chi_square(right: int) -> int:
         left = before[right]
         total, bad = rows[left] + rows[right], defaults[left] + defaults[right]
         cross = defaults[left] * rows[right] - defaults[right] * rows[left]
-        return total * cross**2 / (rows[left] * rows[right] * bad * (total - bad)) if cross else 0.0
+        return (total * cross**2 << _EXACT_BITS) // (rows[left] * rows[right] * bad * (total - bad)) if cross else 0
 
     current = {right: chi_square(right) for right in range(1, count)}
     queue = sorted((value, right) for right, value in current.items())
@@ -214,7 +224,7 @@ def _merges(intervals: pa.Table) -> Iterator[tuple[int, float]]:
         value, right = heapq.heappop(queue)
         if current.get(right) != value:
             continue
-        yield right, current.pop(right)
+        yield right, math.ldexp(current.pop(right), -_EXACT_BITS)
         left, following = before[right], after[right]
         rows[left] += rows[right]
         defaults[left] += defaults[right]

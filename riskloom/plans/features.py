@@ -51,6 +51,18 @@ def chimerge_bins(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return bins.to_frame(spark)
 
 
+def chimerge_price_bins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Cut the purchase price, however many distinct values it has, into at most four intervals of distinct risk.
+
+    Writes the ``binned`` loans.
+    """
+    loans = read_applications(spark, data_dir)
+    bins = ChiMerge(["purchase_price"]).fit(loans)
+    Workspace.for_job(spark, "chimerge_price_bins", output_dir).write("binned", bins.transform(loans))
+    bounds = (f"double({name}) AS {name}" for name in ("min_value", "max_value"))
+    return bins.to_frame(spark).selectExpr("bin", *bounds, "n", "defaults")
+
+
 def prepare_model_inputs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, scale: bool = True, for_trees: bool = False
 ) -> DataFrame:

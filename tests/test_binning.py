@@ -7,7 +7,7 @@ import pytest
 from riskloom.operators import binning
 from riskloom.operators.binning import ChiMerge
 from riskloom.operators.ordering import number_rows
-from riskloom.plans.features import chimerge_bins
+from riskloom.plans.features import chimerge_bins, chimerge_price_bins
 from riskloom.schema import CONTINUOUS
 from tests import brute_force
 from tests.support import assert_rows, pandas_loans
@@ -27,6 +27,14 @@ def test_bins_of_the_loans(spark, hostile_tables, tmp_path):
         assert binned[f"{name}_chimerge"].isna().equals(binned[name].isna())
 
 
+def test_bins_of_the_price(spark, hostile_tables, tmp_path):
+    loans = pandas_loans(hostile_tables).dropna(subset=["label"])
+    expected = brute_force.chi_merge(loans.purchase_price, loans.label, 4)
+    assert_rows(chimerge_price_bins(spark, hostile_tables, tmp_path), [(i, *row) for i, row in enumerate(expected)])
+    binned = pd.read_parquet(tmp_path / "binned")
+    assert list(binned.groupby("purchase_price_chimerge").label.count()) == [rows for _, _, rows, _ in expected]
+
+
 def noisy_rows(seed: int) -> pd.DataFrame:
     chance = np.random.default_rng(seed)
     x = chance.integers(0, 1200, 2500) / 7
@@ -47,6 +55,12 @@ def test_parallel_merging_changes_nothing(spark, shape):
     assert bins.intervals["x"] == brute_force.chi_merge(rows.x, rows.label, 4)
 
 
+def test_periodic_labels_fail_rather_than_flood_one_task(spark):
+    rows = spark.range(1000).selectExpr("id AS x", "int(id % 2) AS label")
+    with pytest.raises(ValueError, match="over more than 200 of them"):
+        ChiMerge(["x"], task_intervals=100, max_task_intervals=200).fit(rows)
+
+
 @pytest.mark.parametrize("seed", [2, 3])
 def test_a_parallel_sweep_lands_on_a_state_of_the_serial_merge(spark, seed):
     rows = noisy_rows(seed)
