@@ -41,9 +41,13 @@ def chi_square_tests(df: DataFrame, pairs: Sequence[Pair], alpha: float = DEFAUL
 
     Tables with one degree of freedom get Yates's correction; those with none have a p-value of 1.
     """
+    # The test is symmetric, so a pair that is asked for in both orders is counted once.
+    requests: dict[Pair, list[int]] = {}
+    for number, pair in enumerate(pairs):
+        requests.setdefault(tuple(sorted(pair)), []).append(number)
     # Levels only have to be told apart, and 64-bit hashes are counted several times faster than text.
     cells = (
-        expand_pairs(df, [(f"xxhash64({quote(a)})", f"xxhash64({quote(b)})") for a, b in pairs])
+        expand_pairs(df, [(f"xxhash64({quote(a)})", f"xxhash64({quote(b)})") for a, b in requests])
         .where("a != xxhash64(NULL) AND b != xxhash64(NULL)")
         .groupBy("pair", "a", "b")
         .agg(*named(observed="count(1)"))
@@ -74,5 +78,6 @@ def chi_square_tests(df: DataFrame, pairs: Sequence[Pair], alpha: float = DEFAUL
     # All four cells of a two-by-two table miss their expected count by the same gap.
     yates = "IF(gap > 0.5D, chi2 * pow(1 - 0.5D / gap, 2), 0D)"
     tables = with_columns(tables, chi2=f"CASE dof WHEN 0 THEN 0D WHEN 1 THEN {yates} ELSE chi2 END").drop("gap")
+    tables = with_columns(tables, pair=f"explode({array(map(literal_array, requests.values()))}[pair])")
     tail = f"IF(dof = 0, 1D, {chi_square_upper('chi2', 'dof')})"
     return with_p_value(name_pairs(tables, pairs, n=0, dof=0, chi2=0), tail, alpha)

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.sql import with_columns
 from riskloom.operators import contingency, correlation, group_tests, redundancy
 from riskloom.operators.reshape import PAIR_KEYS, sorted_pairs, stack_tables
 from riskloom.schema import CODED, LABEL, MEASURES, NUMERICS
 from riskloom.sources.tables import labelled, read_applications, read_decoded_applications, read_train_and_test
 from riskloom.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 # The coded attributes that tell what an applicant owns.
 WEALTH_ATTRIBUTES = ("checking_status", "savings", "property", "housing", "telephone")
 
@@ -54,15 +59,28 @@ def spearman_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return tests.withColumnRenamed("r", "rho")
 
 
-def kendall_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kendall's exact tau-b of every pair of numerics. Pair counts beyond 64 bits are shown as null."""
-    return correlation.kendall(read_applications(spark, data_dir), sorted_pairs(NUMERICS)).selectExpr(
-        *PAIR_KEYS,
-        "n",
-        "try_cast(concordant AS BIGINT) AS concordant",
-        "try_cast(discordant AS BIGINT) AS discordant",
-        "r AS tau_b",
-    )
+def kendall_correlations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Kendall's exact tau-b of every pair of numerics; writes the ``correlations`` with their counts as decimals.
+
+    The returned counts are integers. From about 4.3 billion rows they may pass 64 bits; that is
+    logged, and they then stay decimals.
+    """
+    taus = correlation.kendall(read_applications(spark, data_dir), sorted_pairs(NUMERICS))
+    workspace = Workspace.for_job(spark, "kendall_correlations", output_dir)
+    stored = workspace.write("correlations", taus.withColumnRenamed("r", "tau_b"))
+    if stored.where(f"greatest(concordant, discordant) >= {2**63}").isEmpty():
+        return with_columns(stored, concordant="bigint(concordant)", discordant="bigint(discordant)")
+    log.warning("The counts of concordant and discordant pairs pass 64 bits and are returned as decimals")
+    return stored
+
+
+def kendall_matrix_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matrices of Kendall's exact tau-b of the numerics, for good and for defaulted loans.
+
+    The diagonal is 1 even for a constant column.
+    """
+    cells = correlation.correlation_matrix(labelled(read_applications(spark, data_dir)), NUMERICS, [LABEL], "kendall")
+    return with_columns(cells, tau_b="IF(attribute_a = attribute_b AND n > 0, 1D, r)").drop("r")
 
 
 def correlation_matrix_by_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,6 +89,22 @@ def test_kendall_correlations(spark, hostile_tables, loans, as_if_large):
     assert_rows(associations.kendall_correlations(spark, hostile_tables), expected)
 
 
+def test_kendall_counts_beyond_64_bits_stay_exact(spark, small_tables, monkeypatch, caplog):
+    # A made-up result, since real counts this large take billions of rows.
+    huge = spark.sql(f"SELECT {2**70 + 1}BD AS concordant, 5BD AS discordant, 1D AS r")
+    monkeypatch.setattr(correlation, "kendall", lambda *_: huge)
+    assert_rows(associations.kendall_correlations(spark, small_tables), [(2**70 + 1, 5, 1.0)])
+    assert "pass 64 bits" in caplog.text
+
+
+def test_kendall_matrix_by_label(spark, hostile_tables, loans):
+    expected = []
+    for (label, rows), a, b in product(loans.groupby("label"), NUMERICS, NUMERICS):
+        n, *_, tau = brute_force.kendall(rows[a], rows[b])
+        expected.append((int(label), a, b, n, 1.0 if a == b else tau))
+    assert_rows(associations.kendall_matrix_by_label(spark, hostile_tables), expected)
+
+
 def test_chi2_vs_label(spark, hostile_tables, loans):
     tests = [(name, *brute_force.chi_square(loans[name], loans.label)) for name in CODED]
     assert_rows(associations.chi2_vs_label(spark, hostile_tables), [row for row in tests if row[-1] < 0.05], TOLERANCE)
