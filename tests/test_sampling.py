@@ -11,7 +11,7 @@ from riskloom.operators.splitting import held_out_quotas, with_folds, with_split
 from riskloom.plans import sampling
 from riskloom.schema import NUMERICS
 from tests import brute_force
-from tests.support import assert_rows, pandas_loans
+from tests.support import assert_rows, cluster_layout, pandas_loans
 
 
 @pytest.fixture(scope="module")
@@ -126,19 +126,54 @@ def test_smote_needs_more_minority_rows_than_neighbours(spark):
     assert resampling.smote(classes(spark, 50, 5), ["x"]).count() == 55
 
 
-def test_exact_neighbours_across_many_cells(spark, loans, as_if_large, monkeypatch):
-    monkeypatch.setattr(neighbours, "MIN_CELL_POINTS", 1)
-    monkeypatch.setattr(neighbours, "_CHUNK_QUERIES", 50)
-    rows = loans[list(NUMERICS)].reset_index()
-    found = neighbours.nearest_neighbours(spark.createDataFrame(rows), NUMERICS)
-
+def true_neighbours(rows: pd.DataFrame) -> list[tuple]:
     ids, distances = rows.dropna().row_id.to_numpy(), brute_force.distances(rows.dropna()[list(NUMERICS)].to_numpy())
-    expected = [
+    return [
         (ids[row], place, ids[other], distances[row, other])
         for row, nearest in enumerate(np.argsort(distances, axis=1, kind="stable")[:, :5])
         for place, other in enumerate(nearest, 1)
     ]
-    assert_rows(found, expected)
+
+
+def test_exact_neighbours_across_many_cells(spark, loans, as_if_large, monkeypatch):
+    monkeypatch.setattr(neighbours, "MIN_CELL_POINTS", 1)
+    monkeypatch.setattr(neighbours, "_CHUNK_QUERIES", 50)
+    rows = loans[list(NUMERICS)].reset_index()
+    assert_rows(neighbours.nearest_neighbours(spark.createDataFrame(rows), NUMERICS), true_neighbours(rows))
+
+
+def test_tasks_stay_small_when_the_boundary_sample_is_tiny(spark, loans, monkeypatch):
+    for name, value in {"MAX_SAMPLE_VALUES": 1, "MAX_CELL_POINTS": 64, "MAX_TASK_POINTS": 200}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    search = neighbours._CellSearch._nearest
+
+    def search_few(self, queries, hosts, radius):
+        if len(hosts) > 200 or len(queries) > 240:
+            raise OverflowError(f"One task got {len(hosts)} hosts and {len(queries)} queries")
+        return search(self, queries, hosts, radius)
+
+    monkeypatch.setattr(neighbours._CellSearch, "_nearest", search_few)
+    rows = loans[list(NUMERICS)].reset_index()
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows), NUMERICS, wanted="row_id % 4 != 0")
+    assert_rows(found, [row for row in true_neighbours(rows) if row[0] % 4])
+
+
+def test_the_visitors_of_a_popular_cell_come_in_parties(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_TASK_POINTS", 200)
+    crowd = spark.range(1000).selectExpr("id", "IF(id < 900, 0, id) AS cell")
+    visitors, hosts = neighbours._in_parties(crowd, spark.range(3).selectExpr("id", "0L AS cell"))
+    parties = visitors.where("cell = 0").toPandas().party.value_counts()
+    assert parties.sum() == 900 and parties.max() < 240
+    assert_rows(hosts.select("id", "party"), [(host, party) for host in range(3) for party in parties.index])
+
+
+def test_approximate_neighbours_do_not_depend_on_the_cluster(spark, medium_tables, monkeypatch):
+    monkeypatch.setattr(neighbours, "MIN_CELL_POINTS", 1)
+    results = []
+    for cores, partitions in ((4, 3), (16, 7)):
+        with cluster_layout(spark, cores, partitions):
+            results.append(sampling.approx_minority_neighbours(spark, medium_tables).collect())
+    assert_rows(*results)
 
 
 @pytest.mark.parametrize("count", [1, 3])
