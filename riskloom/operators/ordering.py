@@ -67,9 +67,10 @@ def running_totals(
     )
 
 
-def number_rows(df: DataFrame, order: str, name: str) -> DataFrame:
-    """Number all rows from 0 by the unique column ``order``, with one range shuffle."""
-    ranged = df.repartitionByRange(quote(order)).sortWithinPartitions(quote(order))
+def number_rows(df: DataFrame, order: str | Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 0 by the column or columns ``order``, which are unique, with one range shuffle."""
+    order = quoted([order] if isinstance(order, str) else order)
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged = cut_lineage(
         with_columns(
             ranged,

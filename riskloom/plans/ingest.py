@@ -7,11 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.execution import small_frame
-from riskloom.functions.sql import literal, named
+from riskloom.functions.sql import literal
 from riskloom.schema import ATTRIBUTES, LABEL, ROW_ID, SOURCE_COLUMNS
 from riskloom.sources.batch_tables import BatchLog
 from riskloom.sources.deliveries import DeliveryTable
-from riskloom.sources.lines import accepted_lines, parse_lines, read_lines
+from riskloom.sources.lines import accepted_lines, number_lines, parse_lines, read_lines
 from riskloom.sources.tables import read_code_book, read_decoded_applications, read_table, with_label
 from riskloom.sources.workspace import Workspace
 
@@ -27,16 +27,16 @@ def load_application_files(
     encoding: str = "utf-8",
     line_end: str | None = None,
 ) -> DataFrame:
-    """Load the headerless text files under ``files`` into a decoded working table with a new row id.
+    """Load the headerless text files under ``files`` into a decoded working table.
 
-    Also writes the lines that were ``set_aside``, rejected ones with their reason, and a ``report``
-    whose accepted, rejected and skipped lines add up to the input.
+    A row's id is the number of its line among all lines. Also writes the lines that were ``set_aside``, rejected
+    ones with their reason, and a ``report`` whose accepted, rejected and skipped lines add up to the input.
     """
-    parsed = parse_lines(read_lines(spark, files, encoding, line_end), separator)
+    parsed = number_lines(parse_lines(read_lines(spark, files, encoding, line_end), separator))
     decoded = read_code_book(spark, data_dir).transform(with_label(accepted_lines(parsed)))
     workspace = Workspace.for_job(spark, "load_application_files", output_dir)
     stored = workspace.write_all(
-        applications=decoded.select(*named(**{ROW_ID: "monotonically_increasing_id()"}), *ATTRIBUTES, LABEL),
+        applications=decoded.select(ROW_ID, *ATTRIBUTES, LABEL),
         set_aside=parsed.where("status != 'accepted'").drop(*SOURCE_COLUMNS),
     )
 

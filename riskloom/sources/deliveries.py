@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from riskloom.execution import cut_lineage
+from riskloom.execution import cached, cut_lineage
 from riskloom.functions.sql import named
 from riskloom.operators.lookup import join_lookup
 from riskloom.schema import SOURCE_TYPES
@@ -58,10 +58,8 @@ class DeliveryTable:
 
         def write(batch: Workspace) -> None:
             fresh = lines_of(lines, batch.write("deliveries", newer))
-            batch.write_all(
-                rows=accepted_lines(parse_lines(without_repeats(fresh))),
-                quarantine=rejected_lines(parse_lines(fresh)).distinct(),
-            )
+            with cached(parse_lines(without_repeats(fresh))) as parsed:
+                batch.write_all(rows=accepted_lines(parsed), quarantine=rejected_lines(parsed))
 
         self.log.commit(max(self.log.batches(), default=-1) + 1, write)
 

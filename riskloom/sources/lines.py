@@ -8,9 +8,12 @@ import re
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.execution import cut_lineage
 from riskloom.functions.scalars import strict_integer
 from riskloom.functions.sql import is_in, literal, literal_array, named, with_columns
-from riskloom.schema import SOURCE_COLUMNS, SOURCE_TYPES
+from riskloom.operators.lookup import join_lookup
+from riskloom.operators.ordering import running_totals
+from riskloom.schema import ROW_ID, SOURCE_COLUMNS, SOURCE_TYPES
 
 # The ways in which senders spell a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
@@ -21,8 +24,9 @@ _IS_BLANK = "coalesce(trim(raw_line), '') = ''"
 def read_lines(
     spark: SparkSession, path: str, encoding: str = "utf-8", line_end: str | None = None
 ) -> DataFrame:
-    """One row (``source_file``, ``raw_line``) per line of the text files under ``path``.
+    """One row (``source_file``, ``block_start``, ``raw_line``) per line of the text files under ``path``.
 
+    A block is the part of a file that one task reads in one go.
     ``encoding`` is UTF-8 or any one-byte extension of ASCII, such as ``latin-1`` or ``cp1252``.
     Lines end at LF, CR or CRLF unless ``line_end`` says otherwise.
     """
@@ -33,7 +37,22 @@ def read_lines(
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"No application files at {path}") from None
         raise
-    return text.select(*named(source_file="_metadata.file_path", raw_line=raw_line))
+    origin = {"source_file": "_metadata.file_path", "block_start": "_metadata.file_block_start"}
+    return text.select(*named(**origin, raw_line=raw_line))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Store the rows of ``read_lines``, which must not have been shuffled, with a ``row_id``.
+
+    It counts the lines of all files from 0, in the order of their paths, however they were cut into blocks.
+    """
+    lines = cut_lineage(with_columns(lines, _counter="monotonically_increasing_id()"))
+    block = ["source_file", "block_start"]
+    sizes = lines.groupBy(*block).agg(*named(first="min(_counter)", size="count(1)"))
+    starts = running_totals(with_columns(sizes, place=f"struct({', '.join(block)})"), [], "place", ["size"])
+    shifts = cut_lineage(starts.select(*block, *named(_shift="size_before - first")))
+    numbered = with_columns(join_lookup(lines, shifts, block), **{ROW_ID: "_counter + _shift"})
+    return numbered.drop("block_start", "_counter", "_shift")
 
 
 def _decoded(text: str, encoding: str) -> str:

@@ -8,11 +8,11 @@ from riskloom.execution import small_frame
 from riskloom.plans.ingest import load_application_files
 from riskloom.sources.batch_tables import BatchLog
 from riskloom.sources.deliveries import DeliveryTable
-from riskloom.sources.lines import parse_lines, read_lines
+from riskloom.sources.lines import number_lines, parse_lines, read_lines
 from riskloom.sources.tables import read_code_book
 from riskloom.sources.workspace import Workspace
 from tests.hostile_tables import GOOD_LINE
-from tests.support import assert_rows
+from tests.support import assert_rows, spark_settings
 
 
 def test_every_line_is_accepted_rejected_or_skipped(spark, small_tables, tmp_path):
@@ -49,6 +49,14 @@ def test_bytes_that_are_not_utf8_spoil_only_their_own_field(spark, tmp_path):
     assert_rows(parsed.select("status", "purpose"), [("accepted", "A43"), ("rejected", None)])
 
 
+def test_lines_are_numbered_in_file_order_however_they_are_split(spark, tmp_path, as_if_large):
+    for name, numbers in (("a", range(300)), ("b", range(300, 310)), ("c", range(310, 900))):
+        (tmp_path / name).write_text("\n".join(map(str, numbers)))
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        numbered = number_lines(read_lines(spark, str(tmp_path)))
+    assert_rows(numbered.select("row_id", "raw_line"), [(number, str(number)) for number in range(900)])
+
+
 def test_clear_failures(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No application files"):
         read_lines(spark, str(tmp_path / "absent"))
