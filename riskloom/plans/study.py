@@ -7,31 +7,34 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.execution import small_frame
-from riskloom.functions.sql import named
 from riskloom.models import shap
 from riskloom.models.experiments import Dataset, score_both_sides, score_rows
 from riskloom.models.learners import random_forest
 from riskloom.models.selection import select_beating_noise
-from riskloom.models.training import TrainingSet
+from riskloom.models.training import FOLD, TrainingSet
 from riskloom.models.trees import TreeEnsemble
 from riskloom.models.tuning import grid_search
 from riskloom.operators import metrics, profile
+from riskloom.operators.encoding import TargetEncoder
 from riskloom.operators.features import FINANCIAL_FEATURES, FinancialFeatures
+from riskloom.operators.ordering import number_rows
 from riskloom.operators.outliers import zscore_fences
 from riskloom.operators.resampling import oversample
 from riskloom.operators.reshape import stack_tables
-from riskloom.operators.splitting import train_and_test, with_folds, with_split
+from riskloom.operators.splitting import DEFAULT_FOLDS, train_and_test, with_folds, with_split
 from riskloom.plans.datasets import Loans
 from riskloom.schema import ATTRIBUTES, CODED, CONTINUOUS, LABEL, NUMERICS, ROW_ID, SOURCE_COLUMNS
 from riskloom.sources.code_book import CodeBook
 from riskloom.sources.deliveries import current_lines
-from riskloom.sources.lines import accepted_lines, parse_lines, read_lines, rejected_lines
+from riskloom.sources.lines import accepted_lines, number_lines, parse_lines, read_lines, rejected_lines
 from riskloom.sources.tables import complete, read_code_book, read_table, with_label
 from riskloom.sources.workspace import Workspace
 
 CANDIDATES = (*ATTRIBUTES, *FINANCIAL_FEATURES)
 FOREST = random_forest(trees=50)
 GRID = {"maxDepth": [4, 6]}
+# The purpose is encoded by default rates. For validation on a fold, they are learned without that fold.
+PURPOSE_WITHOUT_FOLD = {fold: f"purpose_without_fold_{fold}" for fold in range(DEFAULT_FOLDS)}
 
 
 def full_credit_study(
@@ -42,7 +45,8 @@ def full_credit_study(
     Reads the text files under ``files`` if given, and else the latest delivery of every file in the
     lines table. Each stage writes into its own folder and reads only what earlier stages wrote. The
     ``model`` of the ``tune`` stage scores raw, coded rows. Resumes: on the same ``output_dir``,
-    completed stages are skipped. Returns the key figures (``stage``, ``figure``, ``value``).
+    completed stages are skipped. Fails if no feature beats noise. The result does not depend on how
+    the input is partitioned. Returns the key figures (``stage``, ``figure``, ``value``).
     """
     workspace = Workspace.for_job(spark, "full_credit_study", output_dir)
     book = read_code_book(spark, data_dir)
@@ -83,9 +87,12 @@ def _sides(stage: Workspace) -> Dataset:
 
 def _load(data_dir: str, files: str | None, out: Workspace) -> None:
     spark = out.spark
-    lines = read_lines(spark, files) if files else current_lines(read_table(spark, data_dir, "application_lines"))
-    parsed = parse_lines(lines)
-    rows = accepted_lines(parsed).select(*named(**{ROW_ID: "monotonically_increasing_id()"}), *SOURCE_COLUMNS)
+    if files:
+        parsed = number_lines(parse_lines(read_lines(spark, files)))
+    else:
+        lines = current_lines(read_table(spark, data_dir, "application_lines"))
+        parsed = number_rows(parse_lines(lines), ["file_id", "line_no"], ROW_ID)
+    rows = accepted_lines(parsed).select(ROW_ID, *SOURCE_COLUMNS)
     out.write_all(applications=with_label(rows), quarantine=rejected_lines(parsed))
 
 
@@ -119,30 +126,43 @@ def _derive(split: Workspace, out: Workspace) -> None:
 
 
 def _encode(book: CodeBook, derived: Workspace, out: Workspace) -> None:
-    data = Loans(book, _sides(derived)).mixed()
+    sides = _sides(derived)
+    train = with_folds(sides.train, shuffle=True)
+    encoders = [
+        TargetEncoder("purpose", output=name).fit(train.where(f"{FOLD} != {fold}"))
+        for fold, name in PURPOSE_WITHOUT_FOLD.items()
+    ]
+    data = Loans(book, Dataset(Dataset(train).then(*encoders).train, sides.test)).mixed()
     columns = [ROW_ID, LABEL, *CANDIDATES]
-    out.write_all(train=data.train.select(columns), test=data.test.select(columns))
+    out.write_all(
+        train=data.train.select(*columns, FOLD, *PURPOSE_WITHOUT_FOLD.values()), test=data.test.select(columns)
+    )
     out.save_model("model", *data.stages)
 
 
 def _rebalance(encoded: Workspace, out: Workspace) -> None:
-    """Folds are cut first, so that no loan is validated against its own copy."""
-    out.write("train", oversample(with_folds(encoded.read("train"), shuffle=True)))
+    """Copies keep their loan's fold, so that no loan is validated against its own copy."""
+    out.write("train", oversample(encoded.read("train")))
 
 
 def _select(rebalanced: Workspace, out: Workspace) -> None:
     with TrainingSet(rebalanced.read("train"), CANDIDATES) as training:
         found = select_beating_noise(training, FOREST)
-    kept = found.selected or CANDIDATES
-    rows = [(name, importance, name in kept) for name, importance in found.importances.items()]
+    rows = [(name, importance, name in found.selected) for name, importance in found.importances.items()]
     out.write("features", small_frame(out.spark, rows, "feature string, importance double, selected boolean"))
+    if not found.selected:
+        raise ValueError(f"No feature is more important than random noise; see {out.path('features')}")
 
 
 def _tune(derived: Workspace, encoded: Workspace, rebalanced: Workspace, selected: Workspace, out: Workspace) -> None:
     """The threshold is chosen on the training loans as they came, so the test loans stay untouched."""
     features = sorted(row.feature for row in selected.read("features").where("selected").collect())
-    with TrainingSet(rebalanced.read("train"), features) as training:
-        search = grid_search(training, FOREST, GRID)
+
+    def features_without(fold: int | None) -> list[str]:
+        return [PURPOSE_WITHOUT_FOLD.get(fold, name) if name == "purpose" else name for name in features]
+
+    with TrainingSet(rebalanced.read("train"), [*features, *PURPOSE_WITHOUT_FOLD.values()]) as training:
+        search = grid_search(training, FOREST, GRID, features=features_without)
     threshold = metrics.fit_threshold(score_rows(search.model, encoded.read("train")))
     out.write("fold_scores", search.fold_scores(out.spark))
     preparation = [*derived.load_model("model").stages, *encoded.load_model("model").stages]

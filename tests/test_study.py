@@ -1,12 +1,16 @@
-"""The whole study, from text files to a model, with a stop in the middle."""
+"""The whole study: from text files to a model with a stop in the middle, and from the table of lines."""
+
+import shutil
 
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
+from riskloom.models.selection import Selection
 from riskloom.plans import study
 from riskloom.sources.tables import read_holdout
 from tests import brute_force
+from tests.support import assert_rows, cluster_layout
 
 
 def stop(*_):
@@ -31,3 +35,41 @@ def test_study_resumes_and_its_model_ranks_unseen_loans(spark, small_tables, tmp
     scored = PipelineModel.load(str(folder)).transform(read_holdout(spark, small_tables))
     scored = scored.select("label", "score").dropna().toPandas()
     assert brute_force.auc(scored.label, scored.score) > 0.68
+
+
+def stage_table(output, stage: str, table: str) -> pd.DataFrame:
+    (folder,) = output.glob(f"{stage}/attempt-*/{table}")
+    return pd.read_parquet(folder).set_index("row_id").sort_index()
+
+
+@pytest.fixture(scope="module")
+def two_layouts(spark, small_tables, tmp_path_factory):
+    """The folder and the figures of the same study on two differently laid out clusters."""
+    runs = []
+    for cores, partitions in ((4, 4), (16, 7)):
+        output = tmp_path_factory.mktemp("study")
+        with cluster_layout(spark, cores, partitions):
+            runs.append((output, study.full_credit_study(spark, small_tables, output).collect()))
+    return runs
+
+
+def test_study_does_not_depend_on_the_cluster(two_layouts):
+    (first, first_figures), (second, second_figures) = two_layouts
+    pd.testing.assert_frame_equal(stage_table(first, "split", "test"), stage_table(second, "split", "test"))
+    assert_rows(first_figures, second_figures)
+
+
+def test_no_fold_is_validated_on_rates_that_saw_its_labels(two_layouts):
+    output, _ = two_layouts[0]
+    encoded, purpose = stage_table(output, "encode", "train"), stage_table(output, "split", "train").purpose
+    for fold, column in study.PURPOSE_WITHOUT_FOLD.items():
+        others = encoded.label[encoded.fold != fold]
+        expected = purpose.map(others.groupby(purpose).mean()).fillna(others.mean())
+        assert list(encoded[column]) == pytest.approx(list(expected))
+
+
+def test_study_fails_when_no_feature_beats_noise(spark, small_tables, two_layouts, tmp_path, monkeypatch):
+    shutil.copytree(two_layouts[0][0], tmp_path / "study", ignore=shutil.ignore_patterns("select"))
+    monkeypatch.setattr(study, "select_beating_noise", lambda *_: Selection([], {"noise": 1.0}))
+    with pytest.raises(ValueError, match="No feature is more important than random noise"):
+        study.full_credit_study(spark, small_tables, tmp_path / "study")
