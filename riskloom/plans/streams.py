@@ -31,9 +31,16 @@ def stream_score_applications(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """An alert for each incoming term, amount or age beyond the quartile fences of the booked loans."""
+    """An alert for each incoming term, amount or age beyond the quartile fences of the booked loans.
+
+    The fences are saved on the first start, so all alerts of one ``output_dir`` go by the same ones.
+    """
+
+    def save_fences(folder: Workspace) -> None:
+        folder.save_model("model", quartile_fences(read_table(spark, data_dir, "applications"), CONTINUOUS))
+
     workspace = Workspace.for_job(spark, "stream_outlier_alerts", output_dir)
-    fences = quartile_fences(read_table(spark, data_dir, "applications"), CONTINUOUS)
+    (fences,) = workspace.once("fences", save_fences).load_model("model").stages
     alerts = outlier_alerter(stream_table(spark, data_dir, "incoming_applications"), fences, workspace).catch_up()
     return alerts.select("message_id", "attribute", "application_id", "observed", "side", "fence")
 

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from riskloom.functions.sql import with_columns
+from riskloom.functions.sql import named, quote, quoted, with_columns
 from riskloom.sources.batch_tables import BatchLog, UpsertTable
 from riskloom.sources.workspace import Workspace
 
@@ -42,35 +40,51 @@ class StreamJob:
         return self.result()
 
 
-def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each combination of ``keys`` once, however late it comes again.
+def keep_aggregate_current(aggregate: DataFrame, keys: Sequence[str], workspace: Workspace, name: str) -> StreamJob:
+    """Upsert the groups of a streaming aggregation that changed in each batch into table ``name``."""
+    table = _group_table(aggregate, keys, workspace.folder(name))
 
-    Spark sends all repeats of a key in a stream to one task, so each task first thins out its own.
-    """
+    def store(rows: DataFrame, batch_number: int) -> None:
+        if not table.upsert(_stamped(rows, batch_number), batch_number):
+            consume(rows)
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(batch.num_rows)))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(store)
+    return StreamJob(workspace, writer, lambda: table.read().drop("batch_number"))
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
 
+def keep_counts_current(
+    stream: DataFrame,
+    keys: Sequence[str],
+    counts: Mapping[str, str],
+    derive: Callable[[DataFrame], DataFrame],
+    workspace: Workspace,
+    name: str,
+) -> StreamJob:
+    """Add each batch's ``counts`` per group to those in table ``name``, and ``derive`` further columns from them.
 
-def keep_aggregate_current(aggregate: DataFrame, keys: Sequence[str], workspace: Workspace, name: str) -> StreamJob:
-    """Upsert the groups of a streaming aggregation that changed in each batch into table ``name``."""
+    This serves streams that Spark cannot aggregate in update mode, such as a join of two streams.
+    """
 
-    def stamped(rows: DataFrame, batch_number: int) -> DataFrame:
-        return with_columns(rows, batch_number=f"{batch_number}L")
+    def count(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*quoted(keys)).agg(*named(**counts))
 
-    table = UpsertTable(BatchLog(workspace.folder(name)), stamped(aggregate, 0).schema, keys, ["batch_number"])
+    table = _group_table(derive(count(stream)), keys, workspace.folder(name))
 
     def store(rows: DataFrame, batch_number: int) -> None:
-        if not table.upsert(stamped(rows, batch_number), batch_number):
+        parts = count(rows).unionByName(table.read().select(*quoted([*keys, *counts])))
+        totals = parts.groupBy(*quoted(keys)).agg(*named(**{name: f"sum({quote(name)})" for name in counts}))
+        if not table.upsert(_stamped(derive(totals), batch_number), batch_number):
             consume(rows)
 
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(store)
-    return StreamJob(workspace, writer, lambda: table.read().drop("batch_number"))
+    return StreamJob(workspace, stream.writeStream.foreachBatch(store), lambda: table.read().drop("batch_number"))
+
+
+def _stamped(rows: DataFrame, batch_number: int) -> DataFrame:
+    return with_columns(rows, batch_number=f"{batch_number}L")
+
+
+def _group_table(groups: DataFrame, keys: Sequence[str], folder: Workspace) -> UpsertTable:
+    return UpsertTable(BatchLog(folder), _stamped(groups, 0).schema, keys, ["batch_number"])
 
 
 def consume(batch: DataFrame) -> None:

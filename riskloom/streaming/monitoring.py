@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import all_present, named, quote, with_columns
-from riskloom.operators.metrics import Threshold, confusion_counts, with_rates
+from riskloom.operators.metrics import COUNTS, Threshold, with_rates
 from riskloom.schema import LABEL, ROW_ID
 from riskloom.sources.score_log import successful_calls
 from riskloom.sources.tables import labelled
-from riskloom.sources.workspace import Workspace
-from riskloom.streaming.job import StreamJob, drop_repeats, keep_aggregate_current
+from riskloom.sources.workspace import Workspace, escape_glob
+from riskloom.streaming.job import StreamJob, keep_aggregate_current, keep_counts_current
 
 
 def default_rate_tracker(loans: DataFrame, column: str, workspace: Workspace) -> StreamJob:
@@ -27,9 +27,17 @@ def default_rate_tracker(loans: DataFrame, column: str, workspace: Workspace) ->
 def daily_metrics_tracker(
     score_log: DataFrame, loans: DataFrame, workspace: Workspace, threshold: float = 0.5
 ) -> StreamJob:
-    """Keep each model's confusion counts and rates per day; a late score counts on its own day."""
-    scores = drop_repeats(successful_calls(score_log), ["model_name", ROW_ID])
-    predicted = Threshold(threshold).transform(scores.join(labelled(loans).select(ROW_ID, LABEL), ROW_ID))
+    """Keep each model's confusion counts and rates per day; a late score counts on its own day.
+
+    The labels of ``loans`` are fixed on the first start. They pass once into the state of the join,
+    where they stay partitioned by id, so a batch looks up its own scores and never scans them again.
+    """
+    labels = labelled(loans).select(ROW_ID, LABEL)
+    fixed = workspace.once("labels", lambda folder: folder.write("rows", labels))
+    labels = workspace.spark.readStream.schema(labels.schema).parquet(escape_glob(fixed.path("rows")))
+
+    scores = successful_calls(score_log).dropDuplicates(["model_name", ROW_ID])
+    predicted = with_columns(Threshold(threshold).transform(scores), score_date="date(scored_at)")
     keys = ["model_name", "score_date"]
-    counts = confusion_counts(with_columns(predicted, score_date="date(scored_at)"), keys)
-    return keep_aggregate_current(with_rates(counts), keys, workspace, "daily_metrics")
+    judged = predicted.select(*keys, ROW_ID, "prediction").join(labels, ROW_ID)
+    return keep_counts_current(judged, keys, COUNTS, with_rates, workspace, "daily_metrics")

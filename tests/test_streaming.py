@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.plans import streams
 from riskloom.plans.sql import statements
+from riskloom.sources.tables import read_table
 from tests.support import assert_matches_sql
 
 STREAMED_TABLES = {
@@ -35,6 +37,23 @@ def test_resumes_without_losing_or_doubling_rows(spark, hostile_tables, tmp_path
     assert_matches_sql(job(spark, str(data_dir), output_dir), statements()[name], hostile_tables)
 
 
+@pytest.mark.parametrize(
+    ("name", "fixed"), [("stream_outlier_alerts", "applications"), ("stream_threshold_metrics", "holdout_applications")]
+)
+def test_fences_and_labels_are_those_of_the_first_start(spark, hostile_tables, tmp_path, name, fixed):
+    job, table = getattr(streams, name), f"{STREAMED_TABLES[name]}.parquet"
+    data_dir, output_dir = tmp_path / "tables", tmp_path / "output"
+    late_file = Path(table) / "part-2.parquet"
+    shutil.copytree(hostile_tables, data_dir, ignore=lambda folder, _: [late_file.name] * folder.endswith(f"/{table}"))
+    job(spark, str(data_dir), output_dir)
+
+    changed = read_table(spark, hostile_tables, fixed).withColumns({"age": F.col("age") + 50, "target": F.lit(2)})
+    changed.write.parquet(str(data_dir / f"{fixed}.parquet"), mode="append")
+    shutil.copy(hostile_tables / late_file, data_dir / late_file)
+
+    assert_matches_sql(job(spark, str(data_dir), output_dir), statements()[name], hostile_tables)
+
+
 def test_loaded_and_quarantined_lines_match_the_tally(spark, hostile_tables, tmp_path):
     tally = streams.stream_load_lines(spark, hostile_tables, tmp_path).toPandas()
     (batch,) = tmp_path.glob("loaded/batch-*/attempt-*")
