@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import AddedToken, Tokenizer, pre_tokenizers
 
-from riskloom.llm.batches import binary_column, bounds_of, column_bytes, single_chunk
+from riskloom.llm.batches import binary_column, bounds_of, column_bytes
 from riskloom.llm.words import WHITE_SPACE
 
 ID_TYPE = np.dtype("<u4")
@@ -16,16 +17,20 @@ ID_TYPE = np.dtype("<u4")
 # The memory of known words holds this many, none of them longer than so many bytes.
 _REMEMBERED_WORDS = 400_000
 _REMEMBERED_BYTES = 64
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 4096
+_WORDS_PER_PHRASE = 32
 # First bytes, in UTF-8, of the white space characters outside ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# Printable ASCII without spaces, commas and full stops.
+_UNCUT_TOKEN = re.compile(r"[!-+\-/-~]+")
 
 
 class TokenEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A plain byte-level tokenizer never joins anything across the last white space before a word, so its
-    texts are cut there and the ids of the parts are remembered. Any other tokenizer gets whole texts.
+    texts are cut there, and between a letter and a full stop or comma, and the ids of the parts are remembered.
+    Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -53,23 +58,31 @@ class TokenEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and their bounds."""
         if not self._cuts_at_words:
-            encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-            ids = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
-            return np.concatenate(ids), bounds_of(list(map(len, ids)))
+            return self._encode_whole(texts.to_pylist())
 
         data, text_bounds = column_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] <= ord(" "))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = np.isin(data[spaces], list(WHITE_SPACE)) & self._opens_word[data[spaces + 1]]
+        spaces = np.flatnonzero(data <= ord(" "))
+        is_cut[spaces] = self._precedes_word(data, spaces)
+        marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+        is_cut[marks] = (data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))
         is_cut[text_bounds - 1] = False  # White space at the end of a text precedes no word.
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
 
         words = binary_column(data, cuts).dictionary_encode()
         ids_by_word = pa.array(self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        id_bytes, word_bounds = column_bytes(single_chunk(ids_by_word).take(words.indices))
+        id_bytes, word_bounds = column_bytes(ids_by_word.take(words.indices))
         return id_bytes.view(ID_TYPE), word_bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
 
+    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+        return np.concatenate(ids), bounds_of(list(map(len, ids)))
+
+    def _precedes_word(self, data: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return np.isin(data[places], list(WHITE_SPACE)) & self._opens_word[data.take(places + 1, mode="clip")]
+
     def _look_up(self, words: list[bytes]) -> list[bytes]:
         found = list(map(self._known.get, words))
         missing = [place for place, ids in enumerate(found) if ids is None]
@@ -84,15 +97,17 @@ class TokenEncoder:
         return found
 
     def _tokenize(self, words: list[bytes]) -> list[bytes]:
-        (encoding,) = self._tokenizer.encode_batch_fast(
-            [[word.decode() for word in words]], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoding.ids, ID_TYPE)
-        firsts = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(list(map(len, words))))
+        """The ids of each part. Parts that start at a cut before a word are joined into phrases, which is faster."""
+        joined, bounds = b"".join(words), bounds_of(list(map(len, words)))
+        continues = self._precedes_word(np.frombuffer(joined, np.uint8), bounds[:-1]) & (np.diff(bounds) > 1)
+        continues[::_WORDS_PER_PHRASE] = False
+        starts = [*bounds[:-1][~continues].tolist(), len(joined)]
+        ids, _ = self._encode_whole([joined[start:end].decode() for start, end in zip(starts, starts[1:])])
+        firsts = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
         packed, cuts = ids.tobytes(), (firsts * ID_TYPE.itemsize).tolist()
         return [packed[start:end] for start, end in zip(cuts, cuts[1:])]
 
 
-def _stands_alone(token) -> bool:
-    """Whether an added token is one ASCII word that takes no white space with it."""
-    return token.content.isascii() and token.content.split() == [token.content] and not (token.lstrip or token.rstrip)
+def _stands_alone(token: AddedToken) -> bool:
+    """Whether an added token cannot span a cut and takes no white space with it."""
+    return bool(_UNCUT_TOKEN.fullmatch(token.content)) and not (token.lstrip or token.rstrip or token.single_word)
