@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -18,20 +18,23 @@ TAG_GROUPS = (
     "table thead tbody tfoot tr", "td th caption", "blockquote pre", "figure figcaption", "header", "footer address",
     "nav menu", "aside dialog", "form fieldset",
 )
+# Tags that set their content apart from the article.
+ASIDE_TAGS = ("aside", "dialog", "footer", "form", "nav")
 # Words that authors use in class names, ids and roles, by what they say of the element.
 NAME_GROUPS = {
     "article": "article articlebody body content entry main post prose story text",
     "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination skip tags toolbar topbar",
-    "header": "banner hdr head header logo masthead",
+    "header": "hdr head header logo masthead",
     "footer": "colophon contentinfo copyright foot footer ftr imprint legal",
     "sidebar": "aside complementary popular rail recommended related side sidebar teaser trending widget",
-    "notice": "alert consent cookie cookies dialog disclaimer gdpr hidden modal notice overlay paywall popup",
+    "notice": "alert banner consent cookie cookies dialog disclaimer gdpr hidden modal notice overlay paywall popup",
     "advert": "ad ads adsbygoogle adslot adv advert advertisement adverts promo promotion sponsor sponsored",
     "form": "form login newsletter search share sharing signup social subscribe",
     "comments": "comment commentlist comments discussion disqus feedback replies reply respond responses thread",
     "credits": "author bio byline date meta",
 }
 
+_IS_ASIDE_NAME = [name not in ("article", "header") for name in NAME_GROUPS]
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SENTENCE_ENDS = tuple('.!?…"”»。')
 
@@ -47,6 +50,7 @@ class PageBatch:
 
         parents = np.array(self._all("parents"))
         self.forest = Forest(np.where(parents < 0, -1, parents + self._root), np.array(self._all("depths")))
+        self._parent = np.maximum(parents, 0) + self._root
         self.texts = self._all("texts")
         self._own_chars = np.array(list(map(len, self.texts)))
         self.is_text = self._own_chars > 0
@@ -55,64 +59,77 @@ class PageBatch:
         self.extent = self.blocks / np.maximum(self.blocks[self._root], 1)
 
     def features(self) -> np.ndarray:
-        tags = self._all("tags")
-        columns = [*self._markup(tags), *self._amounts_and_places(np.array([tag == "h1" for tag in tags]))]
-        return np.column_stack(columns).astype(np.float32)
+        tags = pd.Series(self._all("tags"))
+        tag_groups = _memberships(tags, lambda tag: [tag], TAG_GROUPS)
+        name_groups = _memberships(pd.Series(self._all("names")), _NAME_WORD.findall, list(NAME_GROUPS.values()))
+        is_aside = tags.isin(ASIDE_TAGS).to_numpy() | name_groups[:, _IS_ASIDE_NAME].any(axis=1)
+        markup = [np.ones(len(tags)), self.is_text, tag_groups, name_groups, is_aside, name_groups[:, 0] & ~is_aside]
+
+        own_links = np.array(self._all("link_chars"))
+        is_headline = (tags == "h1").to_numpy() & (self.forest.subtree_sums(own_links) == 0)
+        is_declared = tags.isin(["article", "main"]).to_numpy()
+        columns = [
+            *markup,
+            *self._texture(own_links),
+            *self._weight_on_page(self._own_chars - own_links, is_aside),
+            *self._landmarks(is_headline, is_aside),
+            *self._landmarks(is_declared, is_aside),
+        ]
+        return np.column_stack([column.astype(np.float32) for column in columns])
 
     def _all(self, attribute: str) -> list:
         return [value for tree in self._trees for value in getattr(tree, attribute)]
 
-    def _markup(self, tags: list[str]) -> list[np.ndarray]:
-        tag_groups = _memberships(tags, lambda tag: [tag], TAG_GROUPS)
-        name_groups = _memberships(self._all("names"), _NAME_WORD.findall, list(NAME_GROUPS.values()))
-        only_article = name_groups[:, 0] & ~name_groups[:, 1:].any(axis=1)
-        declared = self.forest.subtree_sums(np.array([tag in ("article", "main") for tag in tags]))
-        own = [np.ones(len(tags), bool), self.is_text, tag_groups, name_groups, only_article]
-        return [*own, declared > 0, self._is_elsewhere(declared)]
-
-    def _amounts_and_places(self, is_headline: np.ndarray) -> list[np.ndarray]:
-        sums, node = self.forest.subtree_sums, np.arange(len(self.page))
-        parent = np.where(self.forest.parents < 0, node, self.forest.parents)
-        chars, link_chars = sums(self._own_chars), sums(np.array(self._all("link_chars")))
-        prose, headlines = chars - link_chars, sums(is_headline & (link_chars == 0))
-        sentences = sums(np.array([text.endswith(_SENTENCE_ENDS) for text in self.texts]))
-
-        def over_children(values: np.ndarray) -> np.ndarray:
-            return np.bincount(parent, values * (parent != node), len(node))
-
-        largest_prose, first_headline = np.zeros(len(node)), np.full(len(node), len(node))
-        np.maximum.at(largest_prose, parent, prose * (parent != node))
-        np.minimum.at(first_headline, parent[headlines > 0], node[headlines > 0])
-        groups = over_children(self.blocks > 1)
+    def _texture(self, own_links: np.ndarray) -> list[np.ndarray]:
+        """What kind of text a node holds."""
+        sums, blocks = self.forest.subtree_sums, np.maximum(self.blocks, 1)
+        chars = sums(self._own_chars)
         return [
             _at_least(chars, 1, 20, 80, 320, 1280),
             _at_least(self.blocks, 2, 4, 8),
-            _at_least(chars / np.maximum(self.blocks, 1), 30, 90),
-            _at_least(link_chars / np.maximum(chars, 1), 0.02, 0.3, 0.6, 0.9),
-            _at_least(prose / np.maximum(prose[self._root], 1), 0.1, 0.3, 0.6, 0.999),
-            _at_least(over_children(prose * (self.blocks == 1)) / np.maximum(prose, 1), 0.2, 0.7),
-            _at_least(sentences / np.maximum(self.blocks, 1), 0.3, 0.7),
-            _at_least(groups, 1, 2, 4),
-            self.blocks == self.blocks[parent],
-            prose >= largest_prose[parent],
-            headlines > 0,
-            self._is_elsewhere(headlines),
-            self._is_elsewhere(headlines) & (node < first_headline[parent]),
-            over_children((headlines > 0) & (self.blocks <= 2)) > 0,
+            _at_least(chars / blocks, 30, 90),
+            _at_least(sums(own_links) / np.maximum(chars, 1), 0.02, 0.3, 0.6, 0.9),
+            _at_least(sums(np.array([text.endswith(_SENTENCE_ENDS) for text in self.texts])) / blocks, 0.3, 0.7),
+            _at_least(self._over_children(self.blocks > 1), 1, 2, 4),
             sums(np.array(self._all("controls"))) > 0,
             sums(np.array(["©" in text for text in self.texts])) > 0,
         ]
 
-    def _is_elsewhere(self, counts: np.ndarray) -> np.ndarray:
-        """Whether a node has none of something that one of its siblings has."""
-        has_parent = self.forest.parents >= 0
-        among_children = np.bincount(self.forest.parents[has_parent], counts[has_parent], len(counts))
-        return has_parent & (counts == 0) & (among_children[self.forest.parents] > 0)
+    def _weight_on_page(self, own_prose: np.ndarray, is_aside: np.ndarray) -> list[np.ndarray]:
+        """How much of the page's prose a node holds, not counting what is marked as standing apart."""
+        prose = self.forest.subtree_sums(own_prose, is_aside)
+        passed_on = prose * ~is_aside
+        on_page, among_siblings = prose[self._root], np.zeros(len(prose))
+        np.maximum.at(among_siblings, self._parent, passed_on * (self.forest.parents >= 0))
+        # A form or a "has-sidebar" that holds nearly everything is just the frame of the page.
+        is_frame = is_aside & (prose > 8 * on_page) & (self.extent > 0.9)
+        return [
+            _at_least(passed_on / np.maximum(on_page, 1), 0.1, 0.3, 0.6, 0.85, 0.999),
+            _at_least(self._over_children(passed_on * (self.blocks == 1)) / np.maximum(prose, 1), 0.2, 0.7),
+            _at_least(self._over_children((passed_on > 0) & (self.blocks == 1)), 2, 4),
+            is_frame,
+            self.forest.inherited(is_aside & ~is_frame),
+            passed_on >= among_siblings[self._parent],
+            self.blocks == self.blocks[self._parent],
+        ]
+
+    def _landmarks(self, is_landmark: np.ndarray, is_aside: np.ndarray) -> list[np.ndarray]:
+        """Whether a node holds a landmark, has one as a child, or stands beside or before a sibling that holds one."""
+        node = np.arange(len(self.page))
+        holds = (self.forest.subtree_sums(is_landmark, is_aside) > 0) & ~is_aside & (self.forest.parents >= 0)
+        first = np.full(len(node), len(node))
+        np.minimum.at(first, self._parent[holds], node[holds])
+        sibling_holds = self._over_children(holds)[self._parent] > holds
+        is_before = sibling_holds & (node < first[self._parent])
+        return [holds, self._over_children(is_landmark | holds & (self.blocks <= 2)) > 0, sibling_holds, is_before]
+
+    def _over_children(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self._parent, values * (self.forest.parents >= 0), len(values))
 
 
-def _memberships(values: list[str], words_of, groups: Sequence[str]) -> np.ndarray:
+def _memberships(values: pd.Series, words_of: Callable[[str], list[str]], groups: Sequence[str]) -> np.ndarray:
     """For each value and group, whether the value has a word of the group."""
-    numbers, distinct = pd.factorize(np.array(values, object))
+    numbers, distinct = values.factorize()
     word_sets = [frozenset(group.split()) for group in groups]
     words = ([word.lower() for word in words_of(value)] for value in distinct)
     return np.array([[not group.isdisjoint(own) for group in word_sets] for own in words])[numbers]

@@ -28,12 +28,21 @@ class Forest:
         order = np.argsort(depths, kind="stable")
         self.levels = np.split(order, np.flatnonzero(run_starts(depths[order]))[1:])
 
-    def subtree_sums(self, values: np.ndarray) -> np.ndarray:
+    def subtree_sums(self, values: np.ndarray, cut_off: np.ndarray | None = None) -> np.ndarray:
+        """Each node's value plus its children's sums, but for the children that are ``cut_off``."""
         sums = values.astype(np.int64)
         for level in self.levels[:0:-1]:
-            np.add.at(sums, self.parents[level], sums[level])
+            passing = level if cut_off is None else level[~cut_off[level]]
+            np.add.at(sums, self.parents[passing], sums[passing])
         return sums
 
+    def inherited(self, flags: np.ndarray) -> np.ndarray:
+        """Whether a node or any node above it is flagged."""
+        flags = flags.copy()
+        for level in self.levels[1:]:
+            flags[level] |= flags[self.parents[level]]
+        return flags
+
     def pair_marginals(self, potentials: np.ndarray) -> np.ndarray:
         """The joint probabilities of states, by parent state, child state and node. Above a root stands a wrapper.
 
