@@ -1,10 +1,11 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Shingles are counted over the corpus. A set with too many shingles of its own can link with nothing.
-2. Equal sets are merged, and highly similar ones form families of bounded size.
-3. An inverted index of the sets' rarest shingles names the pairs of families that may hold a link.
-4. Each such pair derives all its overlaps from one intersection, and hands on only the number of links
-   of every set and a spanning forest, so a group of copies never turns into all of its pairs.
+2. Equal sets are merged, and each kin of highly similar ones is cut into families of bounded size.
+3. A kin of several families has a hub, its most typical set. The sets that link with the hub are its clan.
+   They are connected already, so they act as one from here on and are never compared with each other.
+4. An inverted index of the sets' rarest shingles names the pairs of families and clans that may hold a link.
+5. Two families derive all their overlaps from one intersection, and hand on only a spanning forest of the links.
 """
 
 from __future__ import annotations
@@ -15,16 +16,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import quote
-from riskloom.llm.batches import binary_column, bounds_of, list_column, list_values, owners_of, run_starts, whole_groups
+from riskloom.functions.sql import named, quote
+from riskloom.llm.batches import list_column, list_values, whole_groups
 from riskloom.llm.components import connected_components
-from riskloom.llm.corpus_counts import BLOCK_BYTES, BlockedCorpus, read_totals
+from riskloom.llm.corpus_counts import BLOCK_BYTES, BlockedCorpus
 from riskloom.llm.frames import Scratch, one_row_per_id, split_groups, texts_of, unused_name
 from riskloom.llm.set_families import FAMILY_TYPE, Family, prefix_entries, probe_lists
-from riskloom.llm.words import Words, mix
+from riskloom.llm.shingle_sets import SETS_SCHEMA, describe_sets, tally_shingles
 from riskloom.operators.lookup import join_lookup
 
 # A family holds about this many sets at most, and fewer if they have more shingles than so many.
@@ -33,8 +34,9 @@ FAMILY_SET_SIZE = 1024
 # A longer inverted list is cut into segments, and every two of them meet in a task of their own.
 SEGMENT_ENTRIES = 128
 
-_SETS_SCHEMA = "doc_id long, size long, fingerprint binary, kin long, shared array<long>"
-_FAMILIES_SCHEMA = f"family long, sets {FAMILY_TYPE}, entries array<struct<shingle: long, size: long, reach: long>>"
+# A family's unit is its clan's hub or, outside a clan, its own first set.
+_FAMILIES_SCHEMA = f"""
+    unit long, in_clan boolean, sets {FAMILY_TYPE}, entries array<struct<shingle: long, size: long, reach: long>>"""
 
 
 def jaccard_join(
@@ -43,6 +45,7 @@ def jaccard_join(
     shingle_words: int = 5,
     id_col: str = "doc_id",
     text_col: str = "text",
+    count_links: bool = False,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Link the documents whose sets of shingles have a Jaccard similarity of at least ``threshold``.
@@ -50,8 +53,9 @@ def jaccard_join(
     Words lie between ASCII white space, with A to Z in lower case. Shingles are told apart by a 64-bit
     hash. A text of fewer than ``shingle_words`` words is one shingle.
 
-    Returns per document ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to,
-    its own included) and ``n_links`` (the other documents that it is linked with).
+    Returns per document ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to,
+    its own included. ``count_links`` adds ``n_links``, the other documents that it is linked with. That rules
+    out clans, so a group of distinct near copies then takes work in the square of its number of families.
 
     A null text or one without words has no shingles and no links. Rows without an id are left out, and
     rows that share one are one document, with the greatest of their texts. Other columns are ignored,
@@ -63,27 +67,16 @@ def jaccard_join(
     corpus = BlockedCorpus.of(texts_of(one_row_per_id(docs, id_col, text_col), id_col, text_col), block_bytes)
 
     with Scratch(docs.sparkSession, "jaccard-join") as scratch:
-        frequencies = scratch.store("frequencies", corpus.totals(partial(_tally, width=shingle_words)))
-        describe = partial(_describe_sets, width=shingle_words, threshold=least)
-        sets = scratch.store("sets", corpus.apply(describe, frequencies, _SETS_SCHEMA))
-
-        linkable = sets.where("kin IS NOT NULL")
-        equal_sets = linkable.groupBy("fingerprint", "size", "kin")
-        distinct = scratch.store("distinct", equal_sets.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")))
-        families = scratch.store("families", _families(distinct, linkable, least))
-        links = scratch.store("links", _links(families, _candidates(families), least))
-
-        roots = connected_components(links.select("set_id", "linked_to"), scratch).toDF("set_id", "root")
-        degrees = links.groupBy("set_id").agg(F.sum("links").alias("links"))
-        outcomes = distinct.join(roots, "set_id", "left").join(degrees, "set_id", "left")
-        outcomes = outcomes.selectExpr(
-            "fingerprint", "coalesce(root, set_id) AS root", "coalesce(links, 0) + copies - 1 AS links"
-        )
-        found = join_lookup(sets.drop("shared", "kin"), scratch.store("outcomes", outcomes), ["fingerprint"])
-        result = found.selectExpr(
-            "doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS component_id", "coalesce(links, 0) AS n_links"
-        )
-        return scratch.keep("components", result)
+        frequencies = scratch.store("frequencies", corpus.totals(partial(tally_shingles, width=shingle_words)))
+        describe = partial(describe_sets, width=shingle_words, threshold=least)
+        sets = scratch.store("sets", corpus.apply(describe, frequencies, SETS_SCHEMA))
+
+        outcomes = _join_sets(sets.where("kin IS NOT NULL"), least, count_links, scratch)
+        found = join_lookup(sets.select("doc_id", "size", "fingerprint"), outcomes, ["fingerprint"])
+        columns = {"n_shingles": "size", "component_id": "coalesce(root, doc_id)"}
+        if count_links:
+            columns["n_links"] = "coalesce(links, 0)"
+        return scratch.keep("components", found.select("doc_id", *named(**columns)))
 
 
 def drop_near_duplicates(
@@ -96,119 +89,109 @@ def drop_near_duplicates(
     return one_row_per_id(docs, id_col, text_col).join(later_copies, F.col(quote(id_col)) == F.col(later), "left_anti")
 
 
-def _shingle_sets(texts: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's distinct shingles and, for each element of each set, its text and its shingle."""
-    hashes, counts = Words.of(texts["text"]).shingles(width)
-    distinct, at = np.unique(hashes, return_inverse=True)
-    elements = np.sort(owners_of(counts) << 32 | at)
-    elements = elements[run_starts(elements)]
-    return distinct, elements >> 32, elements & 0xFFFFFFFF
+def _join_sets(sets: DataFrame, threshold: Fraction, count_links: bool, scratch: Scratch) -> DataFrame:
+    """Per ``fingerprint``, the ``root`` of its component and its ``links``."""
+    equal = sets.groupBy("fingerprint", "size", "kin", "typicality")
+    distinct = scratch.store("distinct", equal.agg(*named(set_id="min(doc_id)", copies="count(1)")))
+    sets = sets.selectExpr("doc_id AS set_id", "kin", "size", "shared")
 
+    hubs = scratch.store("hubs", _hubs(distinct.where(F.lit(not count_links)), sets, scratch))
+    beside_hub = join_lookup(sets, hubs, ["kin"]).withColumn("own_set", F.struct("size", "shared"))
+    in_clan = F.expr("set_id = hub") | _are_linked("own_set", "hub_set", threshold)
+    spokes = scratch.store("spokes", beside_hub.where(in_clan).select("set_id", "hub"))
 
-def _tally(texts: pa.Table, _: None, width: int) -> tuple[np.ndarray, np.ndarray]:
-    distinct, _, shingle = _shingle_sets(texts, width)
-    return distinct, np.bincount(shingle)[:, None]
+    members = distinct.select("set_id", "kin", "size", "copies").join(spokes, "set_id", "left")
+    families = scratch.store("families", _families(members, sets, threshold))
+    candidates = scratch.store("candidates", _with_bridges(_candidates(families), hubs, threshold))
+    links = scratch.store("links", _links(families, candidates.where("NOT bridged"), threshold))
 
+    bridges = candidates.where("bridged").select("one", "other")
+    roots = connected_components(links.select("set_id", "linked_to").union(spokes).union(bridges), scratch)
+    degrees = links.groupBy("set_id").agg(*named(links="sum(links)"))
+    outcomes = distinct.join(roots.toDF("set_id", "root"), "set_id", "left").join(degrees, "set_id", "left")
+    figures = named(root="coalesce(root, set_id)", links="coalesce(links, 0) + copies - 1")
+    return scratch.store("outcomes", outcomes.select("fingerprint", *figures))
 
-def _describe_sets(texts: pa.Table, totals: pa.Table, width: int, threshold: Fraction) -> pa.Table:
-    """Each text's size and fingerprint and, if it can have a link, its shared shingles, rarest first, and its kin.
 
-    The kin is the least of the shingles that are about as common as the set's median one. Near copies mostly
-    agree on it, since their own edits are rarer than that and boilerplate is more common.
-    """
-    distinct, text, shingle = _shingle_sets(texts, width)
-    frequency = read_totals(totals, len(distinct))[0][shingle, 0]
-    sizes = np.bincount(text, minlength=len(texts))
-    fingerprints = np.zeros((len(texts), 2), np.uint64)
-    for half, hashes in enumerate([distinct, mix(distinct)]):
-        fingerprints[sizes > 0, half] = np.add.reduceat(hashes[shingle], np.flatnonzero(run_starts(text)))
-
-    lengths = np.bincount(text[frequency > 1], minlength=len(texts))
-    lengths[lengths * threshold.denominator < sizes * threshold.numerator] = 0
-    kept = np.flatnonzero((frequency > 1) & (lengths > 0)[text])
-    kept = kept[np.lexsort((frequency[kept], text[kept]))]
-    text, shared, frequency, bounds = text[kept], distinct[shingle[kept]].view(np.int64), frequency[kept], bounds_of(lengths)
-
-    median = frequency[(bounds[:-1] + lengths // 2)[text]]
-    typical = (2 * frequency >= median) & (frequency <= 2 * median)
-    kin = np.full(len(texts), np.iinfo(np.int64).max)
-    np.minimum.at(kin, text[typical], shared[typical])
-    return pa.table(
-        {
-            "doc_id": texts["doc_id"],
-            "size": sizes,
-            "fingerprint": binary_column(fingerprints, np.arange(len(texts) + 1)),
-            "kin": pa.array(kin, mask=lengths == 0),
-            "shared": list_column(shared, bounds),
-        }
-    )
+def _family_share() -> Column:
+    return F.greatest("size", F.lit(FAMILY_SET_SIZE))
+
 
+def _are_linked(one: str, other: str, threshold: Fraction) -> Column:
+    overlap = F.size(F.array_intersect(f"{one}.shared", f"{other}.shared")).cast("long")
+    union = F.col(f"{one}.size") + F.col(f"{other}.size") - overlap
+    return overlap * threshold.denominator >= union * threshold.numerator
 
-def _families(distinct: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    def found_family(members: pa.Table) -> pa.Table:
-        members = members.sort_by("set_id")
-        shingles, lengths = list_values(members["shared"])
-        family = Family.of(members, shingles, lengths)
-        entries = prefix_entries(family.sizes, shingles, lengths, threshold).to_struct_array().combine_chunks()
+
+def _hubs(distinct: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
+    most_typical = F.max_by("set_id", F.struct("typicality", "set_id"))
+    kins = distinct.groupBy("kin").agg(most_typical.alias("hub"), F.sum(_family_share()).alias("load"))
+    crowded = scratch.store("crowded", kins.where(F.col("load") > FAMILY_SETS * FAMILY_SET_SIZE).drop("load"))
+    hubs = join_lookup(sets, crowded, ["kin"]).where("set_id = hub")
+    return hubs.selectExpr("kin", "hub", "struct(size, shared) AS hub_set")
+
+
+def _families(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    def found_family(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("set_id")
+        shingles, lengths = list_values(rows["shared"])
+        family, hub = Family.of(rows, shingles, lengths), rows["hub"][0]
+        entries = prefix_entries(family.sizes, shingles, lengths, threshold)
         return pa.table(
-            {"family": family.set_ids[:1], "sets": family.to_arrow(), "entries": list_column(entries, [0, len(entries)])}
+            {
+                "unit": [hub if hub.is_valid else rows["set_id"][0]],
+                "in_clan": [hub.is_valid],
+                "sets": family.to_arrow(),
+                "entries": list_column(entries, [0, len(entries)]),
+            }
         )
 
-    load = F.greatest("size", F.lit(FAMILY_SET_SIZE))
-    members = split_groups(distinct.drop("fingerprint"), "kin", load, FAMILY_SETS * FAMILY_SET_SIZE, ["set_id"])
-    members = members.join(sets.selectExpr("doc_id AS set_id", "shared"), "set_id")
-    return members.groupBy("kin", "part").applyInArrow(found_family, _FAMILIES_SCHEMA)
+    members = members.withColumn("branch", F.xxhash64("kin", "hub"))
+    members = split_groups(members, "branch", _family_share(), FAMILY_SETS * FAMILY_SET_SIZE, ["set_id"])
+    members = members.join(sets.select("set_id", "shared"), "set_id")
+    return members.groupBy("kin", "hub", "part").applyInArrow(found_family, _FAMILIES_SCHEMA)
 
 
 def _candidates(families: DataFrame) -> DataFrame:
-    """The pairs of families that may hold a link, among them each family of several sets with itself."""
+    """The pairs of different units that may hold a link."""
     segment_pair = ["shingle", "low_part", "high_part"]
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entries, starts in whole_groups(batches, segment_pair):
-            family, size, reach = (entries[name].to_numpy() for name in ("family", "size", "reach"))
-            one, other = (family[side] for side in probe_lists(starts, size, reach))
-            pairs = pa.table({"one": np.minimum(one, other), "other": np.maximum(one, other)}).filter(one != other)
-            yield from pairs.group_by(pairs.column_names, use_threads=False).aggregate([]).to_batches()
-
-    entries = families.select("family", F.inline("entries"))
-    entries = split_groups(entries, "shingle", F.lit(1), SEGMENT_ENTRIES, ["family"])
-    entries = entries.withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).selectExpr(
-        "shingle", "least(part, other_part) AS low_part", "greatest(part, other_part) AS high_part", "size", "reach", "family"
+            unit, size, reach = (entries[name].to_numpy() for name in ("unit", "size", "reach"))
+            one, other = (unit[side] for side in probe_lists(starts, size, reach))
+            yield pa.record_batch({"one": np.minimum(one, other), "other": np.maximum(one, other)}).filter(one != other)
+
+    entries = families.select("in_clan", "unit", F.inline("entries"))
+    of_clans = entries.where("in_clan").groupBy("unit", "shingle").agg(*named(size="min(size)", reach="max(reach)"))
+    entries = entries.where("NOT in_clan").drop("in_clan").unionByName(of_clans)
+    entries = split_groups(entries, "shingle", F.lit(1), SEGMENT_ENTRIES, ["unit"])
+    entries = entries.selectExpr("*", "explode(sequence(0, parts - 1)) AS other").select(
+        "shingle", "size", "reach", "unit", *named(low_part="least(part, other)", high_part="greatest(part, other)")
     )
     lists = entries.repartition(*segment_pair).sortWithinPartitions(*segment_pair, "size", F.desc("reach"))
-    within = families.where("size(sets.sizes) > 1").selectExpr("family AS one", "family AS other")
-    return lists.mapInArrow(probe, "one long, other long").distinct().unionByName(within)
+    return lists.mapInArrow(probe, "one long, other long").distinct()
+
+
+def _with_bridges(candidates: DataFrame, hubs: DataFrame, threshold: Fraction) -> DataFrame:
+    """Mark as ``bridged`` the pairs of clans whose hubs are linked, which settles them."""
+    for side in ("one", "other"):
+        candidates = join_lookup(candidates, hubs.select("hub", "hub_set").toDF(side, f"{side}_set"), [side])
+    bridged = _are_linked("one_set", "other_set", threshold).eqNullSafe(True)
+    return candidates.select("one", "other", bridged.alias("bridged"))
 
 
 def _links(families: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
+    """Compare the families of each candidate pair, and each family outside a clan with itself."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = [
-                side
-                for one, other in zip(batch["ones"], batch["others"])
-                for side in _link_families(Family.from_arrow(one), Family.from_arrow(other), threshold)
-            ]
-            yield pa.record_batch(list(np.concatenate(sides, axis=1)), names=["set_id", "linked_to", "links"])
-
-    sets = families.select("family", "sets")
-    pairs = candidates.join(sets.toDF("one", "ones"), "one").join(sets.toDF("other", "others"), "other")
-    return pairs.select("ones", "others").mapInArrow(compare, "set_id long, linked_to long, links long")
-
-
-def _link_families(one: Family, other: Family, threshold: Fraction) -> Iterator[np.ndarray]:
-    """For each linked set: its id, the smallest id that these links lead to, and the documents it links with."""
-    overlaps = one.overlaps(other)
-    linked = overlaps * threshold.denominator >= (one.sizes[:, None] + other.sizes - overlaps) * threshold.numerator
-
-    roots, other_roots = None, other.set_ids
-    reached = one.set_ids
-    while not np.array_equal(roots, reached):
-        roots = reached
-        other_roots = np.minimum(other_roots, np.where(linked, roots[:, None], other_roots).min(axis=0))
-        reached = np.minimum(roots, np.where(linked, other_roots, roots[:, None]).min(axis=1))
-
-    linked &= one.set_ids[:, None] != other.set_ids
-    yield np.stack([one.set_ids, roots, linked @ other.copies])[:, linked.any(axis=1)]
-    if one.set_ids[0] != other.set_ids[0]:
-        yield np.stack([other.set_ids, other_roots, one.copies @ linked])[:, linked.any(axis=0)]
+            ones, others = (map(Family.from_arrow, batch[side]) for side in ("ones", "others"))
+            found = np.concatenate([one.links(other, threshold) for one, other in zip(ones, others)], axis=1)
+            yield pa.record_batch(list(found), names=["set_id", "linked_to", "links"])
+
+    sets = families.select("unit", "sets")
+    across = candidates.join(sets.toDF("one", "ones"), "one").join(sets.toDF("other", "others"), "other")
+    within = families.where("NOT in_clan AND size(sets.sizes) > 1").selectExpr("sets AS ones", "sets AS others")
+    pairs = across.select("ones", "others").unionByName(within)
+    return pairs.mapInArrow(compare, "set_id long, linked_to long, links long")

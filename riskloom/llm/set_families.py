@@ -11,7 +11,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
-from riskloom.llm.batches import owners_of, ranges, run_starts
+from riskloom.llm.batches import list_column, owners_of, ranges, run_starts
 
 FAMILY_TYPE = """struct<
     set_ids: array<long>, sizes: array<long>, copies: array<long>, leader: array<long>,
@@ -59,7 +59,24 @@ class Family:
         return cls(*(value[field.name].values.to_numpy() for field in fields(cls)))
 
     def to_arrow(self) -> pa.Array:
-        return pa.StructArray.from_arrays([pa.array([values]) for values in vars(self).values()], list(vars(self)))
+        lists = [list_column(values, [0, len(values)]) for values in vars(self).values()]
+        return pa.StructArray.from_arrays(lists, list(vars(self)))
+
+    def links(self, other: Family, threshold: Fraction) -> np.ndarray:
+        """A column for each member of either family that is linked with one of the other.
+
+        It holds the member's id, the smallest id that these links lead to, and how many documents it links with.
+        """
+        overlaps = self.overlaps(other)
+        unions = self.sizes[:, None] + other.sizes - overlaps
+        linked = overlaps * threshold.denominator >= unions * threshold.numerator
+        roots, other_roots = _smallest_reachable(linked, self.set_ids, other.set_ids)
+
+        linked &= self.set_ids[:, None] != other.set_ids
+        found = np.stack([self.set_ids, roots, linked @ other.copies])
+        if self.set_ids[0] != other.set_ids[0]:
+            found = np.hstack([found, np.stack([other.set_ids, other_roots, self.copies @ linked])])
+        return found[:, found[2] > 0]
 
     def overlaps(self, other: Family) -> np.ndarray:
         """How many shingles each member shares with each member of ``other``.
@@ -88,7 +105,7 @@ class Family:
         return changes
 
 
-def prefix_entries(sizes: np.ndarray, shingles: np.ndarray, lengths: np.ndarray, threshold: Fraction) -> pa.Table:
+def prefix_entries(sizes: np.ndarray, shingles: np.ndarray, lengths: np.ndarray, threshold: Fraction) -> pa.Array:
     """A family's entries in the inverted index, from its members' shared shingles, rarest first.
 
     If two sets first meet at some shingle, they share at most what is left of each from that position.
@@ -98,10 +115,11 @@ def prefix_entries(sizes: np.ndarray, shingles: np.ndarray, lengths: np.ndarray,
     size = np.repeat(sizes, lengths)
     left = np.repeat(lengths, lengths) - ranges(0, lengths)
     reach = left * (threshold.numerator + threshold.denominator) // threshold.numerator - size
-    entries = pa.table({"shingle": shingles, "size": size, "reach": reach})
-    entries = entries.filter(left * threshold.denominator >= size * threshold.numerator)
-    merged = entries.group_by("shingle", use_threads=False).aggregate([("size", "min"), ("reach", "max")])
-    return merged.select(["shingle", "size_min", "reach_max"]).rename_columns(entries.column_names)
+    prefix = np.flatnonzero(left * threshold.denominator >= size * threshold.numerator)
+    prefix = prefix[np.argsort(shingles[prefix])]
+    firsts = np.flatnonzero(run_starts(shingles[prefix]))
+    smallest, furthest = np.minimum.reduceat(size[prefix], firsts), np.maximum.reduceat(reach[prefix], firsts)
+    return pa.StructArray.from_arrays([shingles[prefix[firsts]], smallest, furthest], ["shingle", "size", "reach"])
 
 
 def probe_lists(list_starts: np.ndarray, sizes: np.ndarray, reaches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,6 +141,16 @@ def probe_lists(list_starts: np.ndarray, sizes: np.ndarray, reaches: np.ndarray)
     return np.repeat(probe, taken), ranges(block_firsts[block], taken)
 
 
+def _smallest_reachable(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pass the ids of a matrix's rows and columns along its links until each has the smallest that it can get."""
+    while True:
+        columns = np.minimum(columns, np.where(linked, rows[:, None], columns).min(axis=0))
+        reached = np.minimum(rows, np.where(linked, columns, rows[:, None]).min(axis=1))
+        if np.array_equal(rows, reached):
+            return rows, columns
+        rows = reached
+
+
 def _find(values: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     place = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
     return place, ordered[place] == values

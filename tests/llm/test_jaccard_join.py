@@ -53,14 +53,33 @@ def texts():
 
 def test_links_and_components_are_those_of_all_pairs(spark, texts):
     docs = with_clashes(documents(spark, texts.items()), "block size kin component_id")
-    assert sorted(map(tuple, jaccard_join(docs).collect())) == all_pairs(texts)
+    assert sorted(map(tuple, jaccard_join(docs, count_links=True).collect())) == all_pairs(texts)
 
 
-def test_split_families_and_lists_lose_no_link(spark, texts, monkeypatch, as_if_large):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_split_families_clans_and_lists_lose_no_link(spark, texts, monkeypatch, as_if_large, count_links):
     monkeypatch.setattr(module, "FAMILY_SETS", 6)
     monkeypatch.setattr(module, "SEGMENT_ENTRIES", 5)
-    found = jaccard_join(documents(spark, texts.items()), threshold=0.6, shingle_words=3, block_bytes=50_000)
-    assert sorted(map(tuple, found.collect())) == all_pairs(texts, 60, 3)
+    percent, width = (60, 3) if count_links else (75, 5)
+    docs = documents(spark, texts.items())
+    found = jaccard_join(docs, percent / 100, width, count_links=count_links, block_bytes=50_000)
+    assert sorted(map(tuple, found.collect())) == [row[: 3 + count_links] for row in all_pairs(texts, percent, width)]
+
+
+def test_a_large_group_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
+    monkeypatch.setattr(module, "FAMILY_SETS", 10)
+    prose, compared, links = Prose(5), [], module._links
+    original = prose.text(150)
+
+    def counting(families, candidates, threshold):
+        sizes = dict(families.groupBy("unit").count().collect())
+        compared.extend(sizes[pair.one] * sizes[pair.other] for pair in candidates.collect())
+        return links(families, candidates, threshold)
+
+    monkeypatch.setattr(module, "_links", counting)
+    found = jaccard_join(documents(spark, ((doc_id, prose.edited(original, 2)) for doc_id in range(3_000))))
+    assert found.where("component_id = 0").count() == 3_000
+    assert sum(compared) < 0.03 * (3_000 / 10) ** 2 / 2
 
 
 def test_skipping_keeps_exactly_the_entries_in_mutual_reach():
@@ -85,9 +104,10 @@ def test_components_of_a_long_shuffled_chain(spark):
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(5, "a b"), (5, "a b"), (3, "A  B"), (None, "c"), (7, "x"), (7, "y"), (8, None), (9, None)]
     kept = drop_near_duplicates(with_clashes(documents(spark, rows), "rank later_id"))
-    assert sorted(map(tuple, kept.collect())) == [(*row, "clash", "clash") for row in [(3, "A  B"), (7, "y"), *rows[-2:]]]
+    expected = [(3, "A  B"), (7, "y"), (8, None), (9, None)]
+    assert sorted(map(tuple, kept.collect())) == [(*row, "clash", "clash") for row in expected]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_words(spark, rows):
-    assert list(map(tuple, jaccard_join(documents(spark, rows)).collect())) == all_pairs(dict(rows))
+    assert list(map(tuple, jaccard_join(documents(spark, rows)).collect())) == [(1, 0, 1)] * len(rows)
