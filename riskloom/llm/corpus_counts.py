@@ -23,8 +23,8 @@ from riskloom.llm.batches import binary_column, column_bytes, list_column, list_
 
 BLOCK_BYTES = 3 * 2**20
 
-# An n-gram is known by its range and this many further bytes of its hash. Ranges hold about half a
-# million entries at any scale, so two in a billion n-grams share their count with another.
+# An n-gram is known by its range and this many bytes of its hash. Ranges hold about half a million
+# entries at any scale, so that adds two in a billion to its chance of being counted with another.
 _KEY_BYTES = 6
 # Nearly all counts fit a byte. This value stands for the next entry of a list of larger ones.
 _LARGE = 255
@@ -87,7 +87,7 @@ def _split_by_range(block: int, hashes: np.ndarray, counts: np.ndarray, hash_ran
     range_of = ((hashes >> np.uint64(32)) * np.uint64(hash_ranges) >> np.uint64(32)).astype(np.int64)
     starts = np.flatnonzero(run_starts(range_of))
     bounds = np.append(starts, len(hashes))
-    keys = binary_column(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES], bounds)
+    keys = binary_column(_key_bytes(hashes.astype("<u8", copy=False)).copy(), bounds)
     return pa.table(
         {"block": np.full(len(starts), block), "hash_range": range_of[starts], **_pack(counts, bounds), "keys": keys}
     )
@@ -97,9 +97,9 @@ def _sum_range(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("block")
     key_bytes, byte_bounds = column_bytes(rows["keys"])
     bounds = byte_bounds // _KEY_BYTES
-    keys = np.zeros((bounds[-1], 8), np.uint8)
-    keys[:, :_KEY_BYTES] = key_bytes.reshape(-1, _KEY_BYTES)
-    group, distinct = pd.factorize(keys.view(np.int64).ravel())
+    keys = np.zeros(bounds[-1], "<u8")
+    _key_bytes(keys)[:] = key_bytes.view(f"V{_KEY_BYTES}")
+    group, distinct = pd.factorize(keys)
 
     counts = _unpack(rows).reshape(len(keys), -1)
     totals = [np.bincount(group, column).astype(np.int64)[group] for column in counts.T]
@@ -120,6 +120,11 @@ def _sum_range(rows: pa.Table) -> pa.Table:
     )
 
 
+def _key_bytes(hashes: np.ndarray) -> np.ndarray:
+    """A view of the lowest bytes of each little-endian hash."""
+    return np.ndarray(len(hashes), f"V{_KEY_BYTES}", hashes, strides=(8,))
+
+
 def _pack(counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
     small = np.minimum(counts, _LARGE).astype(np.uint8)
     large = np.flatnonzero(small == _LARGE)

@@ -22,12 +22,12 @@ from riskloom.llm.backoff_automaton import BackoffAutomaton
 from riskloom.llm.batches import bounds_of, ranges
 from riskloom.llm.corpus_counts import BLOCK_BYTES, BlockedCorpus, read_totals
 from riskloom.llm.frames import Scratch, texts_of
-from riskloom.llm.words import GOLDEN, Words, mix
+from riskloom.llm.words import GOLDEN, Words, distinct_hashes, mix
 
 # Used where the corpus is too small to estimate a discount from.
 DEFAULT_DISCOUNT = 0.75
 
-_BEGIN, _END = mix(GOLDEN * np.array([1, 2], np.uint64))
+_BEGIN, _END = np.array([1, 2], np.uint64) * GOLDEN
 _SCHEMA = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -113,15 +113,12 @@ class _Stream:
         self.is_training = self.is_token & ~np.repeat(texts["held_out"].to_numpy(), words.counts + 2)
         # A begin mark precedes itself, so that no n-gram reaches into the text before.
         self.previous = np.arange(bounds[-1]) - self.is_token
+        self._hashes = [self.symbols]
 
     def grams(self, length: int) -> _Grams:
-        hashes = self.symbols
-        for _ in range(length - 1):
-            hashes = mix(hashes[self.previous] * GOLDEN + self.symbols)
-        distinct, at = np.unique(hashes, return_inverse=True)
-        place = np.empty(len(distinct), np.int64)
-        place[at] = np.arange(len(at))
-        return _Grams(distinct, at, place)
+        while len(self._hashes) < length:
+            self._hashes.append(mix(self._hashes[-1][self.previous] * GOLDEN + self.symbols))
+        return _Grams(*distinct_hashes(self._hashes[length - 1]))
 
 
 def _tally(texts: pa.Table, longer_totals: pa.Table | None, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,21 +134,21 @@ def _tally(texts: pa.Table, longer_totals: pa.Table | None, length: int) -> tupl
     if longer_totals is not None:
         longer = stream.grams(length + 1)
         counts, stands_for = read_totals(longer_totals, len(longer))
-        ends = longer.place[stands_for]
+        own = np.flatnonzero(stands_for)
+        ends = longer.place[own]
         contexts = stream.previous[ends]
-        columns += [grams.count(ends), grams.count(contexts), grams.count(contexts, counts[stands_for, 0])]
+        columns += [grams.count(ends), grams.count(contexts), grams.count(contexts, counts[:, 0][own])]
     if longer_totals is None or length == 1:
         columns.append(grams.count(stream.is_training))
     return grams.hashes, np.column_stack(columns)
 
 
-def _counts(totals: pa.Table, length: int, grams: _Grams) -> np.ndarray:
-    return read_totals(totals.filter(pc.equal(totals["length"], length)), len(grams))[0]
-
-
-def _automaton(stream: _Stream, words: _Grams, totals: pa.Table, summaries: Mapping[int, _Summary]) -> BackoffAutomaton:
+def _automaton(
+    stream: _Stream, grams: Mapping[int, _Grams], counts: Mapping[int, np.ndarray], summaries: Mapping[int, _Summary]
+) -> BackoffAutomaton:
     """The model's states and arcs for the n-grams of a block. States are numbered by length, then by hash."""
-    order = len(summaries)
+    order, words = len(summaries), grams[1]
+    start = 1 + sum(len(grams[length]) for length in range(1, order - 1)) + int(grams[order - 1].at[0])
     arc_keys, arc_targets, arc_weights, failure_targets, failure_weights = [], [], [], [[0]], []
 
     # The level below single words is the empty context, which backs off to equal chances for all.
@@ -160,33 +157,32 @@ def _automaton(stream: _Stream, words: _Grams, totals: pa.Table, summaries: Mapp
     probability = 1 / (followers + 1)
 
     for length in range(1, order + 1):
-        grams = words if length == 1 else stream.grams(length)
-        counts, discount = _counts(totals, length, grams), summaries[length].discount
-        context, suffix = shorter_at[stream.previous[grams.place]], shorter_at[grams.place]
-        backoff = np.where(mass > 0, discount * followers / np.maximum(mass, 1), 1)
-        own_share = np.maximum(counts[:, 0] - discount, 0) / np.maximum(mass, 1)[context]
-        probability = own_share + backoff[context] * probability[suffix]
+        place, count, discount = grams[length].place, counts[length][:, 0], summaries[length].discount
+        context, suffix = shorter_at[stream.previous[place]], shorter_at[place]
+        per_count = 1 / np.maximum(mass, 1)
+        backoff = np.where(mass > 0, discount * followers * per_count, 1)
+        probability = np.maximum(count - discount, 0) * per_count[context] + backoff[context] * probability[suffix]
 
         # Unknown words too have an arc from the empty context, which leads back to it.
-        seen, next_state = counts[:, 0] > 0, first_state + len(mass)
-        arcs = np.flatnonzero(seen | (length == 1))
-        arc_keys.append((first_state + context[arcs]) * len(words) + words.at[grams.place[arcs]])
-        arc_targets.append(np.where(seen[arcs] & (length < order), next_state + arcs, first_state + suffix[arcs]))
+        arcs, next_state = np.flatnonzero((count > 0) | (length == 1)), first_state + len(mass)
+        labels, targets = words.at[place[arcs]], first_state + suffix[arcs]
+        if length < order:
+            targets = np.where(count[arcs] > 0, next_state + arcs, targets)
+        targets[labels == words.at[-1]] = start
+        arc_keys.append((first_state + context[arcs]) * len(words) + labels)
+        arc_targets.append(targets)
         arc_weights.append(np.log10(probability[arcs]))
         failure_weights.append(np.log10(backoff))
         if length < order:
             failure_targets.append(first_state + suffix)
-            shorter_at, first_state, followers, mass = grams.at, next_state, counts[:, 1], counts[:, 2]
+            shorter_at, first_state, (followers, mass) = grams[length].at, next_state, counts[length].T[1:3]
 
-    start = int(first_state + shorter_at[0])
-    keys, targets = np.concatenate(arc_keys), np.concatenate(arc_targets)
-    targets[keys % len(words) == words.at[-1]] = start
     return BackoffAutomaton(
         alphabet=len(words),
         memory=order - 1,
         start=start,
-        arcs=pd.Index(keys),
-        arc_target=targets,
+        arcs=pd.Index(np.concatenate(arc_keys)),
+        arc_target=np.concatenate(arc_targets),
         arc_weight=np.concatenate(arc_weights),
         failure_target=np.concatenate(failure_targets),
         failure_weight=np.concatenate(failure_weights),
@@ -195,11 +191,15 @@ def _automaton(stream: _Stream, words: _Grams, totals: pa.Table, summaries: Mapp
 
 def _score(texts: pa.Table, totals: pa.Table, summaries: Mapping[int, _Summary]) -> pa.Table:
     stream = _Stream(texts)
-    words = stream.grams(1)
-    labels = words.at[stream.is_token]
-    weights = _automaton(stream, words, totals, summaries).traverse(labels)
-
-    occurrences = _counts(totals, 1, words)[:, -1]
+    grams = {length: stream.grams(length) for length in summaries}
+    counts = {
+        length: read_totals(totals.filter(pc.equal(totals["length"], length)), len(own))[0]
+        for length, own in grams.items()
+    }
+    labels = grams[1].at[stream.is_token]
+    weights = _automaton(stream, grams, counts, summaries).traverse(labels)
+
+    occurrences = counts[1][:, -1]
     train_tokens = summaries[len(summaries)].total
     base_weights = np.log10((occurrences + 1) / (train_tokens + summaries[1].distinct + 1))
     firsts = bounds_of(stream.token_counts)[:-1]

@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from riskloom.llm.batches import binary_column, bounds_of, list_column, owners_of, run_starts
 from riskloom.llm.corpus_counts import read_totals
-from riskloom.llm.words import Words, mix
+from riskloom.llm.words import Words, distinct_hashes, mix
 
 SETS_SCHEMA = "doc_id long, size long, fingerprint binary, kin long, typicality long, shared array<long>"
 
@@ -60,7 +60,7 @@ def describe_sets(texts: pa.Table, totals: pa.Table, width: int, threshold: Frac
 def _elements(texts: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's distinct shingles and, for each element of each set, its text and its shingle."""
     hashes, counts = Words.of(texts["text"]).shingles(width)
-    distinct, at = np.unique(hashes, return_inverse=True)
+    distinct, at, _ = distinct_hashes(hashes)
     elements = np.sort(owners_of(counts) << 32 | at)
     elements = elements[run_starts(elements)]
     return distinct, elements >> 32, elements & 0xFFFFFFFF

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from riskloom.llm.batches import bounds_of, column_bytes, owners_of, ranges
+from riskloom.llm.batches import bounds_of, column_bytes, ranges, run_starts
 
 WHITE_SPACE = b" \t\n\v\f\r"
 PUNCTUATION = string.punctuation.encode()
@@ -40,6 +40,22 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(combined)
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes in order, the number among them of each given one, and a place at which each occurs."""
+    # Sorting with the places in the lowest bits is three times faster than an argsort, and nearly always enough.
+    place_mask = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = (np.sort(hashes & ~place_mask | np.arange(len(hashes), dtype=np.uint64)) & place_mask).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = np.argsort(hashes)
+        ordered = hashes[order]
+    is_new = run_starts(ordered)
+    numbers = np.empty(len(hashes), np.int64)
+    numbers[order] = np.cumsum(is_new) - 1
+    places = order[np.flatnonzero(is_new)]
+    return hashes[places], numbers, places
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts. ``starts`` and ``ends`` are offsets into the texts' joined bytes."""
@@ -86,11 +102,11 @@ class Words:
 def _hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash byte ranges eight bytes at a time; ``data`` ends in eight spare bytes."""
     eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    hashes = mix(eight_bytes_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)
+    hashes = (eight_bytes_at[starts] & _LOW_BYTES.take(lengths, mode="clip")) + lengths.view(np.uint64) * GOLDEN
     long_words = np.flatnonzero(lengths > 8)
     if len(long_words):
         further = (lengths[long_words] - 1) // 8
-        word, step = long_words[owners_of(further)], ranges(1, further)
-        chunks = eight_bytes_at[starts[word] + 8 * step] & _LOW_BYTES[np.minimum(lengths[word] - 8 * step, 8)]
-        hashes[long_words] += np.add.reduceat(mix(mix(chunks) + step.astype(np.uint64)), bounds_of(further)[:-1])
+        word, step = np.repeat(long_words, further), ranges(1, further)
+        chunks = eight_bytes_at[starts[word] + 8 * step] & _LOW_BYTES.take(lengths[word] - 8 * step, mode="clip")
+        hashes[long_words] += np.add.reduceat(mix(chunks + step.view(np.uint64) * GOLDEN), bounds_of(further)[:-1])
     return mix(hashes)

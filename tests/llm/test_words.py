@@ -3,6 +3,7 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from riskloom.llm.batches import whole_groups
 from riskloom.llm.frames import Scratch
-from riskloom.llm.words import Words
+from riskloom.llm.words import Words, distinct_hashes
 from tests.llm.corpus import words_of
 
 
@@ -23,6 +24,15 @@ def test_words_hash_alike_exactly_when_they_are_equal(texts):
     assert len(set(zip(words, found.hashes))) == len(set(words)) == len(set(found.hashes))
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1)))
+def test_distinct_hashes_even_if_they_differ_in_the_lowest_bits_only(values):
+    hashes = np.array(values * 2, np.uint64)
+    distinct, numbers, places = distinct_hashes(hashes)
+    assert distinct.tolist() == hashes[places].tolist() == sorted(set(values))
+    assert distinct[numbers].tolist() == values * 2
+
+
 def test_groups_are_never_split_between_batches():
     batches = [pa.record_batch({"key": keys}) for keys in ([1, 1], [1, 2], [2, 2], [3, 4])]
     regrouped = [(table["key"].to_pylist(), starts.tolist()) for table, starts in whole_groups(batches, ["key"])]
