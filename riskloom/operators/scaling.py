@@ -32,6 +32,14 @@ class ScalingModel(Stage, Model):
 
     scaling: Scaling
 
+    def rounded(self, digits: int = 11) -> ScalingModel:
+        """Without the last digits of offsets and units, which depend on the order in which rows were added up."""
+
+        def short(value: float | None) -> float | None:
+            return value and float(f"{value:.{digits}g}")
+
+        return ScalingModel({name: (short(offset), short(unit)) for name, (offset, unit) in self.scaling.items()})
+
     def _transform(self, df: DataFrame) -> DataFrame:
         return with_columns(df, **{name: scaled_value(name, self.scaling) for name in self.scaling})
 

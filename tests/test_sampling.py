@@ -10,6 +10,7 @@ from riskloom.operators import neighbours, resampling
 from riskloom.operators.splitting import held_out_quotas, with_folds, with_split
 from riskloom.plans import sampling
 from riskloom.schema import NUMERICS
+from riskloom.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_rows, cluster_layout, pandas_loans
 
@@ -122,6 +123,18 @@ def test_smote_interpolates_towards_true_neighbours(spark, small_tables):
     np.testing.assert_allclose(made[list(NUMERICS)], points[parents] + gaps * (points[others] - points[parents]))
 
 
+def test_smote_searches_only_for_its_parents(spark, monkeypatch):
+    searches = []
+
+    def search(*arguments, **options):
+        searches.append(neighbours.nearest_neighbours(*arguments, **options))
+        return searches[-1]
+
+    monkeypatch.setattr(resampling, "nearest_neighbours", search)
+    parents = set(resampling.smote(classes(spark, 120, 70), ["x"]).toPandas().parent_id.dropna())
+    assert set(searches[0].toPandas().row_id) == parents and len(parents) <= 20
+
+
 def test_smote_needs_more_minority_rows_than_neighbours(spark):
     assert resampling.smote(classes(spark, 50, 5), ["x"]).count() == 55
 
@@ -167,12 +180,14 @@ def test_the_visitors_of_a_popular_cell_come_in_parties(spark, monkeypatch):
     assert_rows(hosts.select("id", "party"), [(host, party) for host in range(3) for party in parties.index])
 
 
-def test_approximate_neighbours_do_not_depend_on_the_cluster(spark, medium_tables, monkeypatch):
+def test_approximate_neighbours_do_not_depend_on_the_cluster(spark, medium_tables, monkeypatch, tmp_path):
     monkeypatch.setattr(neighbours, "MIN_CELL_POINTS", 1)
-    results = []
+    loans, results = read_table(spark, medium_tables, "applications"), []
     for cores, partitions in ((4, 3), (16, 7)):
+        folder = f"{tmp_path}/{cores}"
+        loans.repartition(cores).write.parquet(f"{folder}/applications.parquet")
         with cluster_layout(spark, cores, partitions):
-            results.append(sampling.approx_minority_neighbours(spark, medium_tables).collect())
+            results.append(sampling.approx_minority_neighbours(spark, folder).collect())
     assert_rows(*results)
 
 
