@@ -23,10 +23,13 @@ from riskloom.functions.sql import quote
 from riskloom.llm.batches import binary_column, column_bytes, list_values
 from riskloom.llm.frames import one_row_per_id
 
-# Queries and indexed vectors meet in blocks of about this many components each.
-BLOCK_COMPONENTS = 2**19
+# Every block of queries meets every block of the index. The index is cut into this many blocks, or into as
+# many as keep the components of a block within these limits; the larger they are, the less is shuffled.
+USUAL_BLOCKS = 64
+MIN_BLOCK_COMPONENTS = 2**19
+MAX_BLOCK_COMPONENTS = 2**22
 
-_QUERIES_PER_PRODUCT = 256
+_QUERIES_PER_PRODUCT = 128
 # The scalars are single precision; this covers their rounding.
 _ROUNDING = 1e-5
 _FOUND_SCHEMA = "query_id long, vec_id long, score double"
@@ -72,7 +75,7 @@ class OneBitIndex:
         confidence: float = 2.5,
         id_col: str = "vec_id",
         vector_col: str = "embedding",
-        block_components: int = BLOCK_COMPONENTS,
+        block_components: int = MAX_BLOCK_COMPONENTS,
     ) -> DataFrame:
         """The ``k`` nearest vectors of each usable query, apart from the one with the query's own id.
 
@@ -84,7 +87,8 @@ class OneBitIndex:
             raise ValueError("k must be positive")
         quantizer, dimensions = self.quantizer, len(self.quantizer.centre)
         queries = _usable(queries, id_col, vector_col).where(F.size("vector") == dimensions)
-        block_rows = max(block_components // dimensions, 1)
+        components = min(max(self.size * dimensions // USUAL_BLOCKS, MIN_BLOCK_COMPONENTS), block_components)
+        block_rows = max(components // dimensions, 1)
         query_blocks, data_blocks = (rows // block_rows + 1 for rows in (queries.count(), self.size))
 
         asking = _grouped(queries, _one_block(query_blocks), _every_block(data_blocks))
