@@ -51,7 +51,7 @@ def jaccard_join(
     """Link the documents whose sets of shingles have a Jaccard similarity of at least ``threshold``.
 
     Words lie between ASCII white space, with A to Z in lower case. Shingles are told apart by a 64-bit
-    hash. A text of fewer than ``shingle_words`` words is one shingle.
+    hash. Texts count whole, however long, and one of fewer than ``shingle_words`` words is one shingle.
 
     Returns per document ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to,
     its own included. ``count_links`` adds ``n_links``, the other documents that it is linked with. That rules

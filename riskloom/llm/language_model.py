@@ -50,9 +50,9 @@ def score_texts(
     training), ``train_tokens``, ``base_score`` (log10 probability under add-one word frequencies) and
     ``score`` (log10 probability under the model). All unknown words are one symbol to both.
 
-    A null text is empty and has just the end token. Rows with a null or repeated id are learned from and
-    scored like any other. With nothing to learn from, both scores are 0. Other columns are ignored,
-    an empty table gives an empty result, and ``block_bytes`` has no bearing on the result.
+    Texts are scored whole, however long; a null one is empty and has just the end token. Rows with a null
+    or repeated id are learned from and scored like any other. With nothing to learn from, both scores are 0.
+    Other columns are ignored, an empty table gives an empty result, and ``block_bytes`` changes no result.
     """
     if order < 2:
         raise ValueError("order must be at least 2")

@@ -49,7 +49,9 @@ def scan_licenses(
 ) -> DataFrame:
     """Report the licenses of which a document holds at least ``min_containment`` of a template's shingles.
 
-    Shingles are three words of letters and digits, in lower case. ``templates`` defaults to the standard ones.
+    Shingles are three words of letters and digits, in lower case, from the whole text however long it is.
+    ``templates`` defaults to the standard ones.
+
     Returns per document ``doc_id``, the best match's ``license``, ``category`` and ``containment`` (null without a
     match; ties go to the first name), and all ``matches``, best first, one per license.
 

@@ -32,7 +32,7 @@ def remove_repeated_passages(
     """Cut from each text every run of ``min_words`` words that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further up in the same one. Words lie between ASCII
-    white space and are compared by their hashes, with A to Z in lower case.
+    white space and are compared by their hashes, with A to Z in lower case. Texts may have any length.
 
     Returns the rows with their cleaned text and with ``repeated_words`` (in runs that occur more than once,
     first occurrences included), ``removed_words`` and ``removed_spans`` (character ranges of the old text).

@@ -64,7 +64,7 @@ def judge_urls(
 ) -> DataFrame:
     """Give each URL the verdict of the longest rule that fits it; without one, block it if it is listed.
 
-    ``blocklist`` has a column ``url``, in any spelling. Between rules of equal length, blocking wins.
+    ``blocklist`` has a column ``url``, in any spelling and of any length. Between equally long rules, blocking wins.
     Returns per row ``page_id``, ``host``, ``path``, ``rule`` (null if none fits), ``verdict``,
     ``canonical_url`` and ``listed``.
 

@@ -1,6 +1,6 @@
 """The similarity join against a comparison of all pairs."""
 
-from itertools import combinations, product
+from itertools import product
 
 import numpy as np
 import pytest
@@ -12,21 +12,8 @@ from riskloom.llm.components import connected_components
 from riskloom.llm.frames import Scratch
 from riskloom.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from riskloom.llm.set_families import probe_lists
-from tests.llm.corpus import ODD_TEXTS, Prose, documents, runs_of, with_clashes, words_of
-
-
-def all_pairs(texts: dict, percent: int = 75, width: int = 5) -> list[tuple]:
-    words = {doc_id: words_of(text) for doc_id, text in texts.items()}
-    sets = {doc_id: set(runs_of(own, min(width, len(own)))) if own else set() for doc_id, own in words.items()}
-    component, links = {doc_id: {doc_id} for doc_id in texts}, dict.fromkeys(texts, 0)
-    for one, other in combinations(texts, 2):
-        common = len(sets[one] & sets[other])
-        if common and 100 * common >= percent * (len(sets[one]) + len(sets[other]) - common):
-            links[one] += 1
-            links[other] += 1
-            merged = component[one] | component[other]
-            component.update(dict.fromkeys(merged, merged))
-    return sorted((doc_id, len(sets[doc_id]), min(component[doc_id]), links[doc_id]) for doc_id in texts)
+from tests.llm.brute_force import all_pairs
+from tests.llm.corpus import ODD_TEXTS, Prose, documents, with_clashes
 
 
 @pytest.fixture(scope="module")

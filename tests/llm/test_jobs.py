@@ -12,11 +12,8 @@ from tokenizers import Tokenizer
 
 from riskloom.llm import jobs
 from riskloom.llm.packing import DEFAULT_TOKENIZER
+from tests.llm.brute_force import all_pairs, assert_matches_every_run, license_matches, true_neighbours
 from tests.llm.corpus import by_id, runs_of, words_of
-from tests.llm.test_jaccard_join import all_pairs
-from tests.llm.test_license_scan import expected_matches
-from tests.llm.test_repeated_passages import assert_matches_every_run
-from tests.llm.test_vector_search import brute_force
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +68,7 @@ def test_benchmark_contamination(spark, medium_tables, texts):
 
 def test_embedding_neighbours(spark, medium_tables):
     vectors = pd.read_parquet(f"{medium_tables}/embeddings.parquet").set_index("vec_id").embedding.to_dict()
-    expected = brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 50 == 0])
+    expected = true_neighbours(vectors, [vec_id for vec_id in vectors if vec_id % 50 == 0])
     found = {(row.query_id, row.vec_id) for row in jobs.embedding_neighbours(spark, medium_tables).collect()}
     assert len(found) == len(expected) and len(found & expected.keys()) >= 0.95 * len(expected)
 
@@ -79,7 +76,7 @@ def test_embedding_neighbours(spark, medium_tables):
 def test_document_licenses(spark, medium_tables, texts):
     found = by_id(jobs.document_licenses(spark, medium_tables))
     assert any(row.license for row in found.values())
-    assert all(list(map(tuple, found[doc_id].matches)) == expected_matches(text) for doc_id, text in texts.items())
+    assert all(list(map(tuple, found[doc_id].matches)) == license_matches(text) for doc_id, text in texts.items())
 
 
 def test_deduplicated_passages(spark, medium_tables, texts):

@@ -6,39 +6,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm.language_model import DEFAULT_DISCOUNT, score_texts
+from riskloom.llm.language_model import score_texts
+from tests.llm.brute_force import BEGIN, END, KneserNey
 from tests.llm.corpus import ODD_TEXTS, Prose, documents, with_clashes, words_of
 
-BEGIN, END = 0, 1
-
-
-class KneserNey:
-    def __init__(self, texts, order):
-        self.order = order
-        self.counts = {order: Counter(gram for text in texts for gram in self.grams(text))}
-        for length in range(order - 1, 0, -1):
-            self.counts[length] = Counter(gram[1:] for gram in self.counts[length + 1])
-        self.mass, self.followers, self.discounts = Counter(), Counter(), {}
-        for length, counts in self.counts.items():
-            for gram, count in counts.items():
-                self.mass[gram[:-1]] += count
-                self.followers[gram[:-1]] += 1
-            times = Counter(counts.values())
-            self.discounts[length] = times[1] / (times[1] + 2 * times[2]) if times[1] and times[2] else DEFAULT_DISCOUNT
-
-    def grams(self, text):
-        tokens = [BEGIN] * (self.order - 1) + words_of(text) + [END]
-        return list(zip(*(tokens[offset:] for offset in range(self.order))))
-
-    def probability(self, gram):
-        if not gram:
-            return 1 / (len(self.counts[1]) + 1)
-        shorter, context, discount = self.probability(gram[1:]), gram[:-1], self.discounts[len(gram)]
-        if not self.mass[context]:
-            return shorter
-        own = max(self.counts[len(gram)][gram] - discount, 0)
-        return (own + discount * self.followers[context] * shorter) / self.mass[context]
-
 
 @pytest.fixture(scope="module")
 def rows():

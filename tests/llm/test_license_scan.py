@@ -5,24 +5,12 @@ import re
 from riskloom.execution import small_frame
 from riskloom.llm.license_notices import NOTICES
 from riskloom.llm.license_scan import WINDOW_SHINGLES, bands_for, scan_licenses
-from tests.llm.corpus import ODD_TEXTS, Prose, by_id, documents, physical_plan, runs_of, with_clashes
+from tests.llm.brute_force import license_matches
+from tests.llm.corpus import ODD_TEXTS, Prose, by_id, documents, physical_plan, with_clashes
 
 TEMPLATES = "license string, category string, text string"
 
 
-def shingles(text: str | None) -> set:
-    return set(runs_of(re.findall(r"[^\W_]+", (text or "").lower()), 3))
-
-
-def expected_matches(text: str | None) -> list[tuple]:
-    held = shingles(text)
-    best = [
-        (name, kind, max(len(held & wanted) / len(wanted) for wanted in map(shingles, texts)))
-        for name, kind, texts in NOTICES
-    ]
-    return sorted((match for match in best if match[2] >= 0.8), key=lambda match: (-match[2], match[0]))
-
-
 def test_notices_are_found_at_every_offset(spark):
     prose = Prose(9)
     notices = [text for _, _, texts in NOTICES for text in texts]
@@ -40,7 +28,7 @@ def test_notices_are_found_at_every_offset(spark):
     assert not re.search("Python|Arrow|Pandas", physical_plan(scanned))
     assert len(found) == len(texts)
     for doc_id, row in found.items():
-        expected = expected_matches(texts[doc_id])
+        expected = license_matches(texts[doc_id])
         assert list(map(tuple, row.matches)) == expected
         assert (row.license, row.category, row.containment) == (expected[0] if expected else (None,) * 3)
 

@@ -1,30 +1,11 @@
 """The sparse suffix array against a look at every run of words."""
 
-from collections import Counter
-
 import pytest
 
 from riskloom.llm import repeated_passages as module
 from riskloom.llm.repeated_passages import remove_repeated_passages
-from tests.llm.corpus import ODD_TEXTS, Prose, by_id, documents, runs_of, with_clashes, words_of
-
-
-def assert_matches_every_run(found: dict, texts: dict, width: int) -> None:
-    assert found.keys() == texts.keys()
-    times, seen = Counter(run for text in texts.values() for run in runs_of(words_of(text), width)), set()
-    for doc_id, text in sorted(texts.items()):
-        words, repeated, removed = words_of(text), set(), set()
-        for start, run in enumerate(runs_of(words, width)):
-            if times[run] > 1:
-                repeated.update(range(start, start + width))
-                removed.update(range(start, start + width) if run in seen else ())
-                seen.add(run)
-        row = found[doc_id]
-        assert (row.repeated_words, row.removed_words) == (len(repeated), len(removed))
-        assert words_of(row.text) == [word for place, word in enumerate(words) if place not in removed]
-        for span in reversed(row.removed_spans):
-            text = text[: span.start] + text[span.end :]
-        assert row.text == text
+from tests.llm.brute_force import assert_matches_every_run
+from tests.llm.corpus import ODD_TEXTS, Prose, by_id, documents, with_clashes
 
 
 def test_later_occurrences_go_and_the_first_stays(spark):

@@ -7,23 +7,12 @@ import pytest
 
 from riskloom.execution import small_frame
 from riskloom.llm.vector_search import OneBitIndex
+from tests.llm.brute_force import true_neighbours
 from tests.llm.corpus import with_clashes
 
 SCHEMA = "vec_id long, embedding array<double>"
 
 
-def brute_force(vectors: dict, query_ids, k: int = 5) -> dict:
-    """The cosine and the rank of each query's true neighbours."""
-    ids, values = np.array(list(vectors)), np.array(list(vectors.values()), float)
-    values /= np.linalg.norm(values, axis=1, keepdims=True)
-    nearest = {}
-    for query_id in query_ids:
-        cosines = (values * values[ids == query_id]).sum(axis=1)
-        order = [row for row in np.lexsort((ids, -cosines))[: k + 1] if ids[row] != query_id][:k]
-        nearest |= {(query_id, ids[row]): (cosines[row], rank) for rank, row in enumerate(order, 1)}
-    return nearest
-
-
 @pytest.fixture(scope="module")
 def vectors():
     rng = np.random.default_rng(0)
@@ -45,7 +34,7 @@ def index(table):
 
 @pytest.mark.parametrize(("confidence", "block_components", "recall"), [(2.5, 2**19, 0.97), (9, 2_000, 1)])
 def test_recall_scores_and_ties(index, table, vectors, confidence, block_components, recall):
-    expected = brute_force(vectors, range(0, 3_000, 20))
+    expected = true_neighbours(vectors, range(0, 3_000, 20))
     found = index.search(table.where("vec_id % 20 = 0"), confidence=confidence, block_components=block_components)
     rows = {(row.query_id, row.vec_id): (row.score, row["rank"]) for row in found.collect()}
     right = [pair for pair in rows.keys() & expected if rows[pair] == pytest.approx(expected[pair], abs=1e-12)]
