@@ -1,4 +1,8 @@
-"""From raw documents to training sequences: five stages, each on all that the one before it kept."""
+"""From raw documents to training sequences: five stages, each on all that the one before it kept.
+
+Every stage works on whole texts of any length, ignores extra columns, passes nulls in ``lang``, ``source`` and
+``n_chars`` through, and turns an empty table into an empty one. Null and empty texts pass all filters.
+"""
 
 from __future__ import annotations
 
@@ -14,18 +18,18 @@ from riskloom.llm.toxicity import score_toxicity
 from riskloom.sources.tables import read_table
 from riskloom.sources.workspace import Workspace
 
-# What every stage but the last returns. Other columns of its input are ignored.
+# What every stage but the last returns.
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the learned lexicon rejects. Each row is judged by its text alone."""
+    """Drop the documents that the learned lexicon rejects. Repeated rows stay or go together."""
     scored = score_toxicity(docs.select(DOCUMENT_COLUMNS), train_lexicon(spark, sf_dir))
     return scored.where("predicted = 0").select(DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of copies and near copies, and all texts without words.
+    """Keep the first of each group of copies and near copies.
 
     From here on ids are unique: a row without one goes, and of rows that share one, a single row stays.
     """
@@ -33,7 +37,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut later occurrences of long passages and recount the characters. A document that is cut to nothing goes."""
+    """Cut later occurrences of long passages and recount the characters.
+
+    A document that is cut to nothing goes. Null and repeated ids are treated as in the stage before.
+    """
     cleaned = remove_repeated_passages(docs.select(DOCUMENT_COLUMNS))
     n_chars = F.when(F.col("removed_words") > 0, F.length("text")).otherwise(F.col("n_chars"))
     # As an ordinary filter, Spark would move this test below the cutting and so cut every text twice.
@@ -42,13 +49,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a test item of the benchmark. Null and empty texts stay."""
+    """Drop the documents that hold a test item of the benchmark. Repeated rows stay or go together."""
     marked = mark_contamination(docs.select(DOCUMENT_COLUMNS), read_benchmark(spark, sf_dir))
     return marked.where("NOT contaminated").select(DOCUMENT_COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into sequences of token ids, bucketed by length. A null text is an empty one."""
+    """Cut the documents into sequences of token ids, bucketed by length. Every row gives at least one."""
     return bucket_by_length(decompose(docs))
 
 
