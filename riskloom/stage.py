@@ -3,18 +3,14 @@
 from __future__ import annotations
 
 import dataclasses
+import json
 
 from pyspark.ml.param import Params
-from pyspark.ml.util import (
-    DefaultParamsReader,
-    DefaultParamsWriter,
-    MLReadable,
-    MLReader,
-    MLWritable,
-    MLWriter,
-)
+from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 
+from riskloom.execution import small_frame
+
 
 class Stage(MLReadable, MLWritable):
     """Mix into a dataclass that also extends ``Estimator``, ``Model`` or ``Transformer``.
@@ -51,8 +47,10 @@ class _StageWriter(MLWriter):
                 models.append(field.name)
             else:
                 values[field.name] = value
-        contents = {"values": values, "tables": tables, "models": models}
-        DefaultParamsWriter.saveMetadata(self.stage, path, self.sparkSession, extraMetadata=contents)
+        # Spark ML's own metadata writer sends this one line through a Python worker per core.
+        name = f"{type(self.stage).__module__}.{type(self.stage).__name__}"
+        metadata = {"class": name, "uid": self.stage.uid, "values": values, "tables": tables, "models": models}
+        small_frame(self.sparkSession, [(json.dumps(metadata),)], "value string").write.text(f"{path}/metadata")
 
 
 class _StageReader(MLReader):
