@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from copy import copy
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from riskloom.execution import cut_lineage
 from riskloom.functions.sql import quote
 from riskloom.llm.batches import slices
 from riskloom.operators.lookup import join_lookup
@@ -69,16 +69,6 @@ def one_row_per_id(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.withColumn(rank, F.row_number().over(order)).where(F.col(rank) == 1).drop(rank)
 
 
-def split_groups(rows: DataFrame, key: str, load: Column, capacity: int, identity: Sequence[str]) -> DataFrame:
-    """Deal each group of the stored ``rows`` into ``parts`` parts that carry about ``capacity`` at most.
-
-    Adds that number and each row's ``part``, which is a hash of its ``identity`` columns.
-    """
-    loads = rows.groupBy(key).agg(F.ceil(F.sum(load) / capacity).alias("parts"))
-    counted = join_lookup(rows, cut_lineage(loads.where("parts > 1")), [key]).fillna({"parts": 1})
-    return counted.withColumn("part", F.pmod(F.xxhash64(*identity), F.col("parts")))
-
-
 class Scratch:
     """Intermediate tables in a new folder inside the shared one, which goes when the block ends.
 
@@ -89,6 +79,7 @@ class Scratch:
     def __init__(self, spark: SparkSession, job: str):
         self._spark, self._job = spark, job
         self._folder = Workspace.for_job(spark, f"{job}-scratch")
+        self._files: int | None = None
 
     def __enter__(self) -> Scratch:
         return self
@@ -97,6 +88,12 @@ class Scratch:
         path = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder.root)
         path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
 
+    def in_files(self, files: int) -> Scratch:
+        """The same folder for narrow tables, each written as so many files instead of a tiny one per task."""
+        compact = copy(self)
+        compact._files = files
+        return compact
+
     def store(self, name: str, df: DataFrame) -> DataFrame:
         """Compute ``df`` once; the returned copy can be read until the block ends."""
         return self._write(self._folder.path(name), df)
@@ -106,11 +103,25 @@ class Scratch:
         return self._write(Workspace.for_job(self._spark, self._job).path(name), df)
 
     def _write(self, path: str, df: DataFrame) -> DataFrame:
+        df = df.repartition(self._files) if self._files else df
         with _setting(self._spark, _SHUFFLE_CLEANUP, "true"):
             df.write.parquet(path, compression="zstd")
         return self._spark.read.schema(df.schema).parquet(escape_glob(path))
 
 
+def split_groups(
+    rows: DataFrame, key: str, load: Column, capacity: int, identity: Sequence[str], scratch: Scratch
+) -> DataFrame:
+    """Deal each group of the stored ``rows`` into ``parts`` parts that carry about ``capacity`` at most.
+
+    Adds that number and each row's ``part``, which is a hash of its ``identity`` columns.
+    """
+    loads = rows.groupBy(key).agg(F.ceil(F.sum(load) / capacity).alias("parts"))
+    crowded = scratch.store(f"crowded-{key}", loads.where("parts > 1"))
+    counted = join_lookup(rows, crowded, [key]).fillna({"parts": 1})
+    return counted.withColumn("part", F.pmod(F.xxhash64(*identity), F.col("parts")))
+
+
 @contextmanager
 def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     before = spark.conf.get(key)

@@ -33,6 +33,8 @@ FAMILY_SETS = 512
 FAMILY_SET_SIZE = 1024
 # A longer inverted list is cut into segments, and every two of them meet in a task of their own.
 SEGMENT_ENTRIES = 128
+# What is derived from the sets of so many blocks fills one file.
+BLOCKS_PER_FILE = 32
 
 # A family's unit is its clan's hub or, outside a clan, its own first set.
 _FAMILIES_SCHEMA = f"""
@@ -71,12 +73,13 @@ def jaccard_join(
         describe = partial(describe_sets, width=shingle_words, threshold=least)
         sets = scratch.store("sets", corpus.apply(describe, frequencies, SETS_SCHEMA))
 
-        outcomes = _join_sets(sets.where("kin IS NOT NULL"), least, count_links, scratch)
+        compact = scratch.in_files(corpus.blocks // BLOCKS_PER_FILE + 1)
+        outcomes = _join_sets(sets.where("kin IS NOT NULL"), least, count_links, compact)
         found = join_lookup(sets.select("doc_id", "size", "fingerprint"), outcomes, ["fingerprint"])
         columns = {"n_shingles": "size", "component_id": "coalesce(root, doc_id)"}
         if count_links:
             columns["n_links"] = "coalesce(links, 0)"
-        return scratch.keep("components", found.select("doc_id", *named(**columns)))
+        return compact.keep("components", found.select("doc_id", *named(**columns)))
 
 
 def drop_near_duplicates(
@@ -101,8 +104,8 @@ def _join_sets(sets: DataFrame, threshold: Fraction, count_links: bool, scratch:
     spokes = scratch.store("spokes", beside_hub.where(in_clan).select("set_id", "hub"))
 
     members = distinct.select("set_id", "kin", "size", "copies").join(spokes, "set_id", "left")
-    families = scratch.store("families", _families(members, sets, threshold))
-    candidates = scratch.store("candidates", _with_bridges(_candidates(families), hubs, threshold))
+    families = scratch.store("families", _families(members, sets, threshold, scratch))
+    candidates = scratch.store("candidates", _with_bridges(_candidates(families, scratch), hubs, threshold))
     links = scratch.store("links", _links(families, candidates.where("NOT bridged"), threshold))
 
     bridges = candidates.where("bridged").select("one", "other")
@@ -131,7 +134,7 @@ def _hubs(distinct: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
     return hubs.selectExpr("kin", "hub", "struct(size, shared) AS hub_set")
 
 
-def _families(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _families(members: DataFrame, sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
     def found_family(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("set_id")
         shingles, lengths = list_values(rows["shared"])
@@ -147,12 +150,12 @@ def _families(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataF
         )
 
     members = members.withColumn("branch", F.xxhash64("kin", "hub"))
-    members = split_groups(members, "branch", _family_share(), FAMILY_SETS * FAMILY_SET_SIZE, ["set_id"])
+    members = split_groups(members, "branch", _family_share(), FAMILY_SETS * FAMILY_SET_SIZE, ["set_id"], scratch)
     members = members.join(sets.select("set_id", "shared"), "set_id")
     return members.groupBy("kin", "hub", "part").applyInArrow(found_family, _FAMILIES_SCHEMA)
 
 
-def _candidates(families: DataFrame) -> DataFrame:
+def _candidates(families: DataFrame, scratch: Scratch) -> DataFrame:
     """The pairs of different units that may hold a link."""
     segment_pair = ["shingle", "low_part", "high_part"]
 
@@ -165,7 +168,7 @@ def _candidates(families: DataFrame) -> DataFrame:
     entries = families.select("in_clan", "unit", F.inline("entries"))
     of_clans = entries.where("in_clan").groupBy("unit", "shingle").agg(*named(size="min(size)", reach="max(reach)"))
     entries = entries.where("NOT in_clan").drop("in_clan").unionByName(of_clans)
-    entries = split_groups(entries, "shingle", F.lit(1), SEGMENT_ENTRIES, ["unit"])
+    entries = split_groups(entries, "shingle", F.lit(1), SEGMENT_ENTRIES, ["unit"], scratch)
     entries = entries.selectExpr("*", "explode(sequence(0, parts - 1)) AS other").select(
         "shingle", "size", "reach", "unit", *named(low_part="least(part, other)", high_part="greatest(part, other)")
     )

@@ -21,6 +21,8 @@ from riskloom.llm.sparse_suffixes import MATCH_SCHEMA, RETAINED_SCHEMA, SUFFIX_S
 
 # The suffixes of a more common seed are sorted in parts, whose first occurrences are compared afterwards.
 PART_SUFFIXES = 1024
+# What is derived from so many suffixes fills one file.
+SUFFIXES_PER_FILE = 2_000_000
 
 _WORD = re.compile(r"[^ \t-\r]+")
 _CUT_SCHEMA = "text string, repeated_words long, removed_words long, removed_spans array<struct<start long, end long>>"
@@ -68,13 +70,14 @@ def _repeated_ranges(texts: DataFrame, steps: SparseSuffixes) -> DataFrame:
     group = ["seed", "part"]
     with Scratch(texts.sparkSession, "repeated-passages") as scratch:
         retained = scratch.store("retained", texts.mapInArrow(steps.retain, RETAINED_SCHEMA))
-        retained = split_groups(retained, "seed", F.lit(1), PART_SUFFIXES, ["doc_id", "position"])
+        compact = scratch.in_files(retained.count() // SUFFIXES_PER_FILE + 1)
+        retained = split_groups(retained, "seed", F.lit(1), PART_SUFFIXES, ["doc_id", "position"], compact)
         tied = retained.withColumn("ties", F.count("*").over(Window.partitionBy(group))).where("ties > 1 OR parts > 1")
         wanted = tied.groupBy("doc_id").agg(*named(wanted="collect_list(struct(seed, part, parts, position))"))
 
-        suffixes = texts.join(scratch.store("wanted", wanted), "doc_id").mapInArrow(steps.fetch_sides, SUFFIX_SCHEMA)
+        suffixes = texts.join(compact.store("wanted", wanted), "doc_id").mapInArrow(steps.fetch_sides, SUFFIX_SCHEMA)
         suffix_array = suffixes.repartition(*group).sortWithinPartitions(*group, "after")
-        found = scratch.store("found", suffix_array.mapInArrow(steps.compare, MATCH_SCHEMA))
+        found = compact.store("found", suffix_array.mapInArrow(steps.compare, MATCH_SCHEMA))
 
         same_run = Window.partitionBy("unsettled").orderBy("doc_id", "start")
         across_parts = (
@@ -84,7 +87,7 @@ def _repeated_ranges(texts: DataFrame, steps: SparseSuffixes) -> DataFrame:
         )
         settled = found.where("unsettled IS NULL").unionByName(across_parts.drop("next"))
         spans = settled.groupBy("doc_id").agg(*named(spans="collect_list(struct(start, end, is_later))"))
-        return scratch.keep("spans", spans)
+        return compact.keep("spans", spans)
 
 
 def _cut(text: str, spans: pa.StructArray) -> dict:
