@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from riskloom.execution import cut_lineage
 from riskloom.functions.sql import all_of, named, quote, quoted, with_columns
@@ -20,13 +20,19 @@ HOT_KEY_SAMPLE = 0.01
 
 def row_bytes(df: DataFrame) -> str:
     """An expression for the memory that one row of ``df`` takes in a hash table."""
-    sizes = [f"{32 + 8 * len(df.columns)}L"]
-    for field in df.schema:
+    return " + ".join(["32L", *_field_bytes(df.schema, "")])
+
+
+def _field_bytes(fields: StructType, prefix: str) -> Iterator[str]:
+    yield f"{8 * len(fields)}L"
+    for field in fields:
+        value = prefix + quote(field.name)
         if isinstance(field.dataType, (StringType, BinaryType)):
-            sizes.append(f"coalesce(octet_length({quote(field.name)}), 0)")
+            yield f"coalesce(octet_length({value}), 0)"
         elif isinstance(field.dataType, ArrayType):
-            sizes.append(f"coalesce(16 + 8 * array_size({quote(field.name)}), 0)")
-    return " + ".join(sizes)
+            yield f"coalesce(16 + 8L * array_size({value}), 0)"
+        elif isinstance(field.dataType, StructType):
+            yield from _field_bytes(field.dataType, f"{value}.")
 
 
 def measure_bytes(df: DataFrame) -> int:

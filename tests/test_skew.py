@@ -57,6 +57,10 @@ def test_lookup_size_counts_text(spark):
     assert measure_bytes(spark.range(10).selectExpr("id", "repeat('x', 5000) AS remark")) > 50_000
 
 
+def test_lookup_size_counts_nested_lists(spark):
+    assert measure_bytes(spark.range(10).selectExpr("struct(id, sequence(1L, 1000L) AS `a.b`) AS nested")) > 80_000
+
+
 def test_keys_at_ranks_cope_with_clusters_and_extremes(spark):
     chance = random.Random(1)
     keys = {-(2**63), 2**63 - 1, *range(10**10, 10**10 + 5000), *chance.sample(range(-(2**40), 2**40), 500)}
