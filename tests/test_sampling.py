@@ -12,7 +12,7 @@ from riskloom.plans import sampling
 from riskloom.schema import NUMERICS
 from riskloom.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_rows, cluster_layout, pandas_loans
+from tests.support import assert_rows, cluster_layout, pandas_loans, spark_settings
 
 
 @pytest.fixture(scope="module")
@@ -109,6 +109,17 @@ def test_the_minority_may_be_the_good_loans(spark):
     assert grown.label.value_counts().to_dict() == {1: 102, 0: 98} and grown.row_id.is_unique
 
 
+@pytest.mark.parametrize("sampler", [resampling.oversample, lambda rows: resampling.smote(rows, ["x"])])
+def test_the_draws_from_a_tiny_minority_stay_where_they_are(spark, monkeypatch, sampler):
+    rows = classes(spark, 12_000, 6)
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        added = sampler(rows).selectExpr("*", "spark_partition_id() AS task").where("row_id >= 12006").collect()
+    shares = pd.Series(row.task for row in added).value_counts(normalize=True)
+    assert shares.max() < 1.1 / spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(resampling, "MAX_SHUFFLED_DRAWS", math.inf)
+    assert_rows(sampler(rows).where("row_id >= 12006"), [row[:-1] for row in added])
+
+
 def test_smote_interpolates_towards_true_neighbours(spark, small_tables):
     loans = pandas_loans(small_tables).dropna(subset=["label", *NUMERICS]).set_index("row_id")
     minority = loans.loc[loans.label == 1, list(NUMERICS)]
