@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -102,3 +104,40 @@ def true_neighbours(vectors: dict, query_ids, k: int = 5) -> dict:
         order = [row for row in np.lexsort((ids, -cosines))[: k + 1] if ids[row] != query_id][:k]
         nearest |= {(query_id, ids[row]): (cosines[row], rank) for rank, row in enumerate(order, 1)}
     return nearest
+
+
+def lloyd(rows: list[tuple], k: int, rounds: int, seed: int, scale: float = 256) -> tuple[list[tuple], list[list[int]]]:
+    """Each vector's id, cluster and distance, and the centroids, in Python's integers."""
+    points = np.array([[math.floor(scale * float(x)) for x in vector] for _, vector in rows], object)
+    draws = [(key is None, hashlib.sha256(f"{seed}:{key}".encode()).hexdigest(), list(vector)) for key, vector in rows]
+    centroids = points[sorted(range(len(rows)), key=draws.__getitem__)[:k]]
+    for done in range(rounds + 1):
+        distances = [((centroids - point) ** 2).sum(axis=1).tolist() for point in points]
+        clusters = np.array([own.index(min(own)) for own in distances])
+        for cluster in set(clusters) if done < rounds else ():
+            centroids[cluster] = points[clusters == cluster].sum(axis=0) // int((clusters == cluster).sum())
+    return [(row[0], cluster, min(own)) for row, cluster, own in zip(rows, clusters, distances)], centroids.tolist()
+
+
+def collocations(rows: list[tuple], top: int, max_words: int, min_count: int, percent: int = 50) -> list[tuple]:
+    """The ranked phrases of rows that hold a language and a text."""
+    counts = defaultdict(Counter)
+    for lang, text in rows:
+        for words in map(words_of, re.split(r"[.,;:!?\n-\r]", text or "")):
+            for width in range(1, max_words + 1):
+                counts["und" if lang is None else lang].update(runs_of(words, width))
+
+    ranked = []
+    for lang, f in counts.items():
+        candidates = [phrase for phrase, a in f.items() if len(phrase) > 1 and a >= min_count]
+        inside = ((run, own) for own in candidates for width in range(2, len(own)) for run in runs_of(own, width))
+        subsumed = {run for run, longer in inside if 100 * f[longer] >= percent * f[run]}
+        scored = []
+        for phrase in set(candidates) - subsumed:
+            parts = [(f[phrase[:cut]], f[phrase[cut:]]) for cut in range(1, len(phrase))]
+            scores = [10**6 * f[phrase] ** 2 // math.prod(pair) for pair in parts]
+            scored.append((-min(scores), -f[phrase], " ".join(phrase), parts[scores.index(min(scores))]))
+        n = sum(a for phrase, a in f.items() if len(phrase) == 1)
+        for rank, (score, a, phrase, pair) in enumerate(sorted(scored)[:top], 1):
+            ranked.append((lang, rank, phrase, -a, *pair, n, -score))
+    return sorted(ranked)
