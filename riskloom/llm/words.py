@@ -40,6 +40,12 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(combined)
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """The hash of each whole string."""
+    data, bounds = column_bytes(strings)
+    return _hash_spans(data.tobytes() + bytes(8), bounds[:-1], np.diff(bounds))
+
+
 def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct hashes in order, the number among them of each given one, and a place at which each occurs."""
     # Sorting with the places in the lowest bits is three times faster than an argsort, and nearly always enough.
