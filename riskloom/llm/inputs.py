@@ -12,6 +12,7 @@ from riskloom.sources.tables import read_table
 # Which of how many folds each model must not learn from.
 LANGUAGE_TEST_FOLD = 2, 7
 TOXICITY_TEST_FOLD = 1, 3
+IDENTIFIER_TEST_FOLD = 0, 5
 
 # Everything up to the last sentence, and that sentence.
 _LAST_SENTENCE = r"(?s)\A(.*[.?!])\s+(\S.*)"

@@ -7,10 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.clustering import cluster_vectors
+from riskloom.llm.collocations import mine_collocations
 from riskloom.llm.decontamination import mark_contamination
 from riskloom.llm.html_extraction import extract_main_text, train_extractor
-from riskloom.llm.inputs import LANGUAGE_TEST_FOLD, TOXICITY_TEST_FOLD, in_fold, read_benchmark, train_lexicon
+from riskloom.llm.inputs import (
+    IDENTIFIER_TEST_FOLD,
+    LANGUAGE_TEST_FOLD,
+    TOXICITY_TEST_FOLD,
+    in_fold,
+    read_benchmark,
+    train_lexicon,
+)
 from riskloom.llm.jaccard_join import jaccard_join
+from riskloom.llm.language_id import identify_languages, train_identifier
 from riskloom.llm.language_model import score_texts
 from riskloom.llm.license_scan import scan_licenses
 from riskloom.llm.packing import bucket_by_length, decompose
@@ -79,3 +89,26 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every document without the passages of 50 words or more that occur earlier in the corpus."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "repeated_words", "removed_words", "removed_spans")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every embedding into one of 40 clusters, each given with its inertia and a digest of its centroid."""
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings"), k=40, dimensions=64, rounds=5, seed=2)
+    clusters = found.clusters.selectExpr(
+        "cluster", "inertia AS cluster_inertia", "sha2(array_join(centroid, ','), 256) AS centroid_sha256"
+    )
+    members = found.members.join(F.broadcast(clusters), "cluster")
+    inertia = F.lit(found.inertia).cast("long").alias("inertia")
+    return members.select("vec_id", "cluster", "distance", "cluster_inertia", inertia, "centroid_sha256")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List, per language, the 2,000 phrases of two or three words that hold together most strongly."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document with a network learned from four fifths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*IDENTIFIER_TEST_FOLD)
+    identified = identify_languages(docs, train_identifier(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -1,5 +1,6 @@
 """The corpus jobs with their production settings on the sample tables."""
 
+import hashlib
 import html
 import os
 import zlib
@@ -11,9 +12,11 @@ import pytest
 from tokenizers import Tokenizer
 
 from riskloom.llm import jobs
+from riskloom.llm.collocations import COLLOCATIONS_SQL
 from riskloom.llm.packing import DEFAULT_TOKENIZER
-from tests.llm.brute_force import all_pairs, assert_matches_every_run, license_matches, true_neighbours
+from tests.llm.brute_force import all_pairs, assert_matches_every_run, license_matches, lloyd, true_neighbours
 from tests.llm.corpus import by_id, runs_of, words_of
+from tests.support import assert_matches_sql, assert_rows
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +97,24 @@ def test_page_jobs_take_their_own_tables(spark, medium_tables, tmp_path):
     assert [extracted[page_id].text for page_id in pages.page_id] == list(pages.text)
     judged = by_id(jobs.url_verdicts(spark, medium_tables, some, [["allow", "org", "/"]]), "page_id")
     assert all((row.verdict == "block") != (row.rule == "org/") for row in map(judged.get, pages.page_id[:40]))
+
+
+def test_embedding_clusters(spark, medium_tables):
+    vectors = pd.read_parquet(f"{medium_tables}/embeddings.parquet")
+    members, centroids = lloyd(list(zip(vectors.vec_id, vectors.embedding)), k=40, rounds=5, seed=2)
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
+    inertias = [sum(distance for _, own, distance in members if own == cluster) for cluster in range(40)]
+    found = jobs.embedding_clusters(spark, medium_tables)
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "bigint", "bigint", "string"]
+    assert_rows(found, [(*member, inertias[member[1]], sum(inertias), digests[member[1]]) for member in members])
+
+
+def test_phrase_collocations(spark, medium_tables):
+    assert_matches_sql(jobs.phrase_collocations(spark, medium_tables), COLLOCATIONS_SQL, medium_tables)
+
+
+def test_languages_of_held_out_documents(spark, medium_tables, texts):
+    found = jobs.document_languages(spark, medium_tables).toPandas()
+    assert sorted(found.doc_id) == sorted(texts) and found.held_out.equals(remainders(found.doc_id, 5) == 0)
+    tested = found[found.held_out].merge(pd.read_parquet(f"{medium_tables}/documents.parquet"))
+    assert (tested.lang_pred == tested.lang).mean() > 0.98 and found.score.between(0, 1).all()
