@@ -30,11 +30,18 @@ def _field_bytes(fields: StructType, prefix: str) -> Iterator[str]:
         if isinstance(field.dataType, (StringType, BinaryType)):
             yield f"coalesce(octet_length({value}), 0)"
         elif isinstance(field.dataType, ArrayType):
-            yield f"coalesce(16 + 8L * array_size({value}), 0)"
+            yield f"coalesce(16 + {_element_bytes(field.dataType, value)}, 0)"
         elif isinstance(field.dataType, StructType):
             yield from _field_bytes(field.dataType, f"{value}.")
 
 
+def _element_bytes(array_type: ArrayType, value: str) -> str:
+    sizes = list(_field_bytes(StructType().add("element", array_type.elementType), ""))
+    if len(sizes) == 1:
+        return f"8L * array_size({value})"
+    return f"aggregate({value}, 0L, (total, element) -> total + {' + '.join(sizes)})"
+
+
 def measure_bytes(df: DataFrame) -> int:
     return df.selectExpr(f"coalesce(sum({row_bytes(df)}), 0)").first()[0]
 
