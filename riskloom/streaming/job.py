@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from riskloom.functions.sql import named, quote, quoted, with_columns
+from riskloom.functions.sql import with_columns
 from riskloom.sources.batch_tables import BatchLog, UpsertTable
 from riskloom.sources.workspace import Workspace
 
@@ -42,7 +42,7 @@ class StreamJob:
 
 def keep_aggregate_current(aggregate: DataFrame, keys: Sequence[str], workspace: Workspace, name: str) -> StreamJob:
     """Upsert the groups of a streaming aggregation that changed in each batch into table ``name``."""
-    table = _group_table(aggregate, keys, workspace.folder(name))
+    table = UpsertTable(BatchLog(workspace.folder(name)), _stamped(aggregate, 0).schema, keys, ["batch_number"])
 
     def store(rows: DataFrame, batch_number: int) -> None:
         if not table.upsert(_stamped(rows, batch_number), batch_number):
@@ -52,41 +52,10 @@ def keep_aggregate_current(aggregate: DataFrame, keys: Sequence[str], workspace:
     return StreamJob(workspace, writer, lambda: table.read().drop("batch_number"))
 
 
-def keep_counts_current(
-    stream: DataFrame,
-    keys: Sequence[str],
-    counts: Mapping[str, str],
-    derive: Callable[[DataFrame], DataFrame],
-    workspace: Workspace,
-    name: str,
-) -> StreamJob:
-    """Add each batch's ``counts`` per group to those in table ``name``, and ``derive`` further columns from them.
-
-    This serves streams that Spark cannot aggregate in update mode, such as a join of two streams.
-    """
-
-    def count(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*quoted(keys)).agg(*named(**counts))
-
-    table = _group_table(derive(count(stream)), keys, workspace.folder(name))
-
-    def store(rows: DataFrame, batch_number: int) -> None:
-        parts = count(rows).unionByName(table.read().select(*quoted([*keys, *counts])))
-        totals = parts.groupBy(*quoted(keys)).agg(*named(**{name: f"sum({quote(name)})" for name in counts}))
-        if not table.upsert(_stamped(derive(totals), batch_number), batch_number):
-            consume(rows)
-
-    return StreamJob(workspace, stream.writeStream.foreachBatch(store), lambda: table.read().drop("batch_number"))
-
-
 def _stamped(rows: DataFrame, batch_number: int) -> DataFrame:
     return with_columns(rows, batch_number=f"{batch_number}L")
 
 
-def _group_table(groups: DataFrame, keys: Sequence[str], folder: Workspace) -> UpsertTable:
-    return UpsertTable(BatchLog(folder), _stamped(groups, 0).schema, keys, ["batch_number"])
-
-
 def consume(batch: DataFrame) -> None:
     """Run a batch whose output is already stored; Spark saves a batch's state only when it is run."""
     batch.write.format("noop").mode("append").save()

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from riskloom.functions.sql import all_present, named, quote, with_columns
 from riskloom.operators.metrics import COUNTS, Threshold, with_rates
 from riskloom.schema import LABEL, ROW_ID
+from riskloom.sources.bucketed import read_bucketed, write_bucketed
 from riskloom.sources.score_log import successful_calls
 from riskloom.sources.tables import labelled
-from riskloom.sources.workspace import Workspace, escape_glob
-from riskloom.streaming.job import StreamJob, keep_aggregate_current, keep_counts_current
+from riskloom.sources.workspace import Workspace
+from riskloom.streaming.job import StreamJob, keep_aggregate_current
 
 
 def default_rate_tracker(loans: DataFrame, column: str, workspace: Workspace) -> StreamJob:
@@ -29,15 +30,14 @@ def daily_metrics_tracker(
 ) -> StreamJob:
     """Keep each model's confusion counts and rates per day; a late score counts on its own day.
 
-    The labels of ``loans`` are fixed on the first start. They pass once into the state of the join,
-    where they stay partitioned by id, so a batch looks up its own scores and never scans them again.
+    The labels of ``loans`` are fixed on the first start. They are stored in sorted buckets, so a batch shuffles only
+    its own scores and the join keeps no state. Only the keys of the scores are remembered, to tell copies.
     """
     labels = labelled(loans).select(ROW_ID, LABEL)
-    fixed = workspace.once("labels", lambda folder: folder.write("rows", labels))
-    labels = workspace.spark.readStream.schema(labels.schema).parquet(escape_glob(fixed.path("rows")))
+    labels = read_bucketed(workspace.once("labels", lambda folder: write_bucketed(labels, ROW_ID, folder)))
 
     scores = successful_calls(score_log).dropDuplicates(["model_name", ROW_ID])
     predicted = with_columns(Threshold(threshold).transform(scores), score_date="date(scored_at)")
     keys = ["model_name", "score_date"]
-    judged = predicted.select(*keys, ROW_ID, "prediction").join(labels, ROW_ID)
-    return keep_counts_current(judged, keys, COUNTS, with_rates, workspace, "daily_metrics")
+    counts = predicted.select(*keys, ROW_ID, "prediction").join(labels, ROW_ID).groupBy(*keys).agg(*named(**COUNTS))
+    return keep_aggregate_current(with_rates(counts), keys, workspace, "daily_metrics")
