@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.execution import small_frame
 from riskloom.functions.sql import literal
-from riskloom.schema import ATTRIBUTES, LABEL, ROW_ID, SOURCE_COLUMNS
+from riskloom.operators.reshape import tagged, union_all
+from riskloom.schema import ATTRIBUTES, LABEL, RECORD_TYPES, ROW_ID, SOURCE_COLUMNS
 from riskloom.sources.batch_tables import BatchLog
 from riskloom.sources.deliveries import DeliveryTable
 from riskloom.sources.lines import accepted_lines, number_lines, parse_lines, read_lines
+from riskloom.sources.records import Dialect, read_records
 from riskloom.sources.tables import read_code_book, read_decoded_applications, read_table, with_label
 from riskloom.sources.workspace import Workspace
 
@@ -48,6 +52,39 @@ def load_application_files(
     return table
 
 
+def load_quoted_files(
+    spark: SparkSession,
+    files: str,
+    output_dir: str | None = None,
+    separator: str = " ",
+    encoding: str = "utf-8",
+    line_end: str = "\n",
+    senders: Mapping[str, Mapping[str, str]] | None = None,
+) -> DataFrame:
+    """Load a folder of delimited files, whose records have an id and may quote their fields, into ``applications``.
+
+    Where senders differ, ``senders`` names the subfolders to read, each with its own separator, encoding or line
+    end. Also writes the ``quarantine`` of bad records with their reasons, and a ``report`` of the counts.
+    """
+    usual = Dialect(separator, encoding, line_end)
+    dialects = {f"{files}/{name}": replace(usual, **own) for name, own in (senders or {}).items()} or {files: usual}
+    records = union_all(
+        tagged(read_records(spark, str(path), RECORD_TYPES, dialect), encoding=dialect.encoding)
+        for path, dialect in dialects.items()
+    )
+    workspace = Workspace.for_job(spark, "load_quoted_files", output_dir)
+    stored = workspace.write_all(
+        applications=records.where("reason IS NULL").select(ROW_ID, "encoding", *SOURCE_COLUMNS),
+        quarantine=records.where("reason IS NOT NULL").drop(*SOURCE_COLUMNS),
+    )
+
+    table = stored["applications"]
+    report = (table.count(), len(table.columns), stored["quarantine"].count())
+    log.info("Loaded %d rows and %d columns; rejected %d records", *report)
+    workspace.write("report", small_frame(spark, [report], "rows bigint, columns int, rejected bigint"))
+    return table
+
+
 def merge_resent_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:

@@ -31,6 +31,9 @@ SOURCE_TYPES = {
     TARGET: "bigint",
 }
 
+# The fields of a quoted record, which brings its own id.
+RECORD_TYPES = {ROW_ID: "bigint", **SOURCE_TYPES, TARGET: "int"}
+
 SOURCE_COLUMNS = tuple(SOURCE_TYPES)
 ATTRIBUTES = tuple(name for name in SOURCE_COLUMNS if name != TARGET)
 NUMERICS = tuple(name for name in ATTRIBUTES if SOURCE_TYPES[name] == "bigint")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import codecs
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +33,8 @@ def read_lines(
     Lines end at LF, CR or CRLF unless ``line_end`` says otherwise.
     """
     raw_line = _decoded("value", encoding)
-    try:
+    with missing_path_explained(path):
         text = spark.read.text(path, lineSep=line_end)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise FileNotFoundError(f"No application files at {path}") from None
-        raise
     origin = {"source_file": "_metadata.file_path", "block_start": "_metadata.file_block_start"}
     return text.select(*named(**origin, raw_line=raw_line))
 
@@ -55,17 +53,36 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return numbered.drop("block_start", "_counter", "_shift")
 
 
+@contextmanager
+def missing_path_explained(path: str) -> Iterator[None]:
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"No application files at {path}") from None
+        raise
+
+
+def is_one_byte(encoding: str) -> bool:
+    """Whether an encoding extends ASCII by characters of one byte each."""
+    decoder = codecs.getincrementaldecoder(encoding)
+    characters = [decoder("replace").decode(bytes([byte])) for byte in range(256)]
+    return all(characters) and characters[:128] == list(map(chr, range(128)))
+
+
+def from_latin(text: str, encoding: str) -> str:
+    """What a text that was read as Latin-1 says in a one-byte ``encoding``."""
+    misread, meant = (literal(bytes(range(128, 256)).decode(name, "replace")) for name in ("latin-1", encoding))
+    return f"IF(octet_length({text}) = length({text}), {text}, translate({text}, {misread}, {meant}))"
+
+
 def _decoded(text: str, encoding: str) -> str:
     """Spark hands over a line's bytes as they are; this gives them their meaning."""
     if codecs.lookup(encoding).name == "utf-8":
         return text
-    ascii_bytes, high_bytes = bytes(range(128)), bytes(range(128, 256))
-    characters = high_bytes.decode(encoding, errors="replace")
-    keeps_ascii = ascii_bytes.decode(encoding, errors="replace") == ascii_bytes.decode("ascii")
-    if not keeps_ascii or len(characters) != len(high_bytes):
+    if not is_one_byte(encoding):
         raise ValueError(f"Encoding {encoding} is neither UTF-8 nor a one-byte extension of ASCII")
-    as_latin = f"decode(binary({text}), 'ISO-8859-1')"
-    return f"translate({as_latin}, {literal(high_bytes.decode('latin-1'))}, {literal(characters)})"
+    return from_latin(f"decode(binary({text}), 'ISO-8859-1')", encoding)
 
 
 def parse_lines(lines: DataFrame, separator: str = " ") -> DataFrame:
@@ -76,7 +93,7 @@ def parse_lines(lines: DataFrame, separator: str = " ") -> DataFrame:
     integer, is ``rejected`` with a reason. All others are ``accepted``. Works on streams too.
     """
     width = len(SOURCE_COLUMNS)
-    pieces = f"split(raw_line, {literal(_as_pattern(separator))}, {width + 1})"
+    pieces = f"split(raw_line, {literal(separator_pattern(separator))}, {width + 1})"
     fields = f"transform({pieces}, field -> IF({is_in('field', MISSING_TOKENS)}, NULL, field))"
 
     numbers = [position for position, data_type in enumerate(SOURCE_TYPES.values()) if data_type != "string"]
@@ -96,7 +113,7 @@ def parse_lines(lines: DataFrame, separator: str = " ") -> DataFrame:
     return with_columns(checked, **typed, status=status).drop("_fields")
 
 
-def _as_pattern(separator: str) -> str:
+def separator_pattern(separator: str) -> str:
     if not separator:
         raise ValueError("The separator must not be empty")
     return re.sub(r"[.$|()\[\]{}^?*+\\]", r"\\\g<0>", separator)
