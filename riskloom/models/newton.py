@@ -8,8 +8,8 @@ reach the exact optimum. Only those sums leave the executors.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
@@ -38,7 +38,10 @@ _HEAD = 6
 
 @dataclass(frozen=True)
 class Problem:
-    """One fit. Arrays have an entry for the intercept, then one for each of ``features``."""
+    """One fit. Arrays have an entry for the intercept, then one for each of ``features``.
+
+    An entry that has one of the ``tables`` reads its feature as a place in that table, and takes the value there.
+    """
 
     features: Sequence[int]
     penalty: np.ndarray
@@ -46,6 +49,7 @@ class Problem:
     largest_values: np.ndarray
     default_weight: float
     held_out: int | None
+    tables: Mapping[int, np.ndarray] = field(default_factory=dict)
 
     @property
     def sum_count(self) -> int:
@@ -122,7 +126,7 @@ class _Descent:
             return
 
         gradient = sums[_HEAD : _HEAD + size] + penalty * self.point
-        inverse, determined = _invert(sums[_HEAD + size :].reshape(size, size) + np.diag(penalty))
+        inverse, determined = invert(sums[_HEAD + size :].reshape(size, size) + np.diag(penalty))
         step = inverse @ gradient
         real_step = np.maximum(np.abs(step) - _FLOAT_NOISE * np.abs(self.point), 0)
         converged = real_step @ self.problem.largest_values <= TOLERANCE
@@ -132,7 +136,7 @@ class _Descent:
         self.finished |= converged
 
 
-def _invert(hessian: np.ndarray) -> tuple[np.ndarray, bool]:
+def invert(hessian: np.ndarray) -> tuple[np.ndarray, bool]:
     """The inverse along the directions that the data determine, and whether they are all of them."""
     scale = np.sqrt(np.diag(hessian))
     scale[scale == 0] = 1
@@ -170,6 +174,8 @@ def _sum_over_blocks(
 def _add_block(sums: np.ndarray, problem: Problem, point: np.ndarray, matrix: np.ndarray, fold: int) -> None:
     labels = matrix[0]
     x = matrix[[_INTERCEPT_ROW, *(_INTERCEPT_ROW + 1 + feature for feature in problem.features)]]
+    for entry, table in problem.tables.items():
+        x[entry] = table[x[entry].astype(np.intp)]
     log_odds = point @ x
     # Everything follows from the log-odds against the true class, in a form that cannot overflow.
     sign = 1 - 2 * labels
