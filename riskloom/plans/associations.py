@@ -8,15 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql import with_columns
 from riskloom.operators import contingency, correlation, group_tests, redundancy
+from riskloom.operators.features import IndicatorProducts
 from riskloom.operators.reshape import PAIR_KEYS, sorted_pairs, stack_tables
+from riskloom.operators.wide_correlation import strong_pairs
 from riskloom.schema import CODED, LABEL, MEASURES, NUMERICS
-from riskloom.sources.tables import labelled, read_applications, read_decoded_applications, read_train_and_test
+from riskloom.sources.tables import (
+    labelled,
+    read_applications,
+    read_code_book,
+    read_decoded_applications,
+    read_train_and_test,
+)
 from riskloom.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 # The coded attributes that tell what an applicant owns.
 WEALTH_ATTRIBUTES = ("checking_status", "savings", "property", "housing", "telephone")
+# The numbers whose effect may differ from level to level of a coded attribute.
+INTERACTING = ("duration_months", "credit_amount", "installment_rate", "age", "purchase_price")
 
 
 def association_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -122,6 +132,16 @@ def collinear_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return redundancy.redundant_pairs(read_decoded_applications(spark, data_dir), MEASURES, CODED)
 
 
+def screen_wide_features(
+    spark: SparkSession, data_dir: str, threshold: float = redundancy.STRONG_CORRELATION
+) -> DataFrame:
+    """The strongly correlated pairs among hundreds of candidate features: numbers, indicators and their products."""
+    book = read_code_book(spark, data_dir)
+    products = IndicatorProducts({name: list(book.levels[name].values()) for name in CODED}, INTERACTING)
+    wide = products.transform(book.transform(read_applications(spark, data_dir)))
+    return strong_pairs(wide, [*MEASURES, *products.outputs()], threshold)
+
+
 def rank_dependent_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numerics that depend on other attributes, ranked by how closely they follow default."""
     return redundancy.rank_dependent_numerics(labelled(read_decoded_applications(spark, data_dir)), NUMERICS, CODED)
