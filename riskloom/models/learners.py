@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -68,15 +68,35 @@ class SparkLearner:
     def estimator(self, feature_count: int, total_weight: float) -> Estimator:
         return self.estimator_class(**self.settings)
 
+    def reached_cap(self, fitted: Model) -> bool:
+        """Whether a fit that is meant to converge ran out of iterations instead."""
+        return False
 
-class _Perceptron(SparkLearner):
+
+class BoostedLearner(SparkLearner):
+    """Its ``trees`` are Spark ML's iterations. Searches let fits that differ only in that number share their trees."""
+
+    @property
+    def trees(self) -> int:
+        return self.settings["maxIter"]
+
+    def with_settings(self, **settings: object) -> BoostedLearner:
+        return super().with_settings(**{"maxIter" if name == "trees" else name: own for name, own in settings.items()})
+
+
+class _Converging(SparkLearner):
+    def reached_cap(self, fitted: Model) -> bool:
+        return fitted.summary().totalIterations >= fitted.getMaxIter()
+
+
+class _Perceptron(_Converging):
     """Its ``layers`` setting lists the hidden layers only, so that it fits any number of features."""
 
     def estimator(self, feature_count: int, total_weight: float) -> Estimator:
         return self.estimator_class(**self.settings).setLayers([feature_count, *self.settings["layers"], 2])
 
 
-class _SupportVectorMachine(SparkLearner):
+class _SupportVectorMachine(_Converging):
     """Its setting ``c`` multiplies the summed loss, whereas Spark ML penalises the mean loss."""
 
     def estimator(self, feature_count: int, total_weight: float) -> Estimator:
@@ -142,16 +162,24 @@ def randomised_trees(trees: int = 100, depth: int = 6, seed: int = DEFAULT_SEED)
     return random_forest(trees, depth, seed).with_settings(bootstrap=False)
 
 
-def boosted_trees(trees: int = 50, depth: int = 3, step: float = 0.2, seed: int = DEFAULT_SEED) -> SparkLearner:
+def boosted_trees(trees: int = 50, depth: int = 3, step: float = 0.2, seed: int = DEFAULT_SEED) -> BoostedLearner:
     """Gradient boosting on the log loss."""
     settings = {"maxIter": trees, "maxDepth": depth, "stepSize": step, "seed": seed}
-    return SparkLearner(_Boosting, settings)
+    return BoostedLearner(_Boosting, settings)
 
 
 def neural_net(
-    hidden: Sequence[int] = (8,), iterations: int = 60, scaled: Sequence[str] = (), seed: int = DEFAULT_SEED
+    hidden: Sequence[int] = (8,),
+    tolerance: float = 5e-4,
+    iterations: int = 2000,
+    scaled: Sequence[str] = (),
+    seed: int = DEFAULT_SEED,
 ) -> SparkLearner:
-    settings = {"layers": list(hidden), "maxIter": iterations, "seed": seed}
+    """A perceptron that trains until its loss has all but stopped falling, by the relative ``tolerance``.
+
+    A fit that uses up its ``iterations`` first gives a ``StoppedAtCap`` warning.
+    """
+    settings = {"layers": list(hidden), "tol": tolerance, "maxIter": iterations, "seed": seed}
     return _Perceptron(MultilayerPerceptronClassifier, settings, scaled)
 
 

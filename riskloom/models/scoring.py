@@ -42,6 +42,10 @@ TALLY_METRICS: dict[str, Callable[[Tally], float]] = {
 }
 
 
+def mean_log_loss(tally: Tally) -> float:
+    return tally.log_loss / (tally.tp + tally.fp + tally.fn + tally.tn)
+
+
 def check_metric(metric: Metric) -> None:
     if not (callable(metric) or metric == "auc" or metric in TALLY_METRICS):
         raise ValueError(f"Unknown metric {metric!r}; use auc, {', '.join(TALLY_METRICS)} or a function")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import warnings
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from math import ceil, isfinite
 from threading import Lock
 from typing import NamedTuple
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.execution import collect_bounded, cut_lineage, map_concurrently
-from riskloom.functions.sql import array, literal, named, quoted, with_columns
+from riskloom.functions.sql import array, literal, literal_array, named, quote, quoted, with_columns
 from riskloom.models import newton
 from riskloom.models.classifiers import WORKING_COLUMNS, Classifier, LogitModel, SparkModel, feature_vector
 from riskloom.models.learners import Learner, Logit
@@ -36,21 +37,34 @@ class NotConverged(RuntimeError):
     """A logistic fit did not reach its optimum."""
 
 
+class StoppedAtCap(UserWarning):
+    """A fit used up its iterations while it was still improving."""
+
+
 class NoTrainingRows(ValueError):
     """The table to train on is empty."""
 
 
+class Recoded(NamedTuple):
+    """A feature that is not stored: it takes the one of ``values`` whose place the stored feature ``source`` holds."""
+
+    source: str
+    values: Sequence[float]
+
+
 @dataclass(frozen=True)
 class Trial:
     """One fit: on all folds but ``held_out``, where it is scored, or else on and for all rows.
 
     ``start`` is a similar model that a logistic fit may start from; it only saves passes.
+    ``recoded`` defines those of its features that the training set does not store.
     """
 
     learner: Learner
     features: Sequence[str]
     held_out: int | None = None
     start: Classifier | None = None
+    recoded: Mapping[str, Recoded] = field(default_factory=dict)
 
 
 class Outcome(NamedTuple):
@@ -179,8 +193,18 @@ class TrainingSet:
             return list(map(Outcome, models, aucs(list(map(self._scored, trials, models)))))
         return outcomes
 
+    def rows_to_score(self, trial: Trial) -> DataFrame:
+        """The rows that a trial is judged on."""
+        return self._rows_of(trial).where("TRUE" if trial.held_out is None else f"{FOLD} = {trial.held_out}")
+
+    def _rows_of(self, trial: Trial) -> DataFrame:
+        recoded = {
+            name: f"{literal_array(values)}[int({quote(source)})]" for name, (source, values) in trial.recoded.items()
+        }
+        return with_columns(self.rows, **recoded)
+
     def _scored(self, trial: Trial, model: Classifier) -> DataFrame:
-        return model.transform(self.rows.where("TRUE" if trial.held_out is None else f"{FOLD} = {trial.held_out}"))
+        return model.transform(self.rows_to_score(trial))
 
     def _bounds(self, held_out: int | None) -> dict[str, tuple[float, float]]:
         summaries = [summary for summary in self._summaries if summary.fold != held_out]
@@ -206,11 +230,14 @@ class TrainingSet:
             if estimator.hasParam(parameter):
                 estimator.set(estimator.getParam(parameter), column)
 
-        rows = self.rows.where(f"NOT {FOLD} <=> {literal(trial.held_out)}")
+        rows = self._rows_of(trial).where(f"NOT {FOLD} <=> {literal(trial.held_out)}")
         if learner.default_weight != 1:
             rows = with_columns(rows, _weight=f"IF({LABEL} = 1, {literal(float(learner.default_weight))}, 1D)")
             estimator.setWeightCol("_weight")
         fitted = estimator.fit(rows.select("*", feature_vector(trial.features, scaling)))
+        if learner.reached_cap(fitted):
+            name, cap = type(estimator).__name__, estimator.getMaxIter()
+            warnings.warn(StoppedAtCap(f"{name} stopped after {cap} iterations without converging"), stacklevel=2)
         return SparkModel(list(trial.features), scaling, fitted)
 
     def solve_logits(self, trials: Sequence[Trial]) -> list[newton.Solution]:
@@ -228,14 +255,16 @@ class TrainingSet:
         # Dividing a feature by a unit multiplies its coefficient by that unit. So scaling changes
         # nothing but the penalty, and all trials can read the same unscaled blocks.
         _, units = _offsets_and_units(trial.features, self._scaling(trial))
-        bounds = self._bounds(None)
+        extremes = self._bounds(None) | {name: own.values for name, own in trial.recoded.items()}
+        sources = [trial.recoded[name].source if name in trial.recoded else name for name in trial.features]
         return newton.Problem(
-            features=[self.features.index(name) for name in trial.features],
+            features=list(map(self.features.index, sources)),
             penalty=np.append(0.0, units**2 / trial.learner.c),
             start=self._starting_point(trial),
-            largest_values=np.array([1.0, *(max(map(abs, bounds[name])) for name in trial.features)]),
+            largest_values=np.array([1.0, *(max(map(abs, extremes[name])) for name in trial.features)]),
             default_weight=trial.learner.default_weight,
             held_out=trial.held_out,
+            tables={1 + trial.features.index(name): np.array(own.values) for name, own in trial.recoded.items()},
         )
 
     def _starting_point(self, trial: Trial) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,6 +22,7 @@ from riskloom.sources.tables import read_table
 from riskloom.sources.workspace import Workspace
 from riskloom.stage import Stage
 
+# An ensemble travels with every task. ``LeafTable`` scores and explains larger ones.
 MAX_NODES = 1_000_000
 
 # What a split asks: an attribute, and a threshold or a code.
@@ -118,28 +119,11 @@ class TreeEnsemble(Stage, Model):
         scratch = Workspace.for_job(spark, "tree_export")
         model.save(scratch.path("model"))
         saved = scratch.read("model/data")
-        is_ensemble = "treeID" in saved.columns
-        saved = saved.selectExpr("treeID", "nodeData.*") if is_ensemble else saved.selectExpr("0 AS treeID", "*")
-
-        logistic = isinstance(model, GBTClassificationModel)
-        weights = list(model.treeWeights) if is_ensemble else [1.0]
-        if logistic:
-            weights = [2 * weight for weight in weights]  # Spark's boosting works in half log-odds.
-        elif not isinstance(model, GBTRegressionModel):
-            weights = [weight / sum(weights) for weight in weights]
-        counts_classes = isinstance(model, ClassificationModel) and not logistic
-
-        nodes = []
-        for row in collect_bounded(saved, MAX_NODES, "tree nodes"):
-            cover = sum(row.impurityStats) if counts_classes else row.impurityStats[0]
-            if row.leftChild < 0:
-                value = sum(row.impurityStats[1:]) / cover if counts_classes else row.prediction
-                node = Node(None, None, None, None, None, cover, weights[row.treeID] * value)
-            else:
-                feature, (threshold,) = classifier.features[row.split.featureIndex], row.split.leftCategoriesOrThreshold
-                node = Node(feature, threshold, None, row.leftChild, row.rightChild, cover, None)
-            nodes.append((row.treeID, row.id, *node))
-        return cls(_assemble(nodes), logistic)
+        weights = list(model.treeWeights) if "treeID" in saved.columns else [1.0]
+        boosted = isinstance(model, (GBTClassificationModel, GBTRegressionModel))
+        nodes = saved_nodes(saved, classifier.features, weights, boosted, isinstance(model, ClassificationModel))
+        trees = _assemble(collect_bounded(nodes, MAX_NODES, "tree nodes"))
+        return cls(trees, logistic=isinstance(model, GBTClassificationModel))
 
     def split_inputs(self, df: DataFrame) -> SplitInputs:
         """What the splits need to know of a table's rows; fails if the table lacks an attribute."""
@@ -155,20 +139,51 @@ class TreeEnsemble(Stage, Model):
         @F.arrow_udf("double")
         def margin(*columns: pa.Array) -> pa.Array:
             answers = inputs.answers(columns)
-
-            def value_below(tree: Sequence[Node], node: Node) -> np.ndarray | float:
-                if node.is_leaf:
-                    return node.leaf_value
-                yes, no = (value_below(tree, tree[child]) for child in (node.yes_node, node.no_node))
-                return np.where(answers[node.question], yes, no)
-
-            return pa.array(sum((value_below(tree, tree[0]) for tree in trees), np.zeros(len(columns[0]))))
+            return pa.array(sum((reached_values(tree, answers) for tree in trees), np.zeros(len(columns[0]))))
 
         scored = df.withColumn("margin", margin(*inputs.columns()))
         scored = with_columns(scored, score=sigmoid("margin") if self.logistic else "margin")
         return with_columns(scored, prediction="int(score >= 0.5D)")
 
 
+def reached_values(tree: Sequence[Node], answers: Mapping[Question, np.ndarray], start: int = 0) -> np.ndarray | float:
+    """The value of the leaf that each row reaches from the node ``start``."""
+    node = tree[start]
+    if node.is_leaf:
+        return node.leaf_value
+    yes, no = (reached_values(tree, answers, child) for child in (node.yes_node, node.no_node))
+    return np.where(answers[node.question], yes, no)
+
+
+def saved_nodes(
+    saved: DataFrame, features: Sequence[str], weights: Sequence[float], boosted: bool, classifies: bool
+) -> DataFrame:
+    """The table in which Spark ML saves trees, as ``tree_id``, ``node_no`` and the fields of a ``Node``.
+
+    The trees' ``weights`` go into the leaf values, so that these add up to the margin.
+    """
+    # Spark's boosting classifies in half log-odds, and its forests average.
+    factor = (2 if classifies else 1) if boosted else 1 / sum(weights)
+    cover, value = "impurityStats[0]", "prediction"
+    if classifies and not boosted:
+        cover = "aggregate(impurityStats, 0D, (total, rows) -> total + rows)"
+        value = f"({cover} - impurityStats[0]) / {cover}"
+    split = {
+        "attribute_name": f"{literal_array(features)}[split.featureIndex]",
+        "threshold": "split.leftCategoriesOrThreshold[0]",
+        "code": "string(NULL)",
+        "yes_node": "leftChild",
+        "no_node": "rightChild",
+    }
+    weight = f"{literal_array(float(factor * weight) for weight in weights)}[treeID]"
+    nodes = saved.selectExpr(*(["treeID", "nodeData.*"] if "treeID" in saved.columns else ["0 AS treeID", "*"]))
+    return nodes.select(
+        *named(tree_id="treeID", node_no="id"),
+        *named(**{name: f"IF(leftChild < 0, NULL, {field})" for name, field in split.items()}),
+        *named(cover=cover, leaf_value=f"IF(leftChild < 0, {weight} * {value}, NULL)"),
+    )
+
+
 def read_saved_trees(spark: SparkSession, data_dir: str) -> TreeEnsemble:
     """The boosted model that is in production."""
     return TreeEnsemble.from_frame(read_table(spark, data_dir, "model_trees"))

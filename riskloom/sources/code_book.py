@@ -49,6 +49,10 @@ class CodeBook(Stage, Transformer):
         """A stage that replaces the codes of ``attributes`` by the analysts' ordinals."""
         return ManualEncoder({name: self.ordinals[name] for name in attributes}, fallback)
 
+    def ordinals_by_level(self, attributes: Iterable[str] = CODED) -> dict[str, dict[str, int]]:
+        """The ordinals for tables that are decoded already."""
+        return {name: dict(zip(self.levels[name].values(), self.ordinals[name].values())) for name in attributes}
+
     def all_listed(self, attributes: Iterable[str]) -> str:
         """The SQL condition that each of ``attributes`` holds a listed code."""
         return all_of(is_in(quote(name), self.levels[name]) for name in attributes)

@@ -189,7 +189,7 @@ def with_indicators(train: pd.DataFrame, test: pd.DataFrame, attributes) -> tupl
     """Both tables with an indicator per training level but the first, and the indicators' names."""
     levels = {f"{name}_{level}": (name, level) for name in attributes for level in sorted(set(train[name]))[1:]}
     train, test = (
-        rows.assign(**{column: (rows[name] == level).astype(int) for column, (name, level) in levels.items()})
+        rows.join(pd.DataFrame({column: rows[name] == level for column, (name, level) in levels.items()}, dtype=int))
         for rows in (train, test)
     )
     return train, test, list(levels)
