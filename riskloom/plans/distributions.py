@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions.scalars import mapped
 from riskloom.functions.sql import all_present, with_columns
 from riskloom.operators import distributions
+from riskloom.operators.features import MonthlyAmount
+from riskloom.operators.gauss_transform import approx_density_curves
 from riskloom.operators.reshape import PAIR_KEYS, stack_tables
 from riskloom.schema import CODED, CONTINUOUS, LABEL, NUMERICS
 from riskloom.sources.tables import (
@@ -18,6 +20,27 @@ from riskloom.sources.tables import (
 )
 from riskloom.sources.workspace import Workspace
 
+# The curves that ``approx_continuous_density`` approximates, in DuckDB's SQL.
+EXACT_CONTINUOUS_DENSITY_SQL = """
+WITH loans AS (
+    SELECT 'train' AS dataset, * FROM applications UNION ALL SELECT 'test', * FROM holdout_applications
+), observed AS (
+    SELECT dataset, target - 1 AS label, unnest(['purchase_price', 'monthly_amount']) AS attribute,
+           unnest([purchase_price, credit_amount / nullif(duration_months, 0)]) AS value
+    FROM loans WHERE target IN (1, 2)
+), grid AS (
+    SELECT *, low + point * (high - low) / 199 AS x
+    FROM (
+        SELECT dataset, label, attribute, count(*) AS n, min(value) AS low, max(value) AS high,
+               stddev_samp(value) * pow(count(*), -0.2) AS bandwidth
+        FROM observed WHERE isfinite(value) GROUP BY ALL HAVING low < high
+    ), range(200) AS points(point)
+)
+SELECT dataset, label, attribute, point::INTEGER AS point, n, x, bandwidth,
+       avg(exp(-pow((x - value) / bandwidth, 2) / 2) / bandwidth / sqrt(2 * pi())) AS density
+FROM grid JOIN observed USING (dataset, label, attribute) WHERE isfinite(value) GROUP BY ALL
+"""
+
 
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of every level, among good loans, among defaults and among all loans."""
@@ -43,6 +66,15 @@ def kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.density_curves(labelled(read_applications(spark, data_dir)), CONTINUOUS, [LABEL])
 
 
+def approx_continuous_density(spark: SparkSession, data_dir: str, tolerance: float = 1e-6) -> DataFrame:
+    """Density curves of the price and the monthly amount, for good and defaulted loans in both periods.
+
+    Each density is within ``tolerance / bandwidth`` of the exact one.
+    """
+    loans = MonthlyAmount().transform(labelled(stack_tables(read_train_and_test(spark, data_dir))))
+    return approx_density_curves(loans, ["purchase_price", "monthly_amount"], ["dataset", LABEL], tolerance=tolerance)
+
+
 def box_stats_by_broker(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Box plot figures of the amount lent per broker and outcome; writes the ``points`` beyond the fences."""
     keys = ["broker_id", LABEL]
