@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import copy
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,12 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from riskloom.execution import cut_lineage
 from riskloom.functions.sql import quote
 from riskloom.llm.batches import slices
 from riskloom.operators.lookup import join_lookup
+from riskloom.sources.bucketed import read_bucketed, write_bucketed
 from riskloom.sources.workspace import Workspace, escape_glob
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Per session, the writes under way that have turned that setting on.
+_cleaning_writes: Counter[SparkSession] = Counter()
+_cleaning_lock = Lock()
 
 
 def text_of(name: str) -> Column:
@@ -77,7 +84,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession, job: str):
-        self._spark, self._job = spark, job
+        self._spark = spark
         self._folder = Workspace.for_job(spark, f"{job}-scratch")
         self._files: int | None = None
 
@@ -96,17 +103,20 @@ class Scratch:
 
     def store(self, name: str, df: DataFrame) -> DataFrame:
         """Compute ``df`` once; the returned copy can be read until the block ends."""
-        return self._write(self._folder.path(name), df)
+        path = self._folder.path(name)
+        with _releasing_shuffles(self._spark):
+            (df.repartition(self._files) if self._files else df).write.parquet(path, compression="zstd")
+        return self._spark.read.schema(df.schema).parquet(escape_glob(path))
 
-    def keep(self, name: str, df: DataFrame) -> DataFrame:
-        """Compute ``df`` once, into a folder that stays after the block."""
-        return self._write(Workspace.for_job(self._spark, self._job).path(name), df)
+    def store_bucketed(self, name: str, df: DataFrame, key: str, buckets: int) -> DataFrame:
+        """Like ``store``, but the copy can be grouped by ``key`` without a shuffle."""
+        with _releasing_shuffles(self._spark):
+            write_bucketed(df, key, self._folder.folder(name), buckets)
+        return read_bucketed(self._folder.folder(name))
 
-    def _write(self, path: str, df: DataFrame) -> DataFrame:
-        df = df.repartition(self._files) if self._files else df
-        with _setting(self._spark, _SHUFFLE_CLEANUP, "true"):
-            df.write.parquet(path, compression="zstd")
-        return self._spark.read.schema(df.schema).parquet(escape_glob(path))
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once, into a checkpoint that outlives the block and that Spark drops when it is unused."""
+        return cut_lineage(self.store(name, df))
 
 
 def split_groups(
@@ -123,10 +133,19 @@ def split_groups(
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark has this setting only per session, so the first of concurrent writes turns it on and the last one off."""
+    with _cleaning_lock:
+        is_borrowed = spark in _cleaning_writes or spark.conf.get(_SHUFFLE_CLEANUP) != "true"
+        if is_borrowed:
+            _cleaning_writes[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        with _cleaning_lock:
+            if is_borrowed:
+                _cleaning_writes[spark] -= 1
+                if not _cleaning_writes[spark]:
+                    del _cleaning_writes[spark]
+                    spark.conf.set(_SHUFFLE_CLEANUP, "false")
