@@ -2,7 +2,7 @@
 
 Test items are cut into sections and indexed with BM25 weights on pairs of adjacent words. Every passage
 of every document is a query. All sections above a threshold are retrieved, and their items are verified
-by how much of the question and of the answer the passages hold. The corpus is never shuffled.
+by how much of the question and of the answer the passages hold.
 """
 
 from __future__ import annotations
@@ -11,28 +11,32 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.execution import cut_lineage
 from riskloom.functions.sql import named, quote
 from riskloom.llm.batches import owners_of, ranges, run_starts, single_chunk
 from riskloom.llm.block_max_index import BlockMaxIndex
-from riskloom.llm.frames import map_texts, text_of
+from riskloom.llm.frames import map_texts, text_of, unused_name
 from riskloom.llm.words import PUNCTUATION, WHITE_SPACE, Words, window_hashes
+from riskloom.operators.lookup import join_lookup
 
 # One index covers about this much text of test items. A larger benchmark takes one pass per index.
 INDEX_BYTES = 8 * 2**20
 # Passages are twice as long as sections and overlap by half, so some passage holds a quoted section whole.
 SECTION_TERMS = 64
-TERM_WORDS = 2
 BM25_K1, BM25_B = 1.2, 0.75
 
+# The scripts that are written without spaces, and the punctuation and white space beyond ASCII.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}\p{Tibetan}]"
+_OTHER_SEPARATORS = r"[^\P{P}\x00-\x7F]|[^\P{Z}\x00-\x7F]"
 _MATCHES_TYPE = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
 
 
@@ -42,7 +46,8 @@ class Evidence:
 
     A passage must reach ``min_score`` of the BM25 score that a section of the item gives itself. A word of the
     item is then found if it lies in a run of ``run_words`` words that those passages have too. At least
-    ``min_words`` words must be found, and at least ``min_overlap`` of the question or of the whole item.
+    ``min_words`` words must be found, or all of a shorter item, and at least ``min_overlap`` of the question or of
+    the whole item.
     """
 
     min_score: float = 0.25
@@ -63,15 +68,19 @@ def mark_contamination(
 ) -> DataFrame:
     """Add ``contaminated`` and ``matches``: each item held, with its score and its two overlaps, by item id.
 
-    Case, white space and ASCII punctuation are ignored. The overlap of a missing question or answer is null.
+    Case, white space and punctuation are ignored, and in scripts without spaces each character is a word. Every item
+    with a word is looked for, so an item of one common word marks most texts. Items without any can match nothing;
+    ``wordless_items`` lists them. Repeated items count once, and one without an id is reported with a null id.
+    The overlap of a missing question or answer is null.
+
     Each row is judged by its whole text alone, so repeated rows get the same result and nulls elsewhere do not
-    matter. Null and empty texts are clean, and so is every text if there are no items. Repeated items count once.
-    The new columns replace any of the same names, an empty table stays empty, and ``index_bytes`` has no bearing
-    on the result.
+    matter. Null and empty texts are clean, and so is every text if there are no items. The new columns replace any
+    of the same names, an empty table stays empty, and ``index_bytes`` has no bearing on the result.
+
+    A benchmark that fits one index shuffles nothing. Each further index scans the texts once more and stores only
+    its matches, which are joined back at the end.
     """
-    answer = text_of(answer_col) if answer_col else F.lit("")
-    items = items.select(F.col(quote(item_id_col)).cast("long"), text_of(question_col), answer)
-    items = cut_lineage(items.toDF("item_id", "question", "answer").distinct())
+    items = cut_lineage(_items_of(items, item_id_col, question_col, answer_col).distinct())
     size = items.selectExpr("sum(32L + octet_length(question) + octet_length(answer))").first()[0] or 1
     indexes = math.ceil(size / index_bytes)
     items = items.withColumn("index", F.pmod(F.xxhash64(*items.columns), F.lit(indexes)))
@@ -79,23 +88,48 @@ def mark_contamination(
     terms = cut_lineage(_term_statistics(items, evidence))
     sections, length = (value or 1 for value in terms.agg(F.sum("openings"), F.sum("occurrences")).first())
 
-    docs = docs.withColumn("matches", F.array().cast(_MATCHES_TYPE))
-    for number in range(indexes):
+    def matches_in(number: int) -> Column:
         own_items = items.where(F.col("index") == number).toArrow()
         own_terms = terms.where(F.array_contains("indexes", number)).select("term", "sections").toArrow()
         index = _ItemIndex(own_items, own_terms, sections, length / sections, evidence)
-        # Storing each pass keeps a task from holding more than one index.
-        docs = cut_lineage(docs) if number else docs
-        docs = docs.withColumn("matches", F.concat("matches", map_texts(index.matches, text_col, _MATCHES_TYPE)))
-    return docs.withColumns({"contaminated": F.size("matches") > 0, "matches": F.sort_array("matches")})
+        return map_texts(index.matches, text_col, _MATCHES_TYPE)
+
+    marked = docs.withColumn("matches", matches_in(0))
+    if indexes > 1:
+        digest = F.unhex(F.sha2(text_of(text_col), 256))
+        passes = (cut_lineage(docs.select(digest, F.explode(matches_in(number)))) for number in range(1, indexes))
+        key, further = (unused_name(marked, name) for name in ("digest", "further"))
+        found = reduce(DataFrame.union, passes).toDF(key, further).groupBy(key).agg(F.collect_set(further))
+        marked = join_lookup(marked.withColumn(key, digest), cut_lineage(found.toDF(key, further)), [key])
+        marked = marked.withColumn("matches", F.concat("matches", F.coalesce(further, F.array()))).drop(key, further)
+    return marked.withColumns({"contaminated": F.size("matches") > 0, "matches": F.sort_array("matches")})
+
+
+def wordless_items(
+    items: DataFrame, item_id_col: str = "item_id", question_col: str = "question", answer_col: str | None = "answer"
+) -> DataFrame:
+    """The ``item_id``, ``question`` and ``answer`` of the items that no text can be found to hold."""
+    items = _items_of(items, item_id_col, question_col, answer_col)
+    question, answer = (map_texts(lambda texts: _words_of(texts).counts, name, "long") for name in items.columns[1:])
+    return items.where(question + answer == 0)
+
+
+def _items_of(items: DataFrame, item_id_col: str, question_col: str, answer_col: str | None) -> DataFrame:
+    answer = text_of(answer_col) if answer_col else F.lit("")
+    columns = F.col(quote(item_id_col)).cast("long"), text_of(question_col), answer
+    return items.select(*columns).toDF("item_id", "question", "answer")
 
 
 def _words_of(texts: pa.Array) -> Words:
-    return Words.of(pc.utf8_lower(texts), WHITE_SPACE + PUNCTUATION)
+    texts = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " ")
+    return Words.of(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "), WHITE_SPACE + PUNCTUATION)
 
 
 class _Sections:
-    """The sections of some items, and one posting for each distinct term of each section."""
+    """The sections of some items, and one posting for each distinct term of each section.
+
+    An item of a single word has that word as its only term.
+    """
 
     def __init__(self, items: pa.Table | pa.RecordBatch, evidence: Evidence):
         both = pa.concat_arrays([single_chunk(items["question"]), single_chunk(items["answer"])])
@@ -105,13 +139,16 @@ class _Sections:
         bounds = self.words.bounds.copy()
         together = (self.words.counts.reshape(-1, 2) < evidence.min_words).any(axis=1)
         bounds[1::2][together] = bounds[2::2][together]
-        counts = np.maximum(np.diff(bounds) - TERM_WORDS + 1, 0) * (np.diff(bounds) >= evidence.min_words)
+        self.is_single = np.diff(bounds) == 1
+        counts = np.maximum(np.diff(bounds) - 1, self.is_single)
         field, pieces = owners_of(counts), -(-counts // SECTION_TERMS)
         opens_section = run_starts(field, ranges(0, counts) * pieces[field] // counts[field])
         section = np.cumsum(opens_section) - 1
         self.item, self.lengths = field[opens_section] // 2, np.bincount(section)
 
-        terms = window_hashes(self.words.hashes, TERM_WORDS)[ranges(bounds[:-1], counts)].view(np.int64)
+        padded, places = np.append(self.words.hashes, np.uint64(0)), ranges(bounds[:-1], counts)
+        singles, pairs = (window_hashes(padded, width)[places].view(np.int64) for width in (1, 2))
+        terms = np.where(self.is_single[field], singles, pairs)
         order = np.lexsort((terms, section))
         firsts = np.flatnonzero(run_starts(section, terms[order]))
         self.section, self.term = section[firsts], terms[order][firsts]
@@ -139,7 +176,7 @@ class _ItemIndex:
         cut = _Sections(items, evidence)
         self._evidence, self._item_ids, self._item_of = evidence, items["item_id"].to_pylist(), cut.item
         self._hashes, self._bounds = cut.words.hashes, cut.words.bounds
-        self._terms = pd.Index(terms["term"].to_numpy())
+        self._terms, self._term_widths = pd.Index(terms["term"].to_numpy()), (1, 2) if cut.is_single.any() else (2,)
 
         term = self._terms.get_indexer(cut.term)
         holders = terms["sections"].to_numpy()[term]
@@ -169,12 +206,7 @@ class _ItemIndex:
 
         The search's first step, to look for a pivot, is taken for all passages at once; most have none.
         """
-        hashes, counts = words.ngrams(TERM_WORDS)
-        term = self._terms.get_indexer(hashes.view(np.int64))
-        indexed = np.flatnonzero(term >= 0)
-        text_start, half = words.bounds[owners_of(counts)[indexed]], ranges(0, counts)[indexed] // SECTION_TERMS
-        starts = text_start + np.stack([half, np.maximum(half - 1, 0)]) * SECTION_TERMS
-        pairs = np.sort((starts << 32 | term[indexed]).ravel())
+        pairs = np.sort(np.concatenate([self._postings(words, width) for width in self._term_widths]))
         start, term = np.divmod(pairs[run_starts(pairs)], 2**32)
 
         bounds = np.append(np.flatnonzero(run_starts(start)), len(start))
@@ -182,13 +214,22 @@ class _ItemIndex:
         for passage in np.flatnonzero(best_possible >= self._evidence.min_score):
             yield start[bounds[passage]], term[bounds[passage] : bounds[passage + 1]].tolist()
 
+    def _postings(self, words: Words, width: int) -> np.ndarray:
+        """Each indexed term of ``width`` words in 32 bits, below the first word of either passage that holds it."""
+        hashes, counts = words.ngrams(width)
+        term = self._terms.get_indexer(hashes.view(np.int64))
+        indexed = np.flatnonzero(term >= 0)
+        text_start, half = words.bounds[owners_of(counts)[indexed]], ranges(0, counts)[indexed] // SECTION_TERMS
+        starts = text_start + np.stack([half, np.maximum(half - 1, 0)]) * SECTION_TERMS
+        return (starts << 32 | term[indexed]).ravel()
+
     def _verify(self, item: int, passages: np.ndarray) -> list[float | None] | None:
         """The overlaps of the question and of the answer, if they are evidence enough."""
         first, middle, last = self._bounds[2 * item : 2 * item + 3]
         fields = self._hashes[first:middle], self._hashes[middle:last]
         found = [_words_found(field, passages, self._evidence.run_words) for field in fields]
         overlap = max(found[0] / max(middle - first, 1), sum(found) / (last - first))
-        if sum(found) < self._evidence.min_words or overlap < self._evidence.min_overlap:
+        if sum(found) < min(self._evidence.min_words, last - first) or overlap < self._evidence.min_overlap:
             return None
         return [count / len(field) if len(field) else None for count, field in zip(found, fields)]
 

@@ -5,7 +5,8 @@ import pytest
 
 from riskloom.execution import small_frame
 from riskloom.llm.block_max_index import BlockMaxIndex
-from riskloom.llm.decontamination import mark_contamination
+from riskloom.llm.decontamination import Evidence, mark_contamination, wordless_items
+from tests.llm.brute_force import contamination
 from tests.llm.corpus import ODD_TEXTS, Prose, by_id, documents, physical_plan, with_clashes
 
 ITEMS = "item_id long, question string, answer string"
@@ -26,18 +27,18 @@ def test_the_search_skips_nothing_above_the_threshold(threshold):
 def test_planted_items_are_found_and_clean_texts_left_alone(spark):
     prose = Prose(7, vocabulary=300)
     items = [(number, prose.text(12 + 9 * number), prose.text(1 + 7 * (number % 5))) for number in range(30)]
-    items += [(30, prose.text(20), None), (31, "too short", "yes"), (32, None, None), items[0]]
+    items += [(30, prose.text(20), None), (31, "very short", "yes"), (32, None, None), items[0]]
     quote = lambda number: " ".join(filter(None, items[number][1:]))
 
     planted = {
-        **{f"{prose.text(5 * number)} {quote(number)} {prose.text(40)}": [number] for number in range(31)},
+        **{f"{prose.text(5 * number)} {quote(number)} {prose.text(40)}": [number] for number in range(32)},
         f"{prose.text(40_000)} {quote(3)}": [3],
         f"{quote(9)} {prose.text(300)} {quote(2)}": [2, 9],
         quote(4).upper().replace(" ", ",\n"): [4],
         prose.edited(quote(6), 5): [6],
         f"{prose.text(30)} {items[4][1]}": [4],
     }
-    clean = [*ODD_TEXTS, quote(31), " ".join(sorted(quote(5).split())), *(prose.text(500) for _ in range(30))]
+    clean = [*ODD_TEXTS, "very short", " ".join(sorted(quote(5).split())), *(prose.text(500) for _ in range(30))]
     texts = [*planted, *clean]
     docs = with_clashes(documents(spark, enumerate(texts)), "matches index")
     benchmark = small_frame(spark, items, ITEMS)
@@ -54,6 +55,45 @@ def test_planted_items_are_found_and_clean_texts_left_alone(spark):
     assert by_id(mark_contamination(docs, benchmark, index_bytes=16_000)) == found
 
 
+def test_short_items_and_unspaced_scripts_must_match_whole(spark):
+    items = [
+        (1, "What is the capital of France?", "Paris."),
+        (2, "法国的首都是哪个城市？", "巴黎。"),
+        (3, "Supercalifragilistic", None),
+        (4, "?!", "…"),
+        (None, "2 + 2 =", "4"),
+    ]
+    held = {
+        "We asked: What is the capital of France? Paris. Easy.": [1],
+        "Q: “what is the capital of France”\nA: Paris": [1],
+        "What is the capital of Spain? Not Paris.": [],
+        "What is the capital of France? Nobody knew.": [],
+        "老师问法国的首都是哪个城市?巴黎,我们回答。": [2],
+        "巴黎是法国的一个城市。": [],
+        "supercalifragilistic": [3],
+        "2+2=4, supercalifragilistic!": [None, 3],
+        "?! …": [],
+    }
+    benchmark = small_frame(spark, items, ITEMS)
+    marked = mark_contamination(documents(spark, enumerate(held)), benchmark)
+    assert {row.text: [match.item_id for match in row.matches] for row in marked.collect()} == held
+    assert [row.item_id for row in wordless_items(benchmark).collect()] == [4]
+
+
+def test_matches_are_those_of_scoring_every_passage_against_every_section(spark):
+    prose = Prose(21, vocabulary=25)
+    sizes = [(prose.draw.choice([1, 2, 4, 7, 8, 20, 150]), prose.draw.choice([0, 1, 3, 12])) for _ in range(60)]
+    items = [(number, prose.text(question), prose.text(answer)) for number, (question, answer) in enumerate(sizes)]
+    quotes = (prose.edited(" ".join([prose.text(9), *item[1:]]), edits) for item in items for edits in (0, 6))
+    texts = [*ODD_TEXTS, *(f"{prose.text(prose.draw.randrange(200))} {quote} {prose.text(30)}" for quote in quotes)] * 2
+
+    docs = with_clashes(documents(spark, enumerate(texts)), "digest further")
+    marked = mark_contamination(docs, small_frame(spark, items, ITEMS), index_bytes=8_000)
+    assert marked.columns == [*docs.columns, "matches", "contaminated"]
+    found = [list(map(tuple, row.matches)) for row in sorted(marked.collect())]
+    assert found == contamination(texts, items, Evidence())
+
+
 def test_empty_tables_and_repeated_rows(spark):
     text = Prose(8).text(20)
     docs, items = documents(spark, [(1, text), (1, text), (None, text)]), small_frame(spark, [(1, text, "")], ITEMS)
