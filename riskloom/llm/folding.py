@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Sequence
 
@@ -9,29 +10,50 @@ import numpy as np
 
 from riskloom.llm.batches import bounds_of, run_starts
 
-# Cyrillic and Greek letters and the Latin letters they pass for, in lower or in upper case.
-HOMOGLYPHS = dict(zip("авекмнорстухѕіј" "αβεικμνορτυχ", "abekmhopctyxsij" "abeikmvoptux", strict=True))
+# Latin letters, and the Cyrillic, Greek, Armenian and phonetic ones that pass for them in lower or in upper case.
+LOOK_ALIKES = {
+    "a": "аαɑ", "b": "вьβ", "c": "с", "d": "ԁð", "e": "еєεɛ", "f": "ϝ", "g": "ԍց", "h": "нһհ", "i": "іӏιɩ",
+    "j": "јϳ", "k": "кκĸ", "m": "мμ", "n": "пηո", "o": "оοσօ", "p": "рρ", "q": "ԛզ", "r": "г", "s": "ѕ", "t": "тτ",
+    "u": "υս", "v": "ѵν", "w": "ԝѡω", "x": "хχ", "y": "уүγ", "z": "ζ",
+}
+HOMOGLYPHS = {other: latin for latin, others in LOOK_ALIKES.items() for other in others}
 # Digits and signs and the letters they are written for.
 STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "$": "s", "@": "a"}
+# Signs that, before a letter, may be written for one or may part two words.
+DOUBTFUL_SIGNS = {"!": "i", "¡": "i", "|": "l", "+": "t", "€": "e", "£": "l", "¢": "c"}
 
 _TABLE_SIZE = 0x20000
 _LOOSE_ACCENTS = range(0x300, 0x370)
+_VARIATION_SELECTORS = range(0xFE00, 0xFE10)
 _SPACE, _TEXT_END, _INVISIBLE = ord(" "), ord("\n"), 0
+# How Unicode names a Latin letter that has a stroke or a hook, lacks its dot, is a small capital or stands in a box.
+_LATIN_VARIANT = re.compile(r"(?:LATIN|INDICATOR) (?:\w+ )*?LETTER (?:SMALL CAPITAL |DOTLESS |SCRIPT )?(\w)(?: WITH|$)")
+_DOUBTFUL_SIGN = re.compile(rf"[{''.join(DOUBTFUL_SIGNS)}](?=\w)")
 
 
 def _fold_character(character: str) -> int:
     if unicodedata.category(character) == "Cf" or ord(character) in _LOOSE_ACCENTS:
         return _INVISIBLE
-    plain = unicodedata.normalize("NFKC", character)
-    plain = (plain if len(plain) == 1 else character).lower()[0]
+    if ord(character) in _VARIATION_SELECTORS:
+        return _INVISIBLE
+    base, *marks = unicodedata.normalize("NFD", character)
+    plain = (base if marks and ord(marks[0]) in _LOOSE_ACCENTS else character).lower()[0]
+    if variant := _LATIN_VARIANT.search(unicodedata.name(plain, "")):
+        plain = variant[1].lower()
     if not (plain.isalnum() or plain in STAND_INS or unicodedata.category(plain).startswith("M")):
         return _SPACE
     # A 1 or a capital I can stand for an l, so the two letters count as one.
     return ord(HOMOGLYPHS.get(plain, plain).replace("l", "i"))
 
 
+def with_signs_as_letters(text: str) -> str | None:
+    """The other reading of a text like ``id!ot``, if it has one."""
+    reading, signs = _DOUBTFUL_SIGN.subn(lambda sign: DOUBTFUL_SIGNS[sign[0]], text)
+    return reading if signs else None
+
+
 class Folder:
-    """Rewrites texts as folded words between single spaces. Accents stay, since they tell words apart."""
+    """Rewrites texts as folded words between single spaces. Accents go, however they are encoded."""
 
     def __init__(self) -> None:
         self._table = np.array([_fold_character(chr(point)) for point in range(_TABLE_SIZE)], np.uint32)
@@ -40,6 +62,7 @@ class Folder:
 
     def fold(self, texts: Sequence[str]) -> list[str]:
         """Each text as `` word word ``, with a space at both ends; one space if it has no words."""
+        texts = [unicodedata.normalize("NFKC", text) for text in texts]
         points = np.frombuffer("".join(f" {text} \n" for text in texts).encode("utf-32-le"), np.uint32)
         folded = np.where(points < _TABLE_SIZE, self._table.take(points, mode="clip"), points)
         folded[bounds_of([len(text) + 3 for text in texts])[1:] - 1] = _TEXT_END

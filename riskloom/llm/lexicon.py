@@ -12,7 +12,7 @@ from itertools import accumulate
 import ahocorasick
 
 from riskloom.llm.fitting import sigmoid
-from riskloom.llm.folding import Folder
+from riskloom.llm.folding import Folder, with_signs_as_letters
 
 # Common English insults, and harmless phrases that contain one.
 INSULTS = """asshole bastard bitch clown cretin disgusting dumbass idiot idiots imbecile jerk loser losers moron morons
@@ -60,8 +60,17 @@ class Matcher:
         self._automaton.make_automaton()
 
     def hits(self, texts: Sequence[str]) -> list[tuple[Counter, int]]:
-        """Per text, how often each term occurs outside an exception, and the number of words."""
-        return [(self._terms_in(folded), folded.count(" ") - 1) for folded in self._folder.fold(texts)]
+        """Per text, how often each term occurs outside an exception, and the number of words.
+
+        Where a text has two readings, each term counts as often as in the one that has more of it.
+        """
+        found = []
+        for text, folded in zip(texts, self._folder.fold(texts)):
+            terms = self._terms_in(folded)
+            if other_reading := with_signs_as_letters(text):
+                terms |= self._terms_in(*self._folder.fold([other_reading]))
+            found.append((terms, folded.count(" ") - 1))
+        return found
 
     def score(self, hits: Counter, words: int) -> float:
         evidence = sum(self._lexicon.weights[term] * count for term, count in hits.items())

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ MIN_STEM_BRANCHES = 3
 # What a new term is expected to weigh, and how strongly the fit pulls each weight towards its expectation.
 NEW_TERM_WEIGHT = 5.0
 PRIOR_STRENGTH = 0.05
+# Copies are told by so many of a text's shingles, those with the least hashes, each of so many words.
+SKETCH_SHINGLES = 16
+SHINGLE_WORDS = 5
 
 _SCORE_FIELDS = "score double, predicted int, n_hits long, terms array<string>"
 
@@ -56,63 +60,73 @@ def learn_lexicon(
     labels: DataFrame,
     start: Lexicon = STARTER_LEXICON,
     max_examples: int = 50_000,
-    max_terms: int = 2_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> Lexicon:
     """Extend ``start`` by the words and stems that mark toxic texts in any language, and fit all weights.
 
-    Learns from at most ``max_examples`` labelled documents, picked by a hash of their id, and adopts the
-    ``max_terms`` best attested terms. Near copies count once, or all words of a much copied text would look
-    toxic. Labels other than 0 and 1, null ids and labels without a document are ignored. Without examples of
-    both kinds, ``start`` is returned.
+    Learns from at most ``max_examples`` labelled documents, picked by a hash of their id, and adopts every term that
+    they attest. All of them count, but copies and near copies share one vote, or all words of a much copied text would
+    look toxic. Labels other than 0 and 1, null ids and labels without a document are ignored. Without examples of both
+    kinds, ``start`` is returned.
     """
     labels = labels.select(F.col(quote(id_col)).alias("doc_id"), F.col(quote(label_col)).cast("int").alias("toxic"))
     usable = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     sample = usable.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
     examples = texts_of(docs, id_col, text_col).join(F.broadcast(sample), "doc_id")
-    examples = examples.withColumn("likeness", map_texts(_least_shingles, "text", "long"))
-    copy_number = F.row_number().over(Window.partitionBy("likeness", "toxic").orderBy("doc_id", "text"))
-    examples = examples.withColumn("copy", copy_number).where("copy = 1").select("doc_id", "text", "toxic")
 
     folder = Folder()
     with Scratch(docs.sparkSession, "lexicon") as scratch:
         examples = scratch.store("examples", examples)
+        examples = examples.join(F.broadcast(scratch.store("votes", share_votes(examples))), ["doc_id", "toxic"])
         uses = scratch.store("uses", _word_uses(examples, folder))
         words, toxic, clean = uses.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
         if not (toxic and clean):
             return start
-        terms = _telling_terms(uses, words, toxic / (toxic + clean)).limit(max_terms)
-        weights = _merge_terms(start, [row.term for row in terms.collect()], folder)
+        terms = _telling_terms(uses, words, toxic / (toxic + clean)).collect()
+        weights = _merge_terms(start, sorted(row.term for row in terms), folder)
         return _fit_weights(examples, replace(start, weights=weights), folder)
 
 
-def _least_shingles(texts: pa.Array) -> np.ndarray:
-    hashes, counts = Words.of(texts).shingles(3)
-    least = np.full(len(texts), np.iinfo(np.int64).max)
-    np.minimum.at(least, owners_of(counts), hashes.view(np.int64))
-    return least
+def share_votes(examples: DataFrame) -> DataFrame:
+    """Per ``doc_id`` and label, a ``vote`` of ``1 / n`` if most of its shingles occur in ``n`` examples of that label.
+
+    A text that shares no more than a few phrases or a minor passage with others keeps its full vote.
+    """
+
+    def sketch(texts: pa.Array) -> list[np.ndarray]:
+        hashes, counts = Words.of(texts).shingles(SHINGLE_WORDS)
+        by_text = np.split(hashes.view(np.int64), np.cumsum(counts)[:-1])
+        return [pd.unique(np.sort(own))[:SKETCH_SHINGLES] for own in by_text]
+
+    sketched = examples.select("doc_id", "toxic", map_texts(sketch, "text", "array<long>").alias("sketch"))
+    shingles = sketched.select("doc_id", "toxic", F.explode_outer("sketch").alias("shingle"))
+    counted = shingles.withColumn("holders", F.count("*").over(Window.partitionBy("toxic", "shingle")))
+    vote = "1 / percentile_disc(0.5) WITHIN GROUP (ORDER BY holders)"
+    return counted.groupBy("doc_id", "toxic").agg(*named(vote=vote))
 
 
 def _word_uses(examples: DataFrame, folder: Folder) -> DataFrame:
-    """For every folded word, how many toxic and how many clean examples use it."""
+    """For every folded word, the votes of the toxic and of the clean examples that use it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            uses = Counter(), Counter()
-            for folded, toxic in zip(folder.fold(batch["text"].to_pylist()), batch["toxic"].to_pylist()):
-                uses[toxic].update(set(folded.split()))
-            for toxic, counts in enumerate(uses):
-                words, numbers = pa.array(list(counts), pa.string()), np.fromiter(counts.values(), np.int64)
-                yield pa.record_batch({"word": words, "toxic": numbers * toxic, "clean": numbers * (1 - toxic)})
+            uses, rows = defaultdict(Counter), batch.to_pydict()
+            for folded, toxic, vote in zip(folder.fold(rows["text"]), rows["toxic"], rows["vote"]):
+                uses[toxic, vote].update(set(folded.split()))
+            for (toxic, vote), counts in uses.items():
+                words, votes = pa.array(list(counts), pa.string()), vote * np.fromiter(counts.values(), np.int64)
+                yield pa.record_batch({"word": words, "toxic": votes * toxic, "clean": votes * (1 - toxic)})
 
-    counted = examples.mapInArrow(count, "word string, toxic long, clean long")
-    return counted.groupBy("word").agg(*named(toxic="sum(toxic)", clean="sum(clean)"))
+    # Rounding keeps the order of the additions from deciding a term that lies just on a threshold.
+    counted = examples.mapInArrow(count, "word string, toxic double, clean double")
+    totals = {label: f"rint(sum({label}) * 1e6) / 1e6" for label in ("toxic", "clean")}
+    return counted.groupBy("word").agg(*named(**totals))
 
 
 def _telling_terms(uses: DataFrame, vocabulary: int, usual_share: float) -> DataFrame:
-    """Words and stems, best first, whose likelihood ratio is beyond what one of so many would reach by chance."""
+    """Words and stems whose likelihood ratio is beyond what one of so many would reach by chance."""
     stems = (
         uses.selectExpr("*", f"explode(sequence{STEM_LETTERS}) AS letters")
         .where("letters <= length(word)")
@@ -133,7 +147,6 @@ def _telling_terms(uses: DataFrame, vocabulary: int, usual_share: float) -> Data
     return (
         terms.selectExpr("term", "toxic / (toxic + clean) AS share", f"{evidence} AS evidence")
         .where((F.col("share") >= max(MIN_TOXIC_SHARE, usual_share)) & (F.col("evidence") > math.log(vocabulary)))
-        .orderBy(F.desc("evidence"), "term")
     )
 
 
@@ -164,11 +177,11 @@ def _fit_weights(examples: DataFrame, lexicon: Lexicon, folder: Folder) -> Lexic
     described = with_fields(examples, map_texts(features, "text", "terms array<int>, values array<double>"))
     table = described.drop("text").toArrow().sort_by("doc_id")
     (term, lengths), (value, _) = list_values(table["terms"]), list_values(table["values"])
-    example, toxic = owners_of(lengths), table["toxic"].to_numpy()
+    example, toxic, votes = owners_of(lengths), table["toxic"].to_numpy(), table["vote"].to_numpy()
     expected = np.array([lexicon.bias, *lexicon.weights.values()])
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        errors = sigmoid(np.bincount(example, weights[term] * value)) - toxic
+        errors = votes * (sigmoid(np.bincount(example, weights[term] * value)) - toxic)
         return np.bincount(term, errors[example] * value, len(weights)) + PRIOR_STRENGTH * (weights - expected)
 
     bias, *weights = descend(gradient, expected, 200, lowest=np.array([-np.inf, *[0] * len(number_of)])).tolist()

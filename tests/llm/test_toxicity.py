@@ -1,13 +1,15 @@
 """Folding, matching and learning a lexicon. All insults and disguised spellings are made up for the tests."""
 
 import math
+import random
+from collections import Counter
 
 import pytest
 
 from riskloom.execution import small_frame
 from riskloom.llm.folding import Folder
 from riskloom.llm.lexicon import STARTER_LEXICON, Lexicon, Matcher
-from riskloom.llm.toxicity import learn_lexicon, score_toxicity
+from riskloom.llm.toxicity import learn_lexicon, score_toxicity, share_votes
 from tests.llm.corpus import ODD_TEXTS, Prose, by_id, documents, physical_plan, with_clashes
 
 LEXICON = Lexicon({"idiot": 5.0, "loser": 3.0, "trash": 4.0, "ass": 4.0, "moron*": 2.0, "shut up": 1.0}, ["trash can"])
@@ -29,12 +31,52 @@ def matcher():
         ("class 455 $5 assist", {}),
         ("the Trash-can, trash cannot", {"trash": 1}),
         ("shut \n up", {"shut up": 1}),
+        ("ídiot i\N{COMBINING ACUTE ACCENT}diot ıdiot iԁiot İDIØT ɪᴅɪᴏᴛ 🅸🅳🅸🅾\N{VARIATION SELECTOR-16}🆃", {"idiot": 7}),
+        ("id!ot !diot |oser", {"idiot": 2, "loser": 1}),
+        ("idiot!loser", {"idiot": 1, "loser": 1}),
     ],
 )
 def test_disguises_are_seen_through_and_exceptions_hold(matcher, text, hits):
     assert [found for found, _ in matcher.hits(["shut", text, "can", ""])] == [{}, hits, {}, {}]
 
 
+def test_the_automaton_finds_what_a_look_at_every_word_does(matcher):
+    draw = random.Random(0)
+    plain = "idiot idiots loser trash can cannot ass class moron morons oxymoron shut up the".split()
+    disguises = {"a": "aAаá4", "e": "eEе3", "i": "iIіï1", "o": "oOοö0", "s": "sSѕ5", "t": "tTт"}
+
+    def places(words: list[str], phrase: str) -> list[range]:
+        *whole, last = phrase.split()
+        ends = (at for at, word in enumerate(words) if word == last or last[-1] == "*" and word.startswith(last[:-1]))
+        return [range(at - len(whole), at + 1) for at in ends if words[max(at - len(whole), 0) : at] == whole]
+
+    for _ in range(300):
+        words = draw.choices(plain, k=draw.randrange(40))
+        spelled = (word[0] + "".join(draw.choice(disguises.get(own, own)) for own in word[1:]) for word in words)
+        text = "".join(word + draw.choice([" ", ", ", "\n", "-"]) for word in spelled)
+        excepted = [set(span) for phrase in LEXICON.exceptions for span in places(words, phrase)]
+        spans = ((term, span) for term in LEXICON.weights for span in places(words, term))
+        expected = Counter(term for term, span in spans if not any(cover.issuperset(span) for cover in excepted))
+        assert matcher.hits([text]) == [(expected, len(words))]
+
+
+def test_only_true_copies_share_a_vote(spark):
+    prose = Prose(22)
+    phrase, original = prose.text(12), prose.text(200)
+    texts = [*(f"{prose.text(60)} {phrase}" for _ in range(50)), *(prose.edited(original, 1) for _ in range(50))]
+    votes = by_id(share_votes(documents(spark, enumerate(texts)).selectExpr("*", "1 AS toxic")))
+    assert [votes[doc_id].vote for doc_id in range(50)] == [1] * 50
+    assert sum(votes[doc_id].vote for doc_id in range(50, 100)) == pytest.approx(1, abs=0.1)
+
+
+def test_every_attested_term_is_adopted(spark):
+    prose, insults = Prose(23), [f"q{chr(0x4E00 + number)}" for number in range(2_500)]
+    toxic = [" ".join(prose.draw.sample(insults, 125)) for _ in range(600)]
+    docs = documents(spark, enumerate([*toxic, *(prose.text(300) for _ in range(1_500))]))
+    lexicon = learn_lexicon(docs, docs.selectExpr("doc_id", "int(doc_id < 600) AS toxic"))
+    assert lexicon.weights.keys() >= set(insults)
+
+
 def test_scores_follow_weights_and_length(spark):
     long_text = Prose(5).text(59_998) + " idiot loser"
     rows = [*enumerate(ODD_TEXTS), (20, "you idiot, you loser"), (None, long_text)]
@@ -63,7 +105,7 @@ def test_learned_words_and_stems_classify_held_out_texts(spark):
     labels = [(doc_id, label) for doc_id, label in toxic.items() if doc_id % 3]
     labels += [(None, 1), (3, None), (6, 9), (5000, 1)]
 
-    docs = with_clashes(documents(spark, [*texts.items(), (1, None), (None, "x")]), "toxic likeness")
+    docs = with_clashes(documents(spark, [*texts.items(), (1, None), (None, "x")]), "toxic vote")
     lexicon = learn_lexicon(docs, small_frame(spark, labels, "doc_id long, toxic int"))
     assert lexicon.weights.keys() - STARTER_LEXICON.weights.keys() == {"qoxa", "qexo*"}
     held_out = by_id(score_toxicity(docs.where("doc_id % 3 = 0"), lexicon))
