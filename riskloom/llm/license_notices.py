@@ -1,65 +1,108 @@
-"""The wordings by which common licenses announce themselves."""
+"""The notices by which common licenses are granted: their published headers, their titles and customary short forms.
 
-# SPDX identifier or plain name, kind of license, and phrases from its published text or customary notice.
+A bare name is no notice, since licenses mention each other.
+"""
+
+from __future__ import annotations
+
+# The category of a notice that grants nothing. It often precedes a grant, which then outranks it.
+RESERVATION = "proprietary"
+
+_GNU_GRANT = (
+    "is free software; you can redistribute it and/or modify it under the terms of the {name} as published by the "
+    "Free Software Foundation; either version {version} of the License, or (at your option) any later version."
+)
+_GNU_WARRANTY = (
+    "is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+    "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details."
+)
+_GNU_TITLE = (
+    "{name} Version {version}, {date} Copyright (C) Free Software Foundation, Inc. Everyone is permitted to copy and "
+    "distribute verbatim copies of this license document, but changing it is not allowed."
+)
+_MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    'documentation files (the "Software"), to deal in the Software without restriction'
+)
+_MIT_TERMS = (
+    "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+    "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+    "following conditions: The above copyright notice and this permission notice shall be included in all copies or "
+    "substantial portions of the Software."
+)
+_BSD_GRANT = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met"
+)
+_BSD_TERMS = (
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution."
+)
+_APACHE_HEADER = (
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+    "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless "
+    "required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
+    '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.'
+)
+_ISC_GRANT = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted, provided that the above copyright notice and this permission notice appear in all copies."
+)
+_MOZILLA_HEADER = (
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+    "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
+)
+_DOCUMENTATION_GRANT = (
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+    "Documentation License"
+)
+
+
+def _short_forms(identifier: str, *names: str) -> tuple[str, ...]:
+    grants = (f"under the {terms}{name}" for name in names for terms in ("", "terms of the "))
+    return f"SPDX-License-Identifier: {identifier}", *grants
+
+
+def _gnu(identifier: str, kind: str, date: str) -> tuple[str, str, tuple[str, ...]]:
+    name, version = f"GNU {kind} Public License", identifier.partition("-")[2].removesuffix(".0")
+    headers = (f"{_GNU_GRANT} This {work} {_GNU_WARRANTY}" for work in ("program", "library"))
+    notices = (notice.format(name=name, version=version, date=date) for notice in (*headers, _GNU_GRANT, _GNU_TITLE))
+    return identifier, "copyleft", (*notices, *_short_forms(identifier, f"{name}, version {version}"))
+
+
+def _commons(terms: str, spelled_out: str, category: str) -> tuple[str, str, tuple[str, ...]]:
+    return f"CC-{terms}", category, (f"CC {terms}", f"Creative Commons {spelled_out}")
+
+
+# SPDX identifier or plain name, kind of license, and notices.
 NOTICES = (
-    (
-        "MIT",
-        "permissive",
-        (
-            "under the MIT License",
-            "SPDX-License-Identifier: MIT",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            'associated documentation files (the "Software"), to deal in the Software without restriction',
-        ),
-    ),
+    ("MIT", "permissive", (f"{_MIT_GRANT}, {_MIT_TERMS}", _MIT_GRANT, *_short_forms("MIT", "MIT License"))),
     (
         "Apache-2.0",
         "permissive",
-        ("Apache License, Version 2.0", "under the Apache 2.0 license", "SPDX-License-Identifier: Apache-2.0"),
-    ),
-    (
-        "BSD",
-        "permissive",
         (
-            "SPDX-License-Identifier: BSD",
-            "Redistribution and use in source and binary forms, with or without modification, are permitted "
-            "provided that the following conditions are met",
+            _APACHE_HEADER,
+            "Apache License Version 2.0, January 2004",
+            *_short_forms("Apache-2.0", "Apache License, Version 2.0", "Apache 2.0 license"),
         ),
     ),
-    (
-        "ISC",
-        "permissive",
-        (
-            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
-            "is hereby granted",
-        ),
-    ),
-    ("CC-BY-4.0", "permissive", ("CC BY 4.0", "Creative Commons Attribution 4.0 International")),
+    ("BSD", "permissive", (f"{_BSD_GRANT}: {_BSD_TERMS}", _BSD_GRANT, *_short_forms("BSD", "BSD License"))),
+    ("ISC", "permissive", (_ISC_GRANT, *_short_forms("ISC", "ISC License"))),
+    _commons("BY-4.0", "Attribution 4.0 International", "permissive"),
     ("CC0-1.0", "public-domain", ("CC0 1.0 Universal",)),
     ("Unlicense", "public-domain", ("This is free and unencumbered software released into the public domain",)),
-    (
-        "GPL-2.0",
-        "copyleft",
-        (
-            "GNU General Public License, version 2",
-            "Free Software Foundation; either version 2 of the License",
-            "SPDX-License-Identifier: GPL-2.0",
-        ),
-    ),
-    (
-        "GPL-3.0",
-        "copyleft",
-        (
-            "GNU General Public License, version 3",
-            "Free Software Foundation, either version 3 of the License",
-            "SPDX-License-Identifier: GPL-3.0",
-        ),
-    ),
-    ("LGPL", "copyleft", ("GNU Lesser General Public License",)),
-    ("AGPL", "copyleft", ("GNU Affero General Public License",)),
-    ("MPL-2.0", "copyleft", ("Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0")),
-    ("CC-BY-SA", "copyleft", ("CC BY-SA", "Creative Commons Attribution-ShareAlike")),
-    ("CC-BY-NC", "non-commercial", ("CC BY-NC", "Creative Commons Attribution-NonCommercial")),
-    ("CC-BY-ND", "no-derivatives", ("CC BY-ND", "Creative Commons Attribution-NoDerivatives")),
-    ("All-rights-reserved", "proprietary", ("All rights reserved",)),
+    _gnu("GPL-2.0", "General", "June 1991"),
+    _gnu("GPL-3.0", "General", "29 June 2007"),
+    _gnu("LGPL-2.0", "Library General", "June 1991"),
+    _gnu("LGPL-2.1", "Lesser General", "February 1999"),
+    _gnu("LGPL-3.0", "Lesser General", "29 June 2007"),
+    _gnu("AGPL-3.0", "Affero General", "19 November 2007"),
+    ("GFDL", "copyleft", (_DOCUMENTATION_GRANT,)),
+    ("MPL-2.0", "copyleft", (_MOZILLA_HEADER, *_short_forms("MPL-2.0", "Mozilla Public License Version 2.0"))),
+    _commons("BY-SA", "Attribution-ShareAlike", "copyleft"),
+    _commons("BY-NC", "Attribution-NonCommercial", "non-commercial"),
+    _commons("BY-ND", "Attribution-NoDerivatives", "no-derivatives"),
+    ("All-rights-reserved", RESERVATION, ("All rights reserved",)),
 )

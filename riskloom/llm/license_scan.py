@@ -1,33 +1,50 @@
 """Find license notices in texts: MinHash bands over overlapping windows, then exact containment. All in Spark SQL.
 
-A template may be a single shingle, which makes up only a sixth of the window that holds it. Bands therefore have
-one row each, and there are as many as it takes for even that similarity to collide almost surely. Templates are
-cut into windows at every offset, so a long one that is quoted verbatim equals a window of the text and must collide.
+A text is cut into windows of six shingles that overlap by two, and a template into windows at every offset. A notice
+that keeps enough of its shingles to count must then have a window of the text in which at most one was changed, since
+it holds more such windows than it can spoil. Bands have four rows, and there are as many as it takes for that window
+to collide almost surely, while a window that shares just a common phrase hardly ever does.
+
+A notice too short for that argument is retrieved by narrower windows, of which it must have kept one whole.
 """
 
 from __future__ import annotations
 
 import math
 import random
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.execution import cut_lineage
-from riskloom.functions.sql import array, literal, named
+from riskloom.functions.sql import array, literal, named, with_columns
 from riskloom.llm.frames import one_row_per_id, text_of, texts_of
-from riskloom.llm.license_notices import NOTICES
+from riskloom.llm.license_notices import NOTICES, RESERVATION
 from riskloom.operators.lookup import fits_broadcast, join_lookup, measure_bytes
 
 SHINGLE_WORDS = 3
 WINDOW_SHINGLES = 6
-WINDOW_STRIDE = 5
+WINDOW_STRIDE = 4
+BAND_ROWS = 4
+NARROW_WINDOWS = (2, 1)
+# A notice is verified on a stretch of the text that starts at a multiple of so many words.
+STRETCH_STEP = 8
 
 _WORDS = r"regexp_extract_all(lower(text), r'[\p{L}\p{N}]+', 0) AS words"
 _LAST_SHINGLE = f"greatest(size(words) - {SHINGLE_WORDS}, 0)"
 _SHINGLES = f"transform(sequence(0, {_LAST_SHINGLE}), at -> array_join(slice(words, at + 1, {SHINGLE_WORDS}), ' '))"
 
 
+class _Band(NamedTuple):
+    """Hashes the ``width`` shingles from place ``first`` of a window, with one permutation per factor."""
+
+    width: int
+    first: int
+    factors: Sequence[int]
+
+
 def standard_templates(spark: SparkSession) -> DataFrame:
     """The built-in notices, as ``license``, ``category`` and ``text``."""
     rows = (f"({literal(name)}, {literal(kind)}, {literal(text)})" for name, kind, texts in NOTICES for text in texts)
@@ -35,78 +52,138 @@ def standard_templates(spark: SparkSession) -> DataFrame:
 
 
 def bands_for(miss_probability: float) -> int:
-    """The bands with which a window fails to retrieve a one-shingle template at most this often."""
-    return math.ceil(math.log(miss_probability) / math.log(1 - 1 / WINDOW_SHINGLES))
+    """The bands with which a window that has one shingle changed fails to collide at most this often."""
+    similarity = (WINDOW_SHINGLES - 1) / (WINDOW_SHINGLES + 1)
+    return math.ceil(math.log(miss_probability) / math.log(1 - similarity**BAND_ROWS))
 
 
 def scan_licenses(
     docs: DataFrame,
     templates: DataFrame | None = None,
     min_containment: float = 0.8,
-    miss_probability: float = 1e-6,
+    miss_probability: float = 1e-4,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Report the licenses of which a document holds at least ``min_containment`` of a template's shingles.
+    """Report the licenses of which a stretch of a document holds at least ``min_containment`` of a template's shingles.
 
-    Shingles are three words of letters and digits, in lower case, from the whole text however long it is.
-    ``templates`` defaults to the standard ones.
+    Shingles are three words of letters and digits, in lower case. A stretch lies anywhere in the text, however long
+    that is, and is a quarter and 16 words longer than the template, so a name that is mentioned elsewhere adds nothing.
+    ``templates`` defaults to the standard ones. A verbatim notice is always found, and one with replaced words is
+    missed with at most the ``miss_probability``.
 
     Returns per document ``doc_id``, the best match's ``license``, ``category`` and ``containment`` (null without a
-    match; ties go to the first name), and all ``matches``, best first, one per license.
+    match), and all ``matches``, best first, one per license. A grant is better than a mere reservation of rights;
+    then the most shingles held less those missing decide, and then the name. Sister licenses share most of their
+    wording, so a match that lacks shingles is left out if a better one accounts for ``min_containment`` of its own.
 
     Null and empty texts match nothing, and so do templates of fewer than three words. Rows without an id are left
     out, and rows that share one are one document, with the greatest of their texts. Other columns are ignored, and
     an empty table gives an empty result.
     """
-    bands = bands_for(miss_probability)
     texts = texts_of(one_row_per_id(docs, id_col, text_col), id_col, text_col)
     templates = standard_templates(docs.sparkSession) if templates is None else templates
-    templates = templates.select("license", "category", text_of("text").alias("text"))
-    templates = templates.selectExpr("*", "xxhash64(license, category, text) AS template", _WORDS)
-    templates = templates.where(f"size(words) >= {SHINGLE_WORDS}")
-
-    # Each word of a template has an entry or more in the index, so its size is a bound on both.
-    index = cut_lineage(_band_keys(templates, "template", 1, bands).distinct())
-    shared = F.broadcast if fits_broadcast(measure_bytes(index)) else lambda df: df
-
-    keys = _band_keys(texts.selectExpr("doc_id", _WORDS), "doc_id", WINDOW_STRIDE, bands)
-    collisions = keys.join(shared(index), "key")
-    retrieved = cut_lineage(collisions.groupBy("doc_id").agg(F.collect_set("template").alias("templates")))
+    retrieved = cut_lineage(retrieve_templates(texts, templates, min_containment, miss_probability))
     candidates = (
         join_lookup(texts, retrieved, ["doc_id"])
-        .where("templates IS NOT NULL")
-        .selectExpr("doc_id", "templates", _WORDS)
-        .selectExpr("doc_id", "templates", f"{_SHINGLES} AS held")
-        .selectExpr("doc_id", "held", "explode(templates) AS template")
+        .where("stretches IS NOT NULL")
+        .selectExpr("doc_id", "stretches", _WORDS)
+        .selectExpr("doc_id", "words", "inline(stretches)")
+        .selectExpr("doc_id", "template", "slice(words, start + 1, length) AS words")
     )
-    wanted = templates.selectExpr("template", "license", "category", f"array_distinct({_SHINGLES}) AS wanted")
+    wanted = _numbered(templates).selectExpr("template", "license", "category", f"array_distinct({_SHINGLES}) wanted")
+    # A generator keeps the intersection from being computed again for the filter.
+    compared = _join_templates(candidates, cut_lineage(wanted.distinct()), "template")
+    compared = with_columns(compared, held=f"explode(array(array_intersect(wanted, {_SHINGLES})))")
     verified = (
-        candidates.join(shared(wanted), "template")
-        .groupBy("doc_id", "license", "category")
-        .agg(*named(containment="max(size(array_intersect(held, wanted)) / size(wanted))"))
-        .where(F.col("containment") >= min_containment)
+        compared.where(F.expr("size(held) / size(wanted)") >= min_containment)
+        .groupBy("doc_id", "template", "license", "category", F.size("wanted").alias("wanted"))
+        .agg(*named(held="max(struct(size(held), held)).held"))
     )
-    best_first = "sort_array(collect_list(struct(-containment, struct(license, category, containment) AS hit))).hit"
-    found = texts.select("doc_id").join(verified.groupBy("doc_id").agg(*named(matches=best_first)), "doc_id", "left")
+
+    found = texts.select("doc_id").join(_ranked(verified, min_containment), "doc_id", "left")
     best = (f"get(matches, 0).{field} AS {field}" for field in ("license", "category", "containment"))
     return found.selectExpr("doc_id", *best, "coalesce(matches, array()) AS matches")
 
 
-def _band_keys(rows: DataFrame, name: str, stride: int, bands: int) -> DataFrame:
-    """One ``key`` per window and band: the band's number and the window's least hash under its permutation.
+def retrieve_templates(
+    texts: DataFrame, templates: DataFrame, min_containment: float = 0.8, miss_probability: float = 1e-4
+) -> DataFrame:
+    """For each ``doc_id`` whose ``text`` collides with a template, the ``stretches`` of its words that may hold one."""
+    draw = random.Random(0)
+
+    def factors() -> list[int]:
+        return [draw.getrandbits(32) | 1 for _ in range(BAND_ROWS)]
+
+    bands = [_Band(WINDOW_SHINGLES, 0, factors()) for _ in range(bands_for(miss_probability))]
+    narrow = [_Band(width, 0, factors()) for width in NARROW_WINDOWS]
+    shifted = [band._replace(first=first) for band in narrow for first in range(WINDOW_STRIDE)]
+
+    sized = with_columns(_numbered(templates), own_width=_widest_safe_window(min_containment))
+    index = _band_keys(sized, ["template", "own_width"], 1, [*bands, *narrow])
+    index = index.where("width = own_width AND start + width <= last + 1")
+    index = cut_lineage(index.groupBy("key").agg(*named(windows="collect_set(struct(template, start, last))")))
+
+    keys = _band_keys(texts.selectExpr("doc_id", _WORDS), ["doc_id"], WINDOW_STRIDE, [*bands, *shifted])
+    collisions = _join_templates(keys.selectExpr("doc_id", "key", "start + first AS place"), index, "key")
+    words = f"(last + {SHINGLE_WORDS})"
+    start = f"greatest(place - start - {words} DIV 8 - {STRETCH_STEP // 2}, 0) DIV {STRETCH_STEP} * {STRETCH_STEP}"
+    stretch = f"struct(template, int({start}) AS start, int({words} * 5 DIV 4 + {2 * STRETCH_STEP}) AS length)"
+    aligned = collisions.selectExpr("doc_id", "place", "inline(windows)")
+    return aligned.groupBy("doc_id").agg(*named(stretches=f"collect_set({stretch})"))
+
+
+def _numbered(templates: DataFrame) -> DataFrame:
+    templates = templates.select("license", "category", text_of("text").alias("text"))
+    templates = templates.selectExpr("*", "xxhash64(license, category, text) AS template", _WORDS)
+    return templates.where(f"size(words) >= {SHINGLE_WORDS}")
+
+
+def _join_templates(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """An inner join that broadcasts what is derived from the templates if it fits, and else splits the hot keys."""
+    size = measure_bytes(stored)
+    if fits_broadcast(size):
+        return rows.join(F.broadcast(stored), key)
+    return join_lookup(rows, stored, [key], size).dropna(subset=stored.columns[-1:])
+
+
+def _widest_safe_window(min_containment: float) -> str:
+    """The widest window of which a notice holds more, side by side, than its changed shingles can spoil."""
+    shingles = f"({_LAST_SHINGLE} + 1)"
+    changed = f"floor({shingles} * {literal(1 - min_containment)} + 1e-9)"
+    cases = [f"WHEN {changed} < 2 * (({shingles} - {WINDOW_STRIDE - 1}) DIV {WINDOW_SHINGLES}) THEN {WINDOW_SHINGLES}"]
+    cases += [f"WHEN {changed} < {shingles} DIV {width} THEN {width}" for width in NARROW_WINDOWS]
+    return f"CASE {' '.join(cases)} ELSE 1 END"
+
+
+def _band_keys(rows: DataFrame, keep: Sequence[str], stride: int, bands: Sequence[_Band]) -> DataFrame:
+    """One ``key`` per window and band, a hash of the least shingle hash under each of the band's permutations.
 
     A window is a few plain columns rather than an array, which keeps the whole loop in generated code.
     """
     hashes = {}
-    for offset in range(WINDOW_SHINGLES):
-        words = (f"get(words, least(start + {offset}, last) + {word})" for word in range(SHINGLE_WORDS))
-        hashes[f"hash{offset}"] = f"shiftrightunsigned(xxhash64({', '.join(words)}), 33)"
-    windows = rows.selectExpr(name, "words", f"{_LAST_SHINGLE} AS last")
-    windows = windows.selectExpr("*", f"explode(sequence(0, last, {stride})) AS start").select(name, *named(**hashes))
-
-    draw = random.Random(0)
-    factors = array(f"{draw.getrandbits(32) | 1}L" for _ in range(bands))
-    least = ", ".join(f"{column} * factor & {2**32 - 1}" for column in hashes)
-    banded = windows.selectExpr("*", f"posexplode({factors}) AS (band, factor)")
-    return banded.selectExpr(name, f"shiftleft(bigint(band), 32) | least({least}) AS key")
+    for place in range(WINDOW_SHINGLES):
+        words = (f"get(words, least(start + {place}, last) + {word})" for word in range(SHINGLE_WORDS))
+        hashes[f"hash{place}"] = f"shiftrightunsigned(xxhash64({', '.join(words)}), 33)"
+    windows = rows.selectExpr(*keep, "words", f"{_LAST_SHINGLE} AS last")
+    windows = windows.selectExpr("*", f"explode(sequence(0, last, {stride})) AS start")
+    windows = windows.select(*keep, "start", "last", *named(**hashes))
+
+    factors = [f"factor{row}" for row in range(BAND_ROWS)]
+    listed = array(f"({band.width}, {band.first}, {', '.join(f'{own}L' for own in band.factors)})" for band in bands)
+    banded = windows.selectExpr("*", f"inline({listed}) AS (width, first, {', '.join(factors)})")
+    in_band = {name: f"IF({at} BETWEEN first AND first + width - 1, {name}, NULL)" for at, name in enumerate(hashes)}
+    least = (f"least({', '.join(f'{name} * {factor} & {2**32 - 1}' for name in hashes)})" for factor in factors)
+    key = f"xxhash64({', '.join(least)}) AS key"
+    return with_columns(banded, **in_band).selectExpr(*keep, "start", "last", "width", "first", key)
+
+
+def _ranked(verified: DataFrame, min_containment: float) -> DataFrame:
+    """Per document, its ``matches`` in order. A document has at most one row per template."""
+    order = f"category <=> {literal(RESERVATION)}, wanted - 2 * size(held), license, -containment"
+    hits = f"sort_array(collect_list(struct({order}, struct(license, category, containment) AS match, held)))"
+    covers = f"size(array_intersect(hit.held, better.held)) / size(hit.held) >= {literal(min_containment)}"
+    explains = f"better.license <=> hit.license OR hit.match.containment < 1 AND {covers}"
+    matches = f"filter(hits, (hit, place) -> NOT exists(slice(hits, 1, place), better -> {explains})).match AS matches"
+    by_document = with_columns(verified, containment="size(held) / wanted").groupBy("doc_id")
+    return by_document.agg(*named(hits=hits)).selectExpr("doc_id", matches)

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import hashlib
+import html
 import math
 import re
+import string
+import unicodedata
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 
 from riskloom.llm.language_model import DEFAULT_DISCOUNT
-from riskloom.llm.license_notices import NOTICES
+from riskloom.llm.license_notices import NOTICES, RESERVATION
 from tests.llm.corpus import runs_of, words_of
 
 BEGIN, END = 0, 1
@@ -81,17 +84,109 @@ def assert_matches_every_run(found: dict, texts: dict, width: int) -> None:
         assert row.text == text
 
 
-def _shingles(text: str | None) -> set:
-    return set(runs_of(re.findall(r"[^\W_]+", (text or "").lower()), 3))
+def _plain_words(text: str | None) -> list[str]:
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
+_TEMPLATES = [
+    (name, kind, len(words) * 5 // 4 + 16, set(runs_of(words, 3)))
+    for name, kind, notices in NOTICES
+    for words in map(_plain_words, notices)
+]
 
 
 def license_matches(text: str | None) -> list[tuple]:
-    held = _shingles(text)
-    best = [
-        (name, kind, max(len(held & wanted) / len(wanted) for wanted in map(_shingles, texts)))
-        for name, kind, texts in NOTICES
+    """Every template against every stretch of the text, best first, without those that a better one accounts for."""
+    shingles, hits, matches = runs_of(_plain_words(text), 3), [], []
+    anywhere = set(shingles)
+    for name, kind, stretch, wanted in _TEMPLATES:
+        starts = range(0, len(shingles), 8) if wanted & anywhere else [0]
+        held = max((wanted.intersection(shingles[start : start + stretch - 2]) for start in starts), key=len)
+        if len(held) / len(wanted) >= 0.8:
+            order = kind == RESERVATION, len(wanted - held) - len(held), name, -len(held) / len(wanted)
+            hits.append((*order, kind, held))
+    hits.sort(key=lambda hit: hit[:4])
+    for place, (_, _, name, lack, kind, held) in enumerate(hits):
+        is_covered = lack > -1 and any(len(held & better[-1]) / len(held) >= 0.8 for better in hits[:place])
+        if not is_covered and all(better[2] != name for better in hits[:place]):
+            matches.append((name, kind, -lack))
+    return matches
+
+
+def article_text(page: str) -> str:
+    """The blocks of a sample page's ``article`` element, which holds nothing but its main text."""
+    blocks = re.split("(?:<[^>]*>)+", re.search("<article>(.*)</article>", page)[1])
+    return "\n".join(html.unescape(block).strip() for block in blocks if block)
+
+
+def url_verdict(url: str | None, rules, is_listed: bool) -> tuple:
+    """The host, the path, the longest rule that fits and the verdict."""
+    host, path = re.match(r"([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
+    host = "".join(letter.lower() if letter.isascii() else letter for letter in host)
+    fitting = [
+        (site + start, verdict)
+        for verdict, site, start in rules
+        if f".{host}".endswith(f".{site}") and path.startswith(start)
     ]
-    return sorted((match for match in best if match[2] >= 0.8), key=lambda match: (-match[2], match[0]))
+    return host, path, *max(fitting, key=lambda rule: len(rule[0]), default=(None, "block" if is_listed else "allow"))
+
+
+def _item_words(text: str | None) -> list[str]:
+    def spaced(character: str) -> str:
+        if character in string.punctuation or unicodedata.category(character)[0] in "PZ":
+            return " "
+        return f" {character} " if unicodedata.name(character, "").startswith("CJK UNIFIED") else character
+
+    return words_of("".join(map(spaced, (text or "").lower())))
+
+
+def contamination(texts: list, items: list[tuple], evidence) -> list[list[tuple]]:
+    """Each text's matches, from the BM25 score of every section for every passage of 128 terms."""
+    items = [(item_id, _item_words(question), _item_words(answer)) for item_id, question, answer in set(items)]
+    sections = []
+    for number, (_, question, answer) in enumerate(items):
+        apart = min(len(question), len(answer)) >= evidence.min_words
+        for field in [question, answer] if apart else [question + answer]:
+            terms = runs_of(field, 2) or runs_of(field, 1)
+            pieces = defaultdict(Counter)
+            for place, term in enumerate(terms):
+                pieces[place * math.ceil(len(terms) / 64) // len(terms)][term] += 1
+            sections += [(number, counts) for counts in pieces.values()]
+    holders = Counter(term for _, counts in sections for term in counts)
+    mean_length = np.mean([counts.total() for _, counts in sections])
+
+    def weight(term: tuple, counts: Counter) -> float:
+        rarity = math.log(1 + (len(sections) - holders[term] + 0.5) / (holders[term] + 0.5))
+        return rarity * counts[term] / (counts[term] + 1.2 * (0.25 + 0.75 * counts.total() / mean_length))
+
+    weighted = [(number, {term: weight(term, counts) for term in counts}) for number, counts in sections]
+
+    def words_found(field: list, near: list) -> int:
+        width = min(evidence.run_words, len(field))
+        runs = set(runs_of(near, width))
+        return len({at + step for at, run in enumerate(runs_of(field, width)) if run in runs for step in range(width)})
+
+    def matches(words: list) -> list[tuple]:
+        best, near = Counter(), defaultdict(set)
+        for start in range(0, len(words), 64):
+            passage = {*runs_of(words[start : start + 129], 2), *runs_of(words[start : start + 128], 1)}
+            for number, weights in weighted:
+                score = sum(weights[term] for term in passage & weights.keys()) / sum(weights.values())
+                if score >= evidence.min_score:
+                    best[number] = max(best[number], score)
+                    near[number].update(range(max(start - 64, 0), min(start + 192, len(words))))
+        verified = []
+        for number, score in best.items():
+            item_id, *fields = items[number]
+            found = [words_found(field, [words[place] for place in sorted(near[number])]) for field in fields]
+            overlaps = [own / len(field) if field else None for own, field in zip(found, fields)]
+            size = sum(map(len, fields))
+            overlap = max(overlaps[0] or 0, sum(found) / size)
+            if sum(found) >= min(evidence.min_words, size) and overlap >= evidence.min_overlap:
+                verified.append((item_id, round(score, 6), *overlaps))
+        return sorted(verified, key=lambda match: (match[0] is not None, match))
+
+    return [matches(_item_words(text)) for text in texts]
 
 
 def true_neighbours(vectors: dict, query_ids, k: int = 5) -> dict:

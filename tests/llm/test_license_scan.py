@@ -1,15 +1,65 @@
 """The license scan against the containment of every template in every text."""
 
 import re
+from pathlib import Path
+
+import pytest
 
 from riskloom.execution import small_frame
 from riskloom.llm.license_notices import NOTICES
-from riskloom.llm.license_scan import WINDOW_SHINGLES, bands_for, scan_licenses
+from riskloom.llm.license_scan import retrieve_templates, scan_licenses, standard_templates
 from tests.llm.brute_force import license_matches
-from tests.llm.corpus import ODD_TEXTS, Prose, by_id, documents, physical_plan, with_clashes
+from tests.llm.corpus import ODD_TEXTS, Prose, by_id, documents, physical_plan, runs_of, with_clashes
 
 TEMPLATES = "license string, category string, text string"
 
+GNU_HEADER = """Copyright (C) 2020 A. Author. All rights reserved.
+This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} Public License as
+published by the Free Software Foundation, either version {2} of the License, or (at your option) any later version.
+
+This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty
+of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1} Public License for more details."""
+GNU_HEADERS = {
+    "GPL-2.0": GNU_HEADER.format("program", "General", 2),
+    "GPL-3.0": GNU_HEADER.format("library", "General", 3),
+    "LGPL-2.0": GNU_HEADER.format("library", "Library General", 2),
+    "LGPL-2.1": GNU_HEADER.format("library", "Lesser General", 2.1),
+    "LGPL-3.0": GNU_HEADER.format("program", "Lesser General", 3),
+    "AGPL-3.0": GNU_HEADER.format("program", "Affero General", 3),
+}
+# The files in which Debian keeps whole licenses, and what each is.
+COMMON_LICENSES = Path("/usr/share/common-licenses")
+LICENSE_FILES = {
+    "Apache-2.0": "Apache-2.0", "BSD": "BSD", "CC0-1.0": "CC0-1.0", "GFDL-1.3": "GFDL", "GPL-2": "GPL-2.0",
+    "GPL-3": "GPL-3.0", "LGPL-2": "LGPL-2.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0",
+}
+
+
+def licenses_in(spark, texts) -> list[list[str]]:
+    scanned = scan_licenses(documents(spark, enumerate(texts)))
+    return [[match.license for match in row.matches] for row in sorted(scanned.collect())]
+
+
+@pytest.mark.skipif(not COMMON_LICENSES.is_dir(), reason="the system has no license texts")
+def test_whole_license_texts_get_their_own_name(spark):
+    found = licenses_in(spark, [(COMMON_LICENSES / name).read_text() for name in LICENSE_FILES])
+    assert [names[0] for names in found] == list(LICENSE_FILES.values())
+
+
+def test_sister_licenses_are_told_apart_and_a_grant_outranks_a_reservation(spark):
+    reserved = "All-rights-reserved"
+    expected = {
+        **{header: [name, reserved] for name, header in GNU_HEADERS.items()},
+        **{header.partition("\n\n")[0]: [name, reserved] for name, header in GNU_HEADERS.items()},
+        "All rights reserved. Released under the MIT License.": ["MIT", reserved],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+        "Licensed under the Apache License, Version 2.0, or under the MIT license.": ["Apache-2.0", "MIT"],
+        "Licensed under CC BY-NC 4.0.": ["CC-BY-NC"],
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"],
+        "We dislike the GNU Affero General Public License.": [],
+    }
+    assert dict(zip(expected, licenses_in(spark, expected))) == expected
+
 
 def test_notices_are_found_at_every_offset(spark):
     prose = Prose(9)
@@ -33,13 +83,31 @@ def test_notices_are_found_at_every_offset(spark):
         assert (row.license, row.category, row.containment) == (expected[0] if expected else (None,) * 3)
 
 
-def test_the_hardest_template_collides_as_often_as_promised(spark, as_if_large):
+def test_the_hardest_notices_collide_as_often_as_promised(spark, as_if_large):
     prose, phrases = Prose(10), Prose(11)
-    notices = [phrases.text(3) for _ in range(300)]
-    templates = small_frame(spark, [(text, "test", text) for text in notices], TEMPLATES)
-    docs = documents(spark, enumerate(f"{prose.text(7)} {notice} {prose.text(9)}" for notice in notices * 3))
-    assert 0.75 < scan_licenses(docs, templates, miss_probability=0.2).where("license IS NOT NULL").count() / 900 < 0.95
-    assert (1 - 1 / WINDOW_SHINGLES) ** bands_for(1e-4) <= 1e-4
+    notices = [phrases.text(words).split() for words in range(3, 43) for _ in range(5)]
+    templates = small_frame(spark, [(str(words), "test", " ".join(words)) for words in notices], TEMPLATES)
+
+    def damaged(words: list[str]) -> str:
+        """With as many words replaced, all over the notice, as leave it four fifths of its shingles."""
+        kept, lost = list(words), set()
+        for place in prose.draw.sample(range(len(words)), len(words)):
+            more = lost | set(range(max(place - 2, 0), min(place + 1, len(words) - 2)))
+            if 5 * len(more) <= len(words) - 2:
+                kept[place], lost = "x", more
+        return f"{prose.text(prose.draw.randrange(8))} {' '.join(kept)} {prose.text(9)}"
+
+    docs = documents(spark, enumerate(map(damaged, notices * 5)))
+    assert scan_licenses(docs, templates).where("license IS NOT NULL").count() == 1_000
+    assert retrieve_templates(docs, templates, miss_probability=0.3).count() >= 700
+
+
+def test_a_common_phrase_retrieves_next_to_nothing(spark):
+    prose = Prose(12)
+    whole_notices = (re.findall(r"\w+", text) for _, _, texts in NOTICES for text in texts if len(text) > 150)
+    phrases = [" ".join(run) for words in whole_notices for run in runs_of(words, 3) if "".join(run).islower()]
+    texts = (f"{prose.text(20 + number % 4)} {prose.draw.choice(phrases)} {prose.text(20)}" for number in range(1_000))
+    assert retrieve_templates(documents(spark, enumerate(texts)), standard_templates(spark)).count() < 50
 
 
 def test_empty_tables_short_templates_and_repeated_rows(spark):
