@@ -1,52 +1,61 @@
-"""Nearest neighbours by cosine, from randomly rotated one-bit codes.
+"""Nearest neighbours by cosine, from randomly rotated one-bit codes in coarse cells.
 
-A vector's code is the signs of its rotated offset from the centre. Three scalars make the product of a code and
-a query an unbiased estimate of the cosine and bound its error. Only the vectors whose upper bound reaches the
-k-th best exact cosine are compared exactly. See Gao and Long, "RaBitQ: Quantizing High-Dimensional Vectors with
-a Theoretical Error Bound for Approximate Nearest Neighbor Search" (2024).
+The vectors of each length are clustered into cells, and each cell is one or more blocks of bounded size. A query first
+searches a block of its nearest cell, which tells it what cosine a neighbour must reach. It then visits only those other
+blocks whose cell could hold such a vector. Nothing of the index is replicated: a task holds one block at a time, and
+the queries that visit it stream past. On clustered vectors a query visits few blocks; on uniform ones, all.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.execution import cut_lineage
-from riskloom.functions.draws import DEFAULT_SEED
-from riskloom.functions.sql import quote
-from riskloom.llm.batches import binary_column, column_bytes, list_values
+from riskloom.execution import collect_bounded, cut_lineage, small_frame
+from riskloom.functions.draws import DEFAULT_SEED, random_fraction
+from riskloom.functions.scalars import mapped
+from riskloom.functions.sql import named, quote
+from riskloom.llm.batches import list_column, ranges, run_starts
 from riskloom.llm.frames import one_row_per_id
+from riskloom.llm.one_bit_codes import CODE_COLUMNS, ROUNDING, CodedBlock, Vectors, encode, random_rotation
+from riskloom.llm.words import mix
 
-# Every block of queries meets every block of the index. The index is cut into this many blocks, or into as
-# many as keep the components of a block within these limits; the larger they are, the less is shuffled.
-USUAL_BLOCKS = 64
-MIN_BLOCK_COMPONENTS = 2**19
-MAX_BLOCK_COMPONENTS = 2**22
+# A cell holds about so many vectors until there are so many cells. From then on, cells get more blocks.
+CELL_ROWS = 8192
+MAX_CELLS = 4096
+# The centres are fitted on so many vectors per cell, and on about so many components at most.
+SAMPLE_ROWS_PER_CELL = 64
+MAX_SAMPLE_COMPONENTS = 2**24
+MAX_LENGTHS = 1000
+MAX_TASKS = 200_000
 
-_QUERIES_PER_PRODUCT = 128
-# The scalars are single precision; this covers their rounding.
-_ROUNDING = 1e-5
-_FOUND_SCHEMA = "query_id long, vec_id long, score double"
-_CODE_COLUMNS = "code binary, offset float, scale float, error float"
+_CENTRE_ROUNDS = 10
+_ROWS_PER_PRODUCT = 1024
+_VISITOR_COLUMNS = ["vec_id", "vector", "block", "to_beat"]
 
 
 @dataclass(frozen=True)
 class OneBitIndex:
-    """All usable vectors of a table with their codes, stored in the shared folder.
+    """The usable vectors of a table with their codes and blocks, stored in the shared folder.
 
-    A vector is usable if it has an id and the table's most common length, is not zero, and has only finite
-    components. Of rows that share an id, the one with the greatest vector counts. Other columns are ignored.
+    A vector is usable if it has an id, is not zero, and has only finite components. Vectors of different lengths have
+    no cosine, so each length is searched on its own. Of rows that share an id, the one with the greatest vector
+    counts. Other columns are ignored.
     """
 
-    quantizer: _Quantizer
+    cells: _Cells
     rows: DataFrame
-    size: int
+    max_k: int
 
     @classmethod
     def build(
@@ -54,19 +63,36 @@ class OneBitIndex:
         vectors: DataFrame,
         id_col: str = "vec_id",
         vector_col: str = "embedding",
-        centre_sample: int = 4096,
+        max_k: int = 100,
+        cell_rows: int = CELL_ROWS,
         seed: int = DEFAULT_SEED,
     ) -> OneBitIndex:
-        """Encode every usable vector. The centre is the mean direction of ``centre_sample`` of them."""
-        usable = _usable(vectors, id_col, vector_col)
-        lengths = usable.groupBy(F.size("vector").alias("length")).count()
-        dimensions, size = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        usable = usable.where(F.size("vector") == dimensions)
-        sample = usable.orderBy(F.xxhash64("vec_id")).limit(centre_sample).toArrow()
-        quantizer = _Quantizer.around(_Vectors(sample, dimensions).directions, seed)
-        vector_type = usable.schema["vector"].dataType.simpleString()
-        encoded = usable.mapInArrow(quantizer.encode, f"vec_id long, vector {vector_type}, {_CODE_COLUMNS}")
-        return cls(quantizer, cut_lineage(encoded), size)
+        """Index the table for searches of up to ``max_k`` neighbours; only the centres are fitted on a sample.
+
+        Ties go to the smaller id, so the first ``max_k + 1`` copies of a vector answer for all of its copies.
+        """
+        spark = vectors.sparkSession
+        copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+        usable = _usable(vectors, id_col, vector_col).withColumn("copy", copy).where(F.col("copy") <= max_k + 1)
+        usable = cut_lineage(usable.drop("copy"))
+        spaces = spark.sparkContext.broadcast(_fit_spaces(usable, cell_rows, seed))
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, directions, (first_cell, centres, rotation) in _by_length(batches, spaces.value):
+                cell = _distances(directions, centres).argmin(axis=1)
+                placed = {"cell": first_cell + cell, "radius": np.linalg.norm(directions - centres[cell], axis=1)}
+                yield _with_columns(rows, **placed, **encode(directions, centres[cell], rotation))
+
+        schema = f"{usable.schema.toDDL()}, cell long, radius double, {CODE_COLUMNS}"
+        placed = cut_lineage(usable.mapInArrow(place, schema))
+        radii, parts = (np.zeros(sum(len(centres) for _, centres, _ in spaces.value.values()), kind) for kind in "dq")
+        for cell, radius, size in placed.groupBy("cell").agg(F.max("radius"), F.count("*")).collect():
+            radii[cell], parts[cell] = radius, math.ceil(size / (2 * cell_rows))
+        cells = _Cells(spaces, radii, parts)
+        layout = zip(range(len(parts)), cells.first_blocks, parts)
+        rows = placed.join(F.broadcast(small_frame(spark, layout, "cell long, first long, parts long")), "cell")
+        rows = rows.select("*", *named(block="int(first + pmod(hash(vec_id), parts))"))
+        return cls(cells, rows.drop("radius", "first", "parts"), max_k)
 
     def search(
         self,
@@ -75,121 +101,165 @@ class OneBitIndex:
         confidence: float = 2.5,
         id_col: str = "vec_id",
         vector_col: str = "embedding",
-        block_components: int = MAX_BLOCK_COMPONENTS,
     ) -> DataFrame:
         """The ``k`` nearest vectors of each usable query, apart from the one with the query's own id.
 
         Error bounds are ``confidence`` standard deviations wide; at 2.5, under 1% of true neighbours fall outside.
         Returns ``query_id``, ``rank`` (from 1, ties to the smaller id), ``vec_id`` and ``score``, the exact cosine in
-        double precision. A query gets fewer rows only if the index has fewer vectors; empty tables give no rows.
+        double precision. A query gets fewer rows only if the index has fewer vectors of its length; empty tables
+        give no rows.
         """
-        if k < 1:
-            raise ValueError("k must be positive")
-        quantizer, dimensions = self.quantizer, len(self.quantizer.centre)
-        queries = _usable(queries, id_col, vector_col).where(F.size("vector") == dimensions)
-        components = min(max(self.size * dimensions // USUAL_BLOCKS, MIN_BLOCK_COMPONENTS), block_components)
-        block_rows = max(components // dimensions, 1)
-        query_blocks, data_blocks = (rows // block_rows + 1 for rows in (queries.count(), self.size))
-
-        asking = _grouped(queries, _one_block(query_blocks), _every_block(data_blocks))
-        answering = _grouped(self.rows, _every_block(query_blocks), _one_block(data_blocks))
-        found = asking.cogroup(answering).applyInArrow(
-            lambda asked, indexed: quantizer.nearest(asked, indexed, k, confidence), _FOUND_SCHEMA
-        )
+        if not 1 <= k <= self.max_k:
+            raise ValueError(f"k must lie between 1 and the index's max_k, {self.max_k}")
+        queries = _usable(queries, id_col, vector_col)
+        schema = f"{queries.schema.toDDL()}, block int, to_beat double"
+        at_home = cut_lineage(self._receive(queries.mapInArrow(self.cells.send_home, schema), k, confidence))
+        travellers = at_home.select(_VISITOR_COLUMNS)
+        abroad = self._receive(travellers.mapInArrow(self.cells.send_abroad, travellers.schema), k, confidence)
+
+        found = at_home.unionByName(abroad) if self.cells.parts.sum() > 1 else at_home
+        found = found.selectExpr("vec_id AS query_id", "inline(arrays_zip(neighbours, scores)) AS (vec_id, score)")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
+    def _receive(self, visitors: DataFrame, k: int, confidence: float) -> DataFrame:
+        """Give each visitor the ``neighbours`` and ``scores`` that it finds in its block, and its new ``to_beat``."""
+        cells = self.cells
 
-def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    rows = vectors.select(F.col(quote(id_col)).cast("long").alias("vec_id"), F.col(quote(vector_col)).alias("vector"))
-    finite = rows.where("forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)")
-    return one_row_per_id(finite, "vec_id", "vector")
-
-
-def _grouped(rows: DataFrame, query_block: Column, data_block: Column) -> GroupedData:
-    return rows.withColumns({"query_block": query_block, "data_block": data_block}).groupBy("query_block", "data_block")
-
+        def search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for (_, is_visitor), runs in groupby(_runs(batches), itemgetter(0)):
+                if not is_visitor:
+                    block = cells.open(pa.Table.from_batches(rows for _, rows in runs))
+                    continue
+                for _, rows in runs:
+                    to_beat = rows["to_beat"].to_numpy().copy()
+                    query, neighbours, scores = block.nearest(Vectors(rows), to_beat, k, confidence)
+                    bounds = np.searchsorted(query, np.arange(len(rows) + 1))
+                    to_beat[np.diff(bounds) == k] = scores[bounds[1:][np.diff(bounds) == k] - 1]
+                    lists = {"neighbours": list_column(neighbours, bounds), "scores": list_column(scores, bounds)}
+                    yield _with_columns(rows.select(_VISITOR_COLUMNS[:-1]), to_beat=to_beat, **lists)
 
-def _one_block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+        both = self.rows.unionByName(visitors, allowMissingColumns=True)
+        schema = f"{both.select(_VISITOR_COLUMNS).schema.toDDL()}, neighbours array<long>, scores array<double>"
+        both = both.repartitionById(int(np.clip(cells.parts.sum(), 1, MAX_TASKS)), "block")
+        return both.sortWithinPartitions("block", F.col("to_beat").isNotNull()).mapInArrow(search_blocks, schema)
 
 
-def _every_block(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+# For the vectors of one length: the number of their first cell, the centres of their cells, and their rotation.
+_Space = tuple[int, np.ndarray, np.ndarray]
 
 
-class _Vectors:
-    """Rows in double precision, each scaled by a power of two so that no product overflows and no cosine changes."""
-
-    def __init__(self, rows: pa.Table | pa.RecordBatch, dimensions: int):
-        values = list_values(rows["vector"])[0].astype(float).reshape(-1, dimensions)
-        self.ids = rows["vec_id"].to_numpy()
-        self.values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
-        self.norms = np.sqrt((self.values * self.values).sum(axis=1))
-        self.directions = self.values / self.norms[:, None]
+@dataclass(frozen=True)
+class _Cells:
+    """The space of each length and, per cell, how far its vectors lie from its centre and how many blocks it has."""
+
+    spaces: Broadcast
+    radii: np.ndarray
+    parts: np.ndarray
+
+    @property
+    def first_blocks(self) -> np.ndarray:
+        return np.cumsum(self.parts) - self.parts
+
+    def open(self, rows: pa.Table) -> CodedBlock:
+        first_cell, centres, rotation = self.spaces.value[len(rows["vector"][0])]
+        return CodedBlock(rows, centres[rows["cell"][0].as_py() - first_cell], rotation)
+
+    def send_home(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, cells, distances in self._filled_cells(batches):
+            cell = cells[distances.argmin(axis=1)]
+            block = self.first_blocks[cell] + _scrambled(rows["vec_id"]) % self.parts[cell]
+            yield _with_columns(rows, block=block.astype(np.int32), to_beat=np.full(len(rows), -np.inf))
+
+    def send_abroad(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A copy of each query for every other block that the triangle inequality does not rule out."""
+        for rows, cells, distances in self._filled_cells(batches):
+            reach = np.sqrt(2 - 2 * rows["to_beat"].to_numpy() + ROUNDING)
+            for cell, is_near in zip(cells, (distances - self.radii[cells]).T <= reach):
+                near = rows.filter(is_near) if is_near.any() else None
+                for block in ranges(self.first_blocks[[cell]], self.parts[[cell]]).astype(np.int32) if near else ():
+                    visiting = near.filter(pc.not_equal(near["block"], block))
+                    yield visiting.set_column(2, "block", pa.repeat(block, len(visiting)))
+
+    def _filled_cells(
+        self, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Queries of one length, the cells that have vectors for them, and their distances to those cells' centres."""
+        for rows, directions, (first_cell, centres, _) in _by_length(batches, self.spaces.value):
+            filled = np.flatnonzero(self.parts[first_cell : first_cell + len(centres)])
+            yield rows, first_cell + filled, _distances(directions, centres[filled])
 
-    def cosines(self, rows: np.ndarray, other: _Vectors, row: int) -> np.ndarray:
-        # Unlike a matrix product, this rounds equal vectors alike wherever they stand, so they tie.
-        return (self.values[rows] * other.values[row]).sum(axis=1) / (self.norms[rows] * other.norms[row])
 
+def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    rows = vectors.select(F.col(quote(id_col)).cast("long").alias("vec_id"), F.col(quote(vector_col)).alias("vector"))
+    finite = rows.where("forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)")
+    return one_row_per_id(finite, "vec_id", "vector")
 
-@dataclass(frozen=True)
-class _Quantizer:
-    centre: np.ndarray
-    rotation: np.ndarray
 
-    @classmethod
-    def around(cls, sample: np.ndarray, seed: int) -> _Quantizer:
-        dimensions = sample.shape[1]
-        bits = 64 * math.ceil(dimensions / 64)
-        rotation, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, dimensions)))
-        return cls(sample.sum(axis=0) / max(len(sample), 1), rotation.T)
-
-    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = self.rotation.shape[1]
-        for batch in batches:
-            offsets = _Vectors(batch, len(self.centre)).directions - self.centre
-            rotated = offsets @ self.rotation
-            squared_length = (rotated * rotated).sum(axis=1)
-            scale = squared_length / np.maximum(np.abs(rotated).sum(axis=1), np.finfo(float).tiny)
-            error = np.sqrt(np.maximum(bits * scale * scale - squared_length, 0) / (bits - 1))
-            scalars = {"offset": offsets @ self.centre, "scale": scale, "error": error}
-            yield pa.record_batch(
-                {
-                    "vec_id": batch["vec_id"],
-                    "vector": batch["vector"],
-                    "code": binary_column(np.packbits(rotated > 0, axis=1), np.arange(len(batch) + 1)),
-                    **{name: values.astype(np.float32) for name, values in scalars.items()},
-                }
-            )
-
-    def estimates(self, directions: np.ndarray, indexed: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, its estimated cosine with every indexed vector and the standard errors, from codes alone."""
-        signs = np.unpackbits(column_bytes(indexed["code"])[0]).reshape(len(indexed), -1).astype(np.float32) * 2 - 1
-        offset, scale, error = (indexed[name].to_numpy() for name in ("offset", "scale", "error"))
-        for first in range(0, len(directions), _QUERIES_PER_PRODUCT):
-            queries = directions[first : first + _QUERIES_PER_PRODUCT]
-            rotated = ((queries - self.centre) @ self.rotation).astype(np.float32)
-            lengths = np.linalg.norm(rotated, axis=1)
-            for products, base, length in zip(rotated @ signs.T, queries @ self.centre, lengths):
-                yield products * scale + offset + np.float32(base), error * length
-
-    def nearest(self, asked: pa.Table, indexed: pa.Table, k: int, confidence: float) -> pa.Table:
-        """Per query, rerank the best estimates, and then all whose upper bound reaches the k-th best of those."""
-        indexed = indexed.sort_by("vec_id")
-        queries, vectors = _Vectors(asked, len(self.centre)), _Vectors(indexed, len(self.centre))
-        neighbours, scores = np.zeros((len(asked), k), np.int64), np.full((len(asked), k), np.nan)
-        for query, (estimate, error) in enumerate(self.estimates(queries.directions, indexed) if len(indexed) else ()):
-            is_other = vectors.ids != queries.ids[query]
-            likeliest = np.argpartition(-estimate, min(4 * k, len(estimate) - 1))[: 4 * k + 1]
-            first_scores = np.sort(vectors.cosines(likeliest[is_other[likeliest]], queries, query))
-            to_beat = first_scores[-k] if len(first_scores) >= k else -np.inf
-            may_win = estimate + confidence * error + _ROUNDING >= to_beat
-            may_win[likeliest] = True
-
-            rivals = np.flatnonzero(may_win & is_other)
-            exact = vectors.cosines(rivals, queries, query)
-            best = np.argsort(-exact, kind="stable")[:k]
-            neighbours[query, : len(best)], scores[query, : len(best)] = vectors.ids[rivals[best]], exact[best]
-        found = np.nonzero(~np.isnan(scores))
-        return pa.table({"query_id": queries.ids[found[0]], "vec_id": neighbours[found], "score": scores[found]})
+def _fit_spaces(vectors: DataFrame, cell_rows: int, seed: int) -> dict[int, _Space]:
+    sizes = dict(sorted(collect_bounded(vectors.groupBy(F.size("vector")).count(), MAX_LENGTHS, "vector lengths")))
+    if not sizes:
+        return {}
+    shares, counts = {}, {}
+    for length, size in sizes.items():
+        affordable = size / sum(sizes.values()) * MAX_SAMPLE_COMPONENTS / length / SAMPLE_ROWS_PER_CELL
+        counts[length] = math.ceil(min(size / cell_rows, affordable, MAX_CELLS))
+        shares[length] = counts[length] * SAMPLE_ROWS_PER_CELL / size
+    drawn = vectors.where(f"{random_fraction('vec_id', 'centres', seed)} < {mapped('size(vector)', shares)}")
+    sample = drawn.toArrow().sort_by("vec_id")
+
+    spaces = {}
+    for length, first_cell in zip(sizes, accumulate(counts.values(), initial=0)):
+        directions = Vectors(sample.filter(pc.equal(pc.list_value_length(sample["vector"]), length))).directions
+        spaces[length] = first_cell, _centres(directions, counts[length], seed), random_rotation(length, seed)
+    return spaces
+
+
+def _centres(sample: np.ndarray, count: int, seed: int) -> np.ndarray:
+    """K-means, started from points that are drawn in proportion to their squared distance from those before."""
+    random = np.random.default_rng(seed)
+    centres, squares = np.empty((count, sample.shape[1])), np.full(len(sample), 4.0)
+    for centre in centres:
+        centre[:] = sample[random.choice(len(sample), p=squares / squares.sum())]
+        squares = np.minimum(squares, np.maximum(2 - 2 * sample @ centre, ROUNDING**2))
+    chunks = np.split(sample, range(_ROWS_PER_PRODUCT, len(sample), _ROWS_PER_PRODUCT))
+    for _ in range(_CENTRE_ROUNDS):
+        cell = np.concatenate([_distances(chunk, centres).argmin(axis=1) for chunk in chunks])
+        members = np.bincount(cell, minlength=count)[:, None]
+        sums = np.column_stack([np.bincount(cell, column, count) for column in sample.T])
+        centres = np.where(members > 0, sums / np.maximum(members, 1), centres)
+    return centres
+
+
+def _distances(directions: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(1 - 2 * directions @ centres.T + (centres * centres).sum(axis=1), 0))
+
+
+def _by_length(
+    batches: Iterable[pa.RecordBatch], spaces: Mapping[int, _Space]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, _Space]]:
+    """A bounded number of rows whose vectors have one of the indexed lengths, their directions and their space."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch["vector"]).to_numpy()
+        for length in spaces.keys() & np.unique(lengths).tolist():
+            alike = batch.filter(lengths == length)
+            for first in range(0, len(alike), _ROWS_PER_PRODUCT):
+                rows = alike[first : first + _ROWS_PER_PRODUCT]
+                yield rows, Vectors(rows).directions, spaces[length]
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]:
+    """The batches, cut and labelled by the block and by whether the rows are visitors."""
+    for batch in batches:
+        blocks, is_visitor = batch["block"].to_numpy(), batch["to_beat"].is_valid().to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(run_starts(blocks, is_visitor))
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            yield (blocks[start], is_visitor[start]), batch[start:end]
+
+
+def _scrambled(ids: pa.Array) -> np.ndarray:
+    return (mix(ids.to_numpy().view(np.uint64)) >> np.uint64(1)).view(np.int64)
+
+
+def _with_columns(rows: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.record_batch({**dict(zip(rows.column_names, rows.columns)), **columns})

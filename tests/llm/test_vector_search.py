@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 
 from riskloom.execution import small_frame
+from riskloom.llm import vector_search
+from riskloom.llm.one_bit_codes import MIN_BITS
 from riskloom.llm.vector_search import OneBitIndex
 from tests.llm.brute_force import true_neighbours
 from tests.llm.corpus import with_clashes
@@ -32,10 +34,12 @@ def index(table):
     return OneBitIndex.build(table)
 
 
-@pytest.mark.parametrize(("confidence", "block_components", "recall"), [(2.5, 2**19, 0.97), (9, 2_000, 1)])
-def test_recall_scores_and_ties(index, table, vectors, confidence, block_components, recall):
+@pytest.mark.parametrize(("confidence", "cell_rows", "recall"), [(2.5, 8_192, 0.97), (2.5, 200, 0.97), (9, 15, 1)])
+def test_recall_scores_and_ties(table, vectors, monkeypatch, confidence, cell_rows, recall):
+    monkeypatch.setattr(vector_search, "MAX_CELLS", 20)
+    monkeypatch.setattr(vector_search, "MAX_TASKS", 7)
     expected = true_neighbours(vectors, range(0, 3_000, 20))
-    found = index.search(table.where("vec_id % 20 = 0"), confidence=confidence, block_components=block_components)
+    found = OneBitIndex.build(table, cell_rows=cell_rows).search(table.where("vec_id % 20 = 0"), confidence=confidence)
     rows = {(row.query_id, row.vec_id): (row.score, row["rank"]) for row in found.collect()}
     right = [pair for pair in rows.keys() & expected if rows[pair] == pytest.approx(expected[pair], abs=1e-12)]
     assert len(rows) == len(expected)
@@ -46,13 +50,37 @@ def test_estimates_are_unbiased_and_their_bounds_hold_and_prune(index):
     stored = index.rows.dropDuplicates(["vector"]).toArrow()
     directions = np.array(stored["vector"].to_pylist())
     directions /= np.linalg.norm(directions, axis=1, keepdims=True)
-    estimates, errors = map(np.array, zip(*index.quantizer.estimates(directions[:100], stored)))
+    estimates, bounds = (index.cells.open(stored).upper_bounds(directions[:100], errors).T for errors in (0, 2.5))
     cosines = directions[:100] @ directions.T
 
-    assert len(stored["code"][0].as_py()) == 8
+    assert len(stored["code"][0].as_py()) == MIN_BITS // 8
     assert abs((estimates - cosines).mean()) < 0.01
-    assert (cosines > estimates + 2.5 * errors).mean() < 0.01
-    assert (estimates + 2.5 * errors >= np.sort(cosines)[:, [-6]]).mean() < 0.2
+    assert (cosines > bounds).mean() < 0.01
+    assert (bounds >= np.sort(cosines)[:, [-6]]).mean() < 0.05
+
+
+def test_a_query_visits_no_more_blocks_when_further_clusters_are_added(spark, monkeypatch):
+    rng, visits, receive = np.random.default_rng(1), [], OneBitIndex._receive
+
+    def counting(index, visitors, *settings):
+        visits.append(visitors.count())
+        return receive(index, visitors, *settings)
+
+    monkeypatch.setattr(OneBitIndex, "_receive", counting)
+    for clusters in (8, 32):
+        values = np.repeat(rng.standard_normal((clusters, 32)), 200, axis=0) + rng.normal(0, 0.2, (200 * clusters, 32))
+        table = small_frame(spark, enumerate(values.tolist()), SCHEMA)
+        found = OneBitIndex.build(table, cell_rows=100).search(table.where("vec_id % 20 = 0"))
+        expected = true_neighbours(dict(enumerate(values)), range(0, len(values), 20))
+        assert len({(row.query_id, row.vec_id) for row in found.collect()} & expected.keys()) >= 0.97 * len(expected)
+        assert sum(visits[-2:]) < 4 * len(values) / 20
+
+
+def test_each_length_is_searched_on_its_own(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 1.0]), (3, [0.0, 1.0]), (4, [1.0, 0.0, 0.0]), (5, [2.0, 0.0, 0.0]), (6, [1.0])]
+    queries = small_frame(spark, [rows[0], rows[3], rows[5], (7, [1.0] * 4)], SCHEMA)
+    found = OneBitIndex.build(small_frame(spark, rows, SCHEMA)).search(queries)
+    assert sorted(row[:3] for row in found.collect()) == [(1, 1, 2), (1, 2, 3), (4, 1, 5)]
 
 
 def test_odd_vectors_take_no_part(spark):
