@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.frames import map_texts, text_of, with_fields
 from riskloom.llm.page_features import PageBatch
+from riskloom.llm.practice_pages import practice_pages
 from riskloom.llm.tree_model import ARTICLE, BOILERPLATE, WRAPPER, TreeModel
 
 # Doubt about whether a page has an article at all lowers the bar for its blocks, but by no more than this factor.
@@ -25,8 +26,9 @@ def train_extractor(
 ) -> TreeModel:
     """Fit the model on at most ``max_pages`` pages, picked by their hash, whose main text is known.
 
-    The text has one block per line; a block of the page is content if it equals one of them. Null counts as
-    empty, so a page with a null text teaches what boilerplate looks like. An empty table is an error.
+    The text has one block per line; a block of the page is content if it equals one of them, and a part of a
+    block if it occurs in one. Null counts as empty, so a page with a null text teaches what boilerplate looks like.
+    An empty table is an error.
     """
     pages = labelled.select(text_of(html_col).alias("html"), text_of(text_col).alias("text"))
     sample = pages.orderBy(F.xxhash64("html", "text")).limit(max_pages).collect()
@@ -35,15 +37,23 @@ def train_extractor(
     batch = PageBatch([row.html for row in sample])
     lines = [{" ".join(line.split()) for line in row.text.split("\n")} for row in sample]
     is_content = batch.is_text & [text in lines[page] for text, page in zip(batch.texts, batch.page)]
+    for node in np.flatnonzero(batch.is_fragment):
+        is_content[node] = any(batch.texts[node] in line for line in lines[batch.page[node]])
     return TreeModel.fit(batch.forest, batch.features(), batch.extent, _states(batch, is_content), penalty, steps)
 
 
+def starter_extractor(spark: SparkSession, pages: int = 1_000) -> TreeModel:
+    """A model for those who have no labelled pages, learned from generated layouts."""
+    return train_extractor(practice_pages(spark, range(pages)), pages)
+
+
 def extract_main_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5, html_col: str = "html") -> DataFrame:
     """Add the main ``text``, its ``n_chars`` and ``confidence``, the mean probability of the decisions on its blocks.
 
     The text is the blocks whose probability of being content exceeds ``threshold`` times that of the page's
     likeliest block, in page order, one per line. Character references are decoded and white space within a block
-    becomes one space; ``<br>`` ends a block.
+    becomes one space; ``<br>`` ends a block, and unknown tags do not. An inline advert or hidden element is judged
+    apart from the rest of its block.
 
     Each row is judged by its whole HTML alone, however long or broken, so repeated rows get the same result and
     nulls elsewhere do not matter. A null or empty page has an empty text and no confidence. The new columns replace
@@ -55,9 +65,10 @@ def extract_main_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5
         chances = model.article_probabilities(batch.forest, batch.features(), batch.extent)
         blocks = np.flatnonzero(batch.is_text)
         results = []
-        for own in np.split(blocks, np.searchsorted(blocks, batch.bounds[1:-1])):
+        by_page = np.split(blocks, np.searchsorted(blocks, batch.bounds[1:-1]))
+        for tree, root, own in zip(batch.trees, batch.bounds, by_page):
             is_kept = chances[own] > threshold * chances[own].max(initial=_LEAST_BAR)
-            text = "\n".join(batch.texts[block] for block in own[is_kept])
+            text = tree.text_of((own[is_kept] - root).tolist())
             confidence = round(np.where(is_kept, chances[own], 1 - chances[own]).mean(), 4) if len(own) else None
             results.append((text, len(text), confidence))
         return results

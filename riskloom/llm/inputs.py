@@ -14,6 +14,8 @@ LANGUAGE_TEST_FOLD = 2, 7
 TOXICITY_TEST_FOLD = 1, 3
 IDENTIFIER_TEST_FOLD = 0, 5
 
+# Parquet writers end a row group at about this size.
+_ROW_GROUP_BYTES = 128 * 2**20
 # Everything up to the last sentence, and that sentence.
 _LAST_SENTENCE = r"(?s)\A(.*[.?!])\s+(\S.*)"
 
@@ -23,6 +25,13 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """Deal a small table of one file over all cores. It is likely a single row group, which one task would read."""
+    size = docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    is_small = size <= _ROW_GROUP_BYTES and len(docs.inputFiles()) == 1
+    return docs.repartition(docs.sparkSession.sparkContext.defaultParallelism, "doc_id") if is_small else docs
+
+
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test items, each stored as one text: its last sentence is the answer, if it has several."""
     question, answer = (F.regexp_extract("text", _LAST_SENTENCE, group) for group in (1, 2))

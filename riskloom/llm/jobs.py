@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from riskloom.llm.clustering import cluster_vectors
 from riskloom.llm.collocations import mine_collocations
 from riskloom.llm.decontamination import mark_contamination
-from riskloom.llm.html_extraction import extract_main_text, train_extractor
+from riskloom.llm.html_extraction import extract_main_text, starter_extractor, train_extractor
 from riskloom.llm.inputs import (
     IDENTIFIER_TEST_FOLD,
     LANGUAGE_TEST_FOLD,
     TOXICITY_TEST_FOLD,
     in_fold,
     read_benchmark,
+    spread,
     train_lexicon,
 )
 from riskloom.llm.jaccard_join import jaccard_join
@@ -26,9 +27,20 @@ from riskloom.llm.license_scan import scan_licenses
 from riskloom.llm.packing import bucket_by_length, decompose
 from riskloom.llm.repeated_passages import remove_repeated_passages
 from riskloom.llm.toxicity import score_toxicity
+from riskloom.llm.tree_model import TreeModel
 from riskloom.llm.url_filter import Rule, judge_urls
 from riskloom.llm.vector_search import OneBitIndex
 from riskloom.sources.tables import read_table
+from riskloom.sources.workspace import Workspace
+
+# Verdict, host and path of the standing rules for crawled pages.
+SITE_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +55,20 @@ def packing_manifest(spark: SparkSession, data_dir: str, tokenizer_file: str | N
     return bucket_by_length(digests).select(*digests.columns, "sequence_id", "offset", "bucket")
 
 
-def main_text(spark: SparkSession, data_dir: str, labelled_pages: str) -> DataFrame:
-    """Extract the article of every page, learning from the Parquet table ``labelled_pages`` (``html``, ``text``)."""
-    model = train_extractor(spark.read.parquet(labelled_pages))
+def main_text(
+    spark: SparkSession, data_dir: str, labelled_pages: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Extract the article of every page.
+
+    The model learns from the Parquet table ``labelled_pages`` (``html``, ``text``) or else from generated layouts.
+    It is saved in ``model_dir``, and a later run with the same folder does not learn again.
+    """
+
+    def learn(folder: Workspace) -> None:
+        model = train_extractor(spark.read.parquet(labelled_pages)) if labelled_pages else starter_extractor(spark)
+        model.save(folder, "weights")
+
+    model = TreeModel.load(Workspace.for_job(spark, "main_text", model_dir).once("extractor", learn), "weights")
     extracted = extract_main_text(read_table(spark, data_dir, "pages"), model)
     return extracted.select("page_id", "url", "text", "n_chars", "confidence")
 
@@ -68,10 +91,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "contaminated", F.size("matches").alias("n_items"), "matches")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str, blocklist: str, rules: Sequence[Sequence[str]] = ()) -> DataFrame:
-    """Allow or block every page by ``rules`` (verdict, host, path) and the Parquet table ``blocklist`` (``url``)."""
-    pages = read_table(spark, data_dir, "pages")
-    return judge_urls(pages, spark.read.parquet(blocklist), [Rule(*rule) for rule in rules])
+def url_verdicts(
+    spark: SparkSession, data_dir: str, blocklist: str | DataFrame, rules: Sequence[Sequence[str]] = SITE_RULES
+) -> DataFrame:
+    """Allow or block every page by ``rules`` (verdict, host, path) and a ``blocklist`` table (``url``) or its path."""
+    listed = blocklist if isinstance(blocklist, DataFrame) else spark.read.parquet(blocklist)
+    return judge_urls(read_table(spark, data_dir, "pages"), listed, [Rule(*rule) for rule in rules])
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,11 +129,11 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, per language, the 2,000 phrases of two or three words that hold together most strongly."""
-    return mine_collocations(read_table(spark, data_dir, "documents"))
+    return mine_collocations(spread(read_table(spark, data_dir, "documents")))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document with a network learned from four fifths of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*IDENTIFIER_TEST_FOLD)
-    identified = identify_languages(docs, train_identifier(docs.where(~held_out)))
+    identified = identify_languages(spread(docs), train_identifier(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
+from itertools import compress
 
 import numpy as np
 import pandas as pd
 
 from riskloom.llm.batches import bounds_of, owners_of
-from riskloom.llm.page_tree import PageTree
+from riskloom.llm.page_names import NAME_GROUPS, TOPIC_WORDS, words_in
+from riskloom.llm.page_tree import BLOCK_TAGS, PageTree
 from riskloom.llm.tree_model import Forest
 
 # Tags that play the same part in a layout.
@@ -20,22 +21,11 @@ TAG_GROUPS = (
 )
 # Tags that set their content apart from the article.
 ASIDE_TAGS = ("aside", "dialog", "footer", "form", "nav")
-# Words that authors use in class names, ids and roles, by what they say of the element.
-NAME_GROUPS = {
-    "article": "article articlebody body content entry main post prose story text",
-    "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination skip tags toolbar topbar",
-    "header": "hdr head header logo masthead",
-    "footer": "colophon contentinfo copyright foot footer ftr imprint legal",
-    "sidebar": "aside complementary popular rail recommended related side sidebar teaser trending widget",
-    "notice": "alert banner consent cookie cookies dialog disclaimer gdpr hidden modal notice overlay paywall popup",
-    "advert": "ad ads adsbygoogle adslot adv advert advertisement adverts promo promotion sponsor sponsored",
-    "form": "form login newsletter search share sharing signup social subscribe",
-    "comments": "comment commentlist comments discussion disqus feedback replies reply respond responses thread",
-    "credits": "author bio byline date meta",
-}
+HEADING_TAGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 _IS_ASIDE_NAME = [name not in ("article", "header") for name in NAME_GROUPS]
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_PLAIN_ASIDE_WORDS = {word for words in compress(NAME_GROUPS.values(), _IS_ASIDE_NAME) for word in words.split()}
+_PLAIN_ASIDE_WORDS -= TOPIC_WORDS
 _SENTENCE_ENDS = tuple('.!?…"”»。')
 
 
@@ -44,7 +34,7 @@ class PageBatch:
 
     def __init__(self, pages: Sequence[str]):
         trees = [PageTree(html) for html in pages]
-        self._trees, sizes = trees, [len(tree.tags) for tree in trees]
+        self.trees, sizes = trees, [len(tree.tags) for tree in trees]
         self.bounds, self.page = bounds_of(sizes), owners_of(sizes)
         self._root = self.bounds[self.page]
 
@@ -54,6 +44,9 @@ class PageBatch:
         self.texts = self._all("texts")
         self._own_chars = np.array(list(map(len, self.texts)))
         self.is_text = self._own_chars > 0
+        # Whether a text is only a part of its line.
+        lines = pd.DataFrame({"page": self.page, "line": self._all("lines"), "is_text": self.is_text})
+        self.is_fragment = self.is_text & lines.duplicated(keep=False).to_numpy()
         self.blocks = self.forest.subtree_sums(self.is_text)
         # The part of its page's text blocks that a node holds.
         self.extent = self.blocks / np.maximum(self.blocks[self._root], 1)
@@ -61,13 +54,23 @@ class PageBatch:
     def features(self) -> np.ndarray:
         tags = pd.Series(self._all("tags"))
         tag_groups = _memberships(tags, lambda tag: [tag], TAG_GROUPS)
-        name_groups = _memberships(pd.Series(self._all("names")), _NAME_WORD.findall, list(NAME_GROUPS.values()))
+        own_links = np.array(self._all("link_chars"))
+        is_declared = tags.isin(["article", "main"]).to_numpy()
+        name_groups, id_groups = (
+            _memberships(pd.Series(self._all(own)), words_in, list(NAME_GROUPS.values())) for own in ("names", "ids")
+        )
+        in_article = self.forest.inherited(is_declared | name_groups[:, 0] | id_groups[:, 0])
+        is_topical = id_groups[:, 1:].any(axis=1) & self._id_may_be_topic(tags, own_links, in_article)
+        name_groups = name_groups | id_groups & ~is_topical[:, None]
         is_aside = tags.isin(ASIDE_TAGS).to_numpy() | name_groups[:, _IS_ASIDE_NAME].any(axis=1)
         markup = [np.ones(len(tags)), self.is_text, tag_groups, name_groups, is_aside, name_groups[:, 0] & ~is_aside]
 
-        own_links = np.array(self._all("link_chars"))
-        is_headline = (tags == "h1").to_numpy() & (self.forest.subtree_sums(own_links) == 0)
-        is_declared = tags.isin(["article", "main"]).to_numpy()
+        is_inline = ~tags.isin(BLOCK_TAGS).to_numpy() & ~self.is_text
+        is_line = tags.isin(["p", *HEADING_TAGS]).to_numpy()
+        markup += [is_topical, is_inline & is_aside, is_line & in_article & ~is_aside, self.is_fragment]
+        markup += [self.is_text & is_line[self._parent], self._over_children(self.is_fragment) > 0]
+
+        is_headline = (tags == "h1").to_numpy() & ((self.forest.subtree_sums(own_links) == 0) | in_article)
         columns = [
             *markup,
             *self._texture(own_links),
@@ -78,7 +81,15 @@ class PageBatch:
         return np.column_stack([column.astype(np.float32) for column in columns])
 
     def _all(self, attribute: str) -> list:
-        return [value for tree in self._trees for value in getattr(tree, attribute)]
+        return [value for tree in self.trees for value in getattr(tree, attribute)]
+
+    def _id_may_be_topic(self, tags: pd.Series, own_links: np.ndarray, in_article: np.ndarray) -> np.ndarray:
+        """Whether a node's id can be there to link to a subject: on a heading, or on plain prose in an article."""
+        sums = self.forest.subtree_sums
+        is_prose = (3 * sums(own_links) < sums(self._own_chars)) & (sums(np.array(self._all("controls"))) == 0)
+        is_plain = _memberships(pd.Series(self._all("ids")), words_in, [" ".join(_PLAIN_ASIDE_WORDS)])[:, 0]
+        is_section = (tags == "section").to_numpy() & in_article | self.forest.inherited((tags == "article").to_numpy())
+        return tags.isin(HEADING_TAGS).to_numpy() | is_section & is_prose & ~is_plain
 
     def _texture(self, own_links: np.ndarray) -> list[np.ndarray]:
         """What kind of text a node holds."""

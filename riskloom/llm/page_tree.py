@@ -1,18 +1,25 @@
-"""A web page as a tree of block elements whose leaves are blocks of visible text."""
+"""A web page as a tree of block elements and marked inline ones, whose leaves are pieces of visible text."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from html.parser import HTMLParser
+from itertools import pairwise
 
-# Elements of HTML that stay within a line, that have no content, that show no text, and that make up forms.
-INLINE_TAGS = frozenset(
-    """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q rp rt ruby
-    s samp small source span strike strong sub sup time tt u var wbr""".split()
+from riskloom.llm.page_names import may_stand_apart
+
+# Elements of HTML that start a line, that have no content, that show no text, and that make up forms.
+BLOCK_TAGS = frozenset(
+    """address article aside blockquote body br caption center dd details dialog dir div dl dt fieldset figcaption
+    figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol option p pre search
+    section summary table tbody td tfoot th thead tr ul""".split()
+)
+VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+SILENT_TAGS = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr input link meta param track".split())
-SILENT_TAGS = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
 CONTROL_TAGS = frozenset("button input select textarea".split())
 
 # Start tags, and the open elements that they end besides a paragraph.
@@ -31,20 +38,29 @@ _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 class PageTree(HTMLParser):
     """The nodes of a page in document order, as parallel lists. Node 0 is the root, and a text's tag is empty.
 
-    ``names`` holds an element's class, id and role. ``link_chars`` and ``controls`` count a node's own only.
+    ``names`` holds an element's class and role. ``link_chars`` and ``controls`` count a node's own only. A line of
+    the page is one text, unless a marked inline element cuts it into several with the same entry in ``lines``.
     """
 
     def __init__(self, html: str):
         super().__init__()
-        self.parents, self.depths, self.tags, self.names = [-1], [0], ["html"], [""]
-        self.texts, self.link_chars, self.controls = [""], [0], [0]
-        self._open, self._open_tags = [0], Counter()
-        self._pieces, self._linked, self._link_depth = [], 0, 0
+        self.parents, self.depths, self.tags, self.names, self.ids = [-1], [0], ["html"], [""], [""]
+        self.texts, self.link_chars, self.controls, self.lines, self._gaps = [""], [0], [0], [0], [0]
+        self._open, self._open_blocks, self._open_tags, self._nested = [0], ["html"], Counter(), Counter()
+        self._pieces, self._linked, self._link_depth, self._line, self._gap = [], 0, 0, 0, 0
         self._silent_tag, self._silent_inner = None, Counter()
         # The standard parser raises on unknown marked sections and on numbers of thousands of digits.
         self.feed(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html).replace("<![", "<!-["))
         self.close()
-        self._end_block()
+        self._end_line()
+
+    def text_of(self, nodes: Iterable[int]) -> str:
+        """Some of the texts in order, with the line breaks and spaces that lay between them."""
+        parts = []
+        for before, node in pairwise([0, *nodes]):
+            is_apart = self._gaps[node] > self._gaps[before]
+            parts += ["\n" if self.lines[node] > self.lines[before] else " " * is_apart, self.texts[node]]
+        return "".join(parts[1:])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._silent_tag:
@@ -52,32 +68,48 @@ class PageTree(HTMLParser):
             return
         if tag in CONTROL_TAGS:
             self.controls[self._open[-1]] += 1
-        if tag == "a":
-            self._link_depth = len(self._open) if any(name == "href" for name, _ in attrs) else 0
-        elif tag in SILENT_TAGS:
+        if tag in SILENT_TAGS:
             self._silent_tag, self._silent_inner = tag, Counter()
-        elif tag not in INLINE_TAGS:
-            self._end_block()
+        elif tag in BLOCK_TAGS:
+            self._end_line()
             if tag not in VOID_TAGS:
-                while (innermost := self.tags[self._open[-1]]) == "p" or innermost in _ENDS.get(tag, ()):
+                while self._open_blocks[-1] == "p" or self._open_blocks[-1] in _ENDS.get(tag, ()):
                     self._close_innermost()
-                self._open.append(self._add_node(tag, _names(attrs) if attrs else ""))
-                self._open_tags[tag] += 1
+                self._open_element(tag, *_marks(tag, attrs))
+                self._open_blocks.append(tag)
+        elif tag not in VOID_TAGS:
+            self._start_inline(tag, attrs)
+
+    def _start_inline(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        marks = _marks(tag, attrs)
+        if any(marks) and may_stand_apart(tag, " ".join(marks)):
+            self._end_text()
+            self._open_element(tag, *marks)
+        elif tag == self.tags[self._open[-1]]:
+            self._nested[self._open[-1]] += 1
+        if tag == "a":
+            self._link_depth = len(self._open) if any(name == "href" for name, _ in attrs) else 0
 
     def handle_endtag(self, tag: str) -> None:
         if self._silent_tag:
             if self._silent_inner[tag]:
                 self._silent_inner[tag] -= 1
                 return
-            if tag == self._silent_tag or self._open_tags[tag]:
-                self._silent_tag = None
-        if tag == "a":
-            self._link_depth = 0
-        elif tag not in INLINE_TAGS and tag not in SILENT_TAGS:
-            self._end_block()
+            if tag != self._silent_tag and not self._open_tags[tag]:
+                return
+            self._silent_tag = None
+        if tag in BLOCK_TAGS:
+            self._end_line()
             if self._open_tags[tag]:
                 while self._close_innermost() != tag:
                     pass
+        elif tag == self.tags[self._open[-1]]:
+            self._nested[self._open[-1]] -= 1
+            if self._nested[self._open[-1]] < 0:
+                self._end_text()
+                self._close_innermost()
+        if tag == "a":
+            self._link_depth = 0
 
     def handle_data(self, data: str) -> None:
         if not self._silent_tag:
@@ -85,31 +117,50 @@ class PageTree(HTMLParser):
             if self._link_depth:
                 self._linked += len(data)
 
-    def _end_block(self) -> None:
-        if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                self._add_node("", "", text, min(self._linked, len(text)))
+    def _end_line(self) -> None:
+        self._end_text()
+        self._line += 1
+
+    def _end_text(self) -> None:
+        if raw := "".join(self._pieces):
+            self._gap += raw[0].isspace()
+            if text := " ".join(raw.split()):
+                self._add_node("", "", "", text, min(self._linked, len(text)))
+            self._gap += raw[-1].isspace()
             self._pieces, self._linked = [], 0
 
-    def _add_node(self, tag: str, names: str, text: str = "", link_chars: int = 0) -> int:
+    def _open_element(self, tag: str, names: str, own_id: str) -> None:
+        self._open.append(self._add_node(tag, names, own_id))
+        self._open_tags[tag] += 1
+
+    def _add_node(self, tag: str, names: str, own_id: str, text: str = "", link_chars: int = 0) -> int:
         self.parents.append(self._open[-1])
         self.depths.append(len(self._open))
         self.tags.append(tag)
         self.names.append(names)
+        self.ids.append(own_id)
         self.texts.append(text)
         self.link_chars.append(link_chars)
         self.controls.append(0)
+        self.lines.append(self._line)
+        self._gaps.append(self._gap)
         return len(self.tags) - 1
 
     def _close_innermost(self) -> str:
         tag = self.tags[self._open.pop()]
         self._open_tags[tag] -= 1
+        if tag in BLOCK_TAGS:
+            self._open_blocks.pop()
         if self._link_depth > len(self._open):
             self._link_depth = 0
         return tag
 
 
-def _names(attrs: list[tuple[str, str | None]]) -> str:
+def _marks(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[str, str]:
+    """An element's names and its id. The tag of a custom element is one of its names."""
+    if not attrs:
+        return tag * ("-" in tag), ""
     values = {name: value or "" for name, value in attrs}
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return " ".join([*(values.get(name, "") for name in ("class", "id", "role", "itemprop")), "hidden" * is_hidden])
+    names = [*map(values.get, ("class", "role", "itemprop")), "hidden" * is_hidden, tag * ("-" in tag)]
+    return " ".join(filter(None, names)), values.get("id", "")

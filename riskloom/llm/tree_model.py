@@ -11,8 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from riskloom.execution import small_frame
 from riskloom.llm.batches import run_starts
 from riskloom.llm.fitting import descend
+from riskloom.sources.workspace import Workspace
 
 BOILERPLATE, WRAPPER, ARTICLE = STATES = range(3)
 
@@ -87,6 +89,13 @@ class TreeModel:
 
         return cls(descend(gradient, np.zeros(np.prod(shape)), steps).reshape(shape))
 
+    def save(self, workspace: Workspace, name: str) -> None:
+        workspace.write(name, small_frame(workspace.spark, [[self.weights.ravel()]], "weights array<double>"))
+
+    @classmethod
+    def load(cls, workspace: Workspace, name: str) -> TreeModel:
+        return cls(np.reshape(workspace.read(name).first().weights, (len(STATES) + 1, len(STATES), -1)))
+
     def potentials(self, features: np.ndarray, extent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The parent-child potentials and the nodes' own."""
         flat = self.weights.reshape(-1, features.shape[1]).astype(features.dtype)

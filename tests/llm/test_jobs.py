@@ -1,7 +1,6 @@
 """The corpus jobs with their production settings on the sample tables."""
 
 import hashlib
-import html
 import os
 import zlib
 from pathlib import Path
@@ -14,7 +13,15 @@ from tokenizers import Tokenizer
 from riskloom.llm import jobs
 from riskloom.llm.collocations import COLLOCATIONS_SQL
 from riskloom.llm.packing import DEFAULT_TOKENIZER
-from tests.llm.brute_force import all_pairs, assert_matches_every_run, license_matches, lloyd, true_neighbours
+from tests.llm.brute_force import (
+    all_pairs,
+    article_text,
+    assert_matches_every_run,
+    license_matches,
+    lloyd,
+    true_neighbours,
+    url_verdict,
+)
 from tests.llm.corpus import by_id, runs_of, words_of
 from tests.support import assert_matches_sql, assert_rows
 
@@ -88,8 +95,7 @@ def test_deduplicated_passages(spark, medium_tables, texts):
 
 def test_page_jobs_take_their_own_tables(spark, medium_tables, tmp_path):
     pages = pd.read_parquet(f"{medium_tables}/pages.parquet")
-    articles = pages.html.str.extract("<article>(.*)</article>")[0].str.split("(?:<[^>]*>)+")
-    pages["text"] = ["\n".join(html.unescape(block).strip() for block in blocks if block) for blocks in articles]
+    pages["text"] = pages.html.map(article_text)
     some = str(tmp_path / "some.parquet")
     pages[:40].to_parquet(some)
 
@@ -99,6 +105,16 @@ def test_page_jobs_take_their_own_tables(spark, medium_tables, tmp_path):
     assert all((row.verdict == "block") != (row.rule == "org/") for row in map(judged.get, pages.page_id[:40]))
 
 
+def test_url_verdicts(spark, medium_tables):
+    pages = pd.read_parquet(f"{medium_tables}/pages.parquet")
+    blocklist = spark.createDataFrame(pages[["url"]][::4])
+    judged = by_id(jobs.url_verdicts(spark, medium_tables, blocklist), "page_id")
+    listed = {judged[page_id].canonical_url for page_id in pages.page_id[::4]}
+    for page_id, url in zip(pages.page_id, pages.url):
+        assert judged[page_id][1:5] == url_verdict(url, jobs.SITE_RULES, judged[page_id].canonical_url in listed)
+    assert len({(row.rule, row.verdict) for row in judged.values()}) == len(jobs.SITE_RULES) + 2
+
+
 def test_embedding_clusters(spark, medium_tables):
     vectors = pd.read_parquet(f"{medium_tables}/embeddings.parquet")
     members, centroids = lloyd(list(zip(vectors.vec_id, vectors.embedding)), k=40, rounds=5, seed=2)

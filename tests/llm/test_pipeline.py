@@ -2,6 +2,7 @@
 
 import os
 import struct
+from collections import Counter
 from pathlib import Path
 
 import pandas as pd
@@ -11,7 +12,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from riskloom.execution import small_frame
 from riskloom.llm.packing import DEFAULT_TOKENIZER
-from tests.llm.corpus import Prose, documents, with_clashes
+from riskloom.sources.tables import read_table
+from tests.llm.corpus import ODD_TEXTS, Prose, documents, with_clashes
 
 
 def write_tables(spark, folder: Path, rows: list[tuple], items: list[str]) -> str:
@@ -64,5 +66,29 @@ def test_each_stage_catches_its_cases_and_a_second_run_resumes(spark, tmp_path,
     assert corpus_pipeline.run(spark, data_dir, output).count() == len(sequences)
 
 
+@pytest.mark.parametrize(
+    ("name", "lost_ids"),
+    [
+        ("toxicity", []),
+        ("near_duplicates", [None, 4, 20]),
+        ("repeated_passages", [None, 20]),
+        ("decontamination", []),
+        ("packing", []),
+    ],
+)
+def test_a_stage_on_its_own_takes_odd_rows(spark, tmp_path, name, lost_ids):
+    prose = Prose(24)
+    rows = [*enumerate(ODD_TEXTS[:-1]), *[(20, prose.text(20_000))] * 2, (None, "no id")]
+    data_dir = write_tables(spark, tmp_path, rows, [prose.text(20), None, ""])
+    result = dict(corpus_pipeline.STAGES)[name](spark, read_table(spark, data_dir, "documents"), data_dir)
+
+    expected = Counter(rows) - Counter((doc_id, dict(rows)[doc_id]) for doc_id in lost_ids)
+    if name == "packing":
+        assert Counter(row.doc_id for row in result.where("start = 0").collect()) == Counter(row[0] for row in rows)
+    else:
+        assert result.columns == corpus_pipeline.DOCUMENT_COLUMNS
+        assert Counter(row[:2] for row in result.collect()) == expected
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []
