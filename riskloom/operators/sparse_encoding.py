@@ -1,13 +1,14 @@
 """One-hot encoding of columns with any number of levels.
 
-The vocabulary is a table that Spark numbers, stores and joins; it is never collected. An encoded row lists the numbers
-of its indicators that are 1, so its size does not depend on the number of levels.
+The vocabulary is a table that Spark numbers, stores and joins. An encoded row lists the numbers of its indicators that
+are 1, so its size does not depend on the number of levels.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 from typing import Literal
 
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.functions.scalars import mapped
 from riskloom.functions.sql import all_present, array, is_in, literal, literal_array, named, quote, with_columns
 from riskloom.operators.encoding import NULL_LEVEL_NAME
 from riskloom.operators.lookup import join_lookup, row_bytes
@@ -25,6 +27,8 @@ from riskloom.operators.reshape import expand, numeric_columns
 from riskloom.stage import Stage
 
 ACTIVE = "active"
+# The levels of a column become part of the plan if they take no more than this, which is a few dozen.
+INLINE_BYTES = 4096
 # Stands in the vocabulary for the feature of a column's first level, which has none.
 _NO_FEATURE = -1
 
@@ -64,8 +68,8 @@ class SparseOneHotEncoder(Stage, Estimator):
 class SparseOneHotModel(Stage, Model):
     """Adds ``active``, the ascending numbers of a row's indicators that are 1.
 
-    The indicators of column ``i`` run from ``starts[i]`` up to ``starts[i + 1]``. Each column's levels are
-    broadcast if their measured size allows, and else joined in a way that splits the most frequent.
+    The indicators of column ``i`` run from ``starts[i]`` up to ``starts[i + 1]``. By their measured size, a column's
+    levels are written into the plan, broadcast, or joined in a way that splits the most frequent.
     """
 
     columns: Sequence[str]
@@ -95,11 +99,28 @@ class SparseOneHotModel(Stage, Model):
         text = F.expr(f"to_json(named_struct('vector', nvl2({ACTIVE}, {fields}, NULL)))")
         return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
 
+    @cached_property
+    def _inlined(self) -> dict[int, dict[str | None, int]]:
+        """By position, the features of the levels of the columns that need no join."""
+        few = {position: {} for position, size in enumerate(self.vocabulary_bytes) if size <= INLINE_BYTES}
+        for position, level, feature in self.vocabulary.where(is_in("position", few)).collect():
+            few[position][level] = feature
+        return few
+
+    def _with_feature(self, df: DataFrame, position: int, output: str) -> DataFrame:
+        level = f"string({quote(self.columns[position])})"
+        if position in self._inlined:
+            features = dict(self._inlined[position])
+            of_null = literal(features.pop(None, None))
+            return with_columns(df, **{output: f"bigint(nvl2({level}, {mapped(level, features)}, {of_null}))"})
+        levels = self.vocabulary.where(f"position = {position}").selectExpr("level AS _level", f"feature AS {output}")
+        joined = join_lookup(with_columns(df, _level=level), levels, ["_level"], self.vocabulary_bytes[position])
+        return joined.drop("_level")
+
     def _transform(self, df: DataFrame) -> DataFrame:
         features = [f"_feature{position}" for position in range(len(self.columns))]
-        for position, (name, feature, size) in enumerate(zip(self.columns, features, self.vocabulary_bytes)):
-            levels = self.vocabulary.where(f"position = {position}").selectExpr("level AS _level", f"feature {feature}")
-            df = join_lookup(with_columns(df, _level=f"string({quote(name)})"), levels, ["_level"], size)
+        for position, feature in enumerate(features):
+            df = self._with_feature(df, position, feature)
         active = f"array_remove({array(f'coalesce({name}, {_NO_FEATURE})' for name in features)}, {_NO_FEATURE}L)"
         if self.unseen == "null":
             active = f"IF({all_present(features)}, {active}, NULL)"

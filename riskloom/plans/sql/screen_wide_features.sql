@@ -13,8 +13,13 @@ WITH measures AS (
     SELECT row_id, m.feature || '*' || i.feature, m.value * i.value
     FROM measures m JOIN indicators i USING (row_id)
     WHERE m.feature IN ('duration_months', 'credit_amount', 'installment_rate', 'age', 'purchase_price')
+), numbered AS MATERIALIZED (
+    SELECT *, dense_rank() OVER (ORDER BY feature)::SMALLINT AS number FROM cells
+), pairs AS (
+    SELECT a.number AS one, b.number AS other, count(*) AS n, corr(a.value, b.value) AS r
+    FROM numbered a JOIN numbered b ON a.row_id = b.row_id AND a.number < b.number
+    GROUP BY ALL
 )
-SELECT a.feature AS feature_a, b.feature AS feature_b, count(*) AS n, corr(a.value, b.value) AS r
-FROM cells a JOIN cells b ON a.row_id = b.row_id AND a.feature < b.feature
-GROUP BY ALL
-HAVING isfinite(r) AND abs(r) > 0.8
+SELECT features[one] AS feature_a, features[other] AS feature_b, n, r
+FROM pairs, (SELECT list_sort(list(DISTINCT feature)) AS features FROM numbered)
+WHERE isfinite(r) AND abs(r) > 0.8

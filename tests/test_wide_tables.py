@@ -12,14 +12,14 @@ from riskloom.execution import small_frame
 from riskloom.models import wide_logit
 from riskloom.models.training import NoTrainingRows
 from riskloom.models.wide_logit import WideLogit
-from riskloom.operators import wide_correlation
+from riskloom.operators import sparse_encoding, wide_correlation
 from riskloom.operators.encoding import OneHotEncoder
 from riskloom.operators.sparse_encoding import SparseOneHotEncoder
 from riskloom.operators.wide_correlation import all_correlations, strong_pairs
-from riskloom.plans.training import train_with_broker_indicators
+from riskloom.plans.training import BROKER_INDICATORS_SQL, train_with_broker_indicators
 from riskloom.schema import CODED, NUMERICS
 from tests import brute_force
-from tests.support import assert_rows, complete_loans
+from tests.support import assert_matches_sql, assert_rows, complete_loans
 
 
 def test_broker_model_equals_a_dense_fit(spark, hostile_tables, tmp_path, monkeypatch):
@@ -38,13 +38,16 @@ def test_broker_model_equals_a_dense_fit(spark, hostile_tables, tmp_path, monkey
         for row_id, label, listed, score, known in zip(test.row_id, test.label, active, dense.scores(test), is_known)
     ]
     assert_rows(found, expected, 1e-7)
+    assert_matches_sql(found.drop("score"), BROKER_INDICATORS_SQL, hostile_tables)
     coefficients = pd.read_parquet(tmp_path / "coefficients").sort_values("feature")
     assert list(coefficients.name) == [name.removesuffix(".0").replace("_inf", "_nan") for name in features]
     assert list(coefficients.coefficient) == pytest.approx(dense.coefficients[1:], abs=1e-7)
     assert sorted(pd.read_parquet(tmp_path / "quarantine").row_id) == list(test.row_id[~is_known]) != []
 
 
-def test_few_levels_encode_as_the_dense_encoder_does(spark, as_if_large):
+@pytest.mark.parametrize("inline_bytes", [0, 4096])
+def test_few_levels_encode_as_the_dense_encoder_does(spark, as_if_large, monkeypatch, inline_bytes):
+    monkeypatch.setattr(sparse_encoding, "INLINE_BYTES", inline_bytes)
     schema = "id int, word string, number bigint"
     rows = [(0, "é", 10), (1, "Z", 9), (2, None, -(2**62)), (3, "", 1 - 2**62), (4, "🙂", None), (5, "\uffff", 10)]
     train, test = small_frame(spark, rows, schema), small_frame(spark, [*rows, (6, "new", 9)], schema)
