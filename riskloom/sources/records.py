@@ -19,6 +19,7 @@ from riskloom.sources.lines import MISSING_TOKENS, from_latin, is_one_byte, miss
 # Python's names of the Unicode encodings that Spark reads, and Spark's.
 _UNICODE_CHARSETS = {
     "utf-8": "UTF-8",
+    "utf-8-sig": "UTF-8",
     "utf-16": "UTF-16",
     "utf-16-be": "UTF-16BE",
     "utf-16-le": "UTF-16LE",
@@ -26,6 +27,8 @@ _UNICODE_CHARSETS = {
 }
 _LATIN = "ISO-8859-1"
 _ANY_CHARSET_SETTING = "spark.sql.legacy.javaCharsets"
+# What a byte order mark and the line ends of Windows leave in the outer fields, and is no part of a number there.
+_FILE_MARKS = "\ufeff\r"
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 
@@ -57,11 +60,11 @@ def read_records(spark: SparkSession, path: str, types: Mapping[str, str], diale
 
     Quoted separators, quotes and line breaks are data, as are backslashes, and nothing is trimmed. Only a quoted
     ``line_end`` other than a line feed changes, into a line feed. Empty fields, missing trailing ones and the
-    ``MISSING_TOKENS`` are null, quoted or not; empty lines are no records. A record is bad if it has too many fields
-    or a value that is not of its type. For the quarantine, each row also has its ``source_file`` and its ``fields``
-    as text, and the whole ``raw_record`` if their number is off.
+    ``MISSING_TOKENS`` are null, quoted or not; empty lines are no records. A record is bad if it has too many fields,
+    a quote that swallowed some, or a value that is not of its type. For the quarantine, each row also has its
+    ``source_file`` and its ``fields`` as text, and the whole ``raw_record`` if their number is off.
     """
-    charset, pattern = dialect.charset(spark), separator_pattern(dialect.separator)
+    charset = dialect.charset(spark)
     fields = [f"_field{position}" for position in range(len(types))]
     reader = spark.read.schema(", ".join(f"{name} string" for name in [*fields, "raw_record"])).options(
         sep=dialect.separator.encode(dialect.encoding).decode(_LATIN) if charset == _LATIN else dialect.separator,
@@ -76,10 +79,10 @@ def read_records(spark: SparkSession, path: str, types: Mapping[str, str], diale
     decoded = {name: from_latin(name, dialect.encoding) if charset == _LATIN else name for name in records.columns}
     records = records.select(*named(**decoded, source_file="_metadata.file_path"))
 
-    quoted_field = literal(f'(?:\\A|(?<={pattern}))"(?:[^"]++|"")*+"')
-    field_count = f"regexp_count(regexp_replace(raw_record, {quoted_field}, ''), {literal(pattern)}) + 1"
-    values, faults = {}, [f"WHEN {field_count} > {len(types)} THEN 'more than {len(types)} fields'"]
+    values, faults = {}, _shape_faults(dialect.separator, len(types))
     for field, (name, data_type) in zip(fields, types.items()):
+        if data_type != "string" and field in (fields[0], fields[-1]):
+            field = f"btrim({field}, {literal(_FILE_MARKS)})"
         text = f"IF({is_in(field, MISSING_TOKENS)}, NULL, {field})"
         values[name] = f"try_cast({strict_integer(field) if data_type in _INTEGER_TYPES else text} AS {data_type})"
         if data_type != "string":
@@ -87,3 +90,15 @@ def read_records(spark: SparkSession, path: str, types: Mapping[str, str], diale
             faults.append(f"WHEN {text} IS NOT NULL AND {values[name]} IS NULL THEN {complaint}")
     described = named(**values, reason=f"CASE {' '.join(faults)} END", fields=array(fields))
     return records.select(*described, "source_file", "raw_record")
+
+
+def _shape_faults(separator: str, width: int) -> list[str]:
+    """The cases in which a record whose number of fields is off does not just lack trailing ones."""
+    pattern = separator_pattern(separator)
+    opening_quote = f'(?:\\A|(?<={pattern}))"'
+    quoted_field = opening_quote + '(?:[^"]++|"")*+"'
+    unquoted = f"regexp_replace(raw_record, {literal(quoted_field)}, '')"
+    return [
+        f"WHEN {unquoted} RLIKE {literal(opening_quote)} THEN 'a quote is never closed'",
+        f"WHEN regexp_count({unquoted}, {literal(pattern)}) >= {width} THEN 'more than {width} fields'",
+    ]
