@@ -1,10 +1,13 @@
 """Corpus-wide counts of n-grams, brought back to the texts that hold them.
 
 A corpus has about as many distinct n-grams as words, so their counts can be neither broadcast nor
-cheaply joined one row at a time. Texts are therefore grouped into blocks. A block adds up its own
-n-grams and makes one row per range of hashes; the rows of a range are summed; and the totals return
-to each block in the order in which it sent the n-grams, without their keys. However common an
-n-gram is, it takes one entry per block.
+cheaply joined one row at a time. Texts are therefore dealt, once, into stored blocks. A block adds up
+its own n-grams and sends one row per range of hashes; the rows of a range are summed; and the totals
+return to each block in the order in which it sent the n-grams, without their keys.
+
+A block sends a bounded number of rows. In a larger corpus, a receiver sums only for a bounded number
+of blocks, and then asks for the totals of its sums just as a block would. So at any scale, and however
+common an n-gram is, a group has about as many entries as a block and no more than that number of rows.
 """
 
 from __future__ import annotations
@@ -16,20 +19,23 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from riskloom.execution import cut_lineage
 from riskloom.llm.batches import binary_column, column_bytes, list_column, list_values, run_starts
+from riskloom.llm.frames import Scratch
+from riskloom.llm.relay import Relay
 
 BLOCK_BYTES = 3 * 2**20
 
-# An n-gram is known by its range and this many bytes of its hash. Ranges hold about half a million
-# entries at any scale, so that adds two in a billion to its chance of being counted with another.
+# On its last hop, an n-gram is known by its range and this many bytes of its hash. Ranges hold about half
+# a million entries at any scale, so that adds two in a billion to its chance of being counted with another.
 _KEY_BYTES = 6
 # Nearly all counts fit a byte. This value stands for the next entry of a list of larger ones.
 _LARGE = 255
 
-_COUNTS = "block long, hash_range long, small binary, large array<long>"
+_COUNTS = "sender long, receiver long, small binary, large array<long>"
 _TALLY_SCHEMA = f"{_COUNTS}, keys binary"
 _TOTALS_SCHEMA = f"{_COUNTS}, seen long, seen_once long, seen_twice long, total long"
 
@@ -38,23 +44,28 @@ Tally = Callable[[pa.Table, pa.Table | None], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class BlockedCorpus:
-    """Rows with a ``doc_id`` and a ``text``, dealt by their hash into blocks of even size."""
+    """Rows with a ``doc_id`` and a ``text``, stored by their hash in blocks of even size and never shuffled again."""
 
     rows: DataFrame
-    blocks: int
+    relay: Relay
 
     @classmethod
-    def of(cls, texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> BlockedCorpus:
+    def of(cls, texts: DataFrame, scratch: Scratch, block_bytes: int = BLOCK_BYTES) -> BlockedCorpus:
         size = texts.agg(F.sum(F.octet_length("text").cast("long") + 16)).first()[0] or 1
-        blocks = math.ceil(size / block_bytes)
-        return cls(texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))), blocks)
+        relay = Relay.among(math.ceil(size / block_bytes))
+        rows = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(relay.nodes)))
+        return cls(scratch.store_bucketed("blocks", rows, "block", relay.tasks(texts.sparkSession)), relay)
+
+    @property
+    def blocks(self) -> int:
+        return self.relay.nodes
 
     def apply(self, work: Callable[..., pa.Table], totals: DataFrame | None, schema: str) -> DataFrame:
         """Call ``work`` with the texts of each block and its rows of the stored ``totals``."""
         blocks = self.rows.groupBy("block")
         if totals is None:
             return blocks.applyInArrow(lambda texts: work(texts, None), schema)
-        return blocks.cogroup(totals.groupBy("block")).applyInArrow(lambda texts, own: work(texts, own), schema)
+        return blocks.cogroup(self._grouped(totals, "sender")).applyInArrow(lambda texts, own: work(texts, own), schema)
 
     def totals(self, tally: Tally, earlier: DataFrame | None = None) -> DataFrame:
         """Sum over all blocks what ``tally`` counts; ``read_totals`` opens a block's rows of the result.
@@ -63,13 +74,31 @@ class BlockedCorpus:
         a matrix with a row of counts for each. Summed over the result, ``total`` is the grand total of
         the first count, and the ``seen`` columns say for how many hashes it is positive, one and two.
         """
-        hash_ranges = self.blocks
+        relay = self.relay
 
         def send(texts: pa.Table, own: pa.Table | None) -> pa.Table:
-            return _split_by_range(texts["block"][0].as_py(), *tally(texts, own), hash_ranges)
+            return _send(relay, 0, texts["block"][0].as_py(), *tally(texts, own))
+
+        return self._answered(self.apply(send, earlier, _TALLY_SCHEMA), hop=0)
+
+    def _answered(self, tallies: DataFrame, hop: int) -> DataFrame:
+        """A row of totals for each row of tallies that was sent on this hop."""
+        relay = self.relay
+
+        def pass_on(rows: pa.Table) -> pa.Table:
+            return _Inbox(rows, relay, hop).pass_on()
+
+        def answer(rows: pa.Table, totals: pa.Table | None) -> pa.Table:
+            return _Inbox(rows, relay, hop).answer(totals)
+
+        if relay.is_last(hop):
+            return self._grouped(tallies, "receiver").applyInArrow(lambda rows: answer(rows, None), _TOTALS_SCHEMA)
+        inboxes = self._grouped(cut_lineage(tallies), "receiver")
+        totals = cut_lineage(self._answered(inboxes.applyInArrow(pass_on, _TALLY_SCHEMA), hop + 1))
+        return inboxes.cogroup(self._grouped(totals, "sender")).applyInArrow(answer, _TOTALS_SCHEMA)
 
-        tallies = self.apply(send, earlier, _TALLY_SCHEMA)
-        return tallies.groupBy("hash_range").applyInArrow(lambda rows: _sum_range(rows), _TOTALS_SCHEMA)
+    def _grouped(self, rows: DataFrame, key: str) -> GroupedData:
+        return rows.repartition(self.relay.tasks(rows.sparkSession), key).groupBy(key)
 
 
 def read_totals(rows: pa.Table, hashes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,50 +108,70 @@ def read_totals(rows: pa.Table, hashes: int) -> tuple[np.ndarray, np.ndarray]:
     """
     if not hashes:
         return np.zeros((0, 1), np.int64), np.zeros(0, bool)
-    counts = _unpack(rows.sort_by("hash_range")).reshape(hashes, -1)
+    counts = _unpack(rows.sort_by("receiver")).reshape(hashes, -1)
     return counts[:, :-1], counts[:, -1] > 0
 
 
-def _split_by_range(block: int, hashes: np.ndarray, counts: np.ndarray, hash_ranges: int) -> pa.Table:
-    range_of = ((hashes >> np.uint64(32)) * np.uint64(hash_ranges) >> np.uint64(32)).astype(np.int64)
-    starts = np.flatnonzero(run_starts(range_of))
+def _send(relay: Relay, hop: int, sender: int, hashes: np.ndarray, counts: np.ndarray) -> pa.Table:
+    range_of = ((hashes >> np.uint64(32)) * np.uint64(relay.nodes) >> np.uint64(32)).astype(np.int64)
+    receivers = relay.next_stop(sender, range_of, hop)
+    starts = np.flatnonzero(run_starts(receivers))
     bounds = np.append(starts, len(hashes))
-    keys = binary_column(_key_bytes(hashes.astype("<u8", copy=False)).copy(), bounds)
-    return pa.table(
-        {"block": np.full(len(starts), block), "hash_range": range_of[starts], **_pack(counts, bounds), "keys": keys}
-    )
-
-
-def _sum_range(rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by("block")
-    key_bytes, byte_bounds = column_bytes(rows["keys"])
-    bounds = byte_bounds // _KEY_BYTES
-    keys = np.zeros(bounds[-1], "<u8")
-    _key_bytes(keys)[:] = key_bytes.view(f"V{_KEY_BYTES}")
-    group, distinct = pd.factorize(keys)
-
-    counts = _unpack(rows).reshape(len(keys), -1)
-    totals = [np.bincount(group, column).astype(np.int64)[group] for column in counts.T]
-    counting = np.flatnonzero(counts[:, 0])
-    delegate = np.full(len(distinct), -1)
-    np.maximum.at(delegate, group[counting], counting)
-    stands_for = delegate[group] == np.arange(len(keys))
-
-    once_each = totals[0] * stands_for
-    summary = {"seen": stands_for, "seen_once": once_each == 1, "seen_twice": once_each == 2, "total": once_each}
+    keys = binary_column(_low_bytes(hashes.astype("<u8", copy=False), _key_bytes(relay, hop)).copy(), bounds)
     return pa.table(
-        {
-            "block": rows["block"],
-            "hash_range": rows["hash_range"],
-            **_pack(np.column_stack([*totals, stands_for]), bounds),
-            **{name: np.add.reduceat(values, bounds[:-1], dtype=np.int64) for name, values in summary.items()},
-        }
+        {"sender": np.full(len(starts), sender), "receiver": receivers[starts], **_pack(counts, bounds), "keys": keys}
     )
 
 
-def _key_bytes(hashes: np.ndarray) -> np.ndarray:
+class _Inbox:
+    """The rows that one receiver got, with the sums of the counts of its distinct keys."""
+
+    def __init__(self, rows: pa.Table, relay: Relay, hop: int):
+        self._rows, self._relay, self._hop = rows.sort_by("sender"), relay, hop
+        width = _key_bytes(relay, hop)
+        key_bytes, byte_bounds = column_bytes(self._rows["keys"])
+        self._bounds = byte_bounds // width
+        keys = np.zeros(self._bounds[-1], "<u8")
+        _low_bytes(keys, width)[:] = key_bytes.view(f"V{width}")
+        self._group, self._distinct = pd.factorize(keys, sort=not relay.is_last(hop))
+        self._counts = _unpack(self._rows).reshape(len(keys), -1)
+        self._sums = [np.bincount(self._group, column).astype(np.int64) for column in self._counts.T]
+
+    def pass_on(self) -> pa.Table:
+        receiver = self._rows["receiver"][0].as_py()
+        return _send(self._relay, self._hop + 1, receiver, self._distinct, np.column_stack(self._sums))
+
+    def answer(self, own_totals: pa.Table | None) -> pa.Table:
+        """Each sender's totals: the sums here or, if they were passed on, the totals that came back."""
+        group, sums = self._group, self._sums
+        counting = np.flatnonzero(self._counts[:, 0])
+        delegate = np.full(len(self._distinct), -1)
+        np.maximum.at(delegate, group[counting], counting)
+        if own_totals is not None:
+            returned, is_delegated = read_totals(own_totals, len(delegate))
+            sums, delegate[~is_delegated] = returned.T, -1
+
+        totals, stands_for = [column[group] for column in sums], delegate[group] == np.arange(len(group))
+        once_each = totals[0] * stands_for
+        summary = {"seen": stands_for, "seen_once": once_each == 1, "seen_twice": once_each == 2, "total": once_each}
+        starts = self._bounds[:-1]
+        return pa.table(
+            {
+                "sender": self._rows["sender"],
+                "receiver": self._rows["receiver"],
+                **_pack(np.column_stack([*totals, stands_for]), self._bounds),
+                **{name: np.add.reduceat(values, starts, dtype=np.int64) for name, values in summary.items()},
+            }
+        )
+
+
+def _key_bytes(relay: Relay, hop: int) -> int:
+    return _KEY_BYTES if relay.is_last(hop) else 8
+
+
+def _low_bytes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A view of the lowest bytes of each little-endian hash."""
-    return np.ndarray(len(hashes), f"V{_KEY_BYTES}", hashes, strides=(8,))
+    return np.ndarray(len(hashes), f"V{width}", hashes, strides=(8,))
 
 
 def _pack(counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:

@@ -66,9 +66,10 @@ def jaccard_join(
     least = Fraction(threshold).limit_denominator(10**6)
     if not 0 < least <= 1 or shingle_words < 1:
         raise ValueError("threshold must lie in (0, 1] and shingle_words must be positive")
-    corpus = BlockedCorpus.of(texts_of(one_row_per_id(docs, id_col, text_col), id_col, text_col), block_bytes)
+    texts = texts_of(one_row_per_id(docs, id_col, text_col), id_col, text_col)
 
     with Scratch(docs.sparkSession, "jaccard-join") as scratch:
+        corpus = BlockedCorpus.of(texts, scratch, block_bytes)
         frequencies = scratch.store("frequencies", corpus.totals(partial(tally_shingles, width=shingle_words)))
         describe = partial(describe_sets, width=shingle_words, threshold=least)
         sets = scratch.store("sets", corpus.apply(describe, frequencies, SETS_SCHEMA))

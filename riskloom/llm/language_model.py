@@ -57,10 +57,10 @@ def score_texts(
     if order < 2:
         raise ValueError("order must be at least 2")
     is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
-    corpus = BlockedCorpus.of(texts_of(docs, id_col, text_col, is_held_out.alias("held_out")), block_bytes)
+    texts = texts_of(docs, id_col, text_col, is_held_out.alias("held_out"))
 
     with Scratch(docs.sparkSession, "language-model") as scratch:
-        totals, summaries = {}, {}
+        corpus, totals, summaries = BlockedCorpus.of(texts, scratch, block_bytes), {}, {}
         for length in range(order, 0, -1):
             counted = corpus.totals(partial(_tally, length=length), totals.get(length + 1))
             totals[length] = scratch.store(f"{length}-grams", counted.withColumn("length", F.lit(length)))

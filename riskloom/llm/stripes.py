@@ -4,10 +4,9 @@ See Lin and Dyer, "Data-Intensive Text Processing with MapReduce" (2010), sectio
 counts as a word that follows, so a stripe adds up to the frequency of its prefix.
 
 Each block of texts builds its own stripes and sends them, in one parcel per receiver, to be merged elementwise.
-There are as many mergers as blocks. Where those are too many for every block to address each of them, stripes
-travel in several hops, one per digit of their merger's number, and are merged at every stop. A merger then hears
-from a bounded number of senders at any scale, however common a word is. The stripes of the most common prefixes,
-which grow with the vocabulary, are dealt over several mergers by the word that follows.
+There are as many mergers as blocks, and a ``Relay`` keeps each from hearing from more than a few hundred senders. The
+stripes of the most common prefixes, which grow with the vocabulary, are dealt over several mergers by the word that
+follows.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -27,13 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import owners_of, run_starts, single_chunk, text_slices
+from riskloom.llm.relay import Relay
 from riskloom.llm.words import string_hashes
 
-BLOCK_BYTES = 4 * 2**20
-# The most mergers that one sender addresses.
-MAX_FAN_OUT = 512
-MERGERS_PER_TASK = 4
-MAX_TASKS = 200_000
+BLOCK_BYTES = 3 * 2**20
 # Long stripes are looked for in this share of the texts. That steers the work and cannot change a count.
 CROWDED_SAMPLE = 0.01
 MAX_CROWDED = 100_000
@@ -60,31 +55,29 @@ def frequent_stripes(texts: DataFrame, max_words: int, min_count: int, block_byt
     different words, whose totals add up. The empty prefix has just a total, the number of all words.
     """
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 1
-    blocks = math.ceil(size / block_bytes)
-    hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= blocks)
+    relay = Relay.among(math.ceil(size / block_bytes))
     share = min(max(CROWDED_SAMPLE, block_bytes / size / 4), 1.0)
-    routes = _Routes(math.ceil(blocks ** (1 / hops)), hops, *_crowded(texts, max_words, block_bytes, share))
+    routes = _Routes(relay, *_crowded(texts, max_words, block_bytes, share))
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_slices(batches, block_bytes):
             # The way goes by the partition and not by the block, so a retried task sends each count the same way.
-            sender = block["partition"][0].as_py() * routes.fan_out % routes.mergers
+            sender = block["partition"][0].as_py() % relay.nodes
             yield routes.parcels(count_stripes(block, max_words), sender, hop=0)
 
     def pass_on(parcels: pa.Table, hop: int) -> pa.Table:
         stripes = merge_stripes(pa.concat_tables(map(_unwrap, parcels["stripes"])))
-        if hop == hops:
+        if hop == relay.hops:
             return pa.table(_frequent(stripes, routes.shards_of(stripes)[1] > 1, min_count))
         return pa.table(routes.parcels(stripes, parcels["merger"][0].as_py(), hop))
 
     def merge(parcels: DataFrame, hop: int) -> DataFrame:
-        step, schema = partial(pass_on, hop=hop), _FREQUENT_SCHEMA if hop == hops else _PARCEL_SCHEMA
+        step, schema = partial(pass_on, hop=hop), _FREQUENT_SCHEMA if hop == relay.hops else _PARCEL_SCHEMA
         return parcels.repartitionById(tasks, "merger").groupBy("merger").applyInArrow(lambda own: step(own), schema)
 
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    tasks = min(max(routes.mergers // MERGERS_PER_TASK, cores), routes.mergers, MAX_TASKS)
+    tasks = relay.tasks(texts.sparkSession)
     rows = texts.withColumn("partition", F.spark_partition_id()).mapInArrow(count_blocks, _PARCEL_SCHEMA)
-    for hop in range(1, hops + 1):
+    for hop in range(1, relay.hops + 1):
         rows = merge(rows, hop)
     lang, prefix = (F.regexp_extract("key", _KEY, group) for group in (1, 2))
     return rows.select(lang.alias("lang"), prefix.alias("prefix"), "total", "next")
@@ -131,36 +124,31 @@ def merge_stripes(stripes: pa.Table) -> pa.RecordBatch:
 class _Routes:
     """Which merger gets a count. ``crowded`` has the hashes of the keys that are dealt into ``shards``."""
 
-    fan_out: int
-    hops: int
+    relay: Relay
     crowded: pd.Index
     shards: np.ndarray
 
-    @property
-    def mergers(self) -> int:
-        return self.fan_out**self.hops
-
     def shards_of(self, stripes: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """Each stripe's hash and number of shards."""
         hashes = _hashes(stripes["key"])
         return hashes, np.append(self.shards, 1)[self.crowded.get_indexer(hashes)]
 
     def parcels(self, stripes: pa.RecordBatch, sender: int, hop: int) -> pa.RecordBatch:
-        """Send each count to the merger whose number is the sender's, but for one digit that the count decides."""
+        """The stripes, cut and wrapped for their next stops."""
         owners, words, counts = _entries_of(stripes)
         addresses, shards = (values[owners] for values in self.shards_of(stripes))
         dealt = np.flatnonzero(shards > 1)
         addresses[dealt] += _hashes(words.take(dealt)) % shards[dealt]
 
-        unit = self.fan_out**hop
-        digits = (addresses // unit % self.fan_out).astype(np.uint16)
+        digits = self.relay.digit(addresses, hop).astype(np.uint16)
         order = np.argsort(digits, kind="stable")
         firsts = np.flatnonzero(run_starts(digits[order], owners[order]))
         sorted_stripes = _assemble(stripes["key"].take(owners[order[firsts]]), firsts, words.take(order), counts[order])
 
-        used, starts, lengths = np.unique(digits[order[firsts]].astype(np.int32), return_index=True, return_counts=True)
+        _, starts, lengths = np.unique(digits[order[firsts]], return_index=True, return_counts=True)
         parcels = pa.array(map(_wrap, map(sorted_stripes.slice, starts, lengths)), pa.binary())
-        return pa.record_batch({"merger": sender + (used - sender // unit % self.fan_out) * unit, "stripes": parcels})
+        mergers = self.relay.next_stop(sender, addresses[order[firsts[starts]]], hop)
+        return pa.record_batch({"merger": mergers.astype(np.int32), "stripes": parcels})
 
 
 def _crowded(texts: DataFrame, max_words: int, block_bytes: int, share: float) -> tuple[pd.Index, np.ndarray]:

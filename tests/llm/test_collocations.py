@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 
 from riskloom.execution import small_frame
-from riskloom.llm import stripes
+from riskloom.llm import relay, stripes
 from riskloom.llm.collocations import mine_collocations, score_phrases
 from tests.llm.brute_force import collocations
 from tests.llm.corpus import ODD_TEXTS, Prose, with_clashes
@@ -15,7 +15,8 @@ SCHEMA = "lang string, text string"
 @pytest.fixture(scope="module")
 def rows():
     prose = Prose(12, vocabulary=25)
-    prose.vocabulary += ["the"] * 12 + ["New York", "new york city", "ad hoc,", "É b", "é\tb", "a.b", "\r\n", "🙂 ￿", "\0"]
+    prose.vocabulary += ["New York", "new york city", "ad hoc,", "É b", "é\tb", "a.b", "\r\n", "🙂 ￿", "\0"]
+    prose.vocabulary += ["the"] * 12
     made = [(prose.draw.choice(["en", "en", "und", None, "", "a\t b"]), prose.text(60)) for _ in range(300)]
     return [*made, *[made[0]] * 100, ("en", prose.text(20_000)), ("la", "la " * 40), *((None, t) for t in ODD_TEXTS)]
 
@@ -46,7 +47,7 @@ def test_phrases_are_those_of_a_full_count(spark, rows):
 
 @pytest.mark.parametrize("max_words", [2, 4])
 def test_hops_shards_and_heats_change_nothing(spark, rows, monkeypatch, as_if_large, max_words):
-    monkeypatch.setattr(stripes, "MAX_FAN_OUT", 4)
+    monkeypatch.setattr(relay, "MAX_FAN_OUT", 4)
     docs = small_frame(spark, rows, SCHEMA).repartition(5)
     found = mine_collocations(docs, 25, max_words, min_count=3, subsumed_percent=70, block_bytes=6_000)
     assert sorted(map(tuple, found.collect())) == collocations(rows, 25, max_words, 3, 70)

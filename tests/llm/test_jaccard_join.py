@@ -7,6 +7,7 @@ import pytest
 
 from riskloom.execution import small_frame
 from riskloom.llm import jaccard_join as module
+from riskloom.llm import relay
 from riskloom.llm.batches import run_starts
 from riskloom.llm.components import connected_components
 from riskloom.llm.frames import Scratch
@@ -47,6 +48,7 @@ def test_links_and_components_are_those_of_all_pairs(spark, texts):
 def test_split_families_clans_and_lists_lose_no_link(spark, texts, monkeypatch, as_if_large, count_links):
     monkeypatch.setattr(module, "FAMILY_SETS", 6)
     monkeypatch.setattr(module, "SEGMENT_ENTRIES", 5)
+    monkeypatch.setattr(relay, "MAX_FAN_OUT", 4)
     percent, width = (60, 3) if count_links else (75, 5)
     docs = documents(spark, texts.items())
     found = jaccard_join(docs, percent / 100, width, count_links=count_links, block_bytes=50_000)

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.llm import relay
 from riskloom.llm.language_model import score_texts
 from tests.llm.brute_force import BEGIN, END, KneserNey
 from tests.llm.corpus import ODD_TEXTS, Prose, documents, with_clashes, words_of
@@ -19,7 +20,8 @@ def rows():
 
 
 @pytest.mark.parametrize(("order", "block_bytes"), [(2, 10**6), (3, 4_000), (4, 20_000)])
-def test_scores_equal_the_recursive_definition(spark, rows, order, block_bytes):
+def test_scores_equal_the_recursive_definition(spark, rows, monkeypatch, order, block_bytes):
+    monkeypatch.setattr(relay, "MAX_FAN_OUT", 6)
     training = [text for doc_id, text in rows if doc_id is None or doc_id % 3]
     model = KneserNey(training, order)
     seen = Counter(token for text in training for token in [*words_of(text), END])
