@@ -1,11 +1,12 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Shingles are counted over the corpus. A set with too many shingles of its own can link with nothing.
-2. Equal sets are merged, and each kin of highly similar ones is cut into families of bounded size.
+2. Equal sets are merged, and each kin of highly similar ones is cut into families of bounded size around a leader.
 3. A kin of several families has a hub, its most typical set. The sets that link with the hub are its clan.
    They are connected already, so they act as one from here on and are never compared with each other.
 4. An inverted index of the sets' rarest shingles names the pairs of families and clans that may hold a link.
-5. Two families derive all their overlaps from one intersection, and hand on only a spanning forest of the links.
+5. Bit signatures of the leaders rule out most of those pairs before any set is fetched.
+6. Two families derive all their overlaps from one intersection, and hand on only a spanning forest of the links.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from riskloom.llm.batches import list_column, list_values, whole_groups
 from riskloom.llm.components import connected_components
 from riskloom.llm.corpus_counts import BLOCK_BYTES, BlockedCorpus
 from riskloom.llm.frames import Scratch, one_row_per_id, split_groups, texts_of, unused_name
-from riskloom.llm.set_families import FAMILY_TYPE, Family, prefix_entries, probe_lists
+from riskloom.llm.set_families import FAMILY_TYPE, Family, close_groups, least_differences, prefix_entries, probe_lists
 from riskloom.llm.shingle_sets import SETS_SCHEMA, describe_sets, tally_shingles
 from riskloom.operators.lookup import join_lookup
 
@@ -36,9 +37,10 @@ SEGMENT_ENTRIES = 128
 # What is derived from the sets of so many blocks fills one file.
 BLOCKS_PER_FILE = 32
 
-# A family's unit is its clan's hub or, outside a clan, its own first set.
+# A family goes by its first set. Its unit is its clan's hub or, outside a clan, the family itself.
 _FAMILIES_SCHEMA = f"""
-    unit long, in_clan boolean, sets {FAMILY_TYPE}, entries array<struct<shingle: long, size: long, reach: long>>"""
+    family long, unit long, in_clan boolean, signature array<long>, slack long, sets {FAMILY_TYPE},
+    entries array<struct<shingle: long, size: long, reach: long>>"""
 
 
 def jaccard_join(
@@ -137,23 +139,30 @@ def _hubs(distinct: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _families(members: DataFrame, sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
     def found_family(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("set_id")
         shingles, lengths = list_values(rows["shared"])
         family, hub = Family.of(rows, shingles, lengths), rows["hub"][0]
         entries = prefix_entries(family.sizes, shingles, lengths, threshold)
         return pa.table(
             {
+                "family": [rows["set_id"][0]],
                 "unit": [hub if hub.is_valid else rows["set_id"][0]],
                 "in_clan": [hub.is_valid],
+                "signature": [family.signature()],
+                "slack": [family.slack(threshold)],
                 "sets": family.to_arrow(),
                 "entries": list_column(entries, [0, len(entries)]),
             }
         )
 
+    def found_families(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("set_id")
+        groups = close_groups(*list_values(rows["shared"]))
+        return pa.concat_tables(found_family(rows.take(group)) for group in groups).combine_chunks()
+
     members = members.withColumn("branch", F.xxhash64("kin", "hub"))
     members = split_groups(members, "branch", _family_share(), FAMILY_SETS * FAMILY_SET_SIZE, ["set_id"], scratch)
     members = members.join(sets.select("set_id", "shared"), "set_id")
-    return members.groupBy("kin", "hub", "part").applyInArrow(found_family, _FAMILIES_SCHEMA)
+    return members.groupBy("kin", "hub", "part").applyInArrow(found_families, _FAMILIES_SCHEMA)
 
 
 def _candidates(families: DataFrame, scratch: Scratch) -> DataFrame:
@@ -163,7 +172,8 @@ def _candidates(families: DataFrame, scratch: Scratch) -> DataFrame:
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entries, starts in whole_groups(batches, segment_pair):
             unit, size, reach = (entries[name].to_numpy() for name in ("unit", "size", "reach"))
-            one, other = (unit[side] for side in probe_lists(starts, size, reach))
+            probing, found = probe_lists(starts, size, reach)
+            one, other = (unit[side[found < probing]] for side in (probing, found))
             yield pa.record_batch({"one": np.minimum(one, other), "other": np.maximum(one, other)}).filter(one != other)
 
     entries = families.select("in_clan", "unit", F.inline("entries"))
@@ -194,8 +204,19 @@ def _links(families: DataFrame, candidates: DataFrame, threshold: Fraction) -> D
             found = np.concatenate([one.links(other, threshold) for one, other in zip(ones, others)], axis=1)
             yield pa.record_batch(list(found), names=["set_id", "linked_to", "links"])
 
-    sets = families.select("unit", "sets")
-    across = candidates.join(sets.toDF("one", "ones"), "one").join(sets.toDF("other", "others"), "other")
+    @F.arrow_udf("long")
+    def distance(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array(least_differences(list_values(ones), list_values(others)))
+
+    across = candidates
+    for side in ("one", "other"):
+        outline = named(**{side: "unit", f"{side}_outline": "struct(family, signature, slack)"})
+        across = across.join(families.select(*outline), side)
+    slack = F.expr("one_outline.slack + other_outline.slack")
+    across = across.where(distance("one_outline.signature", "other_outline.signature") <= slack)
+    across = across.selectExpr("one_outline.family AS one", "other_outline.family AS other")
+    for side in ("one", "other"):
+        across = across.join(families.selectExpr(f"family AS {side}", f"sets AS {side}s"), side)
     within = families.where("NOT in_clan AND size(sets.sizes) > 1").selectExpr("sets AS ones", "sets AS others")
     pairs = across.select("ones", "others").unionByName(within)
     return pairs.mapInArrow(compare, "set_id long, linked_to long, links long")

@@ -5,18 +5,22 @@ See Wang, Qin, Lin, Zhang and Chang, "Leveraging Set Relations in Exact Set Simi
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, fields
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 
-from riskloom.llm.batches import list_column, owners_of, ranges, run_starts
+from riskloom.llm.batches import bounds_of, list_column, owners_of, ranges, run_starts
 
 FAMILY_TYPE = """struct<
     set_ids: array<long>, sizes: array<long>, copies: array<long>, leader: array<long>,
     changed: array<long>, changed_in: array<int>, change: array<tinyint>>"""
 
+# A set joins a group if it differs from the group's founder in at most this share of its shared shingles.
+MAX_DIFFERENCE = 0.6
+
 _SHINGLES_PER_PRODUCT = 2048
 
 
@@ -62,6 +66,20 @@ class Family:
         lists = [list_column(values, [0, len(values)]) for values in vars(self).values()]
         return pa.StructArray.from_arrays(lists, list(vars(self)))
 
+    def signature(self) -> np.ndarray:
+        """A power of two of 64-bit words, with two to four bits per shingle of the leader, each of which flips one.
+
+        See Sandes, Teodoro and Melo, "Bitmap Filter: Speeding up Exact Set Similarity Joins" (2020).
+        """
+        bits = max(2 << len(self.leader).bit_length(), 64)
+        return np.packbits(np.bincount(self.leader & (bits - 1), minlength=bits) % 2).view(np.int64)
+
+    def slack(self, threshold: Fraction) -> int:
+        """Two families have no link if their leaders differ in more shingles than their slacks together."""
+        added, lacking = (np.bincount(self.changed_in, self.change == sign, len(self.sizes)) for sign in (1, -1))
+        unshared = self.sizes - (len(self.leader) + added - lacking)
+        return int((self.sizes * float((1 - threshold) / (1 + threshold)) + added + lacking - unshared).max()) + 1
+
     def links(self, other: Family, threshold: Fraction) -> np.ndarray:
         """A column for each member of either family that is linked with one of the other.
 
@@ -105,6 +123,34 @@ class Family:
         return changes
 
 
+def close_groups(shingles: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Part sets into groups of similar ones. The most central set that is left founds the next."""
+    _, at, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+    bounds, is_left = bounds_of(lengths), np.ones(len(lengths), bool)
+    for founder in np.argsort(np.add.reduceat(len(lengths) - 2 * holders[at], bounds[:-1]), kind="stable"):
+        if is_left[founder]:
+            is_held = np.zeros(len(holders), np.int32)
+            is_held[at[bounds[founder] : bounds[founder + 1]]] = 1
+            differences = lengths + lengths[founder] - 2 * np.add.reduceat(is_held[at], bounds[:-1])
+            group = np.flatnonzero(is_left & (differences <= MAX_DIFFERENCE * lengths))
+            is_left[group] = False
+            yield group
+
+
+def least_differences(ones: tuple[np.ndarray, np.ndarray], others: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """For pairs of signatures, given by their words and lengths, in how many shingles the leaders differ at least.
+
+    The longer signature is folded to the length of the shorter. Shingles that both have then cancel out.
+    """
+    widths = np.minimum(ones[1], others[1])
+    bounds = bounds_of(widths)
+    flipped = np.zeros(bounds[-1], np.int64)
+    for words, lengths in (ones, others):
+        pair = owners_of(lengths)
+        np.bitwise_xor.at(flipped, bounds[pair] + ranges(0, lengths) % widths[pair], words)
+    return np.add.reduceat(np.bitwise_count(flipped.view(np.uint64)), bounds[:-1], dtype=np.int64)
+
+
 def prefix_entries(sizes: np.ndarray, shingles: np.ndarray, lengths: np.ndarray, threshold: Fraction) -> pa.Array:
     """A family's entries in the inverted index, from its members' shared shingles, rarest first.
 

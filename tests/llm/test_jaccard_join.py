@@ -1,8 +1,10 @@
 """The similarity join against a comparison of all pairs."""
 
-from itertools import product
+from fractions import Fraction
+from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskloom.execution import small_frame
@@ -12,7 +14,7 @@ from riskloom.llm.batches import run_starts
 from riskloom.llm.components import connected_components
 from riskloom.llm.frames import Scratch
 from riskloom.llm.jaccard_join import drop_near_duplicates, jaccard_join
-from riskloom.llm.set_families import probe_lists
+from riskloom.llm.set_families import Family, close_groups, least_differences, probe_lists
 from tests.llm.brute_force import all_pairs
 from tests.llm.corpus import ODD_TEXTS, Prose, documents, with_clashes
 
@@ -71,6 +73,27 @@ def test_a_large_group_of_near_copies_is_not_compared_with_itself(spark, monkeyp
     assert sum(compared) < 0.03 * (3_000 / 10) ** 2 / 2
 
 
+def test_sets_that_share_a_passage_are_no_family_and_signatures_keep_them_apart():
+    rng, threshold = np.random.default_rng(2), Fraction(3, 4)
+    passages = rng.integers(-(2**63), 2**63 - 1, (400, 50))
+    originals = [passages[[0, *rng.choice(np.arange(1, 400), 5, replace=False)]].ravel() for _ in range(20)]
+    sets = [own[rng.random(300) > rng.uniform(0, 0.2)] for own in originals for _ in range(4)]
+    lengths = np.array(list(map(len, sets)))
+    groups = sorted(group.tolist() for group in close_groups(np.concatenate(sets), lengths))
+    assert groups == np.arange(80).reshape(20, 4).tolist()
+
+    def family(members: np.ndarray) -> Family:
+        described = pa.table({"set_id": members, "size": lengths[members] + members % 30, "copies": [1, 1]})
+        return Family.of(described, np.concatenate([sets[member] for member in members]), lengths[members])
+
+    passed = []
+    for one, other in combinations(map(family, np.arange(80).reshape(40, 2)), 2):
+        signatures = ((own, np.array([len(own)])) for own in (one.signature(), other.signature()))
+        passed.append(least_differences(*signatures)[0] <= one.slack(threshold) + other.slack(threshold))
+        assert passed[-1] or not one.links(other, threshold).size
+    assert 0 < np.mean(passed) < 0.1
+
+
 def test_skipping_keeps_exactly_the_entries_in_mutual_reach():
     lists, sizes, reaches = np.random.default_rng(0).integers([0, 5, 1], [4, 12, 16], (150, 3)).T
     order = np.lexsort((-reaches, sizes, lists))
