@@ -30,7 +30,7 @@ from riskloom.llm.shingle_sets import SETS_SCHEMA, describe_sets, tally_shingles
 from riskloom.operators.lookup import join_lookup
 
 # A family holds about this many sets at most, and fewer if they have more shingles than so many.
-FAMILY_SETS = 512
+FAMILY_SETS = 128
 FAMILY_SET_SIZE = 1024
 # A longer inverted list is cut into segments, and every two of them meet in a task of their own.
 SEGMENT_ENTRIES = 128
