@@ -127,17 +127,12 @@ class OneBitIndex:
         cells = self.cells
 
         def search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for (_, is_visitor), runs in groupby(_runs(batches), itemgetter(0)):
-                if not is_visitor:
-                    block = cells.open(pa.Table.from_batches(rows for _, rows in runs))
-                    continue
-                for _, rows in runs:
-                    to_beat = rows["to_beat"].to_numpy().copy()
-                    query, neighbours, scores = block.nearest(Vectors(rows), to_beat, k, confidence)
-                    bounds = np.searchsorted(query, np.arange(len(rows) + 1))
-                    to_beat[np.diff(bounds) == k] = scores[bounds[1:][np.diff(bounds) == k] - 1]
-                    lists = {"neighbours": list_column(neighbours, bounds), "scores": list_column(scores, bounds)}
-                    yield _with_columns(rows.select(_VISITOR_COLUMNS[:-1]), to_beat=to_beat, **lists)
+            held = {}
+            for (number, is_visitor), runs in groupby(_runs(batches), itemgetter(0)):
+                if is_visitor:
+                    yield from (_visit(rows, held.get(number), k, confidence) for _, rows in runs)
+                else:
+                    held = {number: cells.open(pa.Table.from_batches(rows for _, rows in runs))}
 
         both = self.rows.unionByName(visitors, allowMissingColumns=True)
         schema = f"{both.select(_VISITOR_COLUMNS).schema.toDDL()}, neighbours array<long>, scores array<double>"
@@ -190,6 +185,16 @@ class _Cells:
             yield rows, first_cell + filled, _distances(directions, centres[filled])
 
 
+def _visit(rows: pa.RecordBatch, block: CodedBlock | None, k: int, confidence: float) -> pa.RecordBatch:
+    to_beat, nothing = rows["to_beat"].to_numpy().copy(), (np.empty(0, kind) for kind in (int, int, float))
+    query, neighbours, scores = block.nearest(Vectors(rows), to_beat, k, confidence) if block else nothing
+    bounds = np.searchsorted(query, np.arange(len(rows) + 1))
+    has_all = np.diff(bounds) == k
+    to_beat[has_all] = scores[bounds[1:][has_all] - 1]
+    lists = {"neighbours": list_column(neighbours, bounds), "scores": list_column(scores, bounds)}
+    return _with_columns(rows.select(_VISITOR_COLUMNS), to_beat=to_beat, **lists)
+
+
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     rows = vectors.select(F.col(quote(id_col)).cast("long").alias("vec_id"), F.col(quote(vector_col)).alias("vector"))
     finite = rows.where("forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)")
