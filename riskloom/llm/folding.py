@@ -31,40 +31,51 @@ _LATIN_VARIANT = re.compile(r"(?:LATIN|INDICATOR) (?:\w+ )*?LETTER (?:SMALL CAPI
 _DOUBTFUL_SIGN = re.compile(rf"[{''.join(DOUBTFUL_SIGNS)}](?=\w)")
 
 
-def _fold_character(character: str) -> int:
-    if unicodedata.category(character) == "Cf" or ord(character) in _LOOSE_ACCENTS:
-        return _INVISIBLE
-    if ord(character) in _VARIATION_SELECTORS:
-        return _INVISIBLE
-    base, *marks = unicodedata.normalize("NFD", character)
-    plain = (base if marks and ord(marks[0]) in _LOOSE_ACCENTS else character).lower()[0]
+def _fold_character(character: str) -> tuple[int, int]:
+    """What a character folds to with its accents, and without them."""
+    point = ord(character)
+    if unicodedata.category(character) == "Cf" or point in _LOOSE_ACCENTS or point in _VARIATION_SELECTORS:
+        return _INVISIBLE, _INVISIBLE
+    small = character.lower()[0]
+    base, *marks = unicodedata.normalize("NFD", small)
+    is_accented = bool(marks) and ord(marks[0]) in _LOOSE_ACCENTS
+    plain = base if is_accented else small
     if variant := _LATIN_VARIANT.search(unicodedata.name(plain, "")):
         plain = variant[1].lower()
     if not (plain.isalnum() or plain in STAND_INS or unicodedata.category(plain).startswith("M")):
-        return _SPACE
+        return _SPACE, _SPACE
     # A 1 or a capital I can stand for an l, so the two letters count as one.
-    return ord(HOMOGLYPHS.get(plain, plain).replace("l", "i"))
-
-
-def with_signs_as_letters(text: str) -> str | None:
-    """The other reading of a text like ``id!ot``, if it has one."""
-    reading, signs = _DOUBTFUL_SIGN.subn(lambda sign: DOUBTFUL_SIGNS[sign[0]], text)
-    return reading if signs else None
+    bare = ord(HOMOGLYPHS.get(plain, plain).replace("l", "i"))
+    return ord(small) if is_accented else bare, bare
 
 
 class Folder:
-    """Rewrites texts as folded words between single spaces. Accents go, however they are encoded."""
+    """Rewrites texts as folded words between single spaces.
+
+    An accent may tell two words apart or disguise one, and so may a sign like that in ``id!ot``. A text with either
+    therefore has a second reading.
+    """
 
     def __init__(self) -> None:
-        self._table = np.array([_fold_character(chr(point)) for point in range(_TABLE_SIZE)], np.uint32)
+        both = np.array([_fold_character(chr(point)) for point in range(_TABLE_SIZE)], np.uint32)
+        self._with_accents, self._without_accents = both.T.copy()
         below_letters = "".join(map(chr, range(ord("a"))))
         self._letter_for = np.array([ord(STAND_INS.get(sign, sign)) for sign in below_letters], np.uint32)
 
     def fold(self, texts: Sequence[str]) -> list[str]:
         """Each text as `` word word ``, with a space at both ends; one space if it has no words."""
+        return self._fold(texts, self._with_accents)
+
+    def second_readings(self, texts: Sequence[str]) -> dict[int, str]:
+        """By their numbers, the texts that may have one, folded without accents and with doubtful signs as letters."""
+        spelled = (_DOUBTFUL_SIGN.subn(lambda sign: DOUBTFUL_SIGNS[sign[0]], text) for text in texts)
+        doubtful = {number: text for number, (text, signs) in enumerate(spelled) if signs or not text.isascii()}
+        return dict(zip(doubtful, self._fold(list(doubtful.values()), self._without_accents)))
+
+    def _fold(self, texts: Sequence[str], table: np.ndarray) -> list[str]:
         texts = [unicodedata.normalize("NFKC", text) for text in texts]
         points = np.frombuffer("".join(f" {text} \n" for text in texts).encode("utf-32-le"), np.uint32)
-        folded = np.where(points < _TABLE_SIZE, self._table.take(points, mode="clip"), points)
+        folded = np.where(points < _TABLE_SIZE, table.take(points, mode="clip"), points)
         folded[bounds_of([len(text) + 3 for text in texts])[1:] - 1] = _TEXT_END
         folded = folded[folded != _INVISIBLE]
         self._read_stand_ins(folded)

@@ -12,7 +12,7 @@ from itertools import accumulate
 import ahocorasick
 
 from riskloom.llm.fitting import sigmoid
-from riskloom.llm.folding import Folder, with_signs_as_letters
+from riskloom.llm.folding import Folder
 
 # Common English insults, and harmless phrases that contain one.
 INSULTS = """asshole bastard bitch clown cretin disgusting dumbass idiot idiots imbecile jerk loser losers moron morons
@@ -64,13 +64,11 @@ class Matcher:
 
         Where a text has two readings, each term counts as often as in the one that has more of it.
         """
-        found = []
-        for text, folded in zip(texts, self._folder.fold(texts)):
-            terms = self._terms_in(folded)
-            if other_reading := with_signs_as_letters(text):
-                terms |= self._terms_in(*self._folder.fold([other_reading]))
-            found.append((terms, folded.count(" ") - 1))
-        return found
+        others = self._folder.second_readings(texts)
+        return [
+            (self._terms_in(folded) | self._terms_in(others.get(number, "")), folded.count(" ") - 1)
+            for number, folded in enumerate(self._folder.fold(texts))
+        ]
 
     def score(self, hits: Counter, words: int) -> float:
         evidence = sum(self._lexicon.weights[term] * count for term, count in hits.items())

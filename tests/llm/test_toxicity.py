@@ -40,6 +40,12 @@ def test_disguises_are_seen_through_and_exceptions_hold(matcher, text, hits):
     assert [found for found, _ in matcher.hits(["shut", text, "can", ""])] == [{}, hits, {}, {}]
 
 
+def test_an_accented_term_needs_its_accent_however_that_is_encoded():
+    accented = Matcher(Lexicon({"raté": 1.0}), Folder())
+    texts = ["RATÉ", "rate\N{COMBINING ACUTE ACCENT}", "rate"]
+    assert [hits.total() for hits, _ in accented.hits(texts)] == [1, 1, 0]
+
+
 def test_the_automaton_finds_what_a_look_at_every_word_does(matcher):
     draw = random.Random(0)
     plain = "idiot idiots loser trash can cannot ass class moron morons oxymoron shut up the".split()
@@ -50,13 +56,17 @@ def test_the_automaton_finds_what_a_look_at_every_word_does(matcher):
         ends = (at for at, word in enumerate(words) if word == last or last[-1] == "*" and word.startswith(last[:-1]))
         return [range(at - len(whole), at + 1) for at in ends if words[max(at - len(whole), 0) : at] == whole]
 
+    def hits(words: list[str]) -> Counter:
+        excepted = [set(span) for phrase in LEXICON.exceptions for span in places(words, phrase)]
+        spans = ((term, span) for term in LEXICON.weights for span in places(words, term))
+        return Counter(term for term, span in spans if not any(cover.issuperset(span) for cover in excepted))
+
+    but_accents = {ord(other): own for own, others in disguises.items() for other in others if other not in "áïö"}
     for _ in range(300):
         words = draw.choices(plain, k=draw.randrange(40))
-        spelled = (word[0] + "".join(draw.choice(disguises.get(own, own)) for own in word[1:]) for word in words)
+        spelled = [word[0] + "".join(draw.choice(disguises.get(own, own)) for own in word[1:]) for word in words]
         text = "".join(word + draw.choice([" ", ", ", "\n", "-"]) for word in spelled)
-        excepted = [set(span) for phrase in LEXICON.exceptions for span in places(words, phrase)]
-        spans = ((term, span) for term in LEXICON.weights for span in places(words, term))
-        expected = Counter(term for term, span in spans if not any(cover.issuperset(span) for cover in excepted))
+        expected = hits(words) | hits([word.translate(but_accents) for word in spelled])
         assert matcher.hits([text]) == [(expected, len(words))]
 
 
