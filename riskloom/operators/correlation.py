@@ -11,21 +11,36 @@ from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 
-from riskloom.execution import cut_lineage
+from riskloom.execution import cut_lineage, small_frame
 from riskloom.functions.scalars import exact_product
 from riskloom.functions.sql import literal_array, named, quoted, with_columns
 from riskloom.functions.tails import DEFAULT_ALPHA, correlation_two_sided, with_p_value
 from riskloom.operators.lookup import join_lookup
 from riskloom.operators.ordering import running_totals
 from riskloom.operators.ranks import rank_rows
-from riskloom.operators.reshape import Pair, aggregate_values, as_numbers, columns_of, expand_pairs, name_pairs
+from riskloom.operators.reshape import (
+    PAIR_KEYS,
+    Pair,
+    aggregate_values,
+    as_numbers,
+    columns_of,
+    expand_pairs,
+    name_pairs,
+)
+from riskloom.operators.wide_correlation import correlation_triangle
+
+# Up to so many linear correlations are taken by repeating each row once per pair; more, by matrix products.
+MAX_EXPANDED_PAIRS = 256
 
 # A coefficient this close to 1 in size differs from it by floating-point error only.
 _PERFECT = "1D - 4e-16D"
 
 
 def _coefficient(products: str, squares_a: str, squares_b: str) -> str:
-    r = f"try_divide({products}, sqrt(double({squares_a}) * double({squares_b})))"
+    return _exact_if_perfect(f"try_divide({products}, sqrt(double({squares_a}) * double({squares_b})))")
+
+
+def _exact_if_perfect(r: str) -> str:
     return f"IF(abs({r}) > {_PERFECT}, sign({r}), {r})"
 
 
@@ -35,7 +50,9 @@ def _both_or_neither(pairs: DataFrame) -> DataFrame:
 
 
 def pearson(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) -> DataFrame:
-    """The linear correlation ``r`` of each pair, over its ``n`` rows, per group."""
+    """The linear correlation ``r`` of each pair, over its ``n`` rows, per group. Any number of pairs will do."""
+    if len(pairs) > MAX_EXPANDED_PAIRS:
+        return _pearson_by_products(df, pairs, by)
     values = as_numbers(df, columns_of(pairs))
     r = _coefficient("covar_pop(a, b)", "var_pop(a)", "var_pop(b)")
     result = (
@@ -46,6 +63,15 @@ def pearson(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) -> Dat
     return name_pairs(result, pairs, by, n=0)
 
 
+def _pearson_by_products(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str]) -> DataFrame:
+    cell = ["feature_a", "feature_b"]
+    schema = ", ".join(f"{name} string" for name in [*PAIR_KEYS, *cell])
+    wanted = small_frame(df.sparkSession, [(*pair, *sorted(pair)) for pair in pairs], schema)
+    found = wanted.join(correlation_triangle(df, columns_of(pairs), by), cell, "inner" if by else "left")
+    r = f"IF(feature_a = feature_b, sign(r), {_exact_if_perfect('r')})"
+    return found.select(*quoted(by), *PAIR_KEYS, *named(n="coalesce(n, 0)", r=r))
+
+
 def spearman(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) -> DataFrame:
     """The correlation ``r`` of each pair's ranks among its ``n`` rows, ties sharing their mean."""
     columns = columns_of(pairs)

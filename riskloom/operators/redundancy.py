@@ -12,10 +12,9 @@ from riskloom.operators.contingency import chi_square_tests
 from riskloom.operators.correlation import pearson
 from riskloom.operators.group_tests import rank_tests
 from riskloom.operators.reshape import PAIR_KEYS, sorted_pairs, stack_tables
+from riskloom.operators.wide_correlation import STRONG_CORRELATION
 from riskloom.schema import LABEL, ROW_ID
 
-STRONG_CORRELATION = 0.8
-
 
 def redundant_pairs(
     df: DataFrame,

@@ -7,18 +7,18 @@ LeVeque (1983), so no large sums are subtracted. The table is scanned once and n
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import literal, quote
-from riskloom.operators.redundancy import STRONG_CORRELATION
+from riskloom.functions.sql import literal, named, quote, quoted
 from riskloom.operators.reshape import union_all
 
+STRONG_CORRELATION = 0.8
 # A task holds the sums of at most this many columns against as many. A wider table takes a scan per pair of tiles.
 TILE_COLUMNS = 1000
 BLOCK_VALUES = 2**21
@@ -28,16 +28,22 @@ _CANCELLED = 1e-6
 _FIGURES = 6
 
 
-def all_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row (``feature_a``, ``feature_b``, ``n``, ``r``) per pair of numeric columns, in order of their names.
+def correlation_triangle(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per group, one row (``feature_a``, ``feature_b``, ``n``, ``r``) for each column with itself and all later names.
 
-    ``n`` counts the rows where both are finite. ``r`` is null if either is constant on those rows.
+    ``n`` counts the rows where both are finite. ``r`` is null if either is constant on those rows. Null keys form a
+    group, and an empty table has no rows. Every task sums its own share of each group, one group at a time.
     """
     columns = sorted(set(columns))
-    if len(columns) < 2:
-        raise ValueError("At least two columns are needed")
     tiles = [columns[first : first + TILE_COLUMNS] for first in range(0, len(columns), TILE_COLUMNS)]
-    return union_all(_correlate_tiles(df, left, right) for left, right in combinations_with_replacement(tiles, 2))
+    return union_all(_correlate_tiles(df, left, right, by) for left, right in combinations_with_replacement(tiles, 2))
+
+
+def all_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The pairs of different columns in the ``correlation_triangle`` of the whole table."""
+    if len(set(columns)) < 2:
+        raise ValueError("At least two columns are needed")
+    return correlation_triangle(df, columns).where("feature_a != feature_b")
 
 
 def strong_pairs(df: DataFrame, columns: Sequence[str], threshold: float = STRONG_CORRELATION) -> DataFrame:
@@ -45,8 +51,10 @@ def strong_pairs(df: DataFrame, columns: Sequence[str], threshold: float = STRON
     return all_correlations(df, columns).where(f"abs(r) > {literal(threshold)}")
 
 
-def _correlate_tiles(df: DataFrame, left: list[str], right: list[str]) -> DataFrame:
+def _correlate_tiles(df: DataFrame, left: list[str], right: list[str], by: Sequence[str]) -> DataFrame:
     names = left if left == right else left + right
+    keys = {f"key{number}": name for number, name in enumerate(quoted(by))}
+    inputs = {f"x{number}": f"double({quote(name)})" for number, name in enumerate(names)}
     block_rows = max(BLOCK_VALUES // len(names), 1)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -57,8 +65,10 @@ def _correlate_tiles(df: DataFrame, left: list[str], right: list[str]) -> DataFr
                 yield _block_moments(ones, ones if left == right else _Side(values[len(left) :]))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moments = reduce(_combine, blocks(batches), np.zeros((_FIGURES, len(left), len(right))))
-        yield pa.record_batch({"feature_a": left, "moments": [own.tobytes() for own in moments.swapaxes(0, 1)]})
+        for group, runs in groupby(_runs(batches, keys), lambda run: [run[key][0] for key in keys]):
+            moments = reduce(_combine, blocks(run.select(list(inputs)) for run in runs))
+            packed = [own.tobytes() for own in moments.swapaxes(0, 1)]
+            yield pa.record_batch({**_repeated(keys, group, len(left)), "feature_a": left, "moments": packed})
 
     def finish(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (np.frombuffer(own.as_buffer()).reshape(_FIGURES, -1) for batch in batches for own in batch["moments"])
@@ -66,12 +76,27 @@ def _correlate_tiles(df: DataFrame, left: list[str], right: list[str]) -> DataFr
         scale = np.sqrt(spread_a) * np.sqrt(spread_b)
         defined = (scale > 0) & (scale < np.inf)
         r = pa.array((joint / np.where(defined, scale, 1)).clip(-1, 1), mask=~defined)
-        yield pa.record_batch({"feature_a": pa.repeat(key[0], len(r)), "feature_b": right, "n": n.astype(int), "r": r})
+        labels = _repeated([*keys, "feature_a"], key, len(right))
+        yield pa.record_batch({**labels, "feature_b": right, "n": n.astype(int), "r": r})
+
+    values = df.select(*named(**keys, **inputs))
+    head = "".join(f"{key} {kind}, " for key, kind in values.dtypes[: len(keys)]) + "feature_a string"
+    partials = (values.sortWithinPartitions(*keys) if by else values).mapInArrow(summarise, f"{head}, moments binary")
+    pairs = partials.groupBy(*keys, "feature_a").applyInArrow(finish, f"{head}, feature_b string, n bigint, r double")
+    return pairs.where("feature_a <= feature_b").toDF(*by, *pairs.columns[len(by) :])
+
+
+def _runs(batches: Iterable[pa.RecordBatch], keys: Iterable[str]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever one of the key columns changes."""
+    for batch in filter(len, batches):
+        changes = np.zeros(len(batch) - 1, bool)
+        for key in keys:
+            changes |= np.diff(batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy()) != 0
+        yield from (batch[start:end] for start, end in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]))
+
 
-    values = df.selectExpr(*(f"double({quote(name)}) AS x{number}" for number, name in enumerate(names)))
-    partials = values.mapInArrow(summarise, "feature_a string, moments binary")
-    pairs = partials.groupBy("feature_a").applyInArrow(finish, "feature_a string, feature_b string, n bigint, r double")
-    return pairs.where("feature_a < feature_b")
+def _repeated(names: Iterable[str], values: Iterable[pa.Scalar], times: int) -> dict[str, pa.Array]:
+    return {name: pa.repeat(value, times) for name, value in zip(names, values)}
 
 
 class _Side:

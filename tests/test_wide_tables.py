@@ -12,14 +12,14 @@ from riskloom.execution import small_frame
 from riskloom.models import wide_logit
 from riskloom.models.training import NoTrainingRows
 from riskloom.models.wide_logit import WideLogit
-from riskloom.operators import sparse_encoding, wide_correlation
+from riskloom.operators import correlation, sparse_encoding, wide_correlation
 from riskloom.operators.encoding import OneHotEncoder
 from riskloom.operators.sparse_encoding import SparseOneHotEncoder
 from riskloom.operators.wide_correlation import all_correlations, strong_pairs
 from riskloom.plans.training import BROKER_INDICATORS_SQL, train_with_broker_indicators
 from riskloom.schema import CODED, NUMERICS
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows, complete_loans
+from tests.support import assert_matches_sql, assert_rows, complete_loans, spark_settings
 
 
 def test_broker_model_equals_a_dense_fit(spark, hostile_tables, tmp_path, monkeypatch):
@@ -131,3 +131,36 @@ def test_constant_stretches_outliers_and_tiles(spark, monkeypatch):
     assert_rows(all_correlations(df, df.columns), expected)
     assert_rows(strong_pairs(df, df.columns[:4], 0.6), [pair for pair in expected[:2] if abs(pair[3]) > 0.6])
     assert all_correlations(df.limit(0), ["b", "once"]).where("r IS NOT NULL OR n > 0").collect() == []
+
+
+def test_wide_matrices_per_group_equal_pandas_and_repeat_no_row(spark, capsys):
+    rng = np.random.default_rng(1)
+    values = rng.normal(size=(600, 4)) @ rng.normal(size=(4, 40)) + rng.normal(size=(600, 40))
+    table = pd.DataFrame(np.where(rng.random(values.shape) < 0.2, np.nan, values)).add_prefix("x.")
+    groups = [(0, "web"), (1, "web"), (None, "web"), (1, None)]
+    group_of = rng.choice(len(groups), len(table), p=[0.6, 0.2, 0.1, 0.1])
+    schema = ", ".join(["label int", "`sales.channel` string", *(f"`{name}` double" for name in table)])
+    df = small_frame(spark, [(*groups[own], *row) for own, row in zip(group_of, table.values.tolist())], schema)
+
+    expected = []
+    for own, rows in table.groupby(group_of):
+        present = rows.notna().astype(int)
+        counts, correlations = (present.T @ present).to_dict(), rows.corr().to_dict()
+        expected += [(*groups[own], a, b, counts[a][b], correlations[a][b]) for a in table for b in table]
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        found = correlation.correlation_matrix(df.coalesce(2), list(table), ["label", "sales.channel"], "pearson")
+        assert_rows(found, expected)
+    found.explain()
+    assert "Expand" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("rows", [0, 60])
+def test_matrix_products_give_the_same_tests_as_repeated_rows(spark, monkeypatch, rows):
+    columns = "id z", "IF(id % 4 = 0, NULL, hash(id) % 50 + id) a", "7 flat", "IF(id < 2, id, double('NaN')) rare"
+    df = spark.range(rows, numPartitions=2).selectExpr(*columns)
+    pairs = [("z", "a"), ("a", "z"), ("a", "z"), ("a", "a"), ("flat", "flat"), ("flat", "z"), ("rare", "z")]
+    expanded = correlation.correlation_tests(df, pairs)
+    monkeypatch.setattr(correlation, "MAX_EXPANDED_PAIRS", 0)
+    multiplied = correlation.correlation_tests(df, pairs)
+    assert multiplied.dtypes == expanded.dtypes
+    assert_rows(multiplied, expanded.collect())
