@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from math import ceil, isfinite
 from threading import Lock
@@ -88,8 +89,8 @@ class TrainingSet:
     """The rows that a study fits its models on. Use it in a ``with`` block, which frees its caches.
 
     For cross-validation, ask for stratified ``folds`` or pass a table that has a ``fold`` column.
-    One pass summarises ``df``, and another stores it in the form that a learner needs when one first
-    does. So checkpoint a table that is dear to compute before passing it.
+    ``df`` is computed once, into a cache. The folds, the summary and, when a learner first needs it,
+    that learner's form of the rows are all taken from there.
     """
 
     def __init__(self, df: DataFrame, features: Sequence[str], folds: int | None = None, shuffle: bool = False) -> None:
@@ -98,11 +99,15 @@ class TrainingSet:
         self.spark = df.sparkSession
         self.features = tuple(features)
         source = df.selectExpr(ROW_ID, LABEL, FOLD if FOLD in df.columns else f"0 AS {FOLD}", *quoted(features))
-        self._source = with_folds(source, folds, shuffle) if folds else source
+        self._cache = source.persist()
         self._laid_out: DataFrame | None = None
         self._packed: DataFrame | None = None
         self._lock = Lock()
-        self._summaries = self._summarise_folds()
+        with ExitStack() as on_failure:
+            on_failure.push(self)
+            self._source = with_folds(source, folds, shuffle) if folds else source
+            self._summaries = self._summarise_folds()
+            on_failure.pop_all()
         self.row_count = sum(summary.rows for summary in self._summaries)
         self.default_count = sum(summary.defaults for summary in self._summaries)
 
@@ -112,6 +117,7 @@ class TrainingSet:
     def __exit__(self, *exception: object) -> None:
         if self._packed is not None:
             self._packed.unpersist()
+        self._cache.unpersist()
 
     def extended(self, **features: str) -> TrainingSet:
         """A training set with further features, given as SQL expressions, that shares this one's stored rows."""

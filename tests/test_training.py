@@ -13,7 +13,7 @@ from riskloom.models import learners, newton
 from riskloom.models.inference import coefficient_table
 from riskloom.models.learners import Logit, SparkLearner
 from riskloom.models.training import NotConverged, TrainingSet, Trial
-from riskloom.models.tuning import Choice, Range, bayesian_search
+from riskloom.models.tuning import Choice, Range, bayesian_search, grid_search
 from riskloom.plans import training
 from riskloom.plans.datasets import ORDERED_ATTRIBUTES
 from riskloom.schema import CODED, NUMERICS
@@ -263,3 +263,23 @@ def test_forest_ranks_later_loans(spark, medium_tables):
     assert sorted(scores.row_id) == list(complete_loans(medium_tables, "holdout_applications").row_id)
     assert scores.score.between(0, 1).all() and (scores.prediction == (scores.score > 0.5)).all()
     assert brute_force.auc(scores.label, scores.score) > 0.75
+
+
+def test_a_search_computes_its_source_once_and_leaves_no_cache(spark, rows):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    def caches() -> set[int]:
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    before, source = caches(), rows.select("row_id", "signal", "label").coalesce(2)
+    with TrainingSet(source.mapInArrow(counting, source.schema), ["signal"], folds=3) as opened:
+        grid_search(opened, Logit(scaled=["signal"]), {"c": [0.1, 1.0]}, "auc")
+    assert computed.value == 600
+    with pytest.raises(ValueError, match="0/1 label"):
+        TrainingSet(rows.withColumn("label", rows.signal), FEATURES)
+    assert caches() <= before
