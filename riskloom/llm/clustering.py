@@ -71,11 +71,9 @@ def cluster_vectors(
     Other columns are ignored, and an empty table has no clusters. Components so large that a distance could
     pass 64 bits are an error; choose a smaller ``scale`` for them.
     """
-    if k < 1 or dimensions < 1 or k * dimensions > MAX_CENTROID_COMPONENTS:
-        raise ValueError(f"k and dimensions must be positive, and their product at most {MAX_CENTROID_COMPONENTS:,}")
+    _check_size(k, dimensions)
     spark = vectors.sparkSession
-    rows = vectors.select(F.col(quote(id_col)).cast("long").alias("vec_id"), F.col(quote(vector_col)).alias("vector"))
-    rows = rows.where(f"size(vector) = {dimensions} AND forall(vector, x -> abs(x) < double('inf'))")
+    rows = _usable(vectors, dimensions, id_col, vector_col)
 
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     centroids = _integers(rows.orderBy(draw.asc_nulls_last(), "vector").limit(k).toArrow(), dimensions, scale)
@@ -100,6 +98,40 @@ def cluster_vectors(
     )
 
 
+def assign_vectors(
+    vectors: DataFrame, clusters: DataFrame, scale: float = 256, id_col: str = "vec_id", vector_col: str = "embedding"
+) -> DataFrame:
+    """Put further vectors into the ``clusters`` of an earlier run with the same ``scale``, or into some of them.
+
+    Returns what ``members`` has, from one pass without a shuffle; no centroid moves. Ties and odd rows are treated
+    as in ``cluster_vectors``, and without any cluster the result is empty.
+    """
+    spark = vectors.sparkSession
+    k, dimensions = clusters.agg(F.count("*"), F.max(F.size("centroid"))).first()
+    if not k:
+        return small_frame(spark, [], _MEMBER_SCHEMA)
+    _check_size(k, dimensions)
+    known = clusters.select("cluster", "centroid").toArrow().sort_by("cluster")
+    numbers = known["cluster"].to_numpy().astype(np.int32)
+    centroids = spark.sparkContext.broadcast(list_values(known["centroid"])[0].reshape(k, dimensions))
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for members in _assign(_encode(batches, dimensions, scale), centroids):
+            yield members.set_column(1, "cluster", pa.array(numbers[members["cluster"].to_numpy()]))
+
+    return _usable(vectors, dimensions, id_col, vector_col).mapInArrow(assign, _MEMBER_SCHEMA)
+
+
+def _check_size(k: int, dimensions: int) -> None:
+    if k < 1 or dimensions < 1 or k * dimensions > MAX_CENTROID_COMPONENTS:
+        raise ValueError(f"k and dimensions must be positive, and their product at most {MAX_CENTROID_COMPONENTS:,}")
+
+
+def _usable(vectors: DataFrame, dimensions: int, id_col: str, vector_col: str) -> DataFrame:
+    rows = vectors.select(F.col(quote(id_col)).cast("long").alias("vec_id"), F.col(quote(vector_col)).alias("vector"))
+    return rows.where(f"size(vector) = {dimensions} AND forall(vector, x -> abs(x) < double('inf'))")
+
+
 def _long_or_null(total: int) -> int | None:
     return total if total < _LONG_LIMIT else None
 
