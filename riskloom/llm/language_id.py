@@ -25,12 +25,12 @@ from riskloom.llm.frames import map_texts, text_of, with_fields
 from riskloom.sources.workspace import Workspace
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 WINDOW_BYTES = 96
 MAX_LANGUAGES = 1000
 
 # So many windows take a step together: enough to keep NumPy busy, and few enough to stay in the processor's cache.
 _WINDOWS_AT_ONCE = 512
-_LETTER = r"\p{L}"
 _RESULT_FIELDS = "lang_pred string, score double, lang_scores array<double>"
 
 
@@ -86,7 +86,7 @@ def train_identifier(
     the identifier knows no language. The defaults suit a dozen languages; for a hundred, raise them all.
     """
     examples = docs.select(F.col(quote(lang_col)).cast("string").alias("lang"), text_of(text_col).alias("text"))
-    examples = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    examples = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     sample = _sample_windows(examples, max_windows, seed)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     random = np.random.default_rng(seed)
@@ -123,7 +123,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier, text_col
             return [undetermined] * len(texts)
         # Rounding hides the last bits, in which single precision depends on a window's place in its batch.
         scores = identifier.probabilities(texts).round(5).clip(0, 1)
-        has_letter = pc.match_substring_regex(texts, _LETTER).to_pylist()
+        has_letter = pc.match_substring_regex(texts, LETTER).to_pylist()
         return [
             (languages[best], own[best], own) if is_language else undetermined
             for own, best, is_language in zip(scores.tolist(), scores.argmax(axis=1).tolist(), has_letter)
