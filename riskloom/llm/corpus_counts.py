@@ -8,13 +8,17 @@ return to each block in the order in which it sent the n-grams, without their ke
 A block sends a bounded number of rows. In a larger corpus, a receiver sums only for a bounded number
 of blocks, and then asks for the totals of its sums just as a block would. So at any scale, and however
 common an n-gram is, a group has about as many entries as a block and no more than that number of rows.
+Every hop shuffles the hashes once more. They are therefore summed in as many slices as there are hops,
+one slice after the other, so that the shuffles on disk at any time hold each entry about once.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,7 +26,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from riskloom.execution import cut_lineage
 from riskloom.llm.batches import binary_column, column_bytes, list_column, list_values, run_starts
 from riskloom.llm.frames import Scratch
 from riskloom.llm.relay import Relay
@@ -48,13 +51,14 @@ class BlockedCorpus:
 
     rows: DataFrame
     relay: Relay
+    scratch: Scratch
 
     @classmethod
     def of(cls, texts: DataFrame, scratch: Scratch, block_bytes: int = BLOCK_BYTES) -> BlockedCorpus:
         size = texts.agg(F.sum(F.octet_length("text").cast("long") + 16)).first()[0] or 1
         relay = Relay.among(math.ceil(size / block_bytes))
         rows = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(relay.nodes)))
-        return cls(scratch.store_bucketed("blocks", rows, "block", relay.tasks(texts.sparkSession)), relay)
+        return cls(scratch.store_bucketed("blocks", rows, "block", relay.tasks(texts.sparkSession)), relay, scratch)
 
     @property
     def blocks(self) -> int:
@@ -68,18 +72,24 @@ class BlockedCorpus:
         return blocks.cogroup(self._grouped(totals, "sender")).applyInArrow(lambda texts, own: work(texts, own), schema)
 
     def totals(self, tally: Tally, earlier: DataFrame | None = None) -> DataFrame:
-        """Sum over all blocks what ``tally`` counts; ``read_totals`` opens a block's rows of the result.
+        """Sum over all blocks what ``tally`` counts; ``read_totals`` opens a block's rows of the stored result.
 
         ``tally`` gets a block's texts and its rows of ``earlier``. It returns sorted distinct hashes and
         a matrix with a row of counts for each. Summed over the result, ``total`` is the grand total of
         the first count, and the ``seen`` columns say for how many hashes it is positive, one and two.
         """
+        return reduce(DataFrame.unionByName, (self._slice(tally, earlier, part) for part in range(self.relay.hops)))
+
+    def _slice(self, tally: Tally, earlier: DataFrame | None, part: int) -> DataFrame:
+        """The totals of one slice of the hashes. Storing them releases the shuffles of all its hops."""
         relay = self.relay
 
         def send(texts: pa.Table, own: pa.Table | None) -> pa.Table:
-            return _send(relay, 0, texts["block"][0].as_py(), *tally(texts, own))
+            rows = _send(relay, 0, texts["block"][0].as_py(), *tally(texts, own))
+            return rows.filter(relay.digit(rows["receiver"].to_numpy(), 0) % relay.hops == part)
 
-        return self._answered(self.apply(send, earlier, _TALLY_SCHEMA), hop=0)
+        totals = self._answered(self.apply(send, earlier, _TALLY_SCHEMA), hop=0)
+        return self.scratch.store(f"totals-{uuid.uuid4().hex}", totals)
 
     def _answered(self, tallies: DataFrame, hop: int) -> DataFrame:
         """A row of totals for each row of tallies that was sent on this hop."""
@@ -93,8 +103,9 @@ class BlockedCorpus:
 
         if relay.is_last(hop):
             return self._grouped(tallies, "receiver").applyInArrow(lambda rows: answer(rows, None), _TOTALS_SCHEMA)
-        inboxes = self._grouped(cut_lineage(tallies), "receiver")
-        totals = cut_lineage(self._answered(inboxes.applyInArrow(pass_on, _TALLY_SCHEMA), hop + 1))
+        # The way there and the way back read the same shuffle.
+        inboxes = self._grouped(tallies, "receiver")
+        totals = self._answered(inboxes.applyInArrow(pass_on, _TALLY_SCHEMA), hop + 1)
         return inboxes.cogroup(self._grouped(totals, "sender")).applyInArrow(answer, _TOTALS_SCHEMA)
 
     def _grouped(self, rows: DataFrame, key: str) -> GroupedData:

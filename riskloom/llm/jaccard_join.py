@@ -72,7 +72,7 @@ def jaccard_join(
 
     with Scratch(docs.sparkSession, "jaccard-join") as scratch:
         corpus = BlockedCorpus.of(texts, scratch, block_bytes)
-        frequencies = scratch.store("frequencies", corpus.totals(partial(tally_shingles, width=shingle_words)))
+        frequencies = corpus.totals(partial(tally_shingles, width=shingle_words))
         describe = partial(describe_sets, width=shingle_words, threshold=least)
         sets = scratch.store("sets", corpus.apply(describe, frequencies, SETS_SCHEMA))
 

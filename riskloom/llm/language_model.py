@@ -63,7 +63,7 @@ def score_texts(
         corpus, totals, summaries = BlockedCorpus.of(texts, scratch, block_bytes), {}, {}
         for length in range(order, 0, -1):
             counted = corpus.totals(partial(_tally, length=length), totals.get(length + 1))
-            totals[length] = scratch.store(f"{length}-grams", counted.withColumn("length", F.lit(length)))
+            totals[length] = counted.withColumn("length", F.lit(length))
             summaries[length] = _Summary.of(totals[length])
         every_length = reduce(DataFrame.unionByName, totals.values())
         return scratch.keep("scores", corpus.apply(partial(_score, summaries=summaries), every_length, _SCHEMA))
