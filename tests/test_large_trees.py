@@ -6,7 +6,9 @@ from pyspark.ml.wrapper import JavaEstimator
 
 from riskloom.models import histogram_trees, large_trees, learners
 from riskloom.models.binned_rows import BinnedRows
+from riskloom.models.classifiers import SparkModel
 from riskloom.models.training import TrainingSet, Trial
+from riskloom.models.trees import TreeEnsemble
 
 FEATURES = ["signal", "x.noise", "level", "constant"]
 WITHOUT_DRAWS = {"bootstrap": False, "featureSubsetStrategy": "all", "min_leaf_rows": 40}
@@ -77,3 +79,13 @@ def test_other_learners_and_settings_are_left_to_spark_ml():
     changes = [{"maxBins": 64}, {"default_weight": 2}, {"featureSubsetStrategy": "log2"}]
     assert large_trees.can_fit(forest) and not large_trees.can_fit(learners.neural_net())
     assert not any(large_trees.can_fit(forest.with_settings(**change)) for change in changes)
+
+
+def test_a_forest_is_saved_and_exported_like_any_other(spark, rows, monkeypatch, tmp_path):
+    treat_as_large(monkeypatch)
+    with TrainingSet(rows, FEATURES) as training:
+        model = training.fit(learners.random_forest(5, 3))
+    model.save(str(tmp_path / "model"))
+    reloaded = SparkModel.load(str(tmp_path / "model"))
+    assert scores_of(reloaded, rows) == scores_of(model, rows)
+    assert scores_of(TreeEnsemble.from_classifier(spark, reloaded), rows) == pytest.approx(scores_of(model, rows))
