@@ -89,3 +89,8 @@ def test_a_forest_is_saved_and_exported_like_any_other(spark, rows, monkeypatch,
     reloaded = SparkModel.load(str(tmp_path / "model"))
     assert scores_of(reloaded, rows) == scores_of(model, rows)
     assert scores_of(TreeEnsemble.from_classifier(spark, reloaded), rows) == pytest.approx(scores_of(model, rows))
+
+
+def test_boosted_trees_are_those_of_spark_ml(rows, monkeypatch):
+    monkeypatch.setattr(histogram_trees, "TREES_PER_CACHE", 2)
+    assert_like_spark_ml(rows, monkeypatch, learners.boosted_trees(6, 2).with_settings(min_leaf_rows=40))
