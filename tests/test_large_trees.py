@@ -94,3 +94,8 @@ def test_a_forest_is_saved_and_exported_like_any_other(spark, rows, monkeypatch,
 def test_boosted_trees_are_those_of_spark_ml(rows, monkeypatch):
     monkeypatch.setattr(histogram_trees, "TREES_PER_CACHE", 2)
     assert_like_spark_ml(rows, monkeypatch, learners.boosted_trees(6, 2).with_settings(min_leaf_rows=40))
+
+
+@pytest.mark.parametrize("depth", [0, 8])
+def test_a_single_tree_is_that_of_spark_ml(rows, monkeypatch, depth):
+    assert_like_spark_ml(rows, monkeypatch, learners.decision_tree(depth).with_settings(min_leaf_rows=40))
