@@ -99,3 +99,9 @@ def test_boosted_trees_are_those_of_spark_ml(rows, monkeypatch):
 @pytest.mark.parametrize("depth", [0, 8])
 def test_a_single_tree_is_that_of_spark_ml(rows, monkeypatch, depth):
     assert_like_spark_ml(rows, monkeypatch, learners.decision_tree(depth).with_settings(min_leaf_rows=40))
+
+
+@pytest.mark.parametrize("criterion", ["gini", "entropy"])
+def test_classifying_trees_are_those_of_spark_ml(rows, monkeypatch, criterion):
+    forest = learners.classifying_forest(2, 5).with_settings(criterion=criterion, **WITHOUT_DRAWS)
+    assert_like_spark_ml(rows, monkeypatch, forest)
