@@ -9,6 +9,7 @@ from riskloom.models.binned_rows import BinnedRows
 from riskloom.models.classifiers import SparkModel
 from riskloom.models.training import TrainingSet, Trial
 from riskloom.models.trees import TreeEnsemble
+from tests import brute_force
 
 FEATURES = ["signal", "x.noise", "level", "constant"]
 WITHOUT_DRAWS = {"bootstrap": False, "featureSubsetStrategy": "all", "min_leaf_rows": 40}
@@ -105,3 +106,12 @@ def test_a_single_tree_is_that_of_spark_ml(rows, monkeypatch, depth):
 def test_classifying_trees_are_those_of_spark_ml(rows, monkeypatch, criterion):
     forest = learners.classifying_forest(2, 5).with_settings(criterion=criterion, **WITHOUT_DRAWS)
     assert_like_spark_ml(rows, monkeypatch, forest)
+
+
+def test_a_random_forest_ranks_unseen_rows_as_well_as_that_of_spark_ml(rows, monkeypatch):
+    trials, unseen = [Trial(learners.random_forest(40, 4), FEATURES, held_out=1)], rows.where("fold = 1")
+    labels = unseen.toPandas().label
+    with TrainingSet(rows, FEATURES) as training:
+        theirs = training.run(trials)[0].model.transform(unseen).toPandas().score
+        treat_as_large(monkeypatch)
+        assert training.run(trials, "auc")[0].score == pytest.approx(brute_force.auc(labels, theirs), abs=0.01)
