@@ -32,6 +32,8 @@ MAX_FETCHED_SUMS = 2**22
 _FLOAT_NOISE = 1e-11
 # A block's first row holds the labels, its second ones for the intercept, the others the features.
 _INTERCEPT_ROW = 1
+# A block stores each of its rows in the first of these types that holds it exactly.
+_STORED_TYPES = (np.int8, np.int16, np.float32, np.float64)
 # A fit's sums start with its training loss, then the log loss, tn, fp, fn and tp of its scored rows.
 _HEAD = 6
 
@@ -77,21 +79,37 @@ class Solution(NamedTuple):
 
 
 def pack_blocks(df: DataFrame, features: Sequence[str], fold: str) -> DataFrame:
-    """The rows as dense matrices of one fold each, which later passes read without conversion."""
+    """The rows as dense matrices of one fold each. An indicator or a small whole number takes one byte."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             folds, *columns = (column.to_numpy() for column in batch.columns)
             matrix = np.stack(columns)
             for value in np.unique(folds):
-                yield pa.record_batch({"fold": [int(value)], "matrix": [matrix[:, folds == value].tobytes()]})
+                types, lines = zip(*map(_narrowed, matrix.compress(folds == value, axis=1)))
+                yield pa.record_batch({"fold": [int(value)], "types": [bytes(types)], "matrix": [b"".join(lines)]})
 
     values = {f"x{number}": f"double({quote(name)})" for number, name in enumerate(features)}
     rows = df.select(fold, *named(label=f"double({LABEL})", one="1D", **values))
-    return rows.mapInArrow(pack, "fold bigint, matrix binary")
+    return rows.mapInArrow(pack, "fold bigint, types binary, matrix binary")
 
 
-def solve(blocks: DataFrame, feature_count: int, problems: Sequence[Problem]) -> list[Solution]:
+def _narrowed(values: np.ndarray) -> tuple[int, bytes]:
+    with np.errstate(invalid="ignore", over="ignore"):
+        for number, narrow in enumerate(map(values.astype, _STORED_TYPES)):
+            if (narrow == values).all():
+                break
+    return number, narrow.tobytes()
+
+
+def _widened(types: bytes, packed: pa.Buffer) -> np.ndarray:
+    starts = np.cumsum([0, *(np.dtype(_STORED_TYPES[number]).itemsize for number in types)]).tolist()
+    size = len(packed) // starts[-1]
+    lines = [np.frombuffer(packed, _STORED_TYPES[number], size, start * size) for number, start in zip(types, starts)]
+    return np.stack(lines, dtype=float)
+
+
+def solve(blocks: DataFrame, problems: Sequence[Problem]) -> list[Solution]:
     """Solve all problems over cached ``pack_blocks``, with one Spark job per Newton step."""
     descents = [_Descent(problem) for problem in problems]
     partitions = partition_count(blocks)
@@ -99,7 +117,7 @@ def solve(blocks: DataFrame, feature_count: int, problems: Sequence[Problem]) ->
         sizes = np.cumsum([descent.problem.sum_count for descent in unfinished])
         active = unfinished[: max(np.searchsorted(sizes, MAX_FETCHED_SUMS), 1)]
         points = [(descent.problem, descent.point) for descent in active]
-        for descent, sums in zip(active, _sum_over_blocks(blocks, partitions, feature_count, points)):
+        for descent, sums in zip(active, _sum_over_blocks(blocks, partitions, points)):
             descent.advance(sums)
     return [descent.solution for descent in descents]
 
@@ -147,7 +165,7 @@ def invert(hessian: np.ndarray) -> tuple[np.ndarray, bool]:
 
 
 def _sum_over_blocks(
-    blocks: DataFrame, partitions: int, feature_count: int, points: Sequence[tuple[Problem, np.ndarray]]
+    blocks: DataFrame, partitions: int, points: Sequence[tuple[Problem, np.ndarray]]
 ) -> list[np.ndarray]:
     """One pass over the data: the sums of each problem at its point."""
     ends = np.cumsum([problem.sum_count for problem, _ in points])
@@ -156,8 +174,8 @@ def _sum_over_blocks(
         totals = np.zeros(ends[-1])
         parts = np.split(totals, ends[:-1])
         for batch in batches:
-            for fold, packed in zip(batch["fold"].to_pylist(), batch["matrix"]):
-                matrix = np.frombuffer(packed.as_buffer()).reshape(feature_count + 2, -1)
+            for fold, types, packed in zip(batch["fold"].to_pylist(), batch["types"].to_pylist(), batch["matrix"]):
+                matrix = _widened(types, packed.as_buffer())
                 for (problem, point), sums in zip(points, parts):
                     _add_block(sums, problem, point, matrix, fold)
         yield pa.record_batch({"sums": pa.ListArray.from_arrays([0, len(totals)], totals)})
