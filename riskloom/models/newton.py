@@ -9,14 +9,15 @@ reach the exact optimum. Only those sums leave the executors.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskloom.execution import partition_count
+from riskloom.execution import cached, partition_count
 from riskloom.functions.sql import named, quote
 from riskloom.schema import LABEL
 
@@ -27,9 +28,14 @@ TOLERANCE = 1e-7
 MAX_CONDITION = 1e12
 # The most sums that one pass brings back.
 MAX_FETCHED_SUMS = 2**22
+# On a table many times this size, a fit without a start takes its first steps on about so many of the rows.
+WARM_UP_ROWS = 400_000
+WARM_UP_PASSES = 8
 
 # A step this small, relative to its coefficient, is floating-point error.
 _FLOAT_NOISE = 1e-11
+# The Hessian is summed over so many rows at a time, which then stay in a core's cache.
+_CACHED_ROWS = 2048
 # A block's first row holds the labels, its second ones for the intercept, the others the features.
 _INTERCEPT_ROW = 1
 # A block stores each of its rows in the first of these types that holds it exactly.
@@ -53,6 +59,11 @@ class Problem:
     held_out: int | None
     tables: Mapping[int, np.ndarray] = field(default_factory=dict)
 
+    @property
+    def design(self) -> tuple:
+        """Equal for all problems that read the same values."""
+        return tuple(self.features), tuple((entry, table.tobytes()) for entry, table in self.tables.items())
+
     @property
     def sum_count(self) -> int:
         return _HEAD + len(self.start) * (len(self.start) + 1)
@@ -86,14 +97,24 @@ def pack_blocks(df: DataFrame, features: Sequence[str], fold: str) -> DataFrame:
             folds, *columns = (column.to_numpy() for column in batch.columns)
             matrix = np.stack(columns)
             for value in np.unique(folds):
-                types, lines = zip(*map(_narrowed, matrix.compress(folds == value, axis=1)))
-                yield pa.record_batch({"fold": [int(value)], "types": [bytes(types)], "matrix": [b"".join(lines)]})
+                yield _packed(int(value), matrix.compress(folds == value, axis=1))
 
     values = {f"x{number}": f"double({quote(name)})" for number, name in enumerate(features)}
     rows = df.select(fold, *named(label=f"double({LABEL})", one="1D", **values))
     return rows.mapInArrow(pack, "fold bigint, types binary, matrix binary")
 
 
+def _packed(fold: int, matrix: np.ndarray) -> pa.RecordBatch:
+    types, lines = zip(*map(_narrowed, matrix))
+    return pa.record_batch({"fold": [fold], "types": [bytes(types)], "matrix": [b"".join(lines)]})
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in batches:
+        for fold, types, packed in zip(batch["fold"].to_pylist(), batch["types"].to_pylist(), batch["matrix"]):
+            yield fold, _widened(types, packed.as_buffer())
+
+
 def _narrowed(values: np.ndarray) -> tuple[int, bytes]:
     with np.errstate(invalid="ignore", over="ignore"):
         for number, narrow in enumerate(map(values.astype, _STORED_TYPES)):
@@ -109,9 +130,9 @@ def _widened(types: bytes, packed: pa.Buffer) -> np.ndarray:
     return np.stack(lines, dtype=float)
 
 
-def solve(blocks: DataFrame, problems: Sequence[Problem]) -> list[Solution]:
+def solve(blocks: DataFrame, problems: Sequence[Problem], passes: int | None = None) -> list[Solution]:
     """Solve all problems over cached ``pack_blocks``, with one Spark job per Newton step."""
-    descents = [_Descent(problem) for problem in problems]
+    descents = [_Descent(problem, passes or MAX_PASSES) for problem in problems]
     partitions = partition_count(blocks)
     while unfinished := [descent for descent in descents if not descent.finished]:
         sizes = np.cumsum([descent.problem.sum_count for descent in unfinished])
@@ -122,11 +143,31 @@ def solve(blocks: DataFrame, problems: Sequence[Problem]) -> list[Solution]:
     return [descent.solution for descent in descents]
 
 
+def warmed_up(blocks: DataFrame, row_count: int, problems: Sequence[Problem]) -> list[Problem]:
+    """The same problems, starting nearer to their optimum. That saves passes over all rows, and moves no optimum."""
+    cold, stride = [not problem.start.any() for problem in problems], row_count // WARM_UP_ROWS
+    if stride < 10 or not any(cold):
+        return list(problems)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_fold = {}
+        for number, (fold, matrix) in enumerate(_unpacked(batches)):
+            by_fold.setdefault(fold, []).append(matrix[:, number % stride :: stride].copy())
+        return (_packed(fold, np.hstack(parts)) for fold, parts in by_fold.items())
+
+    rough = [replace(problem, penalty=problem.penalty / stride) for problem in compress(problems, cold)]
+    with cached(blocks.mapInArrow(thin, blocks.schema)) as few:
+        # Where the few rows have no clear optimum, as when they lack a rare level's defaults, the start stays zero.
+        starts = iter([solution.converged * solution.coefficients for solution in solve(few, rough, WARM_UP_PASSES)])
+    return [replace(problem, start=next(starts)) if own else problem for problem, own in zip(problems, cold)]
+
+
 class _Descent:
     """Newton's method for one problem; a step that raises the objective is halved."""
 
-    def __init__(self, problem: Problem) -> None:
+    def __init__(self, problem: Problem, max_passes: int) -> None:
         self.problem = problem
+        self.max_passes = max_passes
         self.point = problem.start
         self.objective = np.inf
         self.solution: Solution | None = None
@@ -137,7 +178,7 @@ class _Descent:
         """Take the sums at ``point`` and choose the next point."""
         penalty, size = self.problem.penalty, len(self.point)
         self.passes += 1
-        self.finished = self.passes >= MAX_PASSES
+        self.finished = self.passes >= self.max_passes
         objective = sums[0] + penalty @ self.point**2 / 2
         if not objective <= self.objective * (1 + 1e-10):
             self.point = (self.point + self.solution.coefficients) / 2
@@ -172,12 +213,14 @@ def _sum_over_blocks(
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(ends[-1])
-        parts = np.split(totals, ends[:-1])
-        for batch in batches:
-            for fold, types, packed in zip(batch["fold"].to_pylist(), batch["types"].to_pylist(), batch["matrix"]):
-                matrix = _widened(types, packed.as_buffer())
-                for (problem, point), sums in zip(points, parts):
-                    _add_block(sums, problem, point, matrix, fold)
+        by_design = {}
+        for (problem, point), sums in zip(points, np.split(totals, ends[:-1])):
+            by_design.setdefault(problem.design, []).append((problem, point, sums))
+        for fold, matrix in _unpacked(batches):
+            for fits in by_design.values():
+                x = _design_matrix(fits[0][0], matrix)
+                for problem, point, sums in fits:
+                    _add_block(sums, problem, point, matrix[0], x, fold)
         yield pa.record_batch({"sums": pa.ListArray.from_arrays([0, len(totals)], totals)})
 
     partials = blocks.mapInArrow(sum_partition, "sums array<double>")
@@ -189,11 +232,16 @@ def _sum_over_blocks(
     return np.split(totals, ends[:-1])
 
 
-def _add_block(sums: np.ndarray, problem: Problem, point: np.ndarray, matrix: np.ndarray, fold: int) -> None:
-    labels = matrix[0]
+def _design_matrix(problem: Problem, matrix: np.ndarray) -> np.ndarray:
     x = matrix[[_INTERCEPT_ROW, *(_INTERCEPT_ROW + 1 + feature for feature in problem.features)]]
     for entry, table in problem.tables.items():
         x[entry] = table[x[entry].astype(np.intp)]
+    return x
+
+
+def _add_block(
+    sums: np.ndarray, problem: Problem, point: np.ndarray, labels: np.ndarray, x: np.ndarray, fold: int
+) -> None:
     log_odds = point @ x
     # Everything follows from the log-odds against the true class, in a form that cannot overflow.
     sign = 1 - 2 * labels
@@ -206,8 +254,10 @@ def _add_block(sums: np.ndarray, problem: Problem, point: np.ndarray, matrix: np
         sums[2:_HEAD] += np.bincount(2 * labels.astype(np.intp) + (log_odds > 0), minlength=4)
     if problem.held_out != fold:
         weights = 1 + (problem.default_weight - 1) * labels
-        errors = sign * np.where(against > 0, 1, decay) / (1 + decay)
+        errors = sign * np.maximum(against > 0, decay) / (1 + decay)
         sums[0] += weights @ losses
         sums[_HEAD : _HEAD + len(point)] += x @ (weights * errors)
-        x *= np.sqrt(weights * decay) / (1 + decay)
-        sums[_HEAD + len(point) :] += (x @ x.T).ravel()
+        roots = np.sqrt(weights * decay) / (1 + decay)
+        for first in range(0, len(roots), _CACHED_ROWS):
+            part = x[:, first : first + _CACHED_ROWS] * roots[first : first + _CACHED_ROWS]
+            sums[_HEAD + len(point) :] += (part @ part.T).ravel()

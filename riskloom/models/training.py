@@ -284,7 +284,7 @@ class TrainingSet:
         if not trials:
             return []
         problems = [self._logit_problem(trial) for trial in trials]
-        solutions = newton.solve(self._blocks, problems)
+        solutions = newton.solve(self._blocks, newton.warmed_up(self._blocks, self.row_count, problems))
         return [
             solution.rescaled(*_offsets_and_units(trial.features, self._scaling(trial)))
             for trial, solution in zip(trials, solutions)

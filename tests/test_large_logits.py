@@ -1,8 +1,11 @@
 """What keeps the passes of logistic fits over large tables small and few."""
 
 import numpy as np
+import pytest
 
 from riskloom.models import newton
+from riskloom.models.learners import Logit
+from riskloom.models.training import TrainingSet, Trial
 
 
 def test_blocks_hold_an_indicator_in_one_byte_and_every_value_exactly(spark):
@@ -14,3 +17,26 @@ def test_blocks_hold_an_indicator_in_one_byte_and_every_value_exactly(spark):
     (block,) = newton.pack_blocks(rows, list(values), "fold").collect()
     assert len(block.matrix) == 1000 * (42 + 2 + 4 + 3 * 8)
     assert np.array_equal(newton._widened(block.types, block.matrix).T, rows.drop("fold").toPandas())
+
+
+def test_a_warm_up_saves_passes_and_reaches_the_same_optimum(spark, monkeypatch):
+    rows = spark.range(0, 100_000, numPartitions=2).selectExpr(
+        "id AS row_id",
+        "int(id % 2) AS fold",
+        "pmod(hash(id), 100) AS x",
+        "int(pmod(hash(id, 1), 1000) / 1000 < 1 / (1 + exp(8 - x / 10))) AS label",
+    )
+    trials, read, sum_over_blocks = [Trial(Logit(), ["x"], fold) for fold in (0, 1)], [], newton._sum_over_blocks
+
+    def noted(blocks, *others):
+        read.append(blocks is training._blocks)
+        return sum_over_blocks(blocks, *others)
+
+    monkeypatch.setattr(newton, "_sum_over_blocks", noted)
+    with TrainingSet(rows, ["x"]) as training:
+        cold, cold_passes = training.solve_logits(trials), sum(read)
+        monkeypatch.setattr(newton, "WARM_UP_ROWS", 10_000)
+        warm, warm_passes = training.solve_logits(trials), sum(read) - cold_passes
+    assert warm_passes <= cold_passes - 3
+    for ours, theirs in zip(warm, cold):
+        assert ours.coefficients == pytest.approx(theirs.coefficients, rel=1e-7) and ours[4:] == theirs[4:]
