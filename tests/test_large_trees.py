@@ -115,3 +115,14 @@ def test_a_random_forest_ranks_unseen_rows_as_well_as_that_of_spark_ml(rows, mon
         theirs = training.run(trials)[0].model.transform(unseen).toPandas().score
         treat_as_large(monkeypatch)
         assert training.run(trials, "auc")[0].score == pytest.approx(brute_force.auc(labels, theirs), abs=0.01)
+
+
+def test_a_longer_boosted_fit_goes_on_from_a_shorter_one(rows):
+    binned, weights = BinnedRows.of(rows, FEATURES, 3000), [1.0, 0.5, 0.5, 0.5]
+    growth = histogram_trees.Growth([0, 1, 2], 3, 2, 1, "variance", False, 42)
+    shorter, longer = (histogram_trees.boost(binned, growth, own) for own in (weights[:2], weights))
+    binned.boosted.clear()
+    afresh = histogram_trees.boost(binned, growth, weights)
+    binned.blocks.unpersist()
+    assert longer[1] is shorter[1] is not afresh[1]
+    assert [tree.values.tolist() for tree in longer] == [tree.values.tolist() for tree in afresh]
