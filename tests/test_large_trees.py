@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.wrapper import JavaEstimator
 
-from riskloom.models import histogram_trees, large_trees, learners
+from riskloom.models import experiments, histogram_trees, large_trees, learners
 from riskloom.models.binned_rows import BinnedRows
 from riskloom.models.classifiers import SparkModel
 from riskloom.models.training import TrainingSet, Trial
@@ -126,3 +126,11 @@ def test_a_longer_boosted_fit_goes_on_from_a_shorter_one(rows):
     binned.blocks.unpersist()
     assert longer[1] is shorter[1] is not afresh[1]
     assert [tree.values.tolist() for tree in longer] == [tree.values.tolist() for tree in afresh]
+
+
+def test_every_row_is_scored_out_of_fold(rows, monkeypatch):
+    treat_as_large(monkeypatch)
+    with TrainingSet(rows, FEATURES) as training:
+        scores = experiments.out_of_fold_scores(training, {"tree": learners.decision_tree(2)}).toPandas()
+    assert sorted(zip(scores.row_id, scores.fold)) == [(row, row % 3) for row in range(3000)]
+    assert brute_force.auc(scores.label, scores.score) > 0.65
