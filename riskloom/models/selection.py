@@ -176,7 +176,7 @@ def prune_correlated(
     """
     features = training.features
     importances = training.fit(learner).importances()
-    vectors = training.rows.select(feature_vector(features, {}))
+    vectors = training.unordered_rows.select(feature_vector(features, {}))
     strength = np.abs(Correlation.corr(vectors, WORKING_COLUMNS["featuresCol"]).first()[0].toArray())
     np.fill_diagonal(strength, np.nan)
 

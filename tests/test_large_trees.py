@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.wrapper import JavaEstimator
 
-from riskloom.models import experiments, histogram_trees, large_trees, learners
+from riskloom.models import experiments, histogram_trees, large_trees, learners, selection
 from riskloom.models.binned_rows import BinnedRows
 from riskloom.models.classifiers import SparkModel
 from riskloom.models.training import TrainingSet, Trial
@@ -134,3 +134,10 @@ def test_every_row_is_scored_out_of_fold(rows, monkeypatch):
         scores = experiments.out_of_fold_scores(training, {"tree": learners.decision_tree(2)}).toPandas()
     assert sorted(zip(scores.row_id, scores.fold)) == [(row, row % 3) for row in range(3000)]
     assert brute_force.auc(scores.label, scores.score) > 0.65
+
+
+def test_one_of_two_equal_features_is_pruned(rows, monkeypatch):
+    treat_as_large(monkeypatch)
+    with TrainingSet(rows.selectExpr("*", "2 * signal AS twice"), [*FEATURES, "twice"]) as training:
+        status = selection.prune_correlated(training, learners.random_forest(20, 2)).status
+    assert {status["signal"], status["twice"]} == {"kept", "correlated"} and status["constant"] == "weak"
