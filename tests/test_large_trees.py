@@ -141,3 +141,9 @@ def test_one_of_two_equal_features_is_pruned(rows, monkeypatch):
     with TrainingSet(rows.selectExpr("*", "2 * signal AS twice"), [*FEATURES, "twice"]) as training:
         status = selection.prune_correlated(training, learners.random_forest(20, 2)).status
     assert {status["signal"], status["twice"]} == {"kept", "correlated"} and status["constant"] == "weak"
+
+
+def test_the_planted_features_beat_noise(rows, monkeypatch):
+    treat_as_large(monkeypatch)
+    with TrainingSet(rows, ["signal", "level", "constant"]) as training:
+        assert selection.select_beating_noise(training, learners.random_forest(20, 2)).selected == ["signal", "level"]
