@@ -147,3 +147,10 @@ def test_the_planted_features_beat_noise(rows, monkeypatch):
     treat_as_large(monkeypatch)
     with TrainingSet(rows, ["signal", "level", "constant"]) as training:
         assert selection.select_beating_noise(training, learners.random_forest(20, 2)).selected == ["signal", "level"]
+
+
+def test_randomised_trees_find_the_planted_features(rows, monkeypatch):
+    treat_as_large(monkeypatch)
+    with TrainingSet(rows, FEATURES) as training:
+        found = selection.select_important(training, learners.randomised_trees(20, 2), "median")
+    assert found.selected == ["signal", "level"] and sum(found.importances.values()) == pytest.approx(1)
