@@ -154,3 +154,13 @@ def test_randomised_trees_find_the_planted_features(rows, monkeypatch):
     with TrainingSet(rows, FEATURES) as training:
         found = selection.select_important(training, learners.randomised_trees(20, 2), "median")
     assert found.selected == ["signal", "level"] and sum(found.importances.values()) == pytest.approx(1)
+
+
+def test_fits_on_fewer_features_share_the_binned_rows(rows, monkeypatch):
+    binned, bin_rows = [], BinnedRows.of
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr(BinnedRows, "of", lambda *given: binned.append(bin_rows(*given)) or binned[-1])
+    with TrainingSet(rows, FEATURES) as training:
+        trials = [Trial(learners.random_forest(3, 1), own, held_out=0) for own in (FEATURES, ["level"])]
+        assert training.run(trials)[1].model.importances() == {"level": 1}
+    assert len(binned) == 1
