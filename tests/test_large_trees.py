@@ -7,8 +7,10 @@ from pyspark.ml.wrapper import JavaEstimator
 from riskloom.models import experiments, histogram_trees, large_trees, learners, selection
 from riskloom.models.binned_rows import BinnedRows
 from riskloom.models.classifiers import SparkModel
+from riskloom.models.leaf_table import grow_forest
 from riskloom.models.training import TrainingSet, Trial
 from riskloom.models.trees import TreeEnsemble
+from riskloom.sources.workspace import Workspace
 from tests import brute_force
 
 FEATURES = ["signal", "x.noise", "level", "constant"]
@@ -164,3 +166,13 @@ def test_fits_on_fewer_features_share_the_binned_rows(rows, monkeypatch):
         trials = [Trial(learners.random_forest(3, 1), own, held_out=0) for own in (FEATURES, ["level"])]
         assert training.run(trials)[1].model.importances() == {"level": 1}
     assert len(binned) == 1
+
+
+def test_a_deep_forest_is_grown_and_explained(spark, rows, monkeypatch, tmp_path):
+    learner = learners.random_forest(2, 30).with_settings(min_leaf_rows=6)
+    treat_as_large(monkeypatch)
+    with TrainingSet(rows, FEATURES) as training:
+        forest = grow_forest(training, learner, Workspace(spark, str(tmp_path)))
+    explained = forest.transform(rows).toPandas()
+    assert forest.depth > 12 and brute_force.auc(explained.label, explained.score) > 0.78
+    assert np.allclose(forest.base_value + explained.contributions.map(sum), explained.score)
