@@ -11,10 +11,11 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.execution import cut_lineage
 from riskloom.functions.sql import named, quote
 from riskloom.llm.frames import Scratch, text_of
 from riskloom.llm.stripes import BLOCK_BYTES, frequent_stripes
-from riskloom.operators.lookup import join_lookup, measure_bytes
+from riskloom.operators.lookup import fits_broadcast, join_lookup, measure_bytes
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -111,6 +112,8 @@ def score_phrases(candidates: DataFrame, frequencies: DataFrame) -> DataFrame:
     frequencies = frequencies.select("lang", "phrase", "f")
     size = measure_bytes(frequencies)
     for part, frequency in (("head", "l"), ("rest", "r")):
+        # A lookup that is not broadcast reads its rows twice, which must not repeat the join before it.
+        cuts = cuts if fits_broadcast(size) else cut_lineage(cuts)
         cuts = join_lookup(cuts, frequencies.toDF("lang", part, frequency), ["lang", part], size)
 
     # Sixteen digits hold the words of any corpus, and keep the numerator within the 38 of a decimal.

@@ -71,3 +71,18 @@ def test_scores_are_exact_beyond_64_bits(spark):
 @pytest.mark.parametrize("given", [[], [(None, None), ("en", "..."), ("en", "rare words")]])
 def test_tables_without_candidates(spark, given):
     assert mine_collocations(small_frame(spark, given, SCHEMA)).collect() == []
+
+
+def test_lookups_too_large_to_broadcast_compute_each_cut_once(spark, as_if_large):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    counts = [("en", "the", 500), *(("en", f"{head}w{word}", 10) for word in range(50) for head in ("", "the "))]
+    table = small_frame(spark, counts, "lang string, phrase string, f long")
+    candidates = table.where("contains(phrase, ' ')").mapInArrow(counting, table.schema)
+    assert [row.score for row in score_phrases(candidates, table).collect()] == [20_000] * 50
+    assert computed.value == 50
