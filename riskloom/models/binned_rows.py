@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 
 from riskloom.functions.draws import random_fraction, random_key
-from riskloom.functions.sql import literal, named, quote
+from riskloom.functions.sql import any_of, literal, named, quote
 from riskloom.schema import LABEL, ROW_ID
 
 # Spark ML's own defaults: so many bins, whose thresholds are placed by about so many rows.
@@ -27,47 +27,112 @@ MAX_TASK_ROWS = 1_000_000
 
 
 class Block(NamedTuple):
-    """Per row a random key, the label and, while boosting, the margin so far; ``bins`` has a line per feature."""
+    """Rows of one fold. Each has a random key, a label and, while boosting, a margin; ``bins`` has a line per feature."""
 
+    fold: int
     keys: np.ndarray
     labels: np.ndarray
     bins: np.ndarray
     margins: np.ndarray | float = 0.0
 
 
+class View(NamedTuple):
+    """How the fits that leave out a fold read the blocks. A feature's table gives their own bin for each stored one."""
+
+    held_out: int | None
+    tables: Mapping[int, np.ndarray]
+
+    def rebinned(self, block: Block) -> Block:
+        bins = block.bins.astype(np.uint8, copy=bool(self.tables))
+        for feature, table in self.tables.items():
+            bins[feature] = table.take(block.bins[feature])
+        return block._replace(bins=bins)
+
+    def trained_on(self, blocks: Iterable[Block]) -> list[Block]:
+        return [self.rebinned(block) for block in blocks if block.fold != self.held_out]
+
+
 @dataclass(frozen=True)
 class BinnedRows:
-    """Cached blocks of all rows. A value is in a bin up to ``i`` if it is at most its feature's threshold ``i``.
+    """Cached blocks of all rows. In the ``view``, a value is in a bin up to ``i`` if it is at most threshold ``i``.
 
+    A fold has no say in the thresholds of the fits that leave it out. The blocks are cut at the thresholds of all
+    fits, so the rows ``without`` each fold are only another view of the same blocks.
     ``boosted`` has the longest sequence of trees boosted on these rows so far, per choice of settings.
     """
 
     blocks: RDD[Block]
     thresholds: list[np.ndarray]
+    view: View
+    row_count: int
+    without: dict[int, BinnedRows] = field(default_factory=dict)
     boosted: dict[str, list] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, df: DataFrame, features: Sequence[str], row_count: int) -> BinnedRows:
-        values = named(**{f"x{number}": f"double({quote(name)})" for number, name in enumerate(features)})
-        drawn = df.where(f"{random_fraction(ROW_ID, 'thresholds')} < {literal(THRESHOLD_ROWS / row_count)}")
-        thresholds = [_thresholds(column.to_numpy()) for column in drawn.select(values).toArrow().columns]
+    def of(
+        cls, df: DataFrame, features: Sequence[str], row_count: int, fold: str = "0", fold_sizes: Iterable[tuple] = ()
+    ) -> BinnedRows:
+        """Bin a table once. ``fold_sizes`` pairs each value of ``fold`` that a fit may leave out with its row count."""
+        counts = {None: row_count} | {own: row_count - size for own, size in fold_sizes if size < row_count}
+        values = {f"x{number}": f"double({quote(name)})" for number, name in enumerate(features)}
+        table = df.select(ROW_ID, LABEL, *named(fold=f"bigint({fold})", **values))
+        thresholds = _thresholds_by_fold(table, list(values), counts)
+        finest = [np.unique(np.concatenate(own)) for own in zip(*thresholds.values())]
+        bin_type = np.min_scalar_type(max(map(len, finest)))
+
+        def binned(batch: pa.RecordBatch) -> Iterator[Block]:
+            folds, keys, labels, *columns = (column.to_numpy() for column in batch.columns)
+            bins = np.zeros((len(columns), len(batch)), bin_type)
+            for line, column, own in zip(bins, columns, finest):
+                for threshold in own:
+                    line += (column > threshold).view(np.uint8)
+            for own in np.unique(folds).tolist():
+                rows = np.flatnonzero(folds == own)
+                yield Block(own, keys.take(rows), labels.take(rows), bins.take(rows, axis=1))
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for table in _in_blocks(batches):
-                keys, labels, *columns = (column.to_numpy() for column in table.columns)
-                bins = np.zeros((len(columns), len(table)), np.uint8)
-                for line, column, own in zip(bins, columns, thresholds):
-                    for threshold in own:
-                        line += column > threshold
-                yield pa.record_batch([[part.tobytes()] for part in (keys, labels, bins)], ["keys", "labels", "bins"])
-
-        rows = df.select(*named(key=random_key(ROW_ID, "bootstrap"), label=f"tinyint({LABEL})"), *values)
+            return map(_packed, _gathered(piece for batch in batches for piece in binned(batch)))
+
+        def unpack(row: Row) -> Block:
+            keys, labels, bins = map(np.frombuffer, row[1:], (np.uint64, np.uint8, bin_type))
+            return Block(row.fold, keys, labels, bins.reshape(-1, len(keys)))
+
+        rows = table.select("fold", *named(key=random_key(ROW_ID, "bootstrap"), label=f"tinyint({LABEL})"), *values)
         cores = df.sparkSession.sparkContext.defaultParallelism
         tasks = min(cores * math.ceil(row_count / MAX_TASK_ROWS / cores), math.ceil(row_count / MIN_TASK_ROWS))
-        packed = rows.mapInArrow(pack, "keys binary, labels binary, bins binary").repartition(tasks)
-        blocks = packed.rdd.map(_unpack).persist(StorageLevel.MEMORY_AND_DISK)
+        packed = rows.mapInArrow(pack, "fold bigint, keys binary, labels binary, bins binary").repartition(tasks)
+        blocks = packed.rdd.map(unpack).persist(StorageLevel.MEMORY_AND_DISK)
         blocks.count()
-        return cls(blocks, thresholds)
+        views = {out: cls(blocks, own, _view(out, own, finest), counts[out]) for out, own in thresholds.items()}
+        return replace(views.pop(None), without=views)
+
+    @property
+    def bin_counts(self) -> np.ndarray:
+        return np.array([len(own) + 1 for own in self.thresholds])
+
+    def release(self) -> None:
+        self.blocks.unpersist()
+
+
+def _view(held_out: int | None, thresholds: Sequence[np.ndarray], finest: Sequence[np.ndarray]) -> View:
+    tables = {
+        feature: np.append(0, np.searchsorted(own, stored, "right")).astype(np.uint8)
+        for feature, (own, stored) in enumerate(zip(thresholds, finest))
+        if not np.array_equal(own, stored)
+    }
+    return View(held_out, tables)
+
+
+def _thresholds_by_fold(
+    table: DataFrame, columns: Sequence[str], counts: Mapping[int | None, int]
+) -> dict[int | None, list[np.ndarray]]:
+    """The thresholds of each column without each fold, from one scan. ``counts`` has the rows that remain."""
+    draw, shares = random_fraction(ROW_ID, "thresholds"), {out: THRESHOLD_ROWS / rows for out, rows in counts.items()}
+    wanted = any_of(f"NOT fold <=> {literal(out)} AND {draw} < {literal(share)}" for out, share in shares.items())
+    rare = table.where(f"{draw} < {literal(max(shares.values()))}").where(wanted)
+    draws, folds, *drawn = (column.to_numpy() for column in rare.selectExpr(draw, "fold", *columns).toArrow().columns)
+    taken = {out: (folds != out) & (draws < share) for out, share in shares.items()}
+    return {out: [_thresholds(values[rows]) for values in drawn] for out, rows in taken.items()}
 
 
 def _thresholds(values: np.ndarray) -> np.ndarray:
@@ -84,17 +149,17 @@ def _thresholds(values: np.ndarray) -> np.ndarray:
     return midpoints[chosen]
 
 
-def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    pending = []
-    for batch in filter(len, batches):
-        pending.append(batch)
-        if sum(map(len, pending)) + len(batch) > BLOCK_ROWS:
-            yield pa.Table.from_batches(pending)
-            pending = []
-    if pending:
-        yield pa.Table.from_batches(pending)
+def _gathered(pieces: Iterable[Block]) -> Iterator[list[Block]]:
+    """Pieces of the same fold that together fill a block."""
+    pending = {}
+    for piece in pieces:
+        own = pending.setdefault(piece.fold, [])
+        own.append(piece)
+        if sum(len(each.keys) for each in own) + len(piece.keys) > BLOCK_ROWS:
+            yield pending.pop(piece.fold)
+    yield from pending.values()
 
 
-def _unpack(row: Row) -> Block:
-    keys, labels, bins = map(np.frombuffer, row, (np.uint64, np.uint8, np.uint8))
-    return Block(keys, labels, bins.reshape(-1, len(keys)))
+def _packed(pieces: Sequence[Block]) -> pa.RecordBatch:
+    parts = {name: np.hstack([getattr(piece, name) for piece in pieces]) for name in ("keys", "labels", "bins")}
+    return pa.record_batch({"fold": [pieces[0].fold], **{name: [part.tobytes()] for name, part in parts.items()}})

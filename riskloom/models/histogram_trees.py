@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import StorageLevel
 
-from riskloom.models.binned_rows import BINS, BinnedRows, Block
+from riskloom.models.binned_rows import BINS, BinnedRows, Block, View
 
 # With more histogram cells than this from all tasks together, the executors add them up and choose the splits.
 MAX_FETCHED_CELLS = 2**19
@@ -148,8 +148,8 @@ def boost(rows: BinnedRows, growth: Growth, weights: Sequence[float]) -> list[Tr
     try:
         for weight in weights[len(trees) :]:
             if len(recent) >= TREES_PER_CACHE:
-                blocks = current.blocks.map(partial(_advanced, trees=recent)).persist(StorageLevel.MEMORY_AND_DISK)
-                blocks.count()
+                blocks = current.blocks.map(partial(_advanced, view=rows.view, trees=recent))
+                blocks.persist(StorageLevel.MEMORY_AND_DISK).count()
                 if current is not rows:
                     current.blocks.unpersist()
                 current, recent = replace(rows, blocks=blocks), []
@@ -169,10 +169,13 @@ def impurity(sums: np.ndarray, criterion: str) -> np.ndarray:
     return (2 if criterion == "gini" else 1) * (mean_square - mean**2)
 
 
-def _advanced(block: Block, trees: Sequence[tuple[Routes, np.ndarray]]) -> Block:
+def _advanced(block: Block, view: View, trees: Sequence[tuple[Routes, np.ndarray]]) -> Block:
+    return block._replace(margins=_margins(view.rebinned(block), trees))
+
+
+def _margins(block: Block, trees: Sequence[tuple[Routes, np.ndarray]]) -> np.ndarray:
     rows = np.arange(len(block.keys))
-    steps = (values.take(routes.reached(block.bins, rows)) for routes, values in trees)
-    return block._replace(margins=sum(steps, block.margins))
+    return sum((values.take(routes.reached(block.bins, rows)) for routes, values in trees), block.margins)
 
 
 def _signs(block: Block) -> np.ndarray:
@@ -180,16 +183,16 @@ def _signs(block: Block) -> np.ndarray:
 
 
 def _residuals(block: Block, trees: Sequence[tuple[Routes, np.ndarray]]) -> np.ndarray:
-    signs, margins = _signs(block), _advanced(block, trees).margins
+    signs, margins = _signs(block), _margins(block, trees)
     return np.rint(4 / _QUANTUM * signs / (1 + np.exp(np.minimum(2 * signs * margins, 700)))) * _QUANTUM
 
 
 def _find_splits(rows: BinnedRows, growth: Growth, levels: Sequence[_Level], targets: Targets | None) -> list[_Splits]:
     """One pass over the rows, with the histograms keyed by their tree."""
-    bin_counts = np.array([len(own) + 1 for own in rows.thresholds])
+    bin_counts, view = rows.bin_counts, rows.view
 
     def count(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
-        blocks = [(block, targets(block) if targets else None) for block in blocks]
+        blocks = [(block, targets(block) if targets else None) for block in view.trained_on(blocks)]
         for number, level in enumerate(levels):
             histogram = np.zeros((level.features.shape[1], 3 if targets else 2, len(level.nodes), BINS))
             for block, own_targets in blocks:

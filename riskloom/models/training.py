@@ -106,7 +106,7 @@ class TrainingSet:
         self._cache = source.persist()
         self._laid_out: DataFrame | None = None
         self._packed: DataFrame | None = None
-        self._binned: dict[int | None, BinnedRows] = {}
+        self._binned: BinnedRows | None = None
         self._lock = Lock()
         with ExitStack() as on_failure:
             on_failure.push(self)
@@ -122,8 +122,8 @@ class TrainingSet:
     def __exit__(self, *exception: object) -> None:
         if self._packed is not None:
             self._packed.unpersist()
-        for binned in self._binned.values():
-            binned.blocks.unpersist()
+        if self._binned is not None:
+            self._binned.release()
         self._cache.unpersist()
 
     def extended(self, **features: str) -> TrainingSet:
@@ -180,11 +180,10 @@ class TrainingSet:
     def _binned_without(self, held_out: int | None) -> BinnedRows:
         """The cached rows that all trees share which leave out this fold. It has no say in their thresholds."""
         with self._lock:
-            if held_out not in self._binned:
-                rows = self._source.where(f"NOT {FOLD} <=> {literal(held_out)}")
-                count = sum(summary.rows for summary in self._summaries if summary.fold != held_out)
-                self._binned[held_out] = BinnedRows.of(rows, self.features, count)
-            return self._binned[held_out]
+            if self._binned is None:
+                sizes = [(summary.fold, summary.rows) for summary in self._summaries]
+                self._binned = BinnedRows.of(self._source, self.features, self.row_count, FOLD, sizes)
+            return self._binned.without.get(held_out, self._binned)
 
     @property
     def _blocks(self) -> DataFrame:

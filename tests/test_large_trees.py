@@ -176,3 +176,28 @@ def test_a_deep_forest_is_grown_and_explained(spark, rows, monkeypatch, tmp_path
     explained = forest.transform(rows).toPandas()
     assert forest.depth > 12 and brute_force.auc(explained.label, explained.score) > 0.78
     assert np.allclose(forest.base_value + explained.contributions.map(sum), explained.score)
+
+
+def noted_calls(monkeypatch, owner, name) -> list[tuple]:
+    """The arguments of each call of a function from here on."""
+    calls, function = [], getattr(owner, name)
+    monkeypatch.setattr(owner, name, lambda *given: calls.append(given) or function(*given))
+    return calls
+
+
+def shapes_of(trees) -> list[list]:
+    return [[part.tolist() for part in (*tree.routes[:3], tree.sums[:2], tree.gains)] for tree in trees]
+
+
+def test_all_folds_read_one_binned_copy_and_keep_their_own_thresholds(rows, monkeypatch):
+    forest = learners.random_forest(3, 3)
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr("riskloom.models.binned_rows.THRESHOLD_ROWS", 500)
+    rows = rows.withColumn("fold", rows.row_id % 12)
+    with TrainingSet(rows.where("fold != 1").drop("fold"), FEATURES) as training:
+        alone = training.fit(forest)
+    copies = noted_calls(monkeypatch, BinnedRows, "of")
+    with TrainingSet(rows, FEATURES) as training:
+        outcomes = training.run([Trial(forest, FEATURES, fold) for fold in (0, 1)])
+    assert len(copies) == 1
+    assert scores_of(outcomes[0].model, rows) != scores_of(outcomes[1].model, rows) == scores_of(alone, rows)
