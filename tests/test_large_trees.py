@@ -201,3 +201,20 @@ def test_all_folds_read_one_binned_copy_and_keep_their_own_thresholds(rows, monk
         outcomes = training.run([Trial(forest, FEATURES, fold) for fold in (0, 1)])
     assert len(copies) == 1
     assert scores_of(outcomes[0].model, rows) != scores_of(outcomes[1].model, rows) == scores_of(alone, rows)
+
+
+def test_features_that_are_counted_together_give_the_same_trees_from_fewer_counts(rows, monkeypatch):
+    binned = BinnedRows.of(rows, FEATURES, 3000)
+    blocks = binned.blocks.collect()
+    binned.release()
+    counts = noted_calls(monkeypatch, histogram_trees, "_add_cells")
+    for targets, bootstrap in [(None, True), (None, False), (histogram_trees._signs, False)]:
+        tree = histogram_trees.Tree(histogram_trees.Growth(range(4), 3, 5, 150, "variance", bootstrap, 42), 0)
+        counter = histogram_trees._Counter(blocks, range(4), binned.bin_counts, targets)
+        while len(tree.open):
+            level = tree.next_level(range(4))
+            counts.clear()
+            cells = counter.histogram(level)
+            assert len(counts) <= 2 * len(blocks) and np.array_equal(cells, counter._by_feature(level))
+            tree.split(histogram_trees._best_splits(cells.astype(float), level, binned.bin_counts, tree.growth))
+        assert tree.routes.depth > 3
