@@ -66,7 +66,8 @@ class BinnedRows:
 
     A fold has no say in the thresholds of the fits that leave it out. The blocks are cut at the thresholds of all
     fits, so the rows ``without`` each fold are only another view of the same blocks.
-    ``boosted`` has the longest sequence of trees boosted on these rows so far, per choice of settings.
+    ``boosted`` has the longest sequence of trees boosted on these rows so far, per choice of settings, and
+    ``known`` the splits that other trees have found on them, per seed.
     """
 
     blocks: RDD[Block]
@@ -75,6 +76,7 @@ class BinnedRows:
     row_count: int
     without: dict[int, BinnedRows] = field(default_factory=dict)
     boosted: dict[str, list] = field(default_factory=dict)
+    known: dict[int, object] = field(default_factory=dict)
 
     @classmethod
     def of(

@@ -7,9 +7,11 @@ pass. All sums that decide a split are exact, so the trees do not depend on the
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from threading import Lock
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +24,8 @@ from riskloom.models.bundles import BUNDLE_CELLS, Bundle, bundled
 MAX_FETCHED_CELLS = 2**19
 # Boosting caches the rows' margins after so many trees, and evaluates only the trees since then on each pass.
 TREES_PER_CACHE = 6
+# The splits of at most so many nodes are kept for later fits on the same rows with the same seed.
+MAX_KNOWN_NODES = 2**18
 
 # On so many levels from the root, it is quicker to put every split to all rows than to look up each row's own.
 _TOP_LEVELS = 5
@@ -125,28 +129,66 @@ class _Level(NamedTuple):
     def used_cells(self, bin_counts: np.ndarray) -> np.ndarray:
         return np.arange(BINS) < bin_counts[self.features, None]
 
+    def digest(self, criterion: str) -> bytes:
+        """Equal for all levels that judge the same splits of the same rows by this criterion."""
+        parts = [part.tobytes() for part in (*self.routes[:3], self.nodes, self.features)]
+        return hashlib.sha256(b"".join([repr((criterion, self.salt, self.features.shape)).encode(), *parts])).digest()
+
 
 class _Splits(NamedTuple):
-    """The best split of each open node, with the sums of its two ``sides``."""
+    """The best split of each open node, with the sums of its two ``sides``.
+
+    They are the best ones under every ``min_leaf_rows`` in ``leaf_limits``.
+    """
 
     feature: np.ndarray
     cut: np.ndarray
     gain: np.ndarray
     sides: np.ndarray
+    leaf_limits: range
+
+
+class _KnownSplits:
+    """With the same seed, trees that differ in their depth or their leaves' size start with the same levels.
+
+    So do the first trees of a larger forest. Such fits take turns, and each counts only the levels that are new.
+    """
+
+    def __init__(self) -> None:
+        self.turn = Lock()
+        self._splits: dict[bytes, list[_Splits]] = {}
+        self._nodes = 0
+
+    def find(self, rows: BinnedRows, growth: Growth, levels: Sequence[_Level]) -> list[_Splits]:
+        keys, limit = [level.digest(growth.criterion) for level in levels], growth.min_leaf_rows
+        found = {key: own for key in keys for own in self._splits.get(key, ()) if limit in own.leaf_limits}
+        if new := {key: level for key, level in zip(keys, levels) if key not in found}:
+            found.update(zip(new, _find_splits(rows, growth, list(new.values()), None)))
+        for key, level in new.items():
+            if self._nodes + len(level.nodes) <= MAX_KNOWN_NODES:
+                self._splits.setdefault(key, []).append(found[key])
+                self._nodes += len(level.nodes)
+        return [found[key] for key in keys]
 
 
 def grow(rows: BinnedRows, growth: Growth, numbers: Iterable[int], targets: Targets | None = None) -> list[Tree]:
     """A tree for each of the ``numbers``, fitted to the labels or to other ``targets``, in one pass per level."""
     trees = [Tree(growth, number) for number in numbers]
-    # A constant feature cannot split, and drawing it would only end branches early.
-    candidates = [feature for feature in growth.features if len(rows.thresholds[feature])] or growth.features
-    while growing := [tree for tree in trees if len(tree.open)]:
-        levels = [tree.next_level(candidates) for tree in growing]
-        for tree, best in zip(growing, _find_splits(rows, growth, levels, targets)):
-            tree.split(best)
+    known = rows.known.setdefault(growth.seed, _KnownSplits())
+    with known.turn:
+        while growing := [tree for tree in trees if len(tree.open)]:
+            levels = [tree.next_level(_candidates(rows, growth)) for tree in growing]
+            found = _find_splits(rows, growth, levels, targets) if targets else known.find(rows, growth, levels)
+            for tree, best in zip(growing, found):
+                tree.split(best)
     return trees
 
 
+def _candidates(rows: BinnedRows, growth: Growth) -> Sequence[int]:
+    """A constant feature cannot split, and drawing it would only end branches early."""
+    return [feature for feature in growth.features if len(rows.thresholds[feature])] or growth.features
+
+
 def boost(rows: BinnedRows, growth: Growth, weights: Sequence[float]) -> list[Tree]:
     """A tree per weight: the first fits the labels as -1 and 1, each other one the gradient of the log loss.
 
@@ -316,7 +358,8 @@ def _best_splits(cells: np.ndarray, level: _Level, bin_counts: np.ndarray, growt
     histogram[:, level.used_cells(bin_counts)] = cells if len(cells) == 3 else [cells.sum(axis=0), cells[1], cells[1]]
     left = histogram.cumsum(axis=3).reshape(3, len(level.nodes), -1)
     right = left[:, :, -1:] - left
-    allowed = np.minimum(left[0], right[0]) >= growth.min_leaf_rows
+    smaller = np.minimum(left[0], right[0])
+    allowed = smaller > 0
     low, high, gains = left[:, allowed], right[:, allowed], np.zeros(allowed.shape)
     low_share, high_share = (side[0] / (low[0] + high[0]) for side in (low, high))
     gap = low[1] / low[0] - high[1] / high[0]
@@ -325,6 +368,11 @@ def _best_splits(cells: np.ndarray, level: _Level, bin_counts: np.ndarray, growt
         gains[allowed] = np.where(gap != 0, impurity(low + high, "entropy") - after, 0)
     else:
         gains[allowed] = (2 if growth.criterion == "gini" else 1) * low_share * high_share * gap**2
-    nodes, best = np.arange(len(gains)), gains.argmax(axis=1)
-    sides = np.stack([left[:, nodes, best], right[:, nodes, best]], axis=2)
-    return _Splits(level.features[nodes, best // BINS], best % BINS, gains[nodes, best], sides)
+    too_small = smaller < growth.min_leaf_rows
+    offered = np.where(too_small, 0, gains)
+    nodes, best = np.arange(len(gains)), offered.argmax(axis=1)
+    gain, sides = offered[nodes, best], np.stack([left[:, nodes, best], right[:, nodes, best]], axis=2)
+    # A lower limit could admit a rival of a chosen split, and a higher one could rule that split out.
+    rivals, chosen = smaller[too_small & (gains >= gain[:, None])], smaller[nodes, best][gain > 0]
+    leaf_limits = range(int(rivals.max(initial=0)) + 1, int(chosen.min(initial=2**62)) + 1)
+    return _Splits(level.features[nodes, best // BINS], best % BINS, gain, sides, leaf_limits)

@@ -218,3 +218,19 @@ def test_features_that_are_counted_together_give_the_same_trees_from_fewer_count
             assert len(counts) <= 2 * len(blocks) and np.array_equal(cells, counter._by_feature(level))
             tree.split(histogram_trees._best_splits(cells.astype(float), level, binned.bin_counts, tree.growth))
         assert tree.routes.depth > 3
+
+
+def test_trees_with_other_limits_count_only_their_new_levels(rows, monkeypatch):
+    binned, passes = BinnedRows.of(rows, FEATURES, 3000), noted_calls(monkeypatch, histogram_trees, "_find_splits")
+
+    def grown(trees, depth, leaf_rows, criterion="gini"):
+        growth = histogram_trees.Growth([0, 1, 2], 2, depth, leaf_rows, criterion, True, 42)
+        return shapes_of(histogram_trees.grow(binned, growth, range(trees)))
+
+    settings = [(6, 5, 20), (3, 3, 20), (6, 1, 30), (6, 5, 1), (6, 5, 90), (6, 5, 20, "entropy")]
+    shared = [grown(*own) for own in settings[:3]]
+    assert len(passes) == 5
+    shared += [grown(*own) for own in settings[3:]]
+    afresh = [binned.known.clear() or grown(*own) for own in settings]
+    binned.release()
+    assert shared == afresh
