@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.wrapper import JavaEstimator
 
-from riskloom.models import experiments, histogram_trees, large_trees, learners, selection
+from riskloom.models import experiments, histogram_trees, large_trees, learners, selection, tuning
 from riskloom.models.binned_rows import BinnedRows
 from riskloom.models.classifiers import SparkModel
 from riskloom.models.leaf_table import grow_forest
@@ -234,3 +234,21 @@ def test_trees_with_other_limits_count_only_their_new_levels(rows, monkeypatch):
     afresh = [binned.known.clear() or grown(*own) for own in settings]
     binned.release()
     assert shared == afresh
+
+
+@pytest.mark.parametrize(
+    "learner", [learners.classifying_forest(5, 7), learners.random_forest(5, 3), learners.boosted_trees(3, 2)]
+)
+def test_a_search_scores_its_folds_like_the_models_without_building_them(spark, rows, monkeypatch, learner):
+    treat_as_large(monkeypatch)
+    built = noted_calls(monkeypatch, large_trees, "_as_model")
+    with TrainingSet(rows, FEATURES) as training:
+        (validation,) = tuning.cross_validate(training, learner, [{}])
+        assert not built
+        grown = large_trees.fit_trees(*training._tree_inputs(Trial(learner, FEATURES, 1)))
+        ours = grown.scored(spark).toPandas().sort_values(["label", "score"])
+        model = SparkModel(FEATURES, {}, grown.as_model(spark))
+    theirs = model.transform(rows.where("fold = 1")).toPandas().sort_values(["label", "score"])
+    assert list(ours.label) == list(theirs.label) and list(ours.score) == pytest.approx(list(theirs.score), abs=1e-14)
+    tally = validation.fold_tallies[1]
+    assert [tally.tn, tally.fp, tally.fn, tally.tp] == np.bincount(2 * theirs.label + theirs.prediction).tolist()
