@@ -86,7 +86,7 @@ def _eliminate(
     """The fits of all ``folds`` at each size, from all features down to one."""
     trials = [Trial(learner, training.features, fold) for fold in folds]
     while True:
-        outcomes = training.run(trials, metric)
+        outcomes = training.run(trials, metric, keep_trees=False)
         yield outcomes
         size = len(trials[0].features)
         if size == 1:

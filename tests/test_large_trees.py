@@ -250,5 +250,23 @@ def test_a_search_scores_its_folds_like_the_models_without_building_them(spark,
         model = SparkModel(FEATURES, {}, grown.as_model(spark))
     theirs = model.transform(rows.where("fold = 1")).toPandas().sort_values(["label", "score"])
     assert list(ours.label) == list(theirs.label) and list(ours.score) == pytest.approx(list(theirs.score), abs=1e-14)
+    assert grown.importances() == pytest.approx(list(model.importances().values()), abs=1e-12)
     tally = validation.fold_tallies[1]
     assert [tally.tn, tally.fp, tally.fn, tally.tp] == np.bincount(2 * theirs.label + theirs.prediction).tolist()
+
+
+@pytest.mark.parametrize("bootstrap", [True, False])
+def test_forests_on_few_features_read_equal_rows_once(spark, rows, monkeypatch, bootstrap):
+    caches = set(spark.sparkContext._jsc.getPersistentRDDs())
+    monkeypatch.setattr("riskloom.models.binned_rows.MIN_TASK_ROWS", 1000)
+    monkeypatch.setattr("riskloom.models.binned_rows.MERGED_TASK_ROWS", 128)
+    binned = BinnedRows.of(rows, ["signal", "level", "constant"], 3000, "fold", [(1, 1000)])
+    growth = histogram_trees.Growth([0, 1], 1, 7, 5, "variance", bootstrap, 42)
+    merged = histogram_trees.grow(binned.without[1], growth, range(4))
+    read = binned.without[1].merged(tree.salt for tree in merged).blocks.map(lambda block: len(block.labels)).sum()
+    binned.without[1].known.clear()
+    monkeypatch.setattr("riskloom.models.binned_rows.MAX_MERGED_COUNTS", 0)
+    one_by_one = histogram_trees.grow(binned.without[1], growth, range(4))
+    binned.release()
+    assert read <= 2 * 32 * 4 and shapes_of(merged) == shapes_of(one_by_one)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= caches
