@@ -270,3 +270,16 @@ def test_forests_on_few_features_read_equal_rows_once(spark, rows, monkeypatch,
     binned.release()
     assert read <= 2 * 32 * 4 and shapes_of(merged) == shapes_of(one_by_one)
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= caches
+
+
+def test_boosted_fits_share_their_passes_and_grow_as_they_do_alone(rows, monkeypatch):
+    trials = [Trial(learners.boosted_trees(*size), FEATURES, fold) for size in ((5, 2), (3, 1)) for fold in (0, 1)]
+    treat_as_large(monkeypatch)
+    with TrainingSet(rows, FEATURES) as training:
+        alone = [large_trees.fit_trees(*training._tree_inputs(trial)).trees for trial in trials]
+    monkeypatch.setattr(histogram_trees, "TREES_PER_CACHE", 2)
+    passes = noted_calls(monkeypatch, histogram_trees, "_find_splits")
+    with TrainingSet(rows, FEATURES) as training:
+        training.run(trials, "f1", keep_trees=False)
+        together = [large_trees.fit_trees(*training._tree_inputs(trial)).trees for trial in trials]
+    assert len(passes) == 5 * 2 and list(map(shapes_of, together)) == list(map(shapes_of, alone))
