@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LinearSVC
 
 from riskloom.models import newton
-from riskloom.models.learners import Logit
+from riskloom.models.classifiers import SparkModel
+from riskloom.models.learners import Logit, linear_svm
 from riskloom.models.training import TrainingSet, Trial
 
 
@@ -40,3 +42,39 @@ def test_a_warm_up_saves_passes_and_reaches_the_same_optimum(spark, monkeypatch)
     assert warm_passes <= cold_passes - 3
     for ours, theirs in zip(warm, cold):
         assert ours.coefficients == pytest.approx(theirs.coefficients, rel=1e-7) and ours[4:] == theirs[4:]
+
+
+def test_support_vector_machines_share_their_passes_and_reach_the_optimum_of_spark_ml(spark, monkeypatch, tmp_path):
+    rows = spark.range(0, 20_000, numPartitions=1).selectExpr(
+        "id AS row_id",
+        "int(id % 2) AS fold",
+        "100 + pmod(hash(id), 1000) AS x",
+        "pmod(hash(id, 2), 4) AS level",
+        "int(pmod(hash(id, 1), 1000) / 1000 < 1 / (1 + exp(4 - x / 250 - level / 2))) AS label",
+    )
+    trials = [
+        Trial(linear_svm(["x"], c).with_settings(default_weight=weight), ["x", "level"], fold)
+        for c, weight in ((0.01, 2), (1, 1))
+        for fold in (0, 1)
+    ]
+    trained_on = rows.where("fold = 1").toPandas()
+
+    def margins(fitted):
+        (low, span), slopes = fitted.scaling["x"], fitted.model.coefficients
+        return fitted.model.intercept + slopes[0] * (trained_on.x - low) / span + slopes[1] * trained_on.level
+
+    def objective(fitted):
+        losses = (1 + trained_on.label) * np.maximum(1 - (2 * trained_on.label - 1) * margins(fitted), 0)
+        return 0.01 * losses.sum() + fitted.model.coefficients.norm(2) ** 2 / 2
+
+    passes, sum_over_blocks = [], newton._sum_over_blocks
+    with TrainingSet(rows, ["x", "level"]) as training:
+        theirs = training.run(trials[:1])[0].model
+        monkeypatch.setattr("riskloom.models.training.LARGE_ROWS", 0)
+        monkeypatch.setattr(LinearSVC, "_fit", lambda *_: pytest.fail("Spark ML was asked to fit"))
+        monkeypatch.setattr(newton, "_sum_over_blocks", lambda *given: passes.append(1) or sum_over_blocks(*given))
+        training.run(trials, "f1")[0].model.save(str(tmp_path / "model"))
+    ours = SparkModel.load(str(tmp_path / "model"))
+    assert len(passes) < 50 and objective(ours) <= objective(theirs) * (1 + 1e-6)
+    assert np.allclose(margins(ours), margins(theirs), atol=0.01)
+    assert list(ours.transform(rows.where("fold = 1")).toPandas().prediction) == list(margins(ours) > 0)
