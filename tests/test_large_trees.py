@@ -283,3 +283,17 @@ def test_boosted_fits_share_their_passes_and_grow_as_they_do_alone(rows, monkeyp
         training.run(trials, "f1", keep_trees=False)
         together = [large_trees.fit_trees(*training._tree_inputs(trial)).trees for trial in trials]
     assert len(passes) == 5 * 2 and list(map(shapes_of, together)) == list(map(shapes_of, alone))
+
+
+def test_contenders_with_the_same_data_bin_it_once(rows, monkeypatch):
+    data = experiments.Dataset(rows.drop("fold"), features=FEATURES)
+    contenders = {
+        "forest": experiments.Contender(data, learners.random_forest(2), {"maxDepth": [1, 2]}, "recall"),
+        "boosted": experiments.Contender(data, learners.boosted_trees(2), {"maxDepth": [1, 2]}, "auc"),
+    }
+    treat_as_large(monkeypatch)
+    copies = noted_calls(monkeypatch, BinnedRows, "of")
+    searches = experiments.tune_all(contenders, folds=2)
+    assert len(copies) == 1
+    for name, contender in contenders.items():
+        assert searches[name].validations == contender.tune(folds=2).validations
