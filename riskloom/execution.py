@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom.functions.sql import named, quoted
+
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 12
 
@@ -53,6 +55,15 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def end_step(df: DataFrame) -> DataFrame:
+    """The same rows, after which Spark generates the code of further expressions as a method of its own.
+
+    Spark fuses a scan, its filters and all projections into one method, and the JVM only interprets a method of over
+    8,000 bytes, which is several times slower. An unpivot of one value starts a new one, and neither moves nor copies.
+    """
+    return df.unpivot(quoted(df.columns), named(_step="0"), "_step_name", "_step_value").select(quoted(df.columns))
+
+
 def partition_count(df: DataFrame) -> int:
     """How many partitions a stored, cached or checkpointed frame has."""
     return df.rdd.getNumPartitions()

@@ -15,7 +15,7 @@ from pyspark.ml.regression import RegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.execution import small_frame
+from riskloom.execution import end_step, small_frame
 from riskloom.functions.scalars import sigmoid
 from riskloom.functions.sql import array, literal, total_of, with_columns
 from riskloom.operators.scaling import Scaling, scaled_value
@@ -73,7 +73,7 @@ class SparkModel(Stage, Model):
         raise TypeError(f"A {type(self.model).__name__} has neither feature importances nor coefficients")
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        scored = self.model.transform(df.select("*", feature_vector(self.features, self.scaling)))
+        scored = self.model.transform(end_step(df).select("*", feature_vector(self.features, self.scaling)))
         prediction = "int(score > 0.5D)"
         if self.model.hasParam("probabilityCol"):
             score = vector_to_array("_probability")[1]

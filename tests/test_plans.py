@@ -5,8 +5,12 @@ import re
 import pytest
 
 from riskloom.jobs import all_jobs
+from riskloom.models.experiments import score_rows
+from riskloom.models.learners import random_forest
 from riskloom.operators.splitting import with_folds, with_split
+from riskloom.plans.datasets import Loans
 from riskloom.sources.tables import read_applications
+from tests.support import spark_settings
 
 
 def plan_of(df, capsys) -> str:
@@ -34,3 +38,15 @@ def test_only_the_needed_columns_and_rows_are_read(spark, small_tables, capsys):
     plan = plan_of(all_jobs()["classification_report"](spark, small_tables), capsys)
     assert "GreaterThanOrEqual(score,0.0)" in plan
     assert "ReadSchema: struct<row_id:bigint,target:int>" in plan
+
+
+def assert_compiled(df, capsys) -> None:
+    """The JVM compiles no method of more than 8,000 bytes to machine code."""
+    with spark_settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        df.select("*").explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
+def test_scoring_by_a_forest_runs_as_machine_code(spark, small_tables, capsys):
+    data = Loans.with_holdout(spark, small_tables).ordinal()
+    assert_compiled(score_rows(data.fit(random_forest(2, 1)), data.test), capsys)
