@@ -10,7 +10,7 @@ from typing import Literal
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.sql import DataFrame
 
-from riskloom.execution import cut_lineage
+from riskloom.execution import cut_lineage, end_step
 from riskloom.functions.scalars import mapped
 from riskloom.functions.sql import any_of, is_in, literal, named, quote, with_columns
 from riskloom.operators.lookup import join_lookup, measure_bytes, row_bytes
@@ -162,7 +162,7 @@ class OneHotModel(Stage, Model):
         names = Counter(name.lower() for name in [*df.columns, *self.indicators()])
         if clashes := [name for name, count in names.items() if count > 1]:
             raise ValueError(f"Indicator names would not be unique: {', '.join(clashes)}")
-        indicators = {}
+        df, indicators = end_step(df), {}
         for column, levels in self.levels.items():
             text = f"string({quote(column)})"
             for name, level in zip(self.indicators(column), levels[1:]):

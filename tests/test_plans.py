@@ -6,9 +6,10 @@ import pytest
 
 from riskloom.jobs import all_jobs
 from riskloom.models.experiments import score_rows
-from riskloom.models.learners import random_forest
+from riskloom.models.learners import Logit, random_forest
 from riskloom.operators.splitting import with_folds, with_split
 from riskloom.plans.datasets import Loans
+from riskloom.schema import NUMERICS
 from riskloom.sources.tables import read_applications
 from tests.support import spark_settings
 
@@ -50,3 +51,8 @@ def assert_compiled(df, capsys) -> None:
 def test_scoring_by_a_forest_runs_as_machine_code(spark, small_tables, capsys):
     data = Loans.with_holdout(spark, small_tables).ordinal()
     assert_compiled(score_rows(data.fit(random_forest(2, 1)), data.test), capsys)
+
+
+def test_scoring_indicators_by_a_logistic_model_runs_as_machine_code(spark, small_tables, capsys):
+    data = Loans.with_holdout(spark, small_tables).one_hot()
+    assert_compiled(score_rows(data.fit(Logit(scaled=NUMERICS)), data.test), capsys)
