@@ -7,6 +7,8 @@ import pytest
 from riskloom.jobs import all_jobs
 from riskloom.models.experiments import score_rows
 from riskloom.models.learners import Logit, random_forest
+from riskloom.operators.neighbours import as_points
+from riskloom.operators.resampling import smote
 from riskloom.operators.splitting import with_folds, with_split
 from riskloom.plans.datasets import Loans
 from riskloom.schema import NUMERICS
@@ -56,3 +58,10 @@ def test_scoring_by_a_forest_runs_as_machine_code(spark, small_tables, capsys):
 def test_scoring_indicators_by_a_logistic_model_runs_as_machine_code(spark, small_tables, capsys):
     data = Loans.with_holdout(spark, small_tables).one_hot()
     assert_compiled(score_rows(data.fit(Logit(scaled=NUMERICS)), data.test), capsys)
+
+
+def test_checking_fifty_features_for_synthetic_rows_runs_as_machine_code(spark, capsys):
+    features = [f"x{number}" for number in range(50)]
+    values = [f"nullif(hash(id, '{name}'), 0) AS {name}" for name in features]
+    rows = spark.range(20).selectExpr("id AS row_id", "int(id % 2) AS label", *values).localCheckpoint()
+    assert_compiled(as_points(smote(rows, features), features, "row_id", "TRUE"), capsys)
