@@ -105,16 +105,23 @@ class TrainingSet:
 
     For cross-validation, ask for stratified ``folds`` or pass a table that has a ``fold`` column.
     ``df`` is computed once, into a cache. The folds, the summary and, when a learner first needs it,
-    that learner's form of the rows are all taken from there.
+    that learner's form of the rows are all taken from there. Rows that are ``stored`` already need no such cache.
     """
 
-    def __init__(self, df: DataFrame, features: Sequence[str], folds: int | None = None, shuffle: bool = False) -> None:
+    def __init__(
+        self,
+        df: DataFrame,
+        features: Sequence[str],
+        folds: int | None = None,
+        shuffle: bool = False,
+        stored: bool = False,
+    ) -> None:
         if not features:
             raise ValueError("At least one feature is needed")
         self.spark = df.sparkSession
         self.features = tuple(features)
         source = df.selectExpr(ROW_ID, LABEL, FOLD if FOLD in df.columns else f"0 AS {FOLD}", *quoted(features))
-        self._cache = source.persist()
+        self._cache = None if stored else source.persist()
         self._laid_out: DataFrame | None = None
         self._packed: DataFrame | None = None
         self._binned: BinnedRows | None = None
@@ -135,11 +142,13 @@ class TrainingSet:
             self._packed.unpersist()
         if self._binned is not None:
             self._binned.release()
-        self._cache.unpersist()
+        if self._cache is not None:
+            self._cache.unpersist()
 
     def extended(self, **features: str) -> TrainingSet:
         """A training set with further features, given as SQL expressions, that shares this one's stored rows."""
-        wider = TrainingSet(with_columns(self.unordered_rows, **features), [*self.features, *features])
+        rows = with_columns(self.unordered_rows, **features)
+        wider = TrainingSet(rows, [*self.features, *features], stored=self._is_large)
         if not self._is_large:
             wider._laid_out = wider._source
         return wider

@@ -297,3 +297,12 @@ def test_contenders_with_the_same_data_bin_it_once(rows, monkeypatch):
     assert len(copies) == 1
     for name, contender in contenders.items():
         assert searches[name].validations == contender.tune(folds=2).validations
+
+
+def test_a_further_feature_needs_no_second_copy_of_the_table(spark, rows, monkeypatch):
+    treat_as_large(monkeypatch)
+    with TrainingSet(rows, FEATURES) as training:
+        caches = set(spark.sparkContext._jsc.getPersistentRDDs())
+        with training.extended(twice="2 * signal") as wider:
+            assert wider.row_count == 3000 and set(spark.sparkContext._jsc.getPersistentRDDs()) <= caches
+        assert training._cache.is_cached
