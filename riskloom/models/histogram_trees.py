@@ -129,10 +129,15 @@ class _Level(NamedTuple):
     def used_cells(self, bin_counts: np.ndarray) -> np.ndarray:
         return np.arange(BINS) < bin_counts[self.features, None]
 
+    @property
+    def rows_key(self) -> tuple:
+        """Equal for all levels whose open nodes draw the same rows by the same splits."""
+        return repr(self.salt).encode(), *(part.tobytes() for part in (*self.routes[:3], self.nodes))
+
     def digest(self, criterion: str) -> bytes:
         """Equal for all levels that judge the same splits of the same rows by this criterion."""
-        parts = [part.tobytes() for part in (*self.routes[:3], self.nodes, self.features)]
-        return hashlib.sha256(b"".join([repr((criterion, self.salt, self.features.shape)).encode(), *parts])).digest()
+        header = repr((criterion, self.features.shape)).encode()
+        return hashlib.sha256(b"".join([header, *self.rows_key, self.features.tobytes()])).digest()
 
 
 class _Fit(NamedTuple):
@@ -334,6 +339,7 @@ class _Counter:
         self.targets = [targets(block) if targets else None for block in blocks]
         self.sum_type = float if targets else np.int64
         self.sum_count = 3 if targets else 2
+        self._counted: dict[tuple, dict[Bundle, np.ndarray]] = {}
 
     def histogram(self, level: _Level) -> np.ndarray:
         """Per node, tried feature and bin, the rows of either label, or else the rows, targets and their squares."""
@@ -357,6 +363,17 @@ class _Counter:
         return histogram.transpose(1, 2, 0, 3)[:, level.used_cells(self.bin_counts)]
 
     def _by_bundle(self, level: _Level, bundles: Sequence[Bundle]) -> np.ndarray:
+        # Without a bootstrap, many trees start with the same splits, and so have the same rows in their open nodes.
+        counted = self._counted.setdefault(level.rows_key, {})
+        if missing := [bundle for bundle in bundles if bundle not in counted]:
+            counted.update(zip(missing, self._count_bundles(level, missing)))
+        features, starts = [feature for bundle in bundles for feature in bundle.features], 0 * self.bin_counts
+        starts[features] = self.bin_counts[features].cumsum() - self.bin_counts[features]
+        node, place, own_bin = np.nonzero(level.used_cells(self.bin_counts))
+        cells = np.concatenate([counted[bundle] for bundle in bundles], axis=2)
+        return cells[:, node, starts[level.features[node, place]] + own_bin]
+
+    def _count_bundles(self, level: _Level, bundles: Sequence[Bundle]) -> list[np.ndarray]:
         # Each node from the first open one on has a slot, after one for the rows of all earlier leaves.
         first = int(level.nodes[0])
         slots = len(level.routes.left) - first + 1
@@ -369,12 +386,7 @@ class _Counter:
             firsts, weights = places.astype(np.uint16) * BUNDLE_CELLS, _summands(draws, targets)
             for bundle, totals in zip(bundles, joint):
                 _add_cells(totals, (firsts + joint_cells[bundle]).astype(np.intp), weights)
-
-        parts = [totals[:, level.nodes + 1 - first] @ bundle.spread for bundle, totals in zip(bundles, joint)]
-        features, starts = [feature for bundle in bundles for feature in bundle.features], 0 * self.bin_counts
-        starts[features] = self.bin_counts[features].cumsum() - self.bin_counts[features]
-        node, place, own_bin = np.nonzero(level.used_cells(self.bin_counts))
-        return np.concatenate(parts, axis=2)[:, node, starts[level.features[node, place]] + own_bin]
+        return [totals[:, level.nodes + 1 - first] @ bundle.spread for bundle, totals in zip(bundles, joint)]
 
 
 def _summands(draws: np.ndarray | None, targets: np.ndarray | None) -> list[np.ndarray | None]:

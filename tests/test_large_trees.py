@@ -306,3 +306,15 @@ def test_a_further_feature_needs_no_second_copy_of_the_table(spark, rows, monkey
         with training.extended(twice="2 * signal") as wider:
             assert wider.row_count == 3000 and set(spark.sparkContext._jsc.getPersistentRDDs()) <= caches
         assert training._cache.is_cached
+
+
+def test_trees_on_all_rows_count_their_common_root_once(rows, monkeypatch):
+    binned, growth = BinnedRows.of(rows, FEATURES, 3000), histogram_trees.Growth([0, 1, 2], 2, 1, 1, "gini", False, 42)
+    blocks = binned.blocks.collect()
+    binned.release()
+    counter = histogram_trees._Counter(blocks, growth.features, binned.bin_counts, None)
+    counts = noted_calls(monkeypatch, histogram_trees, "_add_cells")
+    roots = [histogram_trees.Tree(growth, number).next_level(growth.features) for number in range(50)]
+    histograms = list(map(counter.histogram, roots))
+    assert len(counts) == 2 * len(blocks)
+    assert all(map(np.array_equal, histograms, map(counter._by_feature, roots)))
