@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.execution import end_step
 from riskloom.functions.scalars import mapped
 from riskloom.functions.sql import all_present, array, is_in, literal, literal_array, named, quote, with_columns
 from riskloom.operators.encoding import NULL_LEVEL_NAME
@@ -118,7 +119,7 @@ class SparseOneHotModel(Stage, Model):
         return joined.drop("_level")
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        features = [f"_feature{position}" for position in range(len(self.columns))]
+        df, features = end_step(df), [f"_feature{position}" for position in range(len(self.columns))]
         for position, feature in enumerate(features):
             df = self._with_feature(df, position, feature)
         active = f"array_remove({array(f'coalesce({name}, {_NO_FEATURE})' for name in features)}, {_NO_FEATURE}L)"

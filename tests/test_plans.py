@@ -9,9 +9,11 @@ from riskloom.models.experiments import score_rows
 from riskloom.models.learners import Logit, random_forest
 from riskloom.operators.neighbours import as_points
 from riskloom.operators.resampling import smote
+from riskloom.operators.scaling import MinMaxScaler
+from riskloom.operators.sparse_encoding import ACTIVE, SparseOneHotEncoder
 from riskloom.operators.splitting import with_folds, with_split
 from riskloom.plans.datasets import Loans
-from riskloom.schema import NUMERICS
+from riskloom.schema import CODED, NUMERICS
 from riskloom.sources.tables import read_applications
 from tests.support import spark_settings
 
@@ -65,3 +67,9 @@ def test_checking_fifty_features_for_synthetic_rows_runs_as_machine_code(spark,
     values = [f"nullif(hash(id, '{name}'), 0) AS {name}" for name in features]
     rows = spark.range(20).selectExpr("id AS row_id", "int(id % 2) AS label", *values).localCheckpoint()
     assert_compiled(as_points(smote(rows, features), features, "row_id", "TRUE"), capsys)
+
+
+def test_encoding_every_broker_runs_as_machine_code(spark, small_tables, capsys):
+    loans = Loans.for_training(spark, small_tables)
+    data = loans.data.then(loans.book, MinMaxScaler(NUMERICS), SparseOneHotEncoder([*CODED, "broker_id"]))
+    assert_compiled(data.train.select("row_id", "label", *NUMERICS, ACTIVE), capsys)
