@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.ml.stat import Correlation
 
 from riskloom.functions.draws import DEFAULT_SEED, random_fraction
-from riskloom.models.classifiers import WORKING_COLUMNS, feature_vector
+from riskloom.models.classifiers import WORKING_COLUMNS, LogitModel, feature_vector
 from riskloom.models.learners import Learner, Logit, random_forest, randomised_trees
 from riskloom.models.scoring import Metric, first_best
 from riskloom.models.training import Outcome, TrainingSet, Trial
@@ -47,13 +47,15 @@ def forward_selection(
     to beat the ``intercept_bic``.
     """
     by_bic = criterion == "bic"
-    chosen, additions = [], []
+    chosen, additions, starts = [], [], {}
     current, current_merit = None, -intercept_bic(training) if by_bic else -math.inf
     while remaining := [name for name in training.features if name not in chosen]:
-        trials = [Trial(learner, [*chosen, name], start=current) for name in remaining]
+        trials = [Trial(learner, [*chosen, name], start=starts.get(name, current)) for name in remaining]
         outcomes = training.run(trials, "log_likelihood" if by_bic else criterion)
         winner = first_best([outcome.score for outcome in outcomes])
-        current, merit, _ = outcomes[winner]
+        before, (current, merit, _) = current, outcomes[winner]
+        if by_bic and isinstance(before, LogitModel):
+            starts = {name: _with_both(before, current, outcome.model) for name, outcome in zip(remaining, outcomes)}
         if by_bic:
             merit = 2 * merit - (len(chosen) + 1) * math.log(training.row_count)
         if stop_early and merit <= current_merit:
@@ -64,6 +66,17 @@ def forward_selection(
     return additions
 
 
+def _with_both(before: LogitModel, first: LogitModel, second: LogitModel) -> LogitModel:
+    """A start for the fit with the last features of two models: each moves the coefficients as it did alone."""
+    shared = np.add(first.coefficients[:-1], second.coefficients[:-1]) - before.coefficients
+    return LogitModel(
+        [*first.features, second.features[-1]],
+        {**first.scaling, **second.scaling},
+        first.intercept + second.intercept - before.intercept,
+        [*shared.tolist(), first.coefficients[-1], second.coefficients[-1]],
+    )
+
+
 @dataclass(frozen=True)
 class Selection:
     """The ``selected`` features, and the importance that each candidate was judged by."""

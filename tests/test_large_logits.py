@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LinearSVC
 
-from riskloom.models import newton
+from riskloom.models import newton, selection
 from riskloom.models.classifiers import SparkModel
 from riskloom.models.learners import Logit, linear_svm
 from riskloom.models.training import TrainingSet, Trial
@@ -78,3 +78,20 @@ def test_support_vector_machines_share_their_passes_and_reach_the_optimum_of_spa
     assert len(passes) < 50 and objective(ours) <= objective(theirs) * (1 + 1e-6)
     assert np.allclose(margins(ours), margins(theirs), atol=0.01)
     assert list(ours.transform(rows.where("fold = 1")).toPandas().prediction) == list(margins(ours) > 0)
+
+
+def test_forward_selection_starts_each_candidate_from_its_last_fit(spark, monkeypatch):
+    features = [f"x{number}" for number in range(6)]
+    rows = spark.range(0, 100_000, numPartitions=1).selectExpr(
+        "id AS row_id",
+        *(f"pmod(xxhash64(id, '{name}'), 100) / 100 AS {name}" for name in features),
+        f"int(pmod(hash(id), 1000) / 1000 < 1 / (1 + exp(4 - ({' + '.join(features)})))) AS label",
+    )
+    sums, sum_over_blocks = [], newton._sum_over_blocks
+    monkeypatch.setattr(newton, "_sum_over_blocks", lambda *given: sums.extend(given[2]) or sum_over_blocks(*given))
+    with TrainingSet(rows, features) as training:
+        near, near_sums = selection.forward_selection(training, criterion="bic", stop_early=True), len(sums)
+        monkeypatch.setattr(selection, "_with_both", lambda before, first, second: first)
+        far = selection.forward_selection(training, criterion="bic", stop_early=True)
+    assert near_sums < len(sums) - near_sums
+    assert list(dict(near)) == list(dict(far)) and dict(near) == pytest.approx(dict(far), rel=1e-10)
